@@ -1,0 +1,138 @@
+"""K-means and silhouettes on wide vectors, stored in an array column."""
+
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortscope.functions.sql import columns_of
+from cohortscope.operators.kmeans import MAX_ITER, SEED
+from cohortscope.operators.prototypes import CLUSTER
+from cohortscope.operators.silhouette import silhouette_of, summarize_silhouettes
+from cohortscope.operators.vectors import map_vectors
+from cohortscope.workspace import ship_with_tasks, stage
+
+ship_with_tasks(__name__)
+
+LABELS_PER_PASS = 20_000
+_MAX_DISTANCES_AT_ONCE = 4_000_000
+
+
+def vector_kmeans(
+    vectors: DataFrame, column: str, k: int, seed: int = SEED, max_iter: int = MAX_ITER
+) -> DataFrame:
+    """Replace each vector by its ``cluster`` and its ``sq_dist`` to that cluster's mean.
+
+    MLlib does the fit. It can end with fewer than ``k`` clusters when a few vectors make up most
+    rows; the vectors that it serves worst then start the missing ones.
+    """
+    if vectors.isEmpty():
+        blank = {CLUSTER: "int(NULL)", "sq_dist": "double(NULL)"}
+        return vectors.drop(column).withColumns(columns_of(blank))
+    estimator = KMeans(k=k, seed=seed, maxIter=max_iter)
+    model = estimator.fit(vectors.select(array_to_vector(column).alias("features")))
+    centres = np.array(model.clusterCenters())[np.flatnonzero(model.summary.clusterSizes)]
+    for _ in range(k - len(centres)):
+        worst = _assign(vectors, column, centres, centres, True).orderBy(F.desc("sq_dist")).first()
+        if worst.sq_dist == 0:
+            break
+        centres = np.vstack([centres, worst[column]])
+
+    means = centres.copy()
+    for shape in _shapes(_assign(vectors, column, centres, centres, True), column, CLUSTER).collect():
+        means[shape[CLUSTER]] = shape.mean
+    return _assign(vectors, column, centres, means, False)
+
+
+def vector_silhouette(vectors: DataFrame, column: str, label: str) -> DataFrame:
+    """Per non-null label ``n``, its mean squared-distance ``silhouette`` and the ``overall`` one.
+
+    Tasks compare their vectors with each label's mean and variance, never with other vectors. They
+    hold at most ``LABELS_PER_PASS`` labels at a time, and further labels take further passes.
+    """
+    labelled = vectors.select(label, column).dropna(subset=[label])
+    terms = {"own": "0.0D", "size": "0.0D", "other": "double('inf')"}
+    scored = labelled.withColumns(columns_of(terms))
+    shapes = _shapes(labelled, column, label).toLocalIterator()
+    for number, block in enumerate(batched(shapes, LABELS_PER_PASS)):
+        compare = partial(_compare_with_labels, *map(np.array, zip(*sorted(block), strict=True)))
+        source = stage(scored) if number else scored
+        scored = map_vectors(source, column, list(terms), compare, len(block) == LABELS_PER_PASS)
+    silhouette = silhouette_of("own", "size", "nullif(other, double('inf'))")
+    return summarize_silhouettes(scored.withColumn("silhouette", F.expr(silhouette)), label)
+
+
+def _shapes(vectors: DataFrame, column: str, label: str) -> DataFrame:
+    """Each label's size, mean vector and mean squared distance to that mean."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(column))
+    sample_variance = F.aggregate(vector_to_array("summary.variance"), F.lit(0.0), F.try_add)
+    return (
+        vectors.groupBy(label)
+        .agg(summary.alias("summary"))
+        .select(
+            label,
+            F.col("summary.count").alias("n"),
+            vector_to_array("summary.mean").alias("mean"),
+            (sample_variance * F.expr("1 - 1 / summary.count")).alias("variance"),
+        )
+    )
+
+
+def _assign(
+    vectors: DataFrame, column: str, centres: np.ndarray, targets: np.ndarray, keep: bool
+) -> DataFrame:
+    """Label by the nearest centre, and measure the distance to that cluster's target."""
+
+    def compute(matrix: np.ndarray, _: pa.RecordBatch) -> list[np.ndarray]:
+        nearest = _nearest(matrix, centres, np.zeros(len(centres)), np.full(len(matrix), -1))
+        return [nearest.astype(float), np.square(matrix - targets[nearest]).sum(axis=1)]
+
+    assigned = map_vectors(vectors, column, [CLUSTER, "sq_dist"], compute, keep)
+    return assigned.withColumn(CLUSTER, F.col(CLUSTER).cast("int"))
+
+
+def _compare_with_labels(
+    labels: np.ndarray,
+    sizes: np.ndarray,
+    means: np.ndarray,
+    variances: np.ndarray,
+    matrix: np.ndarray,
+    batch: pa.RecordBatch,
+) -> list[np.ndarray]:
+    """Update each row's mean distances to its own and the nearest other of the sorted labels."""
+
+    def reach(slots: np.ndarray) -> np.ndarray:
+        return np.square(matrix - means[slots]).sum(axis=1) + variances[slots]
+
+    row_labels = batch.column(0).to_numpy(zero_copy_only=False)
+    own = np.searchsorted(labels, row_labels).clip(max=len(labels) - 1)
+    own[labels[own] != row_labels] = -1
+    other = _nearest(matrix, means, variances, own)
+    return [
+        np.where(own < 0, batch["own"], reach(own)),
+        np.where(own < 0, batch["size"], sizes[own]),
+        np.minimum(batch["other"], np.where(other == own, np.inf, reach(other))),
+    ]
+
+
+def _nearest(
+    matrix: np.ndarray, centres: np.ndarray, penalties: np.ndarray, avoid: np.ndarray
+) -> np.ndarray:
+    """Each row's centre of least squared distance plus penalty, other than its ``avoid`` if any."""
+    origin = centres.mean(axis=0)
+    matrix, centres = matrix - origin, centres - origin
+    offsets = (np.square(centres).sum(axis=1) + penalties) / 2
+    step = max(1, _MAX_DISTANCES_AT_ONCE // len(centres))
+    nearest = []
+    for start in range(0, len(matrix), step):
+        rows = slice(start, start + step)
+        scores = offsets - matrix[rows] @ centres.T
+        scores[avoid[rows, None] == np.arange(len(centres))] = np.inf
+        nearest.append(scores.argmin(axis=1))
+    return np.concatenate(nearest)

@@ -1,0 +1,91 @@
+"""The raw first line of many files, fetched by tasks.
+
+Spark's text reader can neither stop after one line per file nor show a byte order mark. So tasks
+open the files with PyArrow and read a few kilobytes of each, however large they are. On storage
+that PyArrow cannot reach, a full text scan gives the same answer.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortscope import filesystem
+from cohortscope.errors import InputError
+from cohortscope.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+BOM = "X'EFBBBF'"
+
+_CHUNK_BYTES = 16 * 1024
+# Hadoop's URI schemes that PyArrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per non-empty file under ``paths``: its ``path`` as a URI and the ``line`` in bytes."""
+    try:
+        files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    except AnalysisException as error:
+        raise InputError(f"cannot read the input: {error.getMessage()}") from error
+    try:
+        _arrow_root(filesystem.qualified(spark, paths[0]))
+    except (OSError, pa.ArrowException):
+        return scan_first_lines(spark, paths)
+    # Only the listing is read. Large files would each get a task to fetch a single line.
+    listing = files.select("_metadata.file_path").coalesce(spark.sparkContext.defaultParallelism)
+    return listing.mapInArrow(_fetch_first_lines, "path string, line binary")
+
+
+def scan_first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``first_lines``, with Spark's own reader. A mark shows as bytes that no line explains."""
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size",
+        "binary(value) AS line",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+    )
+    mark = f"IF(file_size > sum(length(line) + 1), {BOM}, X'')"
+    line = f"concat({mark}, binary(substring_index(string(min_by(line, place)), '\\r', 1)))"
+    return lines.groupBy("path", "file_size").agg(F.expr(line).alias("line")).drop("file_size")
+
+
+def as_pattern(uri: str) -> str:
+    """Turn a listed URI into the path pattern that makes Spark read exactly that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _arrow_root(uri: str) -> tuple[FileSystem, str]:
+    scheme, authority, *_ = urlsplit(uri)
+    client, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return client, root.rstrip("/")
+
+
+def _fetch_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    roots = {}
+    for batch in batches:
+        lines = []
+        for uri in batch[0].to_pylist():
+            scheme, authority, path, *_ = urlsplit(uri)
+            if (scheme, authority) not in roots:
+                roots[scheme, authority] = _arrow_root(uri)
+            client, root = roots[scheme, authority]
+            with client.open_input_stream(root + unquote(path)) as stream:
+                lines.append(_read_line(stream))
+        yield pa.record_batch({"path": batch[0], "line": pa.array(lines, pa.binary())})
+
+
+def _read_line(stream: pa.NativeFile) -> bytes:
+    pieces = []
+    while chunk := stream.read(_CHUNK_BYTES):
+        piece, *rest = re.split(rb"[\r\n]", chunk, maxsplit=1)
+        pieces.append(piece)
+        if rest:
+            break
+    return b"".join(pieces)
