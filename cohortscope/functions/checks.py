@@ -13,6 +13,11 @@ def out_of_order(start: str, end: str) -> str:
     return f"coalesce({quoted(start)} > {quoted(end)}, false)"
 
 
+def is_finite(column: str) -> str:
+    """True for a number other than NaN and the infinities; null for null."""
+    return f"abs(double({quoted(column)})) < double('inf')"
+
+
 def within(column: str, low: float, high: float) -> str:
     """The value where it lies within the bounds, else null."""
     value = quoted(column)

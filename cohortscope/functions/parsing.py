@@ -91,8 +91,9 @@ def parse_flag(column: str, codes: FlagCodes) -> str:
 def label_of(column: str, labels: Mapping[str, str], other: str) -> str:
     """The label of the text once it is trimmed of spaces and in upper case, else ``other``."""
     text = f"string({quoted(column)})"
-    # Most values are already in their normal form and are found without case conversion.
-    normal = {code: label for code, label in labels.items() if code == code.strip(" ").upper()}
+    # Most values are short and already in their normal form, so those are tried first.
+    shortest_first = sorted(labels, key=len)
+    normal = {code: labels[code] for code in shortest_first if code == code.strip(" ").upper()}
     lookups = [
         f"try_element_at({literal(table)}, {key})"
         for table, key in [(normal, text), (labels, f"upper(trim({text}))")]

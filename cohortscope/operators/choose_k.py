@@ -1,16 +1,15 @@
 """Choosing the number of clusters: fit every candidate, then read the curve of their scores."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.errors import FitError
-from cohortscope.operators.condense import as_condensed, row_count
+from cohortscope.operators.condense import as_condensed
 from cohortscope.operators.kmeans import KMeansModel, kmeans_fit_many
-from cohortscope.operators.kmodes import KModesModel, kmodes_fit_many
-from cohortscope.operators.prototypes import total_costs
+from cohortscope.operators.kmodes import KModesModel, kmodes_fit_many, sizes_and_costs
 from cohortscope.operators.silhouette import score_models
 from cohortscope.small_tables import local_table
 
@@ -39,18 +38,20 @@ class KMeansSweep:
 
 @dataclass(frozen=True)
 class KModesSweep:
-    """The cost of every k, null where it failed, the other models, and rows times columns."""
+    """The cost of every k, null where it failed, and the others' models and cluster sizes."""
 
     costs: dict[int, int | None]
     models: dict[int, KModesModel]
-    n_cells: int
+    sizes: dict[int, list[int]]
+
+    def mean_mismatch(self, k: int) -> float | None:
+        """The share of all values that differ from their mode."""
+        n_values = sum(self.sizes[k]) * len(self.models[k].columns) if k in self.models else 0
+        return self.costs[k] / n_values if n_values else None
 
     def curve(self, spark: SparkSession) -> DataFrame:
-        """One row per k, with the share of cells that differ from their mode."""
-        rows = [
-            (k, cost, cost / self.n_cells if cost is not None and self.n_cells else None)
-            for k, cost in self.costs.items()
-        ]
+        """One row per k."""
+        rows = [(k, cost, self.mean_mismatch(k)) for k, cost in self.costs.items()]
         return local_table(spark, rows, "k int, cost bigint, avg_dissim_per_feature double")
 
 
@@ -79,13 +80,18 @@ def kmodes_k_sweep(
     ks = list(ks)
     patterns = as_condensed(df, columns)
     fitted = cost_modes(patterns, kmodes_fit_many(patterns, columns, ks, seed, max_iter))
-    return KModesSweep({k: fitted.costs.get(k) for k in ks}, fitted.models, fitted.n_cells)
+    return replace(fitted, costs={k: fitted.costs.get(k) for k in ks})
 
 
 def cost_modes(df: DataFrame, models: Mapping[int, KModesModel]) -> KModesSweep:
     """The cost curve of given sets of modes."""
-    width = max((len(model.columns) for model in models.values()), default=0)
-    return KModesSweep(total_costs(df, models), dict(models), row_count(df).first()[0] * width)
+    found = sizes_and_costs(df, models)
+    costs, sizes = {}, {}
+    for k, model in models.items():
+        figures = [found.get((k, cluster), (0, 0)) for cluster in model.clusters]
+        sizes[k] = [size for size, _ in figures]
+        costs[k] = sum(cost for _, cost in figures)
+    return KModesSweep(costs, dict(models), sizes)
 
 
 def best_k_silhouette(silhouettes: Mapping[int, float | None]) -> int:

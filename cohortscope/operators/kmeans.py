@@ -1,8 +1,8 @@
 """Euclidean k-means on scalar feature columns without nulls.
 
 MLlib's estimator cannot start from given centres or fit several k in the same passes, and its
-seed does not fix the result when the input is split differently. Lloyd's iteration is one
-``groupBy``, so it is written out here. Wide vectors go to MLlib; see ``vector_clustering``.
+seed does not fix the result when the input is split differently. Lloyd's iteration is a single
+distributed sum, so it is written out here. Wide vectors go to MLlib; see ``vector_kmeans``.
 """
 
 import math
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from cohortscope.errors import FitError
 from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_mean
+from cohortscope.functions.checks import is_finite
 from cohortscope.functions.distances import squared_euclidean
 from cohortscope.functions.draws import uniform
-from cohortscope.functions.sql import array, literal, named, quoted
+from cohortscope.functions.sql import literal, named, quoted
+from cohortscope.operators.batches import POINT, as_points, squared_distances, sum_over_vectors
 from cohortscope.operators.condense import as_condensed, weighted
-from cohortscope.operators.prototypes import CLUSTER, MODEL, PrototypeModel, improve
+from cohortscope.operators.prototypes import CLUSTER, PrototypeModel, improve
 from cohortscope.operators.seeding import seed_centres
 from cohortscope.workspace import cached
 
@@ -38,6 +40,19 @@ class KMeansModel(PrototypeModel):
     distance = staticmethod(squared_euclidean)
 
 
+@dataclass(frozen=True)
+class Members:
+    """Per centre, the rows nearest to it: their number, mean, variance and summed squared distance.
+
+    The mean of a centre without members is the centre itself.
+    """
+
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+    costs: np.ndarray
+
+
 def kmeans_fit(
     df: DataFrame, columns: Sequence[str], k: int, seed: int = SEED, max_iter: int = MAX_ITER
 ) -> KMeansModel:
@@ -49,28 +64,51 @@ def kmeans_fit_many(
     df: DataFrame, columns: Sequence[str], ks: Iterable[int], seed: int, max_iter: int
 ) -> dict[int, KMeansModel]:
     """Fit one model for each k on all rows. They share every pass over the data."""
-    with cached(as_condensed(df, columns)) as points:
-        n_points, n_rows = points.selectExpr("count(*)", row_total()).first()
-        if not n_points:
-            raise FitError("there are no rows to cluster")
-        sample = seeding_sample(points, columns, literal(n_points), literal(n_rows), seed)
-        *coordinates, weights = (column.to_numpy() for column in sample.toArrow().columns)
-        matrix = np.column_stack(coordinates).astype(float)
-        if not np.isfinite(matrix).all():
-            raise FitError("k-means needs finite features without nulls; standardise them first")
-        starts = {}
-        for k in ks:
-            centres = seed_centres(matrix, weights, k, seed).tolist()
-            starts[k] = KMeansModel(list(columns), list(range(len(centres))), centres)
-        return _lloyd(points, columns, starts, max_iter, TOLERANCE)
+    points = as_condensed(df, columns)
+    finite = f"count_if({' AND '.join(map(is_finite, columns))})"
+    n_points, n_finite, n_rows = points.selectExpr("count(*)", finite, row_total()).first()
+    if not n_points:
+        raise FitError("there are no rows to cluster")
+    if n_finite < n_points:
+        raise FitError("k-means needs finite features without nulls; standardise them first")
+    sample = seeding_sample(points, columns, literal(n_points), literal(n_rows), seed)
+    *coordinates, weights = (column.to_numpy() for column in sample.toArrow().columns)
+    matrix = np.column_stack(coordinates).astype(float)
+    starts = {}
+    for k in ks:
+        centres = seed_centres(matrix, weights, k, seed).tolist()
+        starts[k] = KMeansModel(list(columns), list(range(len(centres))), centres)
+    return _lloyd(points, columns, starts, max_iter, TOLERANCE)
 
 
 def kmeans_refine(
     df: DataFrame, start: KMeansModel, max_iter: int = MAX_ITER, tolerance: float = TOLERANCE
 ) -> KMeansModel:
     """Move given centres until none shifts by more than ``tolerance``; their numbers stay."""
-    with cached(as_condensed(df, start.columns)) as points:
-        return _lloyd(points, start.columns, {0: start}, max_iter, tolerance)[0]
+    points = as_condensed(df, start.columns)
+    return _lloyd(points, start.columns, {0: start}, max_iter, tolerance)[0]
+
+
+def members_of(vectors: DataFrame, column: str, centre_sets: Sequence[np.ndarray]) -> list[Members]:
+    """Describe the members of every centre in each of several sets, in one pass."""
+
+    def sums_of(centres: np.ndarray, matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        distances = squared_distances(matrix, centres)
+        nearest = distances.argmin(axis=0)
+        terms = [1.0, distances.min(axis=0), *(matrix - centres[nearest]).T]
+        return np.column_stack([np.bincount(nearest, weights * x, len(centres)) for x in terms])
+
+    def all_sums(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.vstack([sums_of(centres, matrix, weights) for centres in centre_sets])
+
+    stacked = np.vstack(centre_sets)
+    sums = sum_over_vectors(vectors, column, (len(stacked), 2 + stacked.shape[1]), all_sums)
+    sizes, costs = sums[:, 0], sums[:, 1]
+    shifts = sums[:, 2:] / np.maximum(sizes, 1)[:, None]
+    variances = np.maximum(costs / np.maximum(sizes, 1) - np.square(shifts).sum(axis=1), 0.0)
+    bounds = np.cumsum([len(centres) for centres in centre_sets])[:-1]
+    per_set = (np.split(values, bounds) for values in (sizes, stacked + shifts, variances, costs))
+    return list(map(Members, *per_set))
 
 
 def kmeans_centroids(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -103,10 +141,10 @@ def _lloyd(
     max_iter: int,
     tolerance: float,
 ) -> dict[int, KMeansModel]:
-    mean = F.expr(array(weighted_mean(quoted(column)) for column in columns))
+    with cached(as_points(points, columns)) as vectors:
 
-    def recentre(assigned: DataFrame) -> dict[tuple[int, int], list[float]]:
-        rows = assigned.groupBy(MODEL, CLUSTER).agg(mean).collect()
-        return {(model, cluster): centre for model, cluster, centre in rows}
+        def step(models: Mapping[int, KMeansModel]) -> dict[int, list[list[float]]]:
+            found = members_of(vectors, POINT, [np.array(m.prototypes) for m in models.values()])
+            return dict(zip(models, (members.means.tolist() for members in found), strict=True))
 
-    return improve(points, starts, recentre, lambda a, b: math.dist(a, b) <= tolerance, max_iter)
+        return improve(starts, step, lambda a, b: math.dist(a, b) <= tolerance, max_iter)

@@ -18,8 +18,8 @@ from cohortscope.functions.sql import array, literal, named, quoted
 from cohortscope.operators import seeding
 from cohortscope.operators.condense import as_condensed
 from cohortscope.operators.joins import lookup_join
-from cohortscope.operators.kmeans import MAX_ITER, SEED, TOLERANCE, seeding_sample
-from cohortscope.operators.prototypes import CLUSTER, with_nearest
+from cohortscope.operators.kmeans import MAX_ITER, SEED, TOLERANCE, KMeansModel, seeding_sample
+from cohortscope.operators.prototypes import CLUSTER
 from cohortscope.workspace import cached, checkpoint, ship_with_tasks
 
 ship_with_tasks(seeding.__name__)
@@ -75,12 +75,11 @@ def _lloyd_step(
 ) -> DataFrame:
     """Per group and cluster: its centre, its members' figures and whether the group has settled."""
     names, width = [quoted(column) for column in columns], len(columns)
-    distances = [squared_euclidean(names, slot) for slot in unpacked("_centres", k, width)]
-    beside_centres = lookup_join(points, centres, [group])
-    assigned = with_nearest(beside_centres, distances, literal(range(k)), "_distance")
+    joined = lookup_join(points, centres, [group])
+    assigned = KMeansModel.label(joined, columns, unpacked("_centres", k, width), literal(range(k)))
     figures = {
         "n": row_total(),
-        "cost": weighted_sum("_distance"),
+        "cost": weighted_sum(KMeansModel.DISTANCE),
         "_centre": array(f"first(_centres[{CLUSTER} * {width} + {i}])" for i in range(width)),
         "_mean": array(map(weighted_mean, names)),
     }

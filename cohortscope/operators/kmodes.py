@@ -5,20 +5,20 @@ combinations, counts levels per cluster and column, and brings back only the new
 """
 
 import operator
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.errors import FitError
-from cohortscope.functions.aggregates import WEIGHT
-from cohortscope.functions.distances import mismatch_count
+from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_sum
+from cohortscope.functions.distances import mismatch_count, unpacked
 from cohortscope.functions.draws import uniform
-from cohortscope.functions.sql import array, named, quoted
+from cohortscope.functions.sql import array, literal, named, quoted, struct
 from cohortscope.operators.condense import as_condensed, tally, weighted
-from cohortscope.operators.prototypes import CLUSTER, MODEL, PrototypeModel, improve
+from cohortscope.operators.prototypes import CLUSTER, PrototypeModel, improve
 from cohortscope.workspace import cached
 
 SEED = 321
@@ -64,7 +64,7 @@ def kmodes_fit_many(
 
 
 def kmodes_refine(df: DataFrame, start: KModesModel, max_iter: int = MAX_ITER) -> KModesModel:
-    """Improve given modes until none changes; their numbers stay."""
+    """Improve given modes until none changes. Numbers stay, as does a mode without members."""
     with cached(as_condensed(df, start.columns)) as patterns:
         return _iterate(patterns, start.columns, {0: start}, max_iter)[0]
 
@@ -82,6 +82,17 @@ def kmodes_cost(df: DataFrame, model: KModesModel) -> DataFrame:
     return with_mean_mismatch(summary, len(model.columns))
 
 
+def sizes_and_costs(
+    df: DataFrame, models: Mapping[int, KModesModel]
+) -> dict[tuple[int, int], tuple[int, int]]:
+    """The size and total mismatches of each ``(model, cluster)`` with members, in one pass."""
+    if not models:
+        return {}
+    figures = named({"n": row_total(), "cost": weighted_sum(KModesModel.DISTANCE)})
+    rows = _label_per_model(df, models).groupBy("_model", CLUSTER).agg(*figures).collect()
+    return {(key, cluster): (n, cost) for key, cluster, n, cost in rows}
+
+
 def with_mean_mismatch(totals: DataFrame, n_columns: int) -> DataFrame:
     """Add the share of cells that differ from their mode, from ``cost`` and ``n``."""
     return totals.withColumn("avg_dissim_per_feature", F.expr(f"try_divide(cost, n * {n_columns})"))
@@ -106,13 +117,33 @@ def _most_frequent(assigned: DataFrame, keys: Sequence[str], columns: Sequence[s
     return tally(cells, [*keys, "slot", "level"], "n").groupBy(*keys, "slot").agg(*named(winner))
 
 
+def _label_per_model(df: DataFrame, models: Mapping[int, KModesModel]) -> DataFrame:
+    """Repeat every row for each model, named in ``_model``, with its cluster under that model."""
+    widest = max(models.values(), key=lambda model: len(model.clusters))
+    slots = len(widest.clusters)
+
+    def packed(model: KModesModel) -> str:
+        # Spare slots repeat the first mode, which wins every tie against its copies.
+        modes = model.prototypes + model.prototypes[:1] * (slots - len(model.prototypes))
+        return literal([level for mode in modes for level in mode])
+
+    constants = array(
+        struct(_model=literal(key), _numbers=literal(model.clusters), _modes=packed(model))
+        for key, model in models.items()
+    )
+    repeated = weighted(df).selectExpr("*", f"inline({constants})")
+    modes = unpacked("_modes", slots, len(widest.columns))
+    return KModesModel.label(repeated, widest.columns, modes, "_numbers")
+
+
 def _iterate(
     patterns: DataFrame, columns: Sequence[str], starts: Mapping[int, KModesModel], max_iter: int
 ) -> dict[int, KModesModel]:
-    def recentre(assigned: DataFrame) -> dict[tuple[int, int], list]:
-        modes = defaultdict(lambda: [None] * len(columns))
-        for row in _most_frequent(assigned, [MODEL, CLUSTER], columns).collect():
-            modes[row[MODEL], row[CLUSTER]][row.slot] = row.level
-        return modes
-
-    return improve(patterns, starts, recentre, operator.eq, max_iter)
+    def step(models: Mapping[int, KModesModel]) -> dict[int, list[list]]:
+        modes = {key: deepcopy(dict(model.numbered())) for key, model in models.items()}
+        winners = _most_frequent(_label_per_model(patterns, models), ["_model", CLUSTER], columns)
+        for key, cluster, slot, level, _ in winners.collect():
+            modes[key][cluster][slot] = level
+        return {key: list(numbered.values()) for key, numbered in modes.items()}
+
+    return improve(starts, step, operator.eq, max_iter)

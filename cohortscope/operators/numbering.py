@@ -13,8 +13,8 @@ from cohortscope.workspace import stage
 def sequential_id(df: DataFrame, order_by: Sequence[str], name: str = "rid") -> DataFrame:
     """Number the rows from 1 in the order of ``order_by``, which should identify a row.
 
-    The sorted ranges are written down before they are counted. Range bounds come from a random
-    sample, so computing them twice could cut the table differently and break the numbers.
+    ``df`` is read twice, once to sample the range bounds. The sorted ranges are written down before
+    they are counted, because another sample could cut the table differently and break the numbers.
     """
     ranges = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     places = {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}

@@ -6,20 +6,21 @@ Prototypes travel inside the expressions, so labelling needs neither a join nor
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.aggregates import row_total, weighted_sum
-from cohortscope.functions.distances import unpacked
 from cohortscope.functions.sql import array, columns_of, literal, named, quoted, struct
 from cohortscope.operators.condense import weighted
 from cohortscope.small_tables import local_table
 from cohortscope.stored_model import StoredModel
 
 CLUSTER = "cluster"
-MODEL = "model"
+
+_COMPARISONS_PER_STEP = 24
 
 
 @dataclass(frozen=True)
@@ -39,15 +40,39 @@ class PrototypeModel(StoredModel, ABC):
     def distance(row: Iterable[str], prototype: Iterable[str]) -> str:
         """The expression that measures a row against a prototype."""
 
+    @classmethod
+    def label(
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        prototypes: Sequence[Iterable[str]],
+        numbers: str,
+        cluster: str = CLUSTER,
+    ) -> DataFrame:
+        """Like ``transform``, for prototypes and an array of their numbers given as expressions.
+
+        They may differ from row to row; a prototype at a null distance is passed over. Distances
+        are computed a few at a time, each lot in a one-row generator. That keeps the generated
+        methods small enough for the JIT compiler, and stops Spark from pasting all of them into a
+        later filter on the result.
+        """
+        row = [quoted(column) for column in columns]
+        distances = {f"_distance_{i}": cls.distance(row, one) for i, one in enumerate(prototypes)}
+        for lot in batched(distances.items(), max(1, _COMPARISONS_PER_STEP // len(columns))):
+            df = df.selectExpr("*", f"inline(array({struct(**dict(lot))}))")
+        smallest = f"array_min({array(distances)})"
+        number = f"get({numbers}, int(array_position({array(distances)}, {smallest})) - 1)"
+        labelled = df.withColumns(columns_of({cluster: number, cls.DISTANCE: smallest}))
+        return labelled.drop(*distances)
+
     def numbered(self) -> list[tuple[int, list]]:
         """Each cluster number with its prototype."""
         return list(zip(self.clusters, self.prototypes, strict=True))
 
     def transform(self, df: DataFrame, cluster: str = CLUSTER) -> DataFrame:
         """Add the nearest cluster, ties to the lowest number, and the distance to it."""
-        names = [quoted(column) for column in self.columns]
-        distances = [self.distance(names, map(literal, values)) for values in self.prototypes]
-        return with_nearest(df, distances, literal(self.clusters), self.DISTANCE, cluster)
+        constants = [map(literal, prototype) for prototype in self.prototypes]
+        return self.label(df, self.columns, constants, literal(self.clusters), cluster)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per cluster with its prototype."""
@@ -61,82 +86,31 @@ class PrototypeModel(StoredModel, ABC):
         A prototype without members keeps its row, with ``n`` and ``cost`` 0.
         """
         figures = {"n": row_total(), "cost": weighted_sum(self.DISTANCE), **(extra or {})}
-        per_cluster = self.transform(weighted(df)).groupBy(CLUSTER).agg(*named(figures))
-        joined = self.table(df.sparkSession).join(F.broadcast(per_cluster), CLUSTER, "left")
+        one_per_cluster = self.transform(weighted(df)).groupBy(CLUSTER).agg(*named(figures))
+        joined = self.table(df.sparkSession).join(F.broadcast(one_per_cluster), CLUSTER, "left")
         return joined.fillna(0, ["n", "cost"])
 
 
 Model = TypeVar("Model", bound=PrototypeModel)
 
 
-def with_nearest(
-    df: DataFrame, distances: Sequence[str], numbers: str, distance: str, cluster: str = CLUSTER
-) -> DataFrame:
-    """Add the smallest non-null distance and the entry of array ``numbers`` at its position."""
-    smallest = "array_min(_distances)"
-    nearest = {
-        cluster: f"get({numbers}, int(array_position(_distances, {smallest})) - 1)",
-        distance: smallest,
-    }
-    # The generator stops Spark from pasting all the distances into a later filter on the result.
-    measured = df.selectExpr("*", f"explode(array({array(distances)})) AS _distances")
-    return measured.withColumns(columns_of(nearest)).drop("_distances")
-
-
-def assign_many(df: DataFrame, models: Mapping[int, PrototypeModel]) -> DataFrame:
-    """Label every row once per model, named in ``model``, so that one pass serves them all.
-
-    The prototypes are one array constant. The generated code does not change with their values,
-    so the iterations of a fit share one compilation.
-    """
-    widest = max(models.values(), key=lambda model: len(model.clusters))
-    slots = len(widest.clusters)
-
-    def packed(model: PrototypeModel) -> list:
-        # Spare slots repeat the first prototype, which wins every tie against its copies.
-        spare = model.prototypes[:1] * (slots - len(model.prototypes))
-        return [value for prototype in model.prototypes + spare for value in prototype]
-
-    constants = array(
-        struct(model=literal(key), _numbers=literal(model.clusters), _packed=literal(packed(model)))
-        for key, model in models.items()
-    )
-    names = [quoted(column) for column in widest.columns]
-    distances = [widest.distance(names, slot) for slot in unpacked("_packed", slots, len(names))]
-    repeated = weighted(df).selectExpr("*", f"inline({constants})")
-    return with_nearest(repeated, distances, "_numbers", widest.DISTANCE).drop("_numbers", "_packed")
-
-
-def total_costs(df: DataFrame, models: Mapping[int, PrototypeModel]) -> dict[int, float]:
-    """The summed distance of all rows to their nearest prototype, for each model."""
-    if not models:
-        return {}
-    cost = weighted_sum(next(iter(models.values())).DISTANCE)
-    costs = dict(assign_many(df, models).groupBy(MODEL).agg(F.expr(cost)).collect())
-    return {key: costs.get(key, 0) for key in models}
-
-
 def improve(
-    df: DataFrame,
     starts: Mapping[int, Model],
-    recentre: Callable[[DataFrame], Mapping[tuple[int, int], list]],
+    step: Callable[[Mapping[int, Model]], Mapping[int, list[list]]],
     unchanged: Callable[[list, list], bool],
     max_iter: int,
 ) -> dict[int, Model]:
-    """Alternate labelling and recentring until no prototype changes, for all models at once.
+    """Iterate several models until none of their prototypes changes, or ``max_iter`` times.
 
-    ``recentre`` turns labelled rows into the best prototype of each ``(model, cluster)``. A
-    prototype without members stays. A model that has settled leaves the later passes.
+    ``step`` is one pass over the data that gives the next prototypes of all models handed to it.
+    A model that has settled leaves the later passes.
     """
-    models, active = dict(starts), list(starts)
+    models, active = dict(starts), set(starts)
     for iteration in range(1, max_iter + 1):
         if not active:
             break
-        best = recentre(assign_many(df, {key: models[key] for key in active}))
-        for key in list(active):
-            before = models[key].prototypes
-            after = [best.get((key, number), values) for number, values in models[key].numbered()]
-            models[key] = replace(models[key], prototypes=after, iterations=iteration)
-            if all(map(unchanged, before, after)):
+        for key, prototypes in step({key: models[key] for key in sorted(active)}).items():
+            if all(map(unchanged, models[key].prototypes, prototypes)):
                 active.remove(key)
+            models[key] = replace(models[key], prototypes=prototypes, iterations=iteration)
     return models

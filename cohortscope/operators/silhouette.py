@@ -1,25 +1,42 @@
-"""Exact silhouettes under squared Euclidean distance, without comparing pairs of rows.
+"""Exact silhouettes (Rousseeuw, 1987) under squared Euclidean distance, in linear time.
 
 A row's mean squared distance to a cluster is its squared distance to the cluster's mean plus the
-cluster's variance. One pass finds each cluster's size, mean and variance; a second scores the rows.
+cluster's variance. So rows are never compared with each other: one pass finds each cluster's size,
+mean and variance, and a second scores the rows. A row alone in its cluster scores 0, and a single
+cluster has no silhouette.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Row
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.aggregates import row_total, weighted_mean, weighted_sum
-from cohortscope.functions.distances import squared_euclidean, unpacked
-from cohortscope.functions.sql import array, columns_of, literal, named, quoted
+from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_mean, weighted_sum
+from cohortscope.functions.sql import columns_of, named
+from cohortscope.operators.batches import (
+    POINT,
+    as_points,
+    map_vectors,
+    squared_distances,
+    sum_over_vectors,
+)
 from cohortscope.operators.condense import weighted
-from cohortscope.operators.kmeans import KMeansModel
-from cohortscope.operators.prototypes import CLUSTER, MODEL, assign_many
-from cohortscope.small_tables import collect_small
-from cohortscope.workspace import checkpoint
+from cohortscope.operators.kmeans import KMeansModel, members_of
+from cohortscope.operators.prototypes import CLUSTER
+from cohortscope.workspace import checkpoint, ship_with_tasks, stage
+
+ship_with_tasks(__name__)
 
+LABELS_PER_PASS = 20_000
+
+_MAX_DISTANCES_AT_ONCE = 4_000_000
 # Scores are cut to this many decimals, so that equal clusterings tie whatever the order of sums.
 _SCORE_DECIMALS = 12
 
@@ -28,101 +45,131 @@ _SCORE_DECIMALS = 12
 class ModelScore:
     """How many centres attract rows, the summed squared distance, and the mean silhouette."""
 
-    n_used: int = 0
-    cost: float = 0.0
-    silhouette: float | None = None
-
-
-def silhouette_by_cluster(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per cluster ``n``, its mean ``silhouette`` and the ``overall`` mean of all rows.
-
-    A row alone in its cluster scores 0. With a single cluster both means are null.
-    """
-    rows = weighted(assigned).withColumn(MODEL, F.lit(0))
-    return summarize_silhouettes(_with_silhouette(rows, columns), CLUSTER)
+    n_used: int
+    cost: float
+    silhouette: float | None
 
 
 def score_models(df: DataFrame, models: Mapping[int, KMeansModel]) -> dict[int, ModelScore]:
     """Score several models over the same columns in the same two passes."""
     if not models:
         return {}
-    scored = _with_silhouette(assign_many(df, models), next(iter(models.values())).columns)
-    figures = {
-        "n_used": "first(size(_numbers))",
-        "cost": weighted_sum(KMeansModel.DISTANCE),
-        "silhouette": f"round({weighted_mean('silhouette')}, {_SCORE_DECIMALS})",
-    }
-    rows = scored.groupBy(MODEL).agg(*named(figures)).collect()
-    scores = {key: ModelScore(*values) for key, *values in rows}
-    return {key: scores.get(key, ModelScore()) for key in models}
+    points = as_points(df, next(iter(models.values())).columns)
+    centre_sets = [np.array(model.prototypes) for model in models.values()]
+    clusterings = members_of(points, POINT, centre_sets)
+    scorers = [
+        partial(_silhouettes_by_centre, centres, members.sizes, members.means, members.variances)
+        for centres, members in zip(centre_sets, clusterings, strict=True)
+    ]
+
+    def totals(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.array([scorer(matrix) @ weights for scorer in scorers])
+
+    scores = {}
+    sums = sum_over_vectors(points, POINT, (len(models),), totals)
+    for key, members, total in zip(models, clusterings, sums, strict=True):
+        n_used = int(np.count_nonzero(members.sizes))
+        mean = round(float(total / members.sizes.sum()), _SCORE_DECIMALS) if n_used > 1 else None
+        scores[key] = ModelScore(n_used, float(members.costs.sum()), mean)
+    return scores
 
 
-def silhouette_of(own: str, size: str, other: str) -> str:
-    """A row's silhouette from its mean distances to its ``own`` cluster and the nearest ``other``.
+def silhouette_by_cluster(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``silhouette_by_label`` for rows with scalar feature ``columns`` and a ``cluster``."""
+    return silhouette_by_label(as_points(assigned, columns, CLUSTER), POINT, CLUSTER)
+
 
-    ``own`` still counts the row itself among the ``size`` members.
+def silhouette_by_label(vectors: DataFrame, column: str, label: str) -> DataFrame:
+    """Per non-null label its size ``n``, its mean ``silhouette`` and the ``overall`` mean.
+
+    Tasks hold at most ``LABELS_PER_PASS`` labels at a time; further labels take further passes.
     """
-    inner = f"({own} * {size} / ({size} - 1))"
-    return (
-        f"CASE WHEN {other} IS NULL THEN NULL WHEN {size} = 1 THEN 0.0D "
-        f"WHEN {inner} = {other} THEN 0.0D "
-        f"ELSE ({other} - {inner}) / greatest({inner}, {other}) END"
-    )
-
-
-def summarize_silhouettes(scored: DataFrame, label: str) -> DataFrame:
-    """Average the ``silhouette`` of rows per ``label``, and add the mean over all of them."""
-    figures = {"n": row_total(), "silhouette": weighted_mean("silhouette")}
-    per_label = checkpoint(weighted(scored).groupBy(label).agg(*named(figures)))
+    labelled = weighted(vectors).select(label, column, WEIGHT).dropna(subset=[label])
+    terms = {"own": "0.0D", "size": "0.0D", "other": "double('inf')", "silhouette": "0.0D"}
+    scored = labelled.withColumns(columns_of(terms))
+    shapes = _label_shapes(labelled, column, label).toLocalIterator()
+    for number, block in enumerate(batched(shapes, LABELS_PER_PASS)):
+        compare = partial(_compare_with_labels, *map(np.array, zip(*sorted(block), strict=True)))
+        source = stage(scored) if number else scored
+        scored = map_vectors(source, column, list(terms), compare, len(block) == LABELS_PER_PASS)
+
+    figures = {"n": row_total(), "silhouette": weighted_mean("nanvl(silhouette, NULL)")}
+    per_label = checkpoint(scored.groupBy(label).agg(*named(figures)))
     overall = per_label.selectExpr("sum(silhouette * n) / sum(n)").first()[0]
     return per_label.withColumn("overall", F.lit(overall).cast("double"))
 
 
-def _with_silhouette(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = [quoted(column) for column in columns]
-    shapes = _cluster_shapes(assigned, names)
-
-    def of_own_model(values_of, data_type: str) -> str:
-        table = {key: [x for row in rows for x in values_of(row)] for key, rows in shapes.items()}
-        return f"cast({literal(table)} AS map<int, array<{data_type}>>)[{MODEL}]"
-
-    constants = {
-        "_numbers": of_own_model(lambda row: [row[CLUSTER]], "bigint"),
-        "_sizes": of_own_model(lambda row: [row.n], "bigint"),
-        "_variances": of_own_model(lambda row: [row.variance], "double"),
-        "_means": of_own_model(lambda row: row.mean, "double"),
-    }
-    slots = max(map(len, shapes.values()), default=1)
-    reach = {
-        "_slot": f"int(array_position(_numbers, bigint({CLUSTER}))) - 1",
-        "_reach": array(
-            f"{squared_euclidean(names, mean)} + get(_variances, {slot})"
-            for slot, mean in enumerate(unpacked("_means", slots, len(names)))
-        ),
-    }
-    others = array(f"IF(_slot = {slot}, NULL, _reach[{slot}])" for slot in range(slots))
-    terms = {"_own": "_reach[_slot]", "_size": "_sizes[_slot]", "_other": f"array_min({others})"}
-    for step in (constants, reach, terms, {"silhouette": silhouette_of(*terms)}):
-        assigned = assigned.withColumns(columns_of(step))
-    return assigned
-
-
-def _cluster_shapes(assigned: DataFrame, names: Sequence[str]) -> dict[int, list[Row]]:
-    """Size, mean and total variance of the clusters of each model."""
-
-    def unless_constant(name: str, exact: str, estimate: str) -> str:
-        return f"IF(min({name}) = max({name}), {exact}, {estimate})"
-
-    def variance(name: str) -> str:
-        mean = weighted_mean(name)
-        return f"greatest({weighted_mean(f'{name} * {name}')} - {mean} * {mean}, 0.0D)"
-
-    figures = {
-        "n": row_total(),
-        "mean": array(unless_constant(x, f"min({x})", weighted_mean(x)) for x in names),
-        "variance": " + ".join(unless_constant(x, "0.0D", variance(x)) for x in names),
-    }
-    shapes = defaultdict(list)
-    for row in collect_small(assigned.groupBy(MODEL, CLUSTER).agg(*named(figures)), "clusters"):
-        shapes[row[MODEL]].append(row)
-    return shapes
+def _label_shapes(labelled: DataFrame, column: str, label: str) -> DataFrame:
+    """Each label's size, mean vector and mean squared distance to that mean."""
+    summary = Summarizer.metrics("mean", "variance").summary(array_to_vector(column), F.col(WEIGHT))
+    weights = named({"n": row_total(), "squares": weighted_sum(f"double({WEIGHT})")})
+    summaries = labelled.groupBy(label).agg(summary.alias("summary"), *weights)
+    unbiased = F.aggregate(vector_to_array("summary.variance"), F.lit(0.0), F.try_add)
+    variance = unbiased * F.expr("1 - squares / n / n")
+    return summaries.select(label, "n", vector_to_array("summary.mean"), variance)
+
+
+def _silhouettes(own: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """From mean distances to the ``own`` cluster, the row itself included, and the nearest other.
+
+    The result is NaN where ``other`` is infinite.
+    """
+    with np.errstate(invalid="ignore", divide="ignore"):
+        inner = own * size / (size - 1)
+        scores = (other - inner) / np.maximum(inner, other)
+    return np.where(((size == 1) | (inner == other)) & np.isfinite(other), 0.0, scores)
+
+
+def _silhouettes_by_centre(
+    centres: np.ndarray,
+    sizes: np.ndarray,
+    means: np.ndarray,
+    variances: np.ndarray,
+    matrix: np.ndarray,
+) -> np.ndarray:
+    nearest = squared_distances(matrix, centres).argmin(axis=0)
+    reach = squared_distances(matrix, means) + np.where(sizes > 0, variances, np.inf)[:, None]
+    own_cells = nearest, np.arange(len(matrix))
+    own = reach[own_cells]
+    reach[own_cells] = np.inf
+    return _silhouettes(own, sizes[nearest], reach.min(axis=0))
+
+
+def _compare_with_labels(
+    labels: np.ndarray,
+    sizes: np.ndarray,
+    means: np.ndarray,
+    variances: np.ndarray,
+    matrix: np.ndarray,
+    batch: pa.RecordBatch,
+) -> list[np.ndarray]:
+    """Update each row's running terms, and its silhouette, with one sorted block of labels."""
+
+    def reach(slots: np.ndarray) -> np.ndarray:
+        return np.square(matrix - means[slots]).sum(axis=1) + variances[slots]
+
+    row_labels = batch.column(0).to_numpy(zero_copy_only=False)
+    slot = np.searchsorted(labels, row_labels).clip(max=len(labels) - 1)
+    slot[labels[slot] != row_labels] = -1
+    rival = _nearest_other(matrix, means, variances, slot)
+    own = np.where(slot < 0, batch["own"], reach(slot))
+    size = np.where(slot < 0, batch["size"], sizes[slot])
+    other = np.minimum(batch["other"], np.where(rival == slot, np.inf, reach(rival)))
+    return [own, size, other, _silhouettes(own, size, other)]
+
+
+def _nearest_other(
+    matrix: np.ndarray, means: np.ndarray, variances: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """Each row's nearest label apart from its own, found by matrix products."""
+    origin = means.mean(axis=0)
+    matrix, means = matrix - origin, means - origin
+    offsets = (np.square(means).sum(axis=1) + variances) / 2
+    step = max(1, _MAX_DISTANCES_AT_ONCE // len(means))
+    nearest = []
+    for start in range(0, len(matrix), step):
+        rows = slice(start, start + step)
+        scores = offsets - matrix[rows] @ means.T
+        scores[own[rows, None] == np.arange(len(means))] = np.inf
+        nearest.append(scores.argmin(axis=1))
+    return np.concatenate(nearest)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_mean, weighted_sum
+from cohortscope.functions.checks import is_finite
 from cohortscope.functions.sql import array, literal, named, quoted, struct
 from cohortscope.operators.condense import weighted
 
@@ -54,7 +55,7 @@ def fill_statistics(
     """
     doubles = array(f"double({sql})" for sql in values.values())
     cells = weighted(df).selectExpr(f"posexplode({doubles}) AS (slot, value)", WEIGHT)
-    cells = cells.selectExpr("slot", "IF(abs(value) < double('inf'), value, NULL) AS value", WEIGHT)
+    cells = cells.selectExpr("slot", f"IF({is_finite('value')}, value, NULL) AS value", WEIGHT)
     steps = f"floor(log1p(abs(value)) * {_BINS_PER_E_FOLD})"
     histogram = _histogram(cells, f"signum(value) * expm1({steps} / {_BINS_PER_E_FOLD})")
 

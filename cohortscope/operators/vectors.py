@@ -1,24 +1,14 @@
-"""Correlation and projection of wide vectors, stored in an array column.
+"""Correlation and projection of wide vectors, stored in an array column."""
 
-Dense linear algebra has no built-in SQL form, so each task runs NumPy on its Arrow batches.
-"""
-
-from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cohortscope.functions.sql import quoted
+from cohortscope.operators.batches import map_vectors, sum_over_vectors
 from cohortscope.operators.projection import AXES, leading_components
 from cohortscope.small_tables import local_table
-from cohortscope.workspace import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-BatchFunction = Callable[[np.ndarray, pa.RecordBatch], Sequence[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -43,44 +33,18 @@ def usable_vectors(df: DataFrame, column: str, width: int) -> DataFrame:
     )
 
 
-def map_vectors(
-    df: DataFrame, column: str, outputs: Sequence[str], compute: BatchFunction, keep: bool = False
-) -> DataFrame:
-    """Set the double columns ``outputs`` to ``compute(matrix of vectors, batch)``.
-
-    The vectors travel back from Python only if ``keep`` is set.
-    """
-    dropped = {*outputs} if keep else {*outputs, column}
-    carried = [field for field in df.schema.fields if field.name not in dropped]
-    schema = StructType([*carried, *(StructField(name, DoubleType()) for name in outputs)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            computed = [pa.array(values) for values in compute(_matrix(batch[column]), batch)]
-            yield pa.record_batch([batch[field.name] for field in carried] + computed, schema.names)
-
-    return df.mapInArrow(run, schema)
-
-
 def vector_moments(vectors: DataFrame, column: str, width: int) -> VectorMoments:
     """Find the moments in one pass; each task contributes one matrix of sums of products."""
     first = vectors.select(column).first()
     # Measuring from a real vector keeps sums small, and exactly 0 in a constant dimension.
     origin = np.array(first[0]) if first else np.zeros(width)
 
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            # The column of ones makes the same product yield the count and the plain sums.
-            shifted = np.column_stack([_matrix(batch[column]) - origin, np.ones(len(batch))])
-            total += shifted.T @ shifted
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    partial = vectors.select(column).mapInArrow(products, "cell bigint, value double")
-    cells, values = partial.groupBy("cell").sum("value").toArrow().columns
-    total = np.zeros((width + 1, width + 1))
-    total.flat[cells.to_numpy()] = values.to_numpy()
+    def products(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        # The column of ones makes the same product yield the count and the plain sums.
+        shifted = np.column_stack([matrix - origin, np.ones(len(matrix))])
+        return (shifted.T * weights) @ shifted
 
+    total = sum_over_vectors(vectors, column, (width + 1, width + 1), products)
     count, sums = max(total[-1, -1], 1), total[-1, :-1]
     covariance = (total[:-1, :-1] - np.outer(sums, sums) / count) / max(count - 1, 1)
     deviation = np.sqrt(np.maximum(covariance.diagonal(), 0.0))
@@ -105,7 +69,3 @@ def project_vectors(vectors: DataFrame, column: str, width: int) -> DataFrame:
     moments = vector_moments(vectors, column, width)
     mean, axes = moments.mean, leading_components(moments.correlation)[0] * moments.scale
     return map_vectors(vectors, column, AXES, lambda matrix, _: axes @ (matrix - mean).T)
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

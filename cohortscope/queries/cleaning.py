@@ -13,7 +13,7 @@ from cohortscope.plans.updates import merge_case_updates
 from cohortscope.registry import CASE_ID, CATEGORIES, FLAGS, INTERVALS, SCORES
 from cohortscope.sources.sinks import write_table
 from cohortscope.sources.tables import Tables
-from cohortscope.workspace import new_folder
+from cohortscope.workspace import new_folder, stage
 
 
 def case_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def cohort_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequential_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free row numbers for the clean cases, in the order of their record numbers."""
-    return numbering.sequential_id(case_clean(spark, tables_dir).select(CASE_ID), [CASE_ID])
+    return numbering.sequential_id(stage(case_clean(spark, tables_dir).select(CASE_ID)), [CASE_ID])
 
 
 def case_updates_merge(

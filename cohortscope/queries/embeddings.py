@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.operators.vector_clustering import vector_kmeans, vector_silhouette
+from cohortscope.operators.silhouette import silhouette_by_label
+from cohortscope.operators.vector_kmeans import vector_kmeans
 from cohortscope.operators.vectors import project_vectors, usable_vectors, vector_correlation
 from cohortscope.sources.tables import Tables
 
@@ -23,7 +24,7 @@ def embedding_project_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def embedding_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the stored labels separate the vectors."""
-    return vector_silhouette(_vectors(spark, tables_dir), VECTOR, "label")
+    return silhouette_by_label(_vectors(spark, tables_dir), VECTOR, "label")
 
 
 def embedding_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:

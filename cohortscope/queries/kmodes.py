@@ -8,7 +8,7 @@ from cohortscope.functions.sql import columns_of
 from cohortscope.operators import choose_k, kmodes
 from cohortscope.operators.cleaning import cast_columns, recode_categories
 from cohortscope.operators.condense import condense, tally
-from cohortscope.operators.prototypes import CLUSTER, MODEL, assign_many
+from cohortscope.operators.prototypes import CLUSTER
 from cohortscope.plans.categorical import write_k_summary
 from cohortscope.queries.inputs import label_patterns
 from cohortscope.registry import CASE_ID, CATEGORIES, CODED_COLUMNS, UPDATE_ID
@@ -47,21 +47,16 @@ def kmodes_k_sweep(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit 2 to 12 modes on all records, write the cost curve and list the modes behind it."""
-    patterns = label_patterns(Tables(spark, tables_dir))
-    sweep = choose_k.kmodes_k_sweep(patterns, CATEGORIES)
-    curve = sweep.curve(spark)
-    write_report(curve, f"{output_dir or new_folder(spark, 'sweep')}/costs", "k")
-
-    assigned = assign_many(patterns, sweep.models) if sweep.models else None
-    counts = tally(assigned, [MODEL, CLUSTER]).collect() if assigned else []
-    sizes = {(k, cluster): n for k, cluster, n in counts}
+    sweep = choose_k.kmodes_k_sweep(label_patterns(Tables(spark, tables_dir)), CATEGORIES)
+    write_report(sweep.curve(spark), f"{output_dir or new_folder(spark, 'sweep')}/costs", "k")
     rows = [
-        (k, cluster, *mode, sizes.get((k, cluster), 0))
+        (k, cluster, *mode, sweep.sizes[k][cluster], sweep.costs[k], sweep.mean_mismatch(k))
         for k, model in sweep.models.items()
         for cluster, mode in model.numbered()
     ]
-    mode_schema = ", ".join(f"{column} string" for column in CATEGORIES)
-    return local_table(spark, rows, f"k int, {CLUSTER} int, {mode_schema}, n bigint").join(curve, "k")
+    modes = ", ".join(f"{column} string" for column in CATEGORIES)
+    figures = "n bigint, cost bigint, avg_dissim_per_feature double"
+    return local_table(spark, rows, f"k int, {CLUSTER} int, {modes}, {figures}")
 
 
 def best_k_cost(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

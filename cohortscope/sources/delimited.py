@@ -20,6 +20,8 @@ from cohortscope.sources.headers import DELIMITERS, position_of
 
 ROW_ID = "rid"
 
+# Large files get scans of their own. Among many small ones, Spark would pack several into one task.
+_LARGE_FILE_BYTES = 4 * 1024**2
 _MAX_FIELDS_PER_LINE = 200_000
 _RECORD_SCHEMA = "path string, block_start bigint, source_index bigint, fields array<string>"
 
@@ -56,8 +58,9 @@ def scan_fields(layouts: DataFrame, *carried: str) -> DataFrame:
     """
     spark = layouts.sparkSession
     # Spark's reader skips blank lines, so it would mistake the line after one for the header.
-    has_header = r"header RLIKE r'[^\x00-\x20]' AS has_header"
-    scans = layouts.selectExpr("*", has_header).groupBy("delimiter", "encoding", "has_header")
+    has_header = r"header RLIKE r'[^\x00-\x20]'"
+    kinds = {"has_header": has_header, "is_large": f"size >= {_LARGE_FILE_BYTES}"}
+    scans = layouts.groupBy("delimiter", "encoding", *named(kinds))
     # This brings back one path per file: the listing that Spark keeps for any file scan.
     scans = scans.agg(*named({"paths": "collect_list(path)", "width": "max(width)"})).collect()
     nothing = local_table(spark, [], _RECORD_SCHEMA)

@@ -23,13 +23,14 @@ ship_with_tasks(__name__)
 
 BOM = "X'EFBBBF'"
 
+_FILE_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_size AS size")
 _CHUNK_BYTES = 16 * 1024
 # Hadoop's URI schemes that PyArrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per non-empty file under ``paths``: its ``path`` as a URI and the ``line`` in bytes."""
+    """Per non-empty file under ``paths``: its ``path`` as a URI, its ``size`` and the raw ``line``."""
     try:
         files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     except AnalysisException as error:
@@ -39,21 +40,20 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     except (OSError, pa.ArrowException):
         return scan_first_lines(spark, paths)
     # Only the listing is read. Large files would each get a task to fetch a single line.
-    listing = files.select("_metadata.file_path").coalesce(spark.sparkContext.defaultParallelism)
-    return listing.mapInArrow(_fetch_first_lines, "path string, line binary")
+    listing = files.selectExpr(*_FILE_COLUMNS).coalesce(spark.sparkContext.defaultParallelism)
+    return listing.mapInArrow(_fetch_first_lines, "path string, size bigint, line binary")
 
 
 def scan_first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Like ``first_lines``, with Spark's own reader. A mark shows as bytes that no line explains."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_size",
+        *_FILE_COLUMNS,
         "binary(value) AS line",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
     )
-    mark = f"IF(file_size > sum(length(line) + 1), {BOM}, X'')"
+    mark = f"IF(size > sum(length(line) + 1), {BOM}, X'')"
     line = f"concat({mark}, binary(substring_index(string(min_by(line, place)), '\\r', 1)))"
-    return lines.groupBy("path", "file_size").agg(F.expr(line).alias("line")).drop("file_size")
+    return lines.groupBy("path", "size").agg(F.expr(line).alias("line"))
 
 
 def as_pattern(uri: str) -> str:
@@ -71,14 +71,14 @@ def _fetch_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     roots = {}
     for batch in batches:
         lines = []
-        for uri in batch[0].to_pylist():
+        for uri in batch["path"].to_pylist():
             scheme, authority, path, *_ = urlsplit(uri)
             if (scheme, authority) not in roots:
                 roots[scheme, authority] = _arrow_root(uri)
             client, root = roots[scheme, authority]
             with client.open_input_stream(root + unquote(path)) as stream:
                 lines.append(_read_line(stream))
-        yield pa.record_batch({"path": batch[0], "line": pa.array(lines, pa.binary())})
+        yield batch.append_column("line", pa.array(lines, pa.binary()))
 
 
 def _read_line(stream: pa.NativeFile) -> bytes:

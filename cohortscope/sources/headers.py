@@ -23,7 +23,7 @@ def csv_dialect_detect(
 ) -> DataFrame:
     """Describe every file under ``paths`` by its first line.
 
-    Returns ``path``, ``file_id``, ``encoding``, ``has_bom``, ``header``, ``delimiter``,
+    Returns ``path``, ``size``, ``file_id``, ``encoding``, ``has_bom``, ``header``, ``delimiter``,
     ``n_fields`` and the cleaned ``names``. The delimiter is the one that splits the header into
     most fields, outside double quotes. Files in a folder named ``file_id=N`` are parts of extract
     N; any other file is an extract of its own, identified by a hash of its path.
@@ -86,7 +86,7 @@ def usable_files(dialects: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 def per_extract(dialects: DataFrame) -> DataFrame:
     """One row per extract, however many part files it has."""
-    return dialects.drop("path").distinct()
+    return dialects.drop("path", "size").distinct()
 
 
 def has_any(wanted: Sequence[str]) -> str:

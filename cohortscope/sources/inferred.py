@@ -69,12 +69,14 @@ def csv_scan_inferred(dialects: DataFrame) -> InferredFiles:
 
 def _fitting_types(column: str) -> str:
     def within_bits(bits: int) -> str:
-        return f"cast({column} AS decimal(19, 0)) BETWEEN {-(2 ** (bits - 1))} AND {2 ** (bits - 1) - 1}"
+        limit = 2 ** (bits - 1)
+        return f"cast({column} AS decimal(19, 0)) BETWEEN {-limit} AND {limit - 1}"
 
     as_bigint = _BIGINT | _DOUBLE
     as_int = _INT | as_bigint
     by_size = f"IF({within_bits(32)}, {as_int}, IF({within_bits(64)}, {as_bigint}, {_DOUBLE}))"
     cases = {
+        f"length({column}) = 1 AND {column} BETWEEN '0' AND '9'": as_int,
         matches(column, r"[+-]?\d{1,9}"): as_int,
         matches(column, r"[+-]?0*\d{1,19}"): by_size,
         matches(column, rf"[+-]?{DECIMAL_SHAPE}(?:[eE][+-]?\d+)?"): _DOUBLE,

@@ -3,14 +3,13 @@
 from dataclasses import dataclass, replace
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortscope import filesystem
-from cohortscope.functions.aggregates import row_total, weighted_mean
-from cohortscope.functions.sql import array, named
-from cohortscope.operators.condense import weighted
-from cohortscope.operators.kmeans import KMeansModel
+from cohortscope.operators.batches import POINT, as_points
+from cohortscope.operators.kmeans import KMeansModel, members_of
 from cohortscope.operators.profiles import cluster_profile_numeric
 from cohortscope.operators.prototypes import CLUSTER
 from cohortscope.operators.segmenter import NumericSegmenter
@@ -36,19 +35,16 @@ class MovingCentres(StoredModel):
 
         ``decay`` is the share of its weight that the past keeps: 1 remembers all, 0 nothing.
         """
-        figures = {"n": row_total(), "mean": array(map(weighted_mean, self.kmeans.columns))}
-        per_cluster = self.kmeans.transform(weighted(scaled)).groupBy(CLUSTER).agg(*named(figures))
-        members = {cluster: (n, mean) for cluster, n, mean in per_cluster.collect()}
-        if not members:
+        centres = np.array(self.kmeans.prototypes)
+        (members,) = members_of(as_points(scaled, self.kmeans.columns), POINT, [centres])
+        if not members.sizes.any():
             return self
-        centres, weights, absorbed = [], [], []
-        for slot, centre in enumerate(self.kmeans.prototypes):
-            n, mean = members.get(self.kmeans.clusters[slot], (0, centre))
-            weights.append(self.weights[slot] * decay + n)
-            absorbed.append(self.absorbed[slot] + n)
-            pull = n / weights[-1] if n else 0.0
-            centres.append([old + pull * (new - old) for old, new in zip(centre, mean, strict=True)])
-        return MovingCentres(replace(self.kmeans, prototypes=centres), weights, absorbed)
+        weights = np.array(self.weights) * decay + members.sizes
+        pull = members.sizes / np.maximum(weights, 1)
+        moved = centres + pull[:, None] * (members.means - centres)
+        absorbed = self.absorbed + members.sizes.astype(int)
+        kmeans = replace(self.kmeans, prototypes=moved.tolist())
+        return MovingCentres(kmeans, weights.tolist(), absorbed.tolist())
 
     @classmethod
     def from_dict(cls, fields: dict) -> Self:

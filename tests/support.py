@@ -23,6 +23,9 @@ class Registry:
     def frame(self, sql: str) -> pd.DataFrame:
         return self._connection.sql(sql).df()
 
+    def rows(self, sql: str) -> list[tuple]:
+        return self._connection.sql(sql).fetchall()
+
     def assert_matches(self, result: DataFrame, sql: str) -> None:
         expected = self._connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
