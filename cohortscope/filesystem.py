@@ -17,10 +17,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``."""
-    filesystem, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, a file's own name, or nothing if ``path`` is absent."""
+    filesystem, location = _resolve(spark, path)
+    statuses = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [status.getPath().getName() for status in statuses]
 
 
 def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:

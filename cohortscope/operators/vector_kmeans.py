@@ -22,24 +22,28 @@ def vector_kmeans(
         return vectors.drop(column).withColumns(columns_of(blank))
     estimator = KMeans(k=k, seed=seed, maxIter=max_iter)
     model = estimator.fit(vectors.select(array_to_vector(column).alias("features")))
-    populated = np.array(model.clusterCenters())[np.flatnonzero(model.summary.clusterSizes)]
-    centres = complete_centres(vectors, column, populated, k)
-    (members,) = members_of(vectors, column, [centres])
-    return _assign(vectors, column, centres, members.means)
+    centres, means = complete_centres(vectors, column, np.array(model.clusterCenters()), k)
+    return _assign(vectors, column, centres, means)
 
 
-def complete_centres(vectors: DataFrame, column: str, centres: np.ndarray, k: int) -> np.ndarray:
-    """Add the worst served vectors as centres, until there are ``k`` or all are served exactly.
+def complete_centres(
+    vectors: DataFrame, column: str, centres: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return ``k`` centres with members, if there are that many distinct vectors, and their means.
 
-    MLlib can end with fewer clusters than asked for when a few vectors make up most of the rows.
+    MLlib can end with fewer when a few vectors make up most of the rows. The vectors that are
+    served worst then become centres, one at a time.
     """
-    while len(centres) < k:
+    while True:
+        (members,) = members_of(vectors, column, [centres])
+        if np.count_nonzero(members.sizes) == k:
+            return centres, members.means
+        centres = members.means[members.sizes > 0]
         served = _assign(vectors, column, centres, centres, keep=True)
         worst = served.orderBy(F.desc("sq_dist")).first()
         if worst.sq_dist == 0:
-            break
+            return centres, centres
         centres = np.vstack([centres, worst[column]])
-    return centres
 
 
 def _assign(

@@ -25,7 +25,7 @@ from cohortscope.registry import CASE_ID, CATEGORIES, CONDITIONS, SEX
 from cohortscope.small_tables import local_table
 from cohortscope.sources.delimited import ROW_ID, number_records
 from cohortscope.sources.headers import DEFAULT_ENCODING, csv_dialect_detect, missing_from
-from cohortscope.sources.sinks import write_csv, write_report, write_reports_by
+from cohortscope.sources.sinks import require_separate, write_csv, write_report, write_reports_by
 from cohortscope.workspace import checkpoint, run_together, stage
 
 
@@ -52,6 +52,7 @@ def segment_categorical_files(
     Modes are fitted on about ``sample_size`` cases, and all cases are then labelled. Unless ``k``
     is given, the one with the lowest cost is taken.
     """
+    require_separate(spark, [input_dir], output_dir)
     names = header_names(CATEGORIES)
     files = csv_dialect_detect(spark, input_dir, encoding)
     files = files.where(f"delimiter = 'comma' AND size({missing_from(names)}) = 0")

@@ -17,11 +17,14 @@ from cohortscope.sources.headers import (
     missing_from,
     usable_files,
 )
-from cohortscope.sources.sinks import write_table
+from cohortscope.sources.sinks import require_separate, write_table
 
 log = logging.getLogger(__name__)
 
 RAW_COLUMNS = (registry.CASE_ID, registry.SEX, *registry.NUMERIC_INPUTS)
+RAW_SCHEMA = ", ".join(
+    ["file_id bigint", f"{registry.CASE_ID} bigint", *(f"{name} string" for name in RAW_COLUMNS[1:])]
+)
 
 
 def header_names(columns: tuple[str, ...]) -> list[str]:
@@ -70,6 +73,7 @@ def ingest_case_files(
     spark: SparkSession, input_dir: str, table_path: str, encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:
     """Load ``input_dir`` into a raw table, and report what each extract put into it."""
+    require_separate(spark, [input_dir], table_path)
     files = csv_dialect_detect(spark, input_dir, encoding)
     figures = {"n_rows": "count(*)", "n_with_edad": f"count({registry.AGE})"}
     counts = load_raw_table(files, table_path).groupBy("file_id").agg(*named(figures))

@@ -33,7 +33,13 @@ from cohortscope.plans.stages import Stages
 from cohortscope.registry import FEATURE_COLUMNS, MEASURES, PROFILE_MEANS, SCALED_COLUMNS
 from cohortscope.sources.delimited import ROW_ID, number_records
 from cohortscope.sources.headers import DEFAULT_ENCODING, csv_dialect_detect, has_any
-from cohortscope.sources.sinks import read_csv, write_csv, write_report, write_table
+from cohortscope.sources.sinks import (
+    read_csv,
+    require_separate,
+    write_csv,
+    write_report,
+    write_table,
+)
 from cohortscope.workspace import checkpoint, run_together
 
 # The samples on which k is chosen and from which the scatter chart is drawn.
@@ -222,6 +228,7 @@ def segment_numeric_files(
     Record numbers in such files may be absent or repeated, so cases are known by a row id.
     """
     settings = NumericSettings(mode, k)
+    require_separate(spark, [input_dir], output_dir)
     files = csv_dialect_detect(spark, input_dir, encoding)
     raw, _, without_flags = run_together(
         spark,

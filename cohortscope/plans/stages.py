@@ -5,6 +5,7 @@ import logging
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from cohortscope import filesystem
@@ -53,5 +54,6 @@ class Stages:
             return None
         try:
             return json.loads(filesystem.read_text(self._spark, path))
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, Py4JJavaError):
+            log.warning("ignoring the unreadable receipt %s", path)
             return None

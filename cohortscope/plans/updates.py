@@ -26,7 +26,7 @@ def merge_case_updates(records: DataFrame, updates: DataFrame, output_dir: str)
     read, so an interrupted merge can simply be run again. The result remembers which edit each
     row came from and can take further updates.
     """
-    require_separate([records, updates], output_dir)
+    require_separate(records.sparkSession, [records, updates], output_dir)
     valid = updates.where(IS_VALID).drop(registry.RECEIVED_AT)
     merged, _ = run_together(
         records.sparkSession,

@@ -37,7 +37,10 @@ def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The narrowest type that fits each column of each comma-separated file."""
+    """The narrowest type that fits each column of each comma-separated file.
+
+    ``InferredFiles.records`` reads any of the files in these types.
+    """
     comma_files = _dialects(spark, tables_dir).where("delimiter = 'comma'")
     return inferred.csv_scan_inferred(comma_files).columns
 
@@ -54,7 +57,7 @@ def usable_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The scores of a file without any flag column are zeros that mean nothing, and do not count.
     """
-    files = headers.usable_files(_dialects(spark, tables_dir), WANTED_NAMES)
+    files = _dialects(spark, tables_dir).where(headers.has_any(WANTED_NAMES))
     cases = without_extremes(clean_cases(scan_case_files(files)))
     counts = column_diagnostics(cases, registry.FEATURE_COLUMNS, by=["file_id"])
     expected = headers.per_extract(files).selectExpr(

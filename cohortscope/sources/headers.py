@@ -1,6 +1,5 @@
 """What the first line of each delimited file says: its delimiter and its column names."""
 
-import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,8 @@ from cohortscope.workspace import checkpoint
 DELIMITERS = {"comma": ",", "semicolon": ";", "pipe": "|", "tab": "\t"}
 DEFAULT_ENCODING = "UTF-8"
 
-# Python's canonical names of the supported encodings, and Spark's names for them.
-_SPARK_ENCODINGS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1"}
+# The supported encodings, without case and hyphens, and Spark's names for them.
+_SPARK_ENCODINGS = {"utf8": "UTF-8", "latin1": "ISO-8859-1", "iso88591": "ISO-8859-1"}
 
 
 def csv_dialect_detect(
@@ -28,7 +27,7 @@ def csv_dialect_detect(
     most fields, outside double quotes. Files in a folder named ``file_id=N`` are parts of extract
     N; any other file is an extract of its own, identified by a hash of its path.
     """
-    charset = _SPARK_ENCODINGS.get(codecs.lookup(encoding).name)
+    charset = _SPARK_ENCODINGS.get(encoding.lower().replace("-", ""))
     if charset is None:
         raise InputError(f"encoding must be UTF-8 or Latin-1, not {encoding}")
     text = "IF(has_bom, substr(line, 4), line)"

@@ -1,9 +1,14 @@
-"""Job results as Parquet tables and CSV. Running a job again replaces them; failures raise."""
+"""Job results as Parquet tables and CSV.
 
+Running a job again replaces its results through Spark's overwrite mode. A destination that holds
+anything but Spark's output is refused, and a failed write raises.
+"""
+
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortscope import filesystem
@@ -16,17 +21,19 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The names in a folder that Spark wrote: parts, markers, checksums and partitions.
+_SPARK_OUTPUT = re.compile(r"part-|[_.]|\w+=")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read back, so that later steps start from it."""
-    df.write.parquet(path, mode="overwrite")
+    _replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export rows as CSV parts with a header, in parallel."""
-    df.write.csv(path, mode="overwrite", **_CSV_OPTIONS)
+    _replacing(df, path).csv(path, **_CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -42,15 +49,22 @@ def write_report(aggregate: DataFrame, path: str, *order_by: str | Column) -> No
 def write_reports_by(aggregate: DataFrame, path: str, by: str, *order_by: str | Column) -> None:
     """Write one ordered CSV file for each value of ``by``."""
     ordered = aggregate.repartition(by).sortWithinPartitions(by, *order_by)
-    writer = ordered.write.partitionBy(by).option("partitionOverwriteMode", "static")
-    writer.csv(path, mode="overwrite", **_CSV_OPTIONS)
-
-
-def require_separate(inputs: Sequence[DataFrame], output_dir: str) -> None:
-    """Fail if an input is stored inside ``output_dir``, where results could replace it."""
-    for df in inputs:
-        spark = df.sparkSession
-        inside = filesystem.qualified(spark, output_dir) + "/"
-        for folder in {unquote(path).rpartition("/")[0] for path in df.inputFiles()}:
-            if f"{filesystem.qualified(spark, folder)}/".startswith(inside):
-                raise InputError(f"the input {folder} lies inside the output folder {output_dir}")
+    _replacing(ordered, path).partitionBy(by).csv(path, **_CSV_OPTIONS)
+
+
+def require_separate(spark: SparkSession, inputs: Sequence[str | DataFrame], output: str) -> None:
+    """Fail if an input path or table lies inside ``output``, where results could replace it."""
+    folders = {source for source in inputs if isinstance(source, str)}
+    for table in (source for source in inputs if isinstance(source, DataFrame)):
+        folders.update(unquote(path).rpartition("/")[0] for path in table.inputFiles())
+    inside = filesystem.qualified(spark, output) + "/"
+    for folder in folders:
+        if f"{filesystem.qualified(spark, folder)}/".startswith(inside):
+            raise InputError(f"the input {folder} lies inside the output folder {output}")
+
+
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    for name in filesystem.list_names(df.sparkSession, path):
+        if not _SPARK_OUTPUT.match(name):
+            raise InputError(f"will not replace {path}: {name} is not an earlier result")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")

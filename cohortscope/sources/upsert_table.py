@@ -11,7 +11,6 @@ from cohortscope.operators.merge import latest_rows, merge_latest
 from cohortscope.sources.sinks import write_table
 
 _BEFORE_FIRST_BATCH = -1
-_COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
@@ -34,10 +33,13 @@ class UpsertTable:
             self._write(rows, "snapshots", _BEFORE_FIRST_BATCH)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one numbered batch. A batch that was applied before is ignored."""
+        """Apply one numbered batch.
+
+        A replayed batch writes the same rows to the same place. It is not skipped, because a
+        stateful stream commits its state only when the batch is consumed.
+        """
         snapshot = self._last_snapshot()
-        if batch_id > snapshot and not self._written("changes", batch_id):
-            self._write(latest_rows(changes, self.keys, self.version), "changes", batch_id)
+        self._write(latest_rows(changes, self.keys, self.version), "changes", batch_id)
         if batch_id - snapshot >= self.compact_after:
             self._write(self.read(), "snapshots", batch_id)
 
@@ -56,13 +58,12 @@ class UpsertTable:
             raise InputError(f"there is no table in {self.folder}")
         return max(snapshots)
 
-    def _path(self, kind: str, batch: int | str) -> str:
-        return f"{self.folder}/{kind}/{batch}"
+    def _path(self, kind: str, batch_id: int) -> str:
+        return f"{self.folder}/{kind}/{batch_id}"
 
-    def _written(self, kind: str, batch: int | str = "*") -> list[int]:
-        markers = filesystem.glob(self.spark, f"{self._path(kind, batch)}/{_COMPLETE}")
-        return [int(marker.split("/")[-2]) for marker in markers]
+    def _written(self, kind: str) -> list[int]:
+        return list(map(int, filesystem.list_names(self.spark, f"{self.folder}/_complete/{kind}")))
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         write_table(rows, self._path(kind, batch_id))
-        filesystem.write_text(self.spark, f"{self._path(kind, batch_id)}/{_COMPLETE}", "")
+        filesystem.write_text(self.spark, self._path(f"_complete/{kind}", batch_id), "")

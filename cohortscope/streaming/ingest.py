@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortscope.plans.ingest import WANTED_NAMES, file_statuses, scan_case_files
+from cohortscope import filesystem
+from cohortscope.plans.ingest import RAW_SCHEMA, WANTED_NAMES, file_statuses, scan_case_files
+from cohortscope.small_tables import local_table
 from cohortscope.sources.first_lines import as_pattern
 from cohortscope.sources.headers import DEFAULT_ENCODING, csv_dialect_detect, has_any
 from cohortscope.sources.sinks import write_table
@@ -63,4 +65,6 @@ def start_file_ingest(
 
 def ingested_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """The raw table as loaded so far."""
-    return spark.read.parquet(f"{output_dir}/raw").drop("batch")
+    if not filesystem.exists(spark, f"{output_dir}/raw"):
+        return local_table(spark, [], RAW_SCHEMA)
+    return spark.read.schema(RAW_SCHEMA).parquet(f"{output_dir}/raw").drop("batch")

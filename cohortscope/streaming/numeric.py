@@ -130,5 +130,4 @@ def current_centres(spark: SparkSession, output_dir: str) -> MovingCentres:
 
 
 def _saved_versions(spark: SparkSession, output_dir: str) -> list[int]:
-    files = filesystem.glob(spark, f"{output_dir}/centres/*/*.json")
-    return [int(path.split("/")[-2]) for path in files]
+    return list(map(int, filesystem.list_names(spark, f"{output_dir}/centres")))

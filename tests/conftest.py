@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortscope.operators import joins
 from tests.odd_registry import write_odd_registry
 from tests.support import Registry
 
@@ -45,6 +46,14 @@ def registry(request, data_dir):
     return request.getfixturevalue("odd_registry")
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def join_strategy(request, monkeypatch):
+    """Run a test also as if its lookup tables were too large to broadcast."""
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -70,5 +70,5 @@ def _same(got, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | list)]
+    exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
