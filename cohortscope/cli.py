@@ -12,6 +12,7 @@ from cohortscope.plans.categorical import segment_categorical_files, segment_cat
 from cohortscope.plans.ingest import ingest_case_files
 from cohortscope.plans.numeric import NumericSegmentation, NumericSettings, segment_numeric_files
 from cohortscope.plans.updates import merge_case_updates
+from cohortscope.session import session_builder
 from cohortscope.sources.headers import DEFAULT_ENCODING
 from cohortscope.sources.tables import Tables
 
@@ -23,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortscope").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"cohortscope {arguments.command}").getOrCreate()
+    spark = session_builder(f"cohortscope {arguments.command}").getOrCreate()
     try:
         arguments.job(spark, arguments).show(_SHOWN_ROWS, truncate=False)
     except (InputError, FitError) as error:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_mean
 from cohortscope.functions.sql import array, literal, named, quoted, struct
-from cohortscope.operators.condense import as_condensed, tally, weighted
+from cohortscope.operators.condense import as_condensed, row_count, tally
 from cohortscope.operators.joins import lookup_join
 from cohortscope.workspace import checkpoint
 
@@ -66,13 +66,15 @@ def cramers_v_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         keys = [*_VARIABLES, f"level_{side}"]
         totals = {f"total_{side}": "sum(observed)", f"cells_{side}": "count(*)"}
         cells = lookup_join(cells, cells.groupBy(*keys).agg(*named(totals)), keys)
-    n = literal(weighted(df).selectExpr(row_total()).first()[0])
+    n = row_count(df).first().n_rows
     expected = f"(double(total_a) * total_b / {n})"
-    exact = "decimal(19, 0)"
-    left_over = f"double(cast({n} AS {exact}) * {n} - sum(cast(total_a AS {exact}) * total_b)) / {n}"
+    filled = f"sum((observed - {expected}) * (observed - {expected}) / {expected})"
+    # Two numbers near n squared are subtracted here, which only whole numbers do exactly.
+    empty = f"double({n * n}BD - sum(cast(total_a AS decimal(19, 0)) * total_b)) / {n}"
     figures = {
         "n": "sum(observed)",
-        "chi2": f"sum((observed - {expected}) * (observed - {expected}) / {expected}) + {left_over}",
+        "chi2": f"{filled} + {empty}",
+        # Over the filled cells of one level, one over their number adds up to 1.
         "freedom": "round(least(sum(1 / cells_a), sum(1 / cells_b))) - 1",
     }
     return (

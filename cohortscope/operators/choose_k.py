@@ -62,11 +62,11 @@ def kmeans_k_sweep(
     seed: int = SWEEP_SEED,
     max_iter: int = KMEANS_MAX_ITER,
 ) -> KMeansSweep:
-    """Fit and score every k. One that ends with under two clusters fails without stopping others."""
+    """Fit and score every k. One that ends with a single cluster gets no score."""
     points = as_condensed(df, columns)
-    models = kmeans_fit_many(points, columns, ks, seed, max_iter)
-    silhouettes = {k: score.silhouette for k, score in score_models(points, models).items()}
-    return KMeansSweep(silhouettes, {k: models[k] for k in _known(silhouettes)})
+    scores = score_models(points, kmeans_fit_many(points, columns, ks, seed, max_iter))
+    silhouettes = {k: score.silhouette for k, score in scores.items()}
+    return KMeansSweep(silhouettes, {k: scores[k].used for k in _known(silhouettes)})
 
 
 def kmodes_k_sweep(

@@ -24,7 +24,8 @@ def clean_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def date_intervals(df: DataFrame, intervals: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add the signed number of days for each ``name: (start, end)``."""
     days = {
-        name: f"datediff({quoted(end)}, {quoted(start)})" for name, (start, end) in intervals.items()
+        name: f"datediff({quoted(end)}, {quoted(start)})"
+        for name, (start, end) in intervals.items()
     }
     return df.withColumns(columns_of(days))
 

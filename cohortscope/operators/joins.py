@@ -7,34 +7,47 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.functions.sql import quoted
 from cohortscope.operators.selection import cohort_select, require_columns
 from cohortscope.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 128 * 1024**2
+# What a row costs in a broadcast hash table beyond its own values.
+ROW_OVERHEAD_BYTES = 64
 ROWS_PER_SALT = 5_000_000
 
-# What a row costs in a broadcast hash table beyond its own values.
-_ROW_OVERHEAD_BYTES = 32
 # Keys beyond the most frequent thousand each hold under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_SALT = 100
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` table of unknown size. Null keys match each other.
+    """Join many ``rows`` to a ``lookup`` table of any size. Null keys match each other.
 
-    The lookup is measured first. If it is small, it is broadcast and ``rows`` do not move.
-    Otherwise both sides are shuffled, with each hot key spread over as many tasks as it needs.
-    ``how`` is inner, left, left_semi or left_anti.
+    The lookup is measured first, unless the caller knows its size. If it is small, it is broadcast
+    and ``rows`` do not move. Otherwise both sides are shuffled, with each hot key spread over as
+    many tasks as it needs. ``how`` is inner, left, left_semi or left_anti.
     """
-    lookup = checkpoint(lookup)
-    size = f"coalesce(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)"
-    if lookup.selectExpr(size).first()[0] <= MAX_BROADCAST_BYTES:
+    if lookup_bytes is None:
+        lookup = checkpoint(lookup)
+        lookup_bytes = lookup.selectExpr(row_bytes(lookup.columns)).first()[0]
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
         return _join(rows, F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
+def row_bytes(columns: Sequence[str]) -> str:
+    """The aggregate that measures how large a broadcast of ``columns`` would be."""
+    values = f"to_json(struct({', '.join(map(quoted, columns))}))"
+    return f"coalesce(sum(octet_length({values}) + {ROW_OVERHEAD_BYTES}), 0)"
+
+
 def cohort_join(df: DataFrame, source: DataFrame, key: str, marker: str) -> DataFrame:
     """Keep the rows of ``df`` for which ``source`` has a row with ``marker`` filled."""
     members = cohort_select(source, marker).select(key).dropna().distinct()
@@ -49,8 +62,10 @@ def attach_attributes(predictions: DataFrame, source: DataFrame, key: str) -> Da
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    salts = F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts")
-    hot = rows.groupBy(*keys).agg(salts).where("_salts > 1")
+    # A sample finds the hot keys. It affects only the balance of the tasks, never the result.
+    rate = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
+    salts = F.ceil(F.count("*") / (rate * ROWS_PER_SALT)).cast("int").alias("_salts")
+    hot = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(salts).where("_salts > 1")
     hot = F.broadcast(checkpoint(hot.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)))
 
     def with_salt(df: DataFrame, salt: str) -> DataFrame:

@@ -15,7 +15,8 @@ def latest_rows(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> D
     still sends at most one row per task to the shuffle.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(column) for column in version])
-    return df.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    ranked = df.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def merge_latest(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.operators.joins import lookup_join
+from cohortscope.operators.joins import ROW_OVERHEAD_BYTES, lookup_join
 from cohortscope.small_tables import local_table
 from cohortscope.workspace import stage
 
@@ -33,5 +33,7 @@ def number_blocks(stored: DataFrame, block: str, index: str, name: str = "rid")
         shifts.append((key, next_number - first_index))
         next_number += size
     schema = f"{block} {dict(stored.dtypes)[block]}, _shift bigint"
-    shifted = lookup_join(stored, local_table(stored.sparkSession, shifts, schema), [block])
+    lookup = local_table(stored.sparkSession, shifts, schema)
+    n_bytes = sum(len(str(shift)) + ROW_OVERHEAD_BYTES for shift in shifts)
+    shifted = lookup_join(stored, lookup, [block], lookup_bytes=n_bytes)
     return shifted.withColumn(name, F.col(index) + F.col("_shift")).drop(block, index, "_shift")

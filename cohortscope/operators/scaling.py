@@ -16,6 +16,9 @@ from cohortscope.stored_model import StoredModel
 
 MIN_FEATURES = 2
 
+# Beyond this magnitude a value's square would overflow.
+_LARGEST_VALUE = 1e150
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -23,8 +26,8 @@ class Feature:
 
     column: str
     scaled: str
-    low: float = -1e150
-    high: float = 1e150
+    low: float = -_LARGEST_VALUE
+    high: float = _LARGEST_VALUE
 
     @property
     def trusted(self) -> str:

@@ -7,9 +7,9 @@ cluster has no silhouette.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +43,9 @@ _SCORE_DECIMALS = 12
 
 @dataclass(frozen=True)
 class ModelScore:
-    """How many centres attract rows, the summed squared distance, and the mean silhouette."""
+    """The model without its idle centres, its summed squared distance and its mean silhouette."""
 
-    n_used: int
+    used: KMeansModel
     cost: float
     silhouette: float | None
 
@@ -68,9 +68,10 @@ def score_models(df: DataFrame, models: Mapping[int, KMeansModel]) -> dict[int,
     scores = {}
     sums = sum_over_vectors(points, POINT, (len(models),), totals)
     for key, members, total in zip(models, clusterings, sums, strict=True):
-        n_used = int(np.count_nonzero(members.sizes))
-        mean = round(float(total / members.sizes.sum()), _SCORE_DECIMALS) if n_used > 1 else None
-        scores[key] = ModelScore(n_used, float(members.costs.sum()), mean)
+        used = dict(compress(models[key].numbered(), members.sizes))
+        model = replace(models[key], clusters=list(used), prototypes=list(used.values()))
+        mean = round(float(total / members.sizes.sum()), _SCORE_DECIMALS) if len(used) > 1 else None
+        scores[key] = ModelScore(model, float(members.costs.sum()), mean)
     return scores
 
 

@@ -64,7 +64,8 @@ def segment_categorical_files(
     patterns = condense(cases.withColumn("sampled", F.expr(sampled)), [*CATEGORIES, "sampled"])
 
     result = _fit(patterns.where("sampled"), patterns, "min", k)
-    labelled = result.model.transform(cases).select(ROW_ID, "file_id", CASE_ID, *CATEGORIES, CLUSTER)
+    exported = [ROW_ID, "file_id", CASE_ID, *CATEGORIES, CLUSTER]
+    labelled = result.model.transform(cases).select(*exported)
     run_together(spark, *_exports(result, patterns, labelled, output_dir))
     return result
 

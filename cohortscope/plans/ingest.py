@@ -21,10 +21,10 @@ from cohortscope.sources.sinks import require_separate, write_table
 
 log = logging.getLogger(__name__)
 
-RAW_COLUMNS = (registry.CASE_ID, registry.SEX, *registry.NUMERIC_INPUTS)
-RAW_SCHEMA = ", ".join(
-    ["file_id bigint", f"{registry.CASE_ID} bigint", *(f"{name} string" for name in RAW_COLUMNS[1:])]
-)
+_TEXT_COLUMNS = (registry.SEX, *registry.NUMERIC_INPUTS)
+_TEXT_SCHEMA = ", ".join(f"{column} string" for column in _TEXT_COLUMNS)
+RAW_COLUMNS = (registry.CASE_ID, *_TEXT_COLUMNS)
+RAW_SCHEMA = f"file_id bigint, {registry.CASE_ID} bigint, {_TEXT_SCHEMA}"
 
 
 def header_names(columns: tuple[str, ...]) -> list[str]:

@@ -9,6 +9,7 @@ from cohortscope.functions.sql import named
 from cohortscope.operators.condense import condense
 from cohortscope.operators.kmeans import KMeansModel
 from cohortscope.operators.merge import latest_rows, merge_latest
+from cohortscope.operators.prototypes import CLUSTER
 from cohortscope.operators.scaling import fit_standardizer
 from cohortscope.operators.segmenter import NumericSegmenter
 from cohortscope.plans.cases import PASSES_CHECKS, typed_cases
@@ -54,11 +55,14 @@ def segment_migration(records: DataFrame, updates: DataFrame, centres: KMeansMod
 
     clean_before = moves.where("stored IS NOT NULL").select("*", "stored.*")
     model = NumericSegmenter(fit_standardizer(clean_before, registry.FEATURES, 0), centres)
-    carried = moves.columns
-    for cluster, values in [("from_cluster", "stored"), ("to_cluster", "IF(updated, edited, stored)")]:
-        unpacked = moves.selectExpr("*", f"{values} AS current").select("*", "current.*")
-        labelled = model.transform(unpacked)
-        moves = labelled.select(*carried, F.expr("nvl2(current, cluster, NULL)").alias(cluster))
-        carried.append(cluster)
+    moves = _with_cluster(moves, model, "stored", "from_cluster")
+    moves = _with_cluster(moves, model, "IF(updated, edited, stored)", "to_cluster")
     figures = {"n": row_total(), "n_updated": row_total("updated")}
     return moves.groupBy("from_cluster", "to_cluster").agg(*named(figures))
+
+
+def _with_cluster(df: DataFrame, model: NumericSegmenter, features: str, name: str) -> DataFrame:
+    """Add the cluster of the struct expression ``features``, or null where that is null."""
+    unpacked = df.selectExpr("*", f"{features} AS features").select("*", "features.*")
+    cluster = F.expr(f"nvl2(features, {CLUSTER}, NULL)")
+    return model.transform(unpacked).select(*df.columns, cluster.alias(name))

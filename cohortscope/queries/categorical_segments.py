@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortscope import registry
 from cohortscope.functions.aggregates import row_total
 from cohortscope.functions.sql import named
-from cohortscope.operators import association, kmodes, profiles
+from cohortscope.operators import association, kmodes, profiles, validation
 from cohortscope.operators.cleaning import recode_categories
 from cohortscope.operators.condense import condense, tally, weighted
 from cohortscope.operators.prototypes import CLUSTER
@@ -44,6 +44,13 @@ def kmodes_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmodes.kmodes_cost(label_patterns(tables), tables.modes())
 
 
+def kmodes_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each segment stands apart from the others, which its cost does not tell."""
+    tables = Tables(spark, tables_dir)
+    assigned = tables.modes().transform(label_patterns(tables))
+    return validation.matching_silhouette(assigned, CATEGORIES)
+
+
 def cluster_level_proportions(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -41,7 +41,8 @@ def _contingency_of(observations: str) -> str:
     """Every cell, empty or not, of the tables of ``a`` against ``b``, with each table's figures."""
     return f"""
     WITH counts AS (
-        SELECT variable_a, variable_b, a, b, count(*) AS members FROM ({observations}) GROUP BY ALL),
+        SELECT variable_a, variable_b, a, b, count(*) AS members
+        FROM ({observations}) GROUP BY ALL),
     cells AS (
         SELECT variable_a, variable_b, a, b, total_a, coalesce(members, 0) AS observed,
             (sum(observed) OVER whole)::BIGINT AS total, total_a * total_b / total AS expected,

@@ -16,7 +16,8 @@ DIMENSION_CORRELATIONS = f"""
 LABEL_SILHOUETTES = f"""
     WITH cells AS (FROM ({_CELLS}) WHERE label IS NOT NULL),
     shapes AS (
-        SELECT label AS target, dim, count(*) AS size, avg(value) AS mean, var_pop(value) AS variance
+        SELECT label AS target, dim, count(*) AS size,
+            avg(value) AS mean, var_pop(value) AS variance
         FROM cells GROUP BY ALL),
     reach AS (
         SELECT vec_id, label, target, size, sum(pow(value - mean, 2) + variance) AS distance

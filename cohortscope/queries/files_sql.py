@@ -1,8 +1,17 @@
 """DuckDB SQL for the queries in ``files``, computed from the lines instead of from files."""
 
-from cohortscope.queries.inputs_sql import AS_DATE, FEATURES, FLAGS, cleaned, each, long_form, trimmed
+from cohortscope.queries.inputs_sql import (
+    AS_DATE,
+    FEATURES,
+    FLAGS,
+    cleaned,
+    each,
+    long_form,
+    trimmed,
+)
 
 _WANTED = ["edad", "fecha_sintomas", "fecha_ingreso", "fecha_def", *FLAGS]
+_LOADED = ["id_registro", "sexo", *_WANTED]
 _WANTED_NAMES = f"[{each(_WANTED, "upper('#')")}]"
 
 _DIALECTS = """
@@ -57,8 +66,7 @@ FILE_RECORDS = f"""
         CASE WHEN regexp_full_match(id_registro, '[0-9]{{1,18}}') THEN id_registro END::BIGINT
             AS id_registro)
     FROM (
-        SELECT file_id,
-            {each(["id_registro", "sexo", *_WANTED], "fields[list_position(names, upper('#'))] AS #")}
+        SELECT file_id, {each(_LOADED, "fields[list_position(names, upper('#'))] AS #")}
         FROM ({_records_of(_USABLE_FILES)}))
 """
 

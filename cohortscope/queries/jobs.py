@@ -66,7 +66,8 @@ def _numeric_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None, mode: str
 ) -> DataFrame:
     input_dir = restored_extracts(Tables(spark, tables_dir))
-    result = segment_numeric_files(spark, input_dir, output_dir or new_folder(spark, "numeric"), mode)
+    output_dir = output_dir or new_folder(spark, "numeric")
+    result = segment_numeric_files(spark, input_dir, output_dir, mode)
     return result.profile.selectExpr(
         CLUSTER,
         f"{result.k} AS k",

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.operators import choose_k, kmeans
+from cohortscope.operators import choose_k, kmeans, validation
 from cohortscope.operators.condense import condense
 from cohortscope.operators.kmeans_by_group import kmeans_by_group
 from cohortscope.operators.profiles import mean_figures
 from cohortscope.operators.prototypes import CLUSTER
-from cohortscope.operators.sampling import is_sampled
+from cohortscope.operators.sampling import Sample, is_sampled
 from cohortscope.operators.segmenter import NumericSegmenter
 from cohortscope.operators.silhouette import score_models
 from cohortscope.plans.cases import clean_cases
@@ -33,6 +33,7 @@ from cohortscope.sources.tables import Tables
 from cohortscope.workspace import new_folder
 
 SEGMENTS = 2
+FIRST_HALF = Sample(0.5, seed=1)
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +63,10 @@ def best_k_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     scores = score_models(standardized(case_points(tables)), tables.centre_sets())
     best = choose_k.best_k_silhouette({k: score.silhouette for k, score in scores.items()})
-    rows = [(k, one.n_used, one.cost, one.silhouette, k == best) for k, one in scores.items()]
+    rows = [
+        (k, len(score.used.clusters), score.cost, score.silhouette, k == best)
+        for k, score in scores.items()
+    ]
     schema = "k int, n_used int, cost double, silhouette double, chosen boolean"
     return local_table(spark, rows, schema)
 
@@ -74,9 +78,7 @@ def kmeans_k_sweep(
 
     A k that fails keeps one row, without a centre.
     """
-    cases = clean_cases(Tables(spark, tables_dir).records())
-    cases = cases.withColumn("sampled", F.expr(is_sampled(CASE_ID, *K_SAMPLE)))
-    points = standardized(condense(cases, [*FEATURE_COLUMNS, "sampled"]))
+    points = _points_marked_by(Tables(spark, tables_dir), K_SAMPLE)
     sweep = choose_k.kmeans_k_sweep(points.where("sampled"), SCALED_COLUMNS)
     best = choose_k.best_k_silhouette(sweep.silhouettes)
     output_dir = output_dir or new_folder(spark, "sweep")
@@ -93,6 +95,13 @@ def kmeans_k_sweep(
     return local_table(spark, rows, schema)
 
 
+def kmeans_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For 2 to 10 segments, whether two random halves of the registry lead to the same ones."""
+    points = _points_marked_by(Tables(spark, tables_dir), FIRST_HALF)
+    agreement = validation.kmeans_stability(points, SCALED_COLUMNS, "sampled")
+    return local_table(spark, agreement.items(), "k int, adjusted_rand_index double")
+
+
 def kmeans_model_save_load(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -112,3 +121,10 @@ def kmeans_model_save_load(
     return fitted.selectExpr(CLUSTER, *SCALED_COLUMNS, "n AS n_fitted").join(
         scored.selectExpr(CLUSTER, "n AS n_scored", "cost AS cost_scored"), CLUSTER
     )
+
+
+def _points_marked_by(tables: Tables, sample: Sample) -> DataFrame:
+    """All clean cases, condensed and scaled, with ``sampled`` marking those in ``sample``."""
+    sampled = F.expr(is_sampled(CASE_ID, *sample))
+    cases = clean_cases(tables.records()).withColumn("sampled", sampled)
+    return standardized(condense(cases, [*FEATURE_COLUMNS, "sampled"]))

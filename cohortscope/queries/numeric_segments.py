@@ -85,6 +85,14 @@ def segment_mix_by_municipality(spark: SparkSession, tables_dir: str) -> DataFra
     return profiles.segment_mix(preset_segmenter(tables, points).transform(cases), MUNICIPALITY)
 
 
+def segment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's admissions divide among the segments, to see the case mix drift."""
+    tables = Tables(spark, tables_dir)
+    cases = clean_cases(tables.records()).withColumn("month", F.trunc(registry.ADMISSION, "month"))
+    points = condense(cases, ["month", *FEATURE_COLUMNS])
+    return profiles.segment_mix(in_preset_segments(tables, points), "month")
+
+
 def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the feed's corrections and new records move cases between segments."""
     tables = Tables(spark, tables_dir)
@@ -102,7 +110,10 @@ def cluster_scatter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All cases counted per segment and chart cell, for when even a sample is too much to draw."""
     tables = Tables(spark, tables_dir)
     points = case_points(tables)
-    cells = {"cell_x": F.floor(F.col("pc1") / GRID_CELL), "cell_y": F.floor(F.col("pc2") / GRID_CELL)}
+    cells = {
+        "cell_x": F.floor(F.col("pc1") / GRID_CELL),
+        "cell_y": F.floor(F.col("pc2") / GRID_CELL),
+    }
     return tally(_charted(tables, points, points).withColumns(cells), [CLUSTER, *cells], "n")
 
 

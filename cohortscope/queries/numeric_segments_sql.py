@@ -26,6 +26,16 @@ def _profile_of(assigned: str) -> str:
     """
 
 
+def _mix_by(group: str, expression: str) -> str:
+    return f"""
+    SELECT *, n / sum(n) OVER (PARTITION BY {group}) AS share,
+        share * sum(n) OVER () / sum(n) OVER (PARTITION BY cluster) AS lift
+    FROM (
+        SELECT {expression} AS {group}, cluster, count(*) AS n
+        FROM ({CASES_BY_CENTRE}) GROUP BY ALL)
+    """
+
+
 NEAREST_CENTRES = f"SELECT id_registro, cluster, sq_dist FROM ({CASES_BY_CENTRE})"
 
 PREDICTIONS = f"SELECT id_registro, cluster, {MEASURES} FROM ({CASES_BY_CENTRE})"
@@ -54,11 +64,9 @@ FLAG_PREVALENCE = f"""
     WINDOW flags AS (PARTITION BY flag)
 """
 
-MUNICIPAL_MIX = f"""
-    SELECT *, n / sum(n) OVER (PARTITION BY municipio_res) AS share,
-        share * sum(n) OVER () / sum(n) OVER (PARTITION BY cluster) AS lift
-    FROM (SELECT municipio_res, cluster, count(*) AS n FROM ({CASES_BY_CENTRE}) GROUP BY ALL)
-"""
+MUNICIPAL_MIX = _mix_by("municipio_res", "municipio_res")
+
+MONTHLY_MIX = _mix_by("month", "date_trunc('month', fecha_ingreso)::DATE")
 
 _MERGED_BY_CENTRE = nearest_centre(scaled(cleaned("merged"), CLEAN_CASES), "id_registro")
 

@@ -26,7 +26,8 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw input of the categorical segmentation; fails if the table lacks part of it."""
-    return selection.select_columns(Tables(spark, tables_dir).records(), [CASE_ID, *registry.CATEGORIES])
+    records = Tables(spark, tables_dir).records()
+    return selection.select_columns(records, [CASE_ID, *registry.CATEGORIES])
 
 
 def parse_dates_multi(spark: SparkSession, tables_dir: str) -> DataFrame:

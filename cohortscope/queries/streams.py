@@ -46,7 +46,7 @@ def stream_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_kmeans_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Let the preset centres follow the feed: where each ends, what it absorbed, how far it went."""
+    """Let the preset centres follow the feed: where each ends, its members and its shift."""
     tables, output_dir = Tables(spark, tables_dir), new_folder(spark, "stream")
     model = preset_segmenter(tables, case_points(tables))
     job = partial(numeric.start_refresh, model=model, output_dir=output_dir)

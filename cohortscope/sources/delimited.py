@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortscope.functions.sql import array, literal, named
-from cohortscope.operators.joins import lookup_join
+from cohortscope.operators.joins import lookup_join, row_bytes
 from cohortscope.operators.numbering import number_blocks
 from cohortscope.small_tables import local_table
 from cohortscope.sources.first_lines import as_pattern
@@ -61,11 +61,14 @@ def scan_fields(layouts: DataFrame, *carried: str) -> DataFrame:
     has_header = r"header RLIKE r'[^\x00-\x20]'"
     kinds = {"has_header": has_header, "is_large": f"size >= {_LARGE_FILE_BYTES}"}
     scans = layouts.groupBy("delimiter", "encoding", *named(kinds))
+    looked_up = ["path", "file_id", *carried]
     # This brings back one path per file: the listing that Spark keeps for any file scan.
-    scans = scans.agg(*named({"paths": "collect_list(path)", "width": "max(width)"})).collect()
+    figures = {"paths": "collect_list(path)", "width": "max(width)", "bytes": row_bytes(looked_up)}
+    scans = scans.agg(*named(figures)).collect()
     nothing = local_table(spark, [], _RECORD_SCHEMA)
     records = reduce(DataFrame.union, [_positional_scan(spark, scan) for scan in scans], nothing)
-    return lookup_join(records, layouts.select("path", "file_id", *carried), ["path"])
+    n_bytes = sum(scan.bytes for scan in scans)
+    return lookup_join(records, layouts.select(*looked_up), ["path"], lookup_bytes=n_bytes)
 
 
 def _positional_scan(spark: SparkSession, scan: Row) -> DataFrame:

@@ -24,13 +24,14 @@ ship_with_tasks(__name__)
 BOM = "X'EFBBBF'"
 
 _FILE_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_size AS size")
+_FILES_PER_TASK = 64
 _CHUNK_BYTES = 16 * 1024
 # Hadoop's URI schemes that PyArrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Per non-empty file under ``paths``: its ``path`` as a URI, its ``size`` and the raw ``line``."""
+    """Per non-empty file under ``paths``: its ``path`` as a URI, ``size`` and raw ``line``."""
     try:
         files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     except AnalysisException as error:
@@ -40,12 +41,13 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     except (OSError, pa.ArrowException):
         return scan_first_lines(spark, paths)
     # Only the listing is read. Large files would each get a task to fetch a single line.
-    listing = files.selectExpr(*_FILE_COLUMNS).coalesce(spark.sparkContext.defaultParallelism)
+    n_tasks = 1 + len(files.inputFiles()) // _FILES_PER_TASK
+    listing = files.selectExpr(*_FILE_COLUMNS).coalesce(n_tasks)
     return listing.mapInArrow(_fetch_first_lines, "path string, size bigint, line binary")
 
 
 def scan_first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Like ``first_lines``, with Spark's own reader. A mark shows as bytes that no line explains."""
+    """Like ``first_lines``, with Spark's reader. A mark shows as bytes that no line explains."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
         *_FILE_COLUMNS,
         "binary(value) AS line",

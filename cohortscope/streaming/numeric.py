@@ -101,9 +101,9 @@ def start_refresh(
 ) -> StreamingQuery:
     """Let the centres follow the clean updates, by mini-batch k-means (Sculley, 2010).
 
-    The scale and the cluster numbers stay fixed, and each starting centre counts as ``prior_weight``
-    records. Batch n turns saved version n into version n + 1, so a replayed batch is not absorbed
-    twice and the versions are the history of the drift.
+    The scale and the cluster numbers stay fixed, and each starting centre counts as
+    ``prior_weight`` records. Batch n turns saved version n into version n + 1, so a replayed batch
+    is not absorbed twice and the versions are the history of the drift.
     """
     spark = updates.sparkSession
     if not 0 <= decay <= 1:

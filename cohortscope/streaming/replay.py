@@ -38,6 +38,7 @@ def replay(
     inbox = new_folder(spark, "inbox")
     cuts = [first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)]
     for since, until in pairwise(cuts):
-        feed.where(f"{moment} >= {since} AND {moment} < {until}").write.parquet(inbox, "append")
+        span = f"BETWEEN timestamp_micros({since}) AND timestamp_micros({until - 1})"
+        feed.where(f"{quoted(arrival)} {span}").write.parquet(inbox, "append")
         stream = spark.readStream.schema(feed.schema).parquet(inbox)
         start_job(stream, options=options).awaitTermination()

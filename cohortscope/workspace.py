@@ -51,10 +51,13 @@ def stage(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``df`` in executor memory or on their disks for the length of an iterative fit."""
-    df.persist()
-    try:
+    """Hold ``df`` on the executors for the length of a fit. A caller's own cache is left alone."""
+    level = df.storageLevel
+    if level.useMemory or level.useDisk:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()
 

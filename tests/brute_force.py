@@ -37,6 +37,30 @@ def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return scores
 
 
+def matching_silhouettes(members: list[Counter]) -> list[float]:
+    """Each cluster's mean silhouette, from every combination's mismatches with all others."""
+
+    def total(pattern, group: Counter) -> int:
+        return sum(n * mismatches(pattern, other) for other, n in group.items())
+
+    def score(pattern, own: Counter) -> float:
+        if own.total() == 1:
+            return 0.0
+        a = total(pattern, own) / (own.total() - 1)
+        b = min(total(pattern, group) / group.total() for group in members if group is not own)
+        return 0.0 if a == b else (b - a) / max(a, b)
+
+    return [sum(n * score(one, own) for one, n in own.items()) / own.total() for own in members]
+
+
+def adjusted_rand_index(first: np.ndarray, second: np.ndarray) -> float:
+    """From whether each two rows are together in either labelling."""
+    i, j = np.triu_indices(len(first), k=1)
+    together = np.column_stack([first[i] == first[j], second[i] == second[j]])
+    a, b = together.mean(axis=0)
+    return (together.all(axis=1).mean() - a * b) / ((a + b) / 2 - a * b)
+
+
 def principal_axes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The two leading axes and their shares of variance, by singular value decomposition."""
     _, singular, axes = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)

@@ -2,9 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from cohortscope.operators import joins
+from cohortscope.session import session_builder
 from tests.odd_registry import write_odd_registry
 from tests.support import Registry
 
@@ -12,7 +12,8 @@ from tests.support import Registry
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("cohortscope tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -144,7 +144,7 @@ def _extract_lines(rng: random.Random) -> list[dict]:
     marked = file_of(";", rng.sample(everything, len(everything)), '"{}"', 60)
     files = [
         file_of(",", everything, "{}", 150),
-        ["﻿" + marked[0], *marked[1:]],
+        ["\ufeff" + marked[0], *marked[1:]],
         file_of("\t", everything[::-1], " {} ", 50),
         file_of("|", ["edad", "sexo", "edad", *DATES], "{}", 30),
         file_of(",", ["obesidad", "hipertension", "diabetes", "sexo"], '"{}"', 40),
@@ -152,7 +152,7 @@ def _extract_lines(rng: random.Random) -> list[dict]:
         file_of(",", everything, "{}", 0),
         ["edad,Edad,ÉDAD", "1,2,3"],
         ["", "1", "2.5"],
-        ["﻿"],
+        ["\ufeff"],
         ['"a,b,c";d;"unclosed;e'],
         [
             "small,big,huge,real,day,mixed,,small,padded",

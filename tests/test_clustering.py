@@ -33,7 +33,7 @@ from tests.support import assert_rows, column
 
 XY = ["x", "y"]
 PLANTED = np.array([[0.0, 0.0], [8.0, 0.0], [0.0, 8.0]])
-POINTS = np.repeat(PLANTED, [900, 500, 100], axis=0) + np.random.default_rng(3).normal(size=(1500, 2))
+POINTS = np.random.default_rng(3).normal(np.repeat(PLANTED, [900, 500, 100], axis=0))
 
 
 def plane(spark, points):

@@ -25,8 +25,8 @@ HEADERS = {
     "a": ("comma", False, ["a"]),
     "\nx;y": ("comma", False, [""]),
     '"a,b,c";d\n': ("semicolon", False, ["a,b,c", "d"]),
-    '﻿"EDAD"| "x""y" ||\n': ("pipe", True, ["EDAD", 'x""y', "", ""]),
-    "﻿á\t" + "b" * 40_000: ("tab", True, ["á", "b" * 40_000]),
+    '\ufeff"EDAD"| "x""y" ||\n': ("pipe", True, ["EDAD", 'x""y', "", ""]),
+    "\ufeffá\t" + "b" * 40_000: ("tab", True, ["á", "b" * 40_000]),
 }
 
 
@@ -56,7 +56,7 @@ def test_latin_1(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "AÑO;X\n45 años;1\n".encode("latin1")})
     records = csv_scan_typed(csv_dialect_detect(spark, folder, "latin1"), {"year": "AÑO"})
     assert column(records, "year") == ["45 años"]
-    assert column(csv_dialect_detect(spark, folder), "names") == [["A�O", "X"]]
+    assert column(csv_dialect_detect(spark, folder), "names") == [["A\ufffdO", "X"]]
     for unsupported in ["utf-16", "no such thing"]:
         with pytest.raises(InputError, match="encoding"):
             csv_dialect_detect(spark, folder, unsupported)
@@ -75,8 +75,9 @@ def test_a_split_file_loses_only_its_header_and_keeps_its_line_order(spark, tmp_
 
 
 def test_restored_files_are_the_archived_lines(spark, tmp_path):
-    texts = ["﻿EDAD;X", "", '"a";ñ', " "]
-    restore_files(local_table(spark, [(-7, n, t) for n, t in enumerate(texts)][::-1], LINES), f"{tmp_path}/out")
+    texts = ["\ufeffEDAD;X", "", '"a";ñ', " "]
+    backwards = [(-7, line_no, text) for line_no, text in enumerate(texts)][::-1]
+    restore_files(local_table(spark, backwards, LINES), str(tmp_path / "out"))
     (restored,) = tmp_path.glob("out/file_id=-7/*.txt")
     assert restored.read_bytes() == "".join(f"{text}\n" for text in texts).encode()
 

@@ -9,6 +9,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from cohortscope.queries import (
+    categorical_segments,
     embeddings,
     features,
     jobs,
@@ -112,6 +113,12 @@ def test_kmeans_k_sweep(spark, registry, cases):
     assert list(result.chosen) == list(result.k == max(scores, key=scores.get))
 
 
+def test_kmeans_stability(spark, registry):
+    agreement = dict(kmeans.kmeans_stability(spark, registry.folder).collect())
+    assert list(agreement) == list(range(2, 11))
+    assert 0 < min(agreement.values()) < max(agreement.values()) <= 1
+
+
 def test_kmeans_model_save_load(spark, registry, cases):
     result = kmeans.kmeans_model_save_load(spark, registry.folder).toPandas().sort_values("cluster")
     assert_settled_centres(result, cases, count="n_fitted")
@@ -179,6 +186,13 @@ def test_kmodes_refine(spark, registry, labels):
     assert_rows(kmodes.kmodes_refine(spark, registry.folder), expected)
 
 
+def test_kmodes_silhouette(spark, registry, labels):
+    members = brute_force.members_by_mode(labels, registry.rows(PRESET_MODES))
+    scores = brute_force.matching_silhouettes(members)
+    expected = [(n, group.total(), scores[n]) for n, group in enumerate(members)]
+    assert_rows(categorical_segments.kmodes_silhouette(spark, registry.folder), expected)
+
+
 def test_kmodes_model_save_load(spark, registry, labels):
     modes, _ = brute_force.kmodes(labels, registry.rows(PRESET_MODES))
     messages = f"SELECT update_id, id_registro, {sql.CATEGORIES} FROM ({sql.recoded(sql.MESSAGES)})"
@@ -264,7 +278,10 @@ def test_embedding_project_2d(spark, registry, vectors):
 
 @pytest.mark.parametrize(
     ("job", "cohort"),
-    [(jobs.numeric_segmentation_job, "true"), (jobs.deceased_segmentation_job, "fecha_def NOTNULL")],
+    [
+        (jobs.numeric_segmentation_job, "true"),
+        (jobs.deceased_segmentation_job, "fecha_def IS NOT NULL"),
+    ],
 )
 def test_numeric_jobs_on_files(spark, registry, job, cohort):
     members = f"SELECT * FROM ({sql.cleaned(f'({FILE_RECORDS})')}) WHERE {cohort}"

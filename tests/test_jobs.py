@@ -16,7 +16,7 @@ from cohortscope.plans.numeric import (
 )
 from cohortscope.plans.stages import Stages
 from cohortscope.queries.inputs import restored_extracts
-from cohortscope.registry import CASE_ID, CATEGORIES, FEATURE_COLUMNS
+from cohortscope.registry import CASE_ID, CATEGORIES, CONDITIONS, FEATURE_COLUMNS
 from cohortscope.sources.tables import Tables
 from tests.support import assert_rows, column, read_report, write_files
 
@@ -148,7 +148,7 @@ def test_modes_fitted_on_a_sample_label_every_case(spark, extracts, tmp_path):
 def test_the_registry_job_reports_associations(spark, tables, tmp_path):
     main(["categorical-registry", tables.folder, str(tmp_path)])
     assert len(read_report(tmp_path / "cramers_v")) == 6
-    assert {row["flag"] for row in read_report(tmp_path / "prevalence_by_sex")} == set(CATEGORIES[1:])
+    assert {row["flag"] for row in read_report(tmp_path / "prevalence_by_sex")} == set(CONDITIONS)
     assignments = spark.read.csv(str(tmp_path / "assignments"), header=True)
     assert assignments.count() == tables.records().count()
 

@@ -42,6 +42,7 @@ def test_correlation_uses_complete_rows_and_survives_large_offsets(spark):
     table = local_table(spark, rows, "x double, y double, z double")
     found = {row[:2]: row[2:] for row in correlation_matrix(table, ["x", "y", "z"]).collect()}
     assert len(found) == 9
-    assert found["x", "y"] == found["y", "x"] == pytest.approx((200, np.corrcoef(x, x + noise)[0, 1]))
+    expected = np.corrcoef(x, x + noise)[0, 1]
+    assert found["x", "y"] == found["y", "x"] == pytest.approx((200, expected))
     assert found["x", "z"] == (200, None)
     assert found["z", "z"] == (201, 1.0)

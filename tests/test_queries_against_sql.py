@@ -60,6 +60,7 @@ STATED_IN_SQL = {
     numeric_segments.deceased_cluster_profile: numeric_segments_sql.DECEASED_PROFILE,
     numeric_segments.cluster_flag_prevalence: numeric_segments_sql.FLAG_PREVALENCE,
     numeric_segments.segment_mix_by_municipality: numeric_segments_sql.MUNICIPAL_MIX,
+    numeric_segments.segment_mix_by_month: numeric_segments_sql.MONTHLY_MIX,
     numeric_segments.segment_migration: numeric_segments_sql.SEGMENT_MOVES,
     kmodes.best_k_cost: kmodes_sql.PRESET_COSTS,
     categorical_segments.kmodes_assign: categorical_segments_sql.NEAREST_MODES,

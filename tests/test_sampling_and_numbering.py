@@ -15,8 +15,8 @@ N_ROWS = 30_000
 @pytest.fixture
 def population(spark):
     """One stratum holds a third of the rows, one is null, and five have a single row."""
-    stratum = "CASE WHEN id < 5 THEN -id - 1 WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 11 END"
-    return spark.range(N_ROWS).selectExpr("id", f"{stratum} AS stratum")
+    branches = "WHEN id < 5 THEN -id - 1 WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 11"
+    return spark.range(N_ROWS).selectExpr("id", f"CASE {branches} END AS stratum")
 
 
 @pytest.mark.parametrize(

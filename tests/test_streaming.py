@@ -38,7 +38,8 @@ def run_badly(spark, tables, tmp_path):
             delivery.write.parquet(inbox, "append")
             for crashes in (True, False):
                 stream = spark.readStream.schema(updates.schema).parquet(inbox)
-                start_job(stream, output_dir=output, options=OPTIONS, **arguments).awaitTermination()
+                job = start_job(stream, output_dir=output, options=OPTIONS, **arguments)
+                job.awaitTermination()
                 if crashes:
                     lose_last_commit(output)
         assert before.items() <= spark.conf.getAll.items()
