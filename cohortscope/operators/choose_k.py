@@ -13,6 +13,7 @@ from cohortscope.operators.kmodes import KModesModel, kmodes_fit_many, sizes_and
 from cohortscope.operators.silhouette import score_models
 from cohortscope.small_tables import local_table
 
+# The defaults of a sweep: its seed, and each method's candidates and most iterations.
 SWEEP_SEED = 123
 KMEANS_KS = range(2, 11)
 KMEANS_MAX_ITER = 60

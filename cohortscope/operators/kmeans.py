@@ -25,9 +25,11 @@ from cohortscope.operators.prototypes import CLUSTER, PrototypeModel, improve
 from cohortscope.operators.seeding import seed_centres
 from cohortscope.workspace import cached
 
+# The defaults of a final fit: its seed, its most iterations, and the shift at which it stops.
 SEED = 42
 MAX_ITER = 100
 TOLERANCE = 1e-4
+
 SEEDING_POINTS = 5000
 
 

@@ -21,6 +21,7 @@ from cohortscope.operators.condense import as_condensed, tally, weighted
 from cohortscope.operators.prototypes import CLUSTER, PrototypeModel, improve
 from cohortscope.workspace import cached
 
+# The defaults of a final fit: its seed and its most iterations.
 SEED = 321
 MAX_ITER = 100
 

@@ -15,6 +15,7 @@ from cohortscope.functions.sql import quoted
 from cohortscope.operators.joins import lookup_join
 from cohortscope.workspace import checkpoint
 
+# The default size and seed of a fixed-size sample.
 TARGET_SIZE = 100_000
 TARGET_SEED = 2025
 

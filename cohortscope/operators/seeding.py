@@ -1,13 +1,14 @@
 """Starting centres for k-means, from a small weighted sample.
 
 Every pass over the full data is a Spark job, so it pays to start close to the answer. This is
-k-means++ (Arthur and Vassilvitskii, 2007) followed by local polishing, as in the last step of
+greedy k-means++ (Arthur and Vassilvitskii, 2007) with local polishing, as in the last step of
 k-means|| (Bahmani et al., 2012). The module needs only NumPy, so that tasks can run it.
 """
 
 import numpy as np
 
 _ATTEMPTS = 4
+_DRAWS_PER_CENTRE = 3
 _TRIAL_STEPS = 8
 _POLISH_STEPS = 100
 
@@ -33,11 +34,14 @@ def seed_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
 def _spread_out(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Draw points one by one, with odds of weight times squared distance to those drawn."""
+    """Add centres one by one, each the best of a few points drawn by weighted squared distance."""
     drawn, odds, gaps = [], weights, np.full(len(points), np.inf)
     while len(drawn) < k and odds.sum() > 0:
-        drawn.append(points[random.choice(len(points), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, np.square(points - drawn[-1]).sum(axis=1))
+        draws = points[random.choice(len(points), _DRAWS_PER_CENTRE, p=odds / odds.sum())]
+        outcomes = np.minimum(gaps, np.square(points - draws[:, None]).sum(axis=2))
+        best = (outcomes * weights).sum(axis=1).argmin()
+        drawn.append(draws[best])
+        gaps = outcomes[best]
         odds = weights * gaps
     return np.array(drawn)
 

@@ -52,7 +52,7 @@ def segment_categorical_files(
     Modes are fitted on about ``sample_size`` cases, and all cases are then labelled. Unless ``k``
     is given, the one with the lowest cost is taken.
     """
-    require_separate(spark, [input_dir], output_dir)
+    require_separate(spark, input_dir, output_dir)
     names = header_names(CATEGORIES)
     files = csv_dialect_detect(spark, input_dir, encoding)
     files = files.where(f"delimiter = 'comma' AND size({missing_from(names)}) = 0")

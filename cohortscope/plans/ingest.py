@@ -73,7 +73,7 @@ def ingest_case_files(
     spark: SparkSession, input_dir: str, table_path: str, encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:
     """Load ``input_dir`` into a raw table, and report what each extract put into it."""
-    require_separate(spark, [input_dir], table_path)
+    require_separate(spark, input_dir, table_path)
     files = csv_dialect_detect(spark, input_dir, encoding)
     figures = {"n_rows": "count(*)", "n_with_edad": f"count({registry.AGE})"}
     counts = load_raw_table(files, table_path).groupBy("file_id").agg(*named(figures))

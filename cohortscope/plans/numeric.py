@@ -228,7 +228,7 @@ def segment_numeric_files(
     Record numbers in such files may be absent or repeated, so cases are known by a row id.
     """
     settings = NumericSettings(mode, k)
-    require_separate(spark, [input_dir], output_dir)
+    require_separate(spark, input_dir, output_dir)
     files = csv_dialect_detect(spark, input_dir, encoding)
     raw, _, without_flags = run_together(
         spark,

@@ -14,7 +14,7 @@ from cohortscope.operators.scaling import fit_standardizer
 from cohortscope.operators.segmenter import NumericSegmenter
 from cohortscope.plans.cases import PASSES_CHECKS, typed_cases
 from cohortscope.registry import CASE_ID, UPDATE_ORDER
-from cohortscope.sources.sinks import require_separate, write_table
+from cohortscope.sources.sinks import require_stored_outside, write_table
 from cohortscope.workspace import run_together
 
 IS_VALID = f"{CASE_ID} IS NOT NULL AND {registry.UPDATED_AT} IS NOT NULL"
@@ -27,7 +27,8 @@ def merge_case_updates(records: DataFrame, updates: DataFrame, output_dir: str)
     read, so an interrupted merge can simply be run again. The result remembers which edit each
     row came from and can take further updates.
     """
-    require_separate(records.sparkSession, [records, updates], output_dir)
+    require_stored_outside(records, output_dir)
+    require_stored_outside(updates, output_dir)
     valid = updates.where(IS_VALID).drop(registry.RECEIVED_AT)
     merged, _ = run_together(
         records.sparkSession,

@@ -5,7 +5,6 @@ anything but Spark's output is refused, and a failed write raises.
 """
 
 import re
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -52,15 +51,20 @@ def write_reports_by(aggregate: DataFrame, path: str, by: str, *order_by: str |
     _replacing(ordered, path).partitionBy(by).csv(path, **_CSV_OPTIONS)
 
 
-def require_separate(spark: SparkSession, inputs: Sequence[str | DataFrame], output: str) -> None:
-    """Fail if an input path or table lies inside ``output``, where results could replace it."""
-    folders = {source for source in inputs if isinstance(source, str)}
-    for table in (source for source in inputs if isinstance(source, DataFrame)):
-        folders.update(unquote(path).rpartition("/")[0] for path in table.inputFiles())
-    inside = filesystem.qualified(spark, output) + "/"
-    for folder in folders:
+def require_separate(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Fail if one folder holds the other: results could replace input, or be read as input."""
+    outer, inner = sorted(filesystem.qualified(spark, one) + "/" for one in (input_dir, output_dir))
+    if inner.startswith(outer):
+        raise InputError(f"the input {input_dir} and the output {output_dir} overlap")
+
+
+def require_stored_outside(table: DataFrame, output_dir: str) -> None:
+    """Fail if ``table`` is read from inside ``output_dir``, where results could replace it."""
+    spark = table.sparkSession
+    inside = filesystem.qualified(spark, output_dir) + "/"
+    for folder in {unquote(path).rpartition("/")[0] for path in table.inputFiles()}:
         if f"{filesystem.qualified(spark, folder)}/".startswith(inside):
-            raise InputError(f"the input {folder} lies inside the output folder {output}")
+            raise InputError(f"the input {folder} lies inside the output folder {output_dir}")
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope import registry
+from cohortscope import filesystem, registry
 from cohortscope.errors import InputError
 from cohortscope.operators.cleaning import Catalog
 from cohortscope.operators.kmeans import KMeansModel
@@ -28,7 +28,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """Any table, by name."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
 
     def records(self) -> DataFrame:
         """The raw cases, one row per record number."""
@@ -62,8 +62,14 @@ class Tables:
         """One set of hand-proposed modes."""
         return _set_of_size(self.mode_sets(), k)
 
+    def _path(self, name: str) -> str:
+        path = f"{self.folder}/{name}.parquet"
+        if not filesystem.exists(self.spark, path):
+            raise InputError(f"there is no table {path}")
+        return path
+
     def _parameters(self, name: str, schema: str) -> list[tuple]:
-        table = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        table = self.spark.read.schema(schema).parquet(self._path(name))
         rows = set(collect_small(table, f"rows in {name}"))
         if any(None in tuple(row) for row in rows):
             raise InputError(f"{name} must have values for {schema}")

@@ -10,7 +10,7 @@ from cohortscope.plans.ingest import RAW_SCHEMA, WANTED_NAMES, file_statuses, sc
 from cohortscope.small_tables import local_table
 from cohortscope.sources.first_lines import as_pattern
 from cohortscope.sources.headers import DEFAULT_ENCODING, csv_dialect_detect, has_any
-from cohortscope.sources.sinks import write_table
+from cohortscope.sources.sinks import require_separate, write_table
 from cohortscope.streaming.runner import StreamOptions, start
 from cohortscope.workspace import run_together
 
@@ -33,6 +33,7 @@ def start_file_ingest(
     batch has its own partition of the table, which a replay writes anew. The table ``files``
     lists each file as loaded or rejected.
     """
+    require_separate(spark, inbox, output_dir)
 
     def load(arrived: DataFrame, batch_id: int) -> None:
         paths = [as_pattern(row.file_path) for row in arrived.collect()]

@@ -1,5 +1,6 @@
 """Starting streams, and counting each message once however often it is delivered."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ def start(
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with _session_settings(spark, settings):
+    with _STARTING, _session_settings(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 

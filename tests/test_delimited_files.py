@@ -129,8 +129,9 @@ def test_unusable_input_is_an_error(spark, tmp_path):
 
 def test_results_never_replace_the_input_or_foreign_files(spark, tmp_path):
     folder = write_files(tmp_path / "raw", {"a.csv": "EDAD\n1\n"})
-    with pytest.raises(InputError, match="inside the output"):
-        ingest_case_files(spark, folder, folder)
+    for table in (folder, str(tmp_path), f"{folder}/table"):
+        with pytest.raises(InputError, match="overlap"):
+            ingest_case_files(spark, folder, table)
     for destination in (folder, f"{folder}/a.csv"):
         with pytest.raises(InputError, match="will not replace"):
             write_csv(spark.range(1), destination)

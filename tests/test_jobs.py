@@ -157,5 +157,7 @@ def test_categorical_guards(spark, tables, tmp_path):
     files = {"a.csv": "SEXO;DIABETES;HIPERTENSION;OBESIDAD\n", "b.csv": "SEXO,DIABETES\n"}
     with pytest.raises(SystemExit, match="no comma-separated file"):
         main(["categorical-files", write_files(tmp_path / "in", files), str(tmp_path / "out")])
+    with pytest.raises(SystemExit, match="no table"):
+        main(["categorical-registry", str(tmp_path / "absent"), str(tmp_path / "out")])
     with pytest.raises(InputError, match="obesidad"):
         segment_categorical_records(tables.records().drop("obesidad"), {}, str(tmp_path / "out"))
