@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +80,16 @@ class NumericResult:
     predictions: DataFrame
 
 
+@dataclass(frozen=True)
+class _Prepared:
+    """What is known before the final fit. ``points`` are the condensed and scaled ``cases``."""
+
+    cases: DataFrame
+    points: DataFrame
+    standardizer: Standardizer
+    silhouettes: dict[int, float | None]
+
+
 class NumericSegmentation:
     """Segments raw ``records``, identified by ``key``, in stages kept in ``output_dir``.
 
@@ -109,88 +119,85 @@ class NumericSegmentation:
 
     def choose_k(self) -> int:
         """Run up to the silhouette curve, and return the k that the final fit will use."""
-        best = best_k_silhouette(self._silhouettes)
+        best = best_k_silhouette(self._prepared.silhouettes)
         return self._settings.k or best
 
     def run(self) -> NumericResult:
         """Run all remaining stages and write the reports."""
-        k = self.choose_k()
-        model = self._final_model(k)
-        predictions = self._predictions(model)
-        summary = model.kmeans.summary(self._scaled_points, mean_figures(PROFILE_MEANS))
+        k, prepared = self.choose_k(), self._prepared
+        model = self._fit(prepared, k)
+        predictions = self._predict(prepared, model)
+        summary = model.kmeans.summary(prepared.points, mean_figures(PROFILE_MEANS))
         profile = checkpoint(summary.where("n > 0"))
-        self._write_reports(profile, predictions)
-        return NumericResult(k, self._silhouettes, model, profile, predictions)
+        self._report(prepared.points, profile, predictions)
+        return NumericResult(k, prepared.silhouettes, model, profile, predictions)
 
     @cached_property
-    def _cases(self) -> DataFrame:
+    def _prepared(self) -> _Prepared:
+        cases = self._clean()
+        points = self._condense(cases)
+        standardizer = self._fit_scaling(points)
+        points = standardizer.transform(points)
+        return _Prepared(cases, points, standardizer, self._sweep(points.where("sampled")))
+
+    def _clean(self) -> DataFrame:
         marker = registry.COHORT_MARKERS[self._settings.mode]
         columns = dict.fromkeys([self._key, "file_id", registry.CASE_ID, *MEASURES])
         cohort = cohort_select(clean_cases(self._records), marker)
         cohort = select_columns(cohort, list(columns), strict=False)
-        path = self._stages.run(self._name("cases"), lambda path: write_table(cohort, path))
+        path = self._stages.run(self._name("cases"), partial(write_table, cohort))
         return self._spark.read.schema(cohort.schema).parquet(path)
 
-    @cached_property
-    def _points(self) -> DataFrame:
-        """The condensed cases, told apart by whether they are in the sample that chooses k."""
-        settings, n_cases = self._settings, self._cases.count()
+    def _condense(self, cases: DataFrame) -> DataFrame:
+        """Condense the cases, keeping apart those in the sample on which k is chosen."""
+        settings, n_cases = self._settings, cases.count()
         if not n_cases:
             raise FitError(f"cohort {settings.mode} has no cases")
         rate = max(settings.k_sample.fraction, rate_for(settings.min_sample, n_cases))
         sampled = F.expr(is_sampled(self._key, rate, settings.k_sample.seed))
-        return condense(self._cases.withColumn("sampled", sampled), [*MEASURES, "sampled"])
+        return condense(cases.withColumn("sampled", sampled), [*MEASURES, "sampled"])
 
-    @cached_property
-    def _standardizer(self) -> Standardizer:
-        points = self._points
-
-        def fit(path: str) -> None:
+    def _fit_scaling(self, points: DataFrame) -> Standardizer:
+        def write(path: str) -> None:
             standardizer = fit_standardizer(points, registry.FEATURES)
             require_features(self._reported(standardizer))
             standardizer.save(self._spark, path)
 
-        return Standardizer.load(self._spark, self._stages.run(self._name("preparation"), fit))
-
-    @cached_property
-    def _scaled_points(self) -> DataFrame:
-        return self._standardizer.transform(self._points)
-
-    @cached_property
-    def _silhouettes(self) -> dict[int, float | None]:
-        sample = self._scaled_points.where("sampled")
+        return Standardizer.load(self._spark, self._stages.run(self._name("preparation"), write))
 
-        def sweep(path: str) -> None:
-            curve = kmeans_k_sweep(sample, SCALED_COLUMNS, self._settings.ks).curve(self._spark)
-            write_report(curve, path, "k")
+    def _sweep(self, sample: DataFrame) -> dict[int, float | None]:
+        def write(path: str) -> None:
+            sweep = kmeans_k_sweep(sample, SCALED_COLUMNS, self._settings.ks)
+            write_report(sweep.curve(self._spark), path, "k")
 
-        path = self._stages.run(self._name("silhouette_curve"), sweep)
+        path = self._stages.run(self._name("silhouette_curve"), write)
         return dict(sorted(read_csv(self._spark, path, SILHOUETTE_CURVE_SCHEMA).collect()))
 
-    def _final_model(self, k: int) -> NumericSegmenter:
-        def fit(path: str) -> None:
-            kmeans = kmeans_fit(self._scaled_points, SCALED_COLUMNS, k)
-            NumericSegmenter(self._standardizer, kmeans).save(self._spark, path)
+    def _fit(self, prepared: _Prepared, k: int) -> NumericSegmenter:
+        def write(path: str) -> None:
+            kmeans = kmeans_fit(prepared.points, SCALED_COLUMNS, k)
+            NumericSegmenter(prepared.standardizer, kmeans).save(self._spark, path)
 
-        return NumericSegmenter.load(self._spark, self._stages.run(self._name("model"), fit, k))
+        return NumericSegmenter.load(self._spark, self._stages.run(self._name("model"), write, k))
 
-    def _predictions(self, model: NumericSegmenter) -> DataFrame:
-        def predict(path: str) -> None:
+    def _predict(self, prepared: _Prepared, model: NumericSegmenter) -> DataFrame:
+        def write(path: str) -> None:
             columns = [feature.scaled for feature in self._reported(model.standardizer)]
-            projection = fit_projection(self._scaled_points, columns)
-            labelled = projection.transform(model.transform(self._cases))
-            write_table(labelled.select(*self._cases.columns, CLUSTER, *AXES), path)
+            projection = fit_projection(prepared.points, columns)
+            labelled = projection.transform(model.transform(prepared.cases))
+            write_table(labelled.select(*prepared.cases.columns, CLUSTER, *AXES), path)
 
-        return self._spark.read.parquet(self._stages.run(self._name("predictions"), predict))
+        return self._spark.read.parquet(self._stages.run(self._name("predictions"), write))
 
-    def _write_reports(self, profile: DataFrame, predictions: DataFrame) -> None:
+    def _report(self, points: DataFrame, profile: DataFrame, predictions: DataFrame) -> None:
         def path(name: str) -> str:
             return f"{self._output_dir}/{self._name(name)}"
 
-        features = without_extremes(self._points)
+        features = without_extremes(points)
         means = profile.select(CLUSTER, "n", *PROFILE_MEANS)
         centres = profile.select(CLUSTER, *SCALED_COLUMNS)
         diagnostics = column_diagnostics(features, FEATURE_COLUMNS)
+        correlations = correlation_matrix(features, FEATURE_COLUMNS)
         plotted = predictions.select(self._key, *AXES, CLUSTER)
         plotted = sample_fraction(plotted, self._key, *self._settings.scatter_sample)
         run_together(
@@ -199,12 +206,7 @@ class NumericSegmentation:
             lambda: write_report(means, path("profile"), F.desc("n"), CLUSTER),
             lambda: write_report(centres, path("centres"), CLUSTER),
             lambda: write_report(diagnostics, path("diagnostics"), "feature"),
-            lambda: write_report(
-                correlation_matrix(features, FEATURE_COLUMNS),
-                path("correlations"),
-                "feature_a",
-                "feature_b",
-            ),
+            lambda: write_report(correlations, path("correlations"), "feature_a", "feature_b"),
         )
 
     def _reported(self, standardizer: Standardizer) -> list[Feature]:

@@ -5,8 +5,10 @@ open the files with PyArrow and read a few kilobytes of each, however large they
 that PyArrow cannot reach, a full text scan gives the same answer.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
+from functools import cache
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -15,10 +17,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope import filesystem
 from cohortscope.errors import InputError
 from cohortscope.workspace import ship_with_tasks
 
+log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 BOM = "X'EFBBBF'"
@@ -27,7 +29,7 @@ _FILE_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_size AS size")
 _FILES_PER_TASK = 64
 _CHUNK_BYTES = 16 * 1024
 # Hadoop's URI schemes that PyArrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -36,17 +38,23 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     except AnalysisException as error:
         raise InputError(f"cannot read the input: {error.getMessage()}") from error
+    uris = files.inputFiles()
     try:
-        _arrow_root(filesystem.qualified(spark, paths[0]))
-    except (OSError, pa.ArrowException):
-        return scan_first_lines(spark, paths)
+        _fetch(uris[:1])
+    except (OSError, pa.ArrowException) as error:
+        log.warning("PyArrow cannot open the files, so they are scanned for headers: %s", error)
+        return _scan_first_lines(spark, paths)
     # Only the listing is read. Large files would each get a task to fetch a single line.
-    n_tasks = 1 + len(files.inputFiles()) // _FILES_PER_TASK
-    listing = files.selectExpr(*_FILE_COLUMNS).coalesce(n_tasks)
-    return listing.mapInArrow(_fetch_first_lines, "path string, size bigint, line binary")
+    listing = files.selectExpr(*_FILE_COLUMNS).coalesce(1 + len(uris) // _FILES_PER_TASK)
+    return listing.mapInArrow(_add_first_lines, "path string, size bigint, line binary")
 
 
-def scan_first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def as_pattern(uri: str) -> str:
+    """Turn a listed URI into the path pattern that makes Spark read exactly that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _scan_first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Like ``first_lines``, with Spark's reader. A mark shows as bytes that no line explains."""
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
         *_FILE_COLUMNS,
@@ -58,29 +66,18 @@ def scan_first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.groupBy("path", "size").agg(F.expr(line).alias("line"))
 
 
-def as_pattern(uri: str) -> str:
-    """Turn a listed URI into the path pattern that makes Spark read exactly that file."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-
-
-def _arrow_root(uri: str) -> tuple[FileSystem, str]:
-    scheme, authority, *_ = urlsplit(uri)
-    client, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return client, root.rstrip("/")
+def _add_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("line", pa.array(_fetch(batch["path"].to_pylist()), pa.binary()))
 
 
-def _fetch_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    roots = {}
-    for batch in batches:
-        lines = []
-        for uri in batch["path"].to_pylist():
-            scheme, authority, path, *_ = urlsplit(uri)
-            if (scheme, authority) not in roots:
-                roots[scheme, authority] = _arrow_root(uri)
-            client, root = roots[scheme, authority]
-            with client.open_input_stream(root + unquote(path)) as stream:
-                lines.append(_read_line(stream))
-        yield batch.append_column("line", pa.array(lines, pa.binary()))
+def _fetch(uris: Sequence[str]) -> list[bytes]:
+    connect, lines = cache(FileSystem.from_uri), []
+    for scheme, authority, path, *_ in map(urlsplit, uris):
+        client, root = connect(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+        with client.open_input_stream(root.rstrip("/") + unquote(path)) as stream:
+            lines.append(_read_line(stream))
+    return lines
 
 
 def _read_line(stream: pa.NativeFile) -> bytes:

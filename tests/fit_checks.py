@@ -26,7 +26,8 @@ def assert_settled_centres(
         if count:
             assert centre[count] == len(members)
         if "cost" in centre:
-            assert centre["cost"] == pytest.approx(gaps[labels == slot, slot].sum(), abs=1e-9)
+            cost = gaps[labels == slot, slot].sum()
+            assert centre["cost"] == pytest.approx(cost, rel=1e-12, abs=1e-9)
         for mean in set(PROFILE_MEANS) & set(centre):
             expected = members[PROFILE_MEANS[mean]].astype(float).mean()
             assert centre[mean] == pytest.approx(expected, nan_ok=True)

@@ -8,9 +8,9 @@ import pytest
 from cohortscope.errors import InputError
 from cohortscope.plans.ingest import ingest_case_files
 from cohortscope.small_tables import local_table
+from cohortscope.sources import first_lines
 from cohortscope.sources.archive import restore_files
 from cohortscope.sources.delimited import csv_scan_typed, number_records
-from cohortscope.sources.first_lines import first_lines, scan_first_lines
 from cohortscope.sources.headers import csv_dialect_detect, per_extract, schema_reconcile
 from cohortscope.sources.inferred import csv_scan_inferred
 from cohortscope.sources.sinks import read_csv, write_csv
@@ -30,12 +30,14 @@ HEADERS = {
 }
 
 
-def test_dialects(spark, tmp_path):
+@pytest.mark.parametrize("arrow_scheme", ["file", "unreachable"])
+def test_dialects(spark, tmp_path, monkeypatch, caplog, arrow_scheme):
+    monkeypatch.setitem(first_lines.ARROW_SCHEMES, "file", arrow_scheme)
     folder = write_files(tmp_path, {f"{n}.csv": text for n, text in enumerate(HEADERS)})
     dialects = csv_dialect_detect(spark, folder)
     assert_rows(dialects.select("delimiter", "has_bom", "names"), HEADERS.values())
     assert len(set(column(dialects, "file_id"))) == len(HEADERS)
-    assert_rows(scan_first_lines(spark, [folder]), first_lines(spark, [folder]).collect())
+    assert ("scanned for headers" in caplog.text) == (arrow_scheme == "unreachable")
 
 
 def test_columns_are_matched_by_name_in_any_kind_of_file(spark, tmp_path):
