@@ -6,29 +6,34 @@ from cohortscope.functions.sql import named
 from cohortscope.operators.joins import lookup_join
 from cohortscope.workspace import checkpoint
 
-LINES_PER_PART = 250_000
+# Parts are sized to give every core a few, within these limits.
+_PARTS_PER_CORE = 4
+_MIN_PART_LINES = 50_000
+_MAX_PART_LINES = 5_000_000
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write each ``file_id``'s ``line_text`` in ``line_no`` order into the new ``folder``.
 
     One task writes one file. So that a huge extract does not go through a single task, it is cut
     into consecutive parts that each begin with its header, as in any folder of CSV parts.
     """
-    spans = lines.groupBy("file_id").agg(
-        *named(
-            {
-                "first_no": "min(line_no)",
-                "span": "double(max(line_no)) - min(line_no) + 1",
-                "n_parts": f"ceil(count(*) / {lines_per_part})",
-            }
-        )
-    )
-    long_files = checkpoint(spans.where("n_parts > 1"))
-    if long_files.isEmpty():
+    figures = {
+        "n_lines": "count(*)",
+        "first_no": "min(line_no)",
+        "span": "double(max(line_no)) - min(line_no) + 1",
+    }
+    files = checkpoint(lines.groupBy("file_id").agg(*named(figures)))
+    total, longest = (n or 0 for n in files.selectExpr("sum(n_lines)", "max(n_lines)").first())
+    if lines_per_part is None:
+        share = total // (_PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(share, _MIN_PART_LINES), _MAX_PART_LINES)
+
+    if longest <= lines_per_part:
         placed = lines.selectExpr("string(file_id) AS file_id", "line_no", "line_text")
     else:
-        placed = _cut_into_parts(lines, long_files)
+        files = files.selectExpr("*", f"ceil(n_lines / {lines_per_part}) AS n_parts")
+        placed = _cut_into_parts(lines, files.where("n_parts > 1"))
     in_order = placed.repartition("file_id").sortWithinPartitions("file_id", "line_no")
     in_order.drop("line_no").write.partitionBy("file_id").text(folder, compression="none")
 

@@ -27,7 +27,7 @@ class Registry:
         return self._connection.sql(sql).fetchall()
 
     def assert_matches(self, result: DataFrame, sql: str) -> None:
-        expected = self._connection.sql(sql)
+        expected = self._connection.cursor().sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(result, expected.fetchall())

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortscope.queries import (
@@ -98,6 +100,20 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, registry, request):
+    """Start the selected comparisons a few at a time, as one query alone leaves most cores idle."""
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in own_tests)
+
+    def compare(query):
+        registry.assert_matches(query(spark, registry.folder), STATED_IN_SQL[query])
+
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, registry, query):
-    registry.assert_matches(query(spark, registry.folder), STATED_IN_SQL[query])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
