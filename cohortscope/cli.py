@@ -13,8 +13,8 @@ from cohortscope.plans.ingest import ingest_case_files
 from cohortscope.plans.numeric import NumericSegmentation, NumericSettings, segment_numeric_files
 from cohortscope.plans.updates import merge_case_updates
 from cohortscope.session import session_builder
-from cohortscope.sources.headers import DEFAULT_ENCODING
 from cohortscope.sources.tables import Tables
+from cohortscope.sources.text_files import DEFAULT_ENCODING
 
 _SHOWN_ROWS = 50
 

@@ -72,7 +72,8 @@ def evaluate_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return the same rows, with costly ``columns`` computed before any later filter on them.
 
     Spark moves a filter below a projection by pasting the projected expressions into it, which
-    would parse each date several times per row. A filter cannot move below a generator.
+    would parse each date several times per row. A filter cannot move below a generator. The
+    generator also starts a new generated method, which keeps each small enough to be compiled.
     """
     others = [quoted(column) for column in df.columns if column not in columns]
     generator = f"inline(array(struct({', '.join(map(quoted, columns))})))"

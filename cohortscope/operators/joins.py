@@ -7,7 +7,6 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.sql import quoted
 from cohortscope.operators.selection import cohort_select, require_columns
 from cohortscope.workspace import checkpoint
 
@@ -36,18 +35,13 @@ def lookup_join(
     """
     if lookup_bytes is None:
         lookup = checkpoint(lookup)
-        lookup_bytes = lookup.selectExpr(row_bytes(lookup.columns)).first()[0]
+        size = f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)"
+        lookup_bytes = lookup.selectExpr(size).first()[0]
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return _join(rows, F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
-def row_bytes(columns: Sequence[str]) -> str:
-    """The aggregate that measures how large a broadcast of ``columns`` would be."""
-    values = f"to_json(struct({', '.join(map(quoted, columns))}))"
-    return f"coalesce(sum(octet_length({values}) + {ROW_OVERHEAD_BYTES}), 0)"
-
-
 def cohort_join(df: DataFrame, source: DataFrame, key: str, marker: str) -> DataFrame:
     """Keep the rows of ``df`` for which ``source`` has a row with ``marker`` filled."""
     members = cohort_select(source, marker).select(key).dropna().distinct()

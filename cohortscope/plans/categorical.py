@@ -24,8 +24,9 @@ from cohortscope.plans.ingest import header_names, scan_case_files
 from cohortscope.registry import CASE_ID, CATEGORIES, CONDITIONS, SEX
 from cohortscope.small_tables import local_table
 from cohortscope.sources.delimited import ROW_ID, number_records
-from cohortscope.sources.headers import DEFAULT_ENCODING, csv_dialect_detect, missing_from
+from cohortscope.sources.headers import csv_dialect_detect, missing_from
 from cohortscope.sources.sinks import require_separate, write_csv, write_report, write_reports_by
+from cohortscope.sources.text_files import DEFAULT_ENCODING
 from cohortscope.workspace import checkpoint, run_together, stage
 
 
@@ -56,7 +57,7 @@ def segment_categorical_files(
     names = header_names(CATEGORIES)
     files = csv_dialect_detect(spark, input_dir, encoding)
     files = files.where(f"delimiter = 'comma' AND size({missing_from(names)}) = 0")
-    if files.isEmpty():
+    if files.is_empty():
         raise InputError(f"no comma-separated file has all of the columns {', '.join(names)}")
     stored = stage(scan_case_files(files, (CASE_ID, *CATEGORIES), with_origin=True))
     cases = number_records(stored)

@@ -11,13 +11,14 @@ from cohortscope.functions.sql import named
 from cohortscope.operators.selection import preview_rows
 from cohortscope.sources.delimited import csv_scan_typed
 from cohortscope.sources.headers import (
-    DEFAULT_ENCODING,
+    DelimitedFiles,
     csv_dialect_detect,
     has_any,
     missing_from,
     usable_files,
 )
 from cohortscope.sources.sinks import require_separate, write_table
+from cohortscope.sources.text_files import DEFAULT_ENCODING
 
 log = logging.getLogger(__name__)
 
@@ -36,19 +37,19 @@ WANTED_NAMES = header_names(registry.NUMERIC_INPUTS)
 
 
 def scan_case_files(
-    files: DataFrame, columns: tuple[str, ...] = RAW_COLUMNS, with_origin: bool = False
+    files: DelimitedFiles, columns: tuple[str, ...] = RAW_COLUMNS, with_origin: bool = False
 ) -> DataFrame:
-    """The records of the described files. All values stay text, except the record number."""
+    """The records of the files. All values stay text, except the record number."""
     names = dict(zip(columns, header_names(columns), strict=True))
     records = csv_scan_typed(files, names, with_origin)
     return records.withColumn(registry.CASE_ID, F.expr(parse_identifier(registry.CASE_ID)))
 
 
-def file_statuses(files: DataFrame) -> DataFrame:
+def file_statuses(files: DelimitedFiles) -> DataFrame:
     """Per extract its ``path``, whether it is loaded or rejected, and the names it is missing."""
     missing = missing_from(WANTED_NAMES)
     return (
-        files.groupBy("file_id", "names")
+        files.dialects.groupBy("file_id", "names")
         .agg(F.min("path").alias("path"))
         .selectExpr(
             "file_id",
@@ -60,7 +61,7 @@ def file_statuses(files: DataFrame) -> DataFrame:
     )
 
 
-def load_raw_table(files: DataFrame, path: str, with_origin: bool = False) -> DataFrame:
+def load_raw_table(files: DelimitedFiles, path: str, with_origin: bool = False) -> DataFrame:
     """Replace the Parquet table at ``path`` by the records of all usable files, and return it."""
     records = scan_case_files(usable_files(files, WANTED_NAMES), with_origin=with_origin)
     table = write_table(records, path)

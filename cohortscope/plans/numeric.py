@@ -32,7 +32,7 @@ from cohortscope.plans.ingest import file_statuses, header_names, load_raw_table
 from cohortscope.plans.stages import Stages
 from cohortscope.registry import FEATURE_COLUMNS, MEASURES, PROFILE_MEANS, SCALED_COLUMNS
 from cohortscope.sources.delimited import ROW_ID, number_records
-from cohortscope.sources.headers import DEFAULT_ENCODING, csv_dialect_detect, has_any
+from cohortscope.sources.headers import csv_dialect_detect, has_any
 from cohortscope.sources.sinks import (
     read_csv,
     require_separate,
@@ -40,6 +40,7 @@ from cohortscope.sources.sinks import (
     write_report,
     write_table,
 )
+from cohortscope.sources.text_files import DEFAULT_ENCODING
 from cohortscope.workspace import checkpoint, run_together
 
 # The samples on which k is chosen and from which the scatter chart is drawn.
@@ -236,7 +237,7 @@ def segment_numeric_files(
         spark,
         lambda: load_raw_table(files, f"{output_dir}/raw_{mode}", with_origin=True),
         lambda: write_csv(file_statuses(files), f"{output_dir}/files_{mode}"),
-        files.where(has_any(header_names(registry.FLAGS))).isEmpty,
+        files.where(has_any(header_names(registry.FLAGS))).is_empty,
     )
     if without_flags:
         settings = replace(settings, unreported=tuple(registry.SCORES))

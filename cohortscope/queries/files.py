@@ -17,23 +17,23 @@ from cohortscope.workspace import new_folder
 
 def csv_dialect_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's delimiter, its number of fields and whether it has a byte order mark."""
-    extracts = headers.per_extract(_dialects(spark, tables_dir))
+    extracts = _files(spark, tables_dir).extracts
     return extracts.select("file_id", "delimiter", "n_fields", "has_bom")
 
 
 def csv_header_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's column names by position, without padding and outer quotes."""
-    return headers.csv_header_normalize(_dialects(spark, tables_dir))
+    return headers.csv_header_normalize(_files(spark, tables_dir))
 
 
 def schema_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the sixteen case columns each file has, so that gaps are known before loading."""
-    return headers.schema_reconcile(_dialects(spark, tables_dir), WANTED_NAMES)
+    return headers.schema_reconcile(_files(spark, tables_dir), WANTED_NAMES)
 
 
 def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records of all usable files in one schema, with columns matched by name."""
-    return scan_case_files(headers.usable_files(_dialects(spark, tables_dir), WANTED_NAMES))
+    return scan_case_files(headers.usable_files(_files(spark, tables_dir), WANTED_NAMES))
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``InferredFiles.records`` reads any of the files in these types.
     """
-    comma_files = _dialects(spark, tables_dir).where("delimiter = 'comma'")
+    comma_files = _files(spark, tables_dir).where("delimiter = 'comma'")
     return inferred.csv_scan_inferred(comma_files).columns
 
 
@@ -57,10 +57,10 @@ def usable_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The scores of a file without any flag column are zeros that mean nothing, and do not count.
     """
-    files = _dialects(spark, tables_dir).where(headers.has_any(WANTED_NAMES))
+    files = _files(spark, tables_dir).where(headers.has_any(WANTED_NAMES))
     cases = without_extremes(clean_cases(scan_case_files(files)))
     counts = column_diagnostics(cases, registry.FEATURE_COLUMNS, by=["file_id"])
-    expected = headers.per_extract(files).selectExpr(
+    expected = files.extracts.selectExpr(
         "file_id",
         f"{headers.has_any(header_names(registry.FLAGS))} AS has_flags",
         f"explode({literal(registry.FEATURE_COLUMNS)}) AS feature",
@@ -74,5 +74,5 @@ def usable_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.withColumn("can_cluster", n_kept >= MIN_FEATURES)
 
 
-def _dialects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _files(spark: SparkSession, tables_dir: str) -> headers.DelimitedFiles:
     return headers.csv_dialect_detect(spark, restored_extracts(Tables(spark, tables_dir)))

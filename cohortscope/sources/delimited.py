@@ -1,49 +1,42 @@
 """One table from delimited files that differ in delimiter and column order.
 
-Spark binds a CSV schema by position, which would silently read the wrong column from a reordered
-file. Here all files with the same delimiter share one positional scan, and every record then picks
-its fields by the header of its own file. The plan does not grow with the number of files or
-layouts, large files are split among tasks, and records are not shuffled.
+Spark's CSV reader takes one delimiter per scan and binds a schema by position, which silently reads
+the wrong column from a reordered file. Here lines are joined to the layout of their own file, and
+then split and picked by it. The plan does not grow with the number of files or layouts, large files
+are split among tasks, and lines are not shuffled while the layouts fit in a broadcast.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
 from cohortscope.functions.sql import array, literal, named
-from cohortscope.operators.joins import lookup_join, row_bytes
+from cohortscope.operators.cleaning import evaluate_once
+from cohortscope.operators.joins import lookup_join
 from cohortscope.operators.numbering import number_blocks
-from cohortscope.small_tables import local_table
-from cohortscope.sources.first_lines import as_pattern
-from cohortscope.sources.headers import DELIMITERS, position_of
+from cohortscope.sources.headers import DELIMITERS, DelimitedFiles, position_of
 
 ROW_ID = "rid"
 
-# Large files get scans of their own. Among many small ones, Spark would pack several into one task.
-_LARGE_FILE_BYTES = 4 * 1024**2
-_MAX_FIELDS_PER_LINE = 200_000
-_RECORD_SCHEMA = "path string, block_start bigint, source_index bigint, fields array<string>"
+# A delimiter, written #, and the field after it: what quotes enclose, if anything, then the rest.
+_FIELD = r'\#(?:"([^"]*+(?:""[^"]*+)*+)")?+([^#]*+)'
 
 
 def csv_scan_typed(
-    dialects: DataFrame, columns: Mapping[str, str], with_origin: bool = False
+    files: DelimitedFiles, columns: Mapping[str, str], with_origin: bool = False
 ) -> DataFrame:
-    """Read the records of the described files as ``file_id`` and text ``columns``.
+    """Read the records of the files as ``file_id`` and text ``columns``.
 
     ``columns`` maps each output name to its header name. A value is null if the file lacks the
-    name, the line is too short or the field is empty. Blank lines are skipped. ``with_origin``
-    adds the two columns from which ``number_records`` derives row ids.
+    name, the line is too short or the field is empty. ``with_origin`` adds the two columns from
+    which ``number_records`` derives row ids.
     """
     positions = array(position_of(literal(name)) for name in columns.values())
-    layouts = dialects.selectExpr(
-        "*", f"{positions} AS positions", f"coalesce(array_max({positions}), 0) + 1 AS width"
-    )
-    outputs = {name: f"get(fields, positions[{slot}])" for slot, name in enumerate(columns)}
+    outputs = {name: f"nullif(get(fields, positions[{i}]), '')" for i, name in enumerate(columns)}
     if with_origin:
         outputs["source_block"] = "struct(file_id, path, block_start)"
         outputs["source_index"] = "source_index"
-    return scan_fields(layouts, "positions").select("file_id", *named(outputs))
+    return scan_fields(files, positions=positions).select("file_id", *named(outputs))
 
 
 def number_records(stored: DataFrame) -> DataFrame:
@@ -51,43 +44,24 @@ def number_records(stored: DataFrame) -> DataFrame:
     return number_blocks(stored, "source_block", "source_index", ROW_ID)
 
 
-def scan_fields(layouts: DataFrame, *carried: str) -> DataFrame:
-    """Read each record's leading ``fields``, beside its file's id and ``carried`` columns.
+def scan_fields(files: DelimitedFiles, **per_file: str) -> DataFrame:
+    """Read each record's ``fields``, beside its ``file_id`` and expressions over its dialect.
 
-    ``layouts`` are dialects with a ``width``: the number of fields needed from that file.
+    A record is any line after the header that holds more than spaces and tabs.
     """
-    spark = layouts.sparkSession
-    # Spark's reader skips blank lines, so it would mistake the line after one for the header.
-    has_header = r"header RLIKE r'[^\x00-\x20]'"
-    kinds = {"has_header": has_header, "is_large": f"size >= {_LARGE_FILE_BYTES}"}
-    scans = layouts.groupBy("delimiter", "encoding", *named(kinds))
-    looked_up = ["path", "file_id", *carried]
-    # This brings back one path per file: the listing that Spark keeps for any file scan.
-    figures = {"paths": "collect_list(path)", "width": "max(width)", "bytes": row_bytes(looked_up)}
-    scans = scans.agg(*named(figures)).collect()
-    nothing = local_table(spark, [], _RECORD_SCHEMA)
-    records = reduce(DataFrame.union, [_positional_scan(spark, scan) for scan in scans], nothing)
-    n_bytes = sum(scan.bytes for scan in scans)
-    return lookup_join(records, layouts.select(*looked_up), ["path"], lookup_bytes=n_bytes)
-
-
-def _positional_scan(spark: SparkSession, scan: Row) -> DataFrame:
-    fields = [f"field_{position}" for position in range(scan.width)]
-    # With a column left unread the parser picks fields by index, and takes short and long lines
-    # in its stride instead of raising and catching an error for each.
-    schema = ", ".join(f"{field} string" for field in [*fields, "unread"])
-    records = spark.read.csv(
-        [as_pattern(path) for path in sorted(scan.paths)],
-        schema=schema,
-        sep=DELIMITERS[scan.delimiter],
-        encoding=scan.encoding,
-        header=scan.has_header,
-        escape='"',
-        maxColumns=max(_MAX_FIELDS_PER_LINE, scan.width + 1),
-    )
-    return records.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS source_index",
-        f"{array(fields)} AS fields",
-    )
+    per_file["mark"] = f"{literal(DELIMITERS)}[delimiter]"
+    layouts = files.dialects.select("path", "file_id", *named(per_file))
+    # The comparison settles nearly every line without a pattern match.
+    records = files.text.later_lines().where(r"line >= '!' OR line RLIKE '[^ \t]'")
+    records = records.selectExpr("*", "monotonically_increasing_id() AS source_index")
+    records = lookup_join(records, layouts, ["path"]).selectExpr("*", f"{_split_line()} AS fields")
+    return evaluate_once(records, ["fields"])
+
+
+def _split_line() -> str:
+    """Split ``line`` at ``mark``. With quotes, fields first go on lines of their own, unquoted."""
+    plain = r"split(line, '\\' || mark)"
+    pattern = f"replace({literal(_FIELD)}, '#', mark)"
+    one_per_line = rf"substr(regexp_replace(mark || line, {pattern}, '\n$1$2'), 2)"
+    unquoted = rf"""split(replace({one_per_line}, '""', '"'), '\n')"""
+    return f"""IF(contains(line, '"'), {unquoted}, {plain})"""

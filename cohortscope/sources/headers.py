@@ -1,72 +1,66 @@
 """What the first line of each delimited file says: its delimiter and its column names."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.errors import InputError
-from cohortscope.functions.sql import array, columns_of, literal
-from cohortscope.sources.first_lines import BOM, first_lines
+from cohortscope.functions.sql import array, columns_of, literal, struct
+from cohortscope.sources.text_files import DEFAULT_ENCODING, TextFiles
 from cohortscope.workspace import checkpoint
 
 # The candidate delimiters, in the order in which they win ties.
 DELIMITERS = {"comma": ",", "semicolon": ";", "pipe": "|", "tab": "\t"}
-DEFAULT_ENCODING = "UTF-8"
 
-# The supported encodings, without case and hyphens, and Spark's names for them.
-_SPARK_ENCODINGS = {"utf8": "UTF-8", "latin1": "ISO-8859-1", "iso88591": "ISO-8859-1"}
+
+@dataclass(frozen=True)
+class DelimitedFiles:
+    """Those of some text files that have a row in ``dialects``.
+
+    Its columns are ``path``, ``file_id``, ``has_bom``, ``delimiter``, ``n_fields`` and the cleaned
+    ``names``. Files in a folder named ``file_id=N`` are parts of extract N; any other file is an
+    extract of its own, identified by a hash of its path.
+    """
+
+    text: TextFiles
+    dialects: DataFrame
+
+    @property
+    def extracts(self) -> DataFrame:
+        """The dialects with one row per extract, however many parts it has."""
+        return self.dialects.drop("path").distinct()
+
+    def where(self, condition: str) -> Self:
+        """The files whose dialect meets ``condition``."""
+        return replace(self, dialects=self.dialects.where(condition))
+
+    def is_empty(self) -> bool:
+        """Whether no file is left."""
+        return self.dialects.isEmpty()
 
 
 def csv_dialect_detect(
     spark: SparkSession, paths: str | Sequence[str], encoding: str = DEFAULT_ENCODING
-) -> DataFrame:
+) -> DelimitedFiles:
     """Describe every file under ``paths`` by its first line.
 
-    Returns ``path``, ``size``, ``file_id``, ``encoding``, ``has_bom``, ``header``, ``delimiter``,
-    ``n_fields`` and the cleaned ``names``. The delimiter is the one that splits the header into
-    most fields, outside double quotes. Files in a folder named ``file_id=N`` are parts of extract
-    N; any other file is an extract of its own, identified by a hash of its path.
+    The delimiter is the one that splits that line into most fields, outside double quotes.
     """
-    charset = _SPARK_ENCODINGS.get(encoding.lower().replace("-", ""))
-    if charset is None:
-        raise InputError(f"encoding must be UTF-8 or Latin-1, not {encoding}")
-    text = "IF(has_bom, substr(line, 4), line)"
-    decoded = "make_valid_utf8(string({}))" if charset == "UTF-8" else f"decode({{}}, '{charset}')"
-    extract_number = literal(r"/file_id=(-?\d+)[^/]*/[^/]+\z")
-    outer_quotes = literal(r'\A"|"\z')
-    steps = [
-        {
-            "file_id": f"coalesce(bigint(nullif(regexp_extract(path, {extract_number}), '')), "
-            "xxhash64(path))",
-            "encoding": literal(charset),
-            "has_bom": f"startswith(line, {BOM})",
-        },
-        {"header": decoded.format(text)},
-        {"splits": array(_split_outside_quotes("header", mark) for mark in DELIMITERS.values())},
-        {"sizes": "transform(splits, fields -> size(fields))"},
-        {"n_fields": "array_max(sizes)", "best": "int(array_position(sizes, array_max(sizes)))"},
-        {
-            "delimiter": f"element_at({literal(list(DELIMITERS))}, best)",
-            "names": "transform(element_at(splits, best), "
-            f"field -> regexp_replace(btrim(field, ' \\t'), {outer_quotes}, ''))",
-        },
-    ]
-    files = first_lines(spark, [paths] if isinstance(paths, str) else paths)
-    for step in steps:
-        files = files.withColumns(columns_of(step))
-    return checkpoint(files.drop("line", "splits", "sizes", "best"))
-
-
-def csv_header_normalize(dialects: DataFrame) -> DataFrame:
+    text = TextFiles(spark, [paths] if isinstance(paths, str) else sorted(set(paths)), encoding)
+    return DelimitedFiles(text, checkpoint(_with_names(_with_file_id(text.first_lines()))))
+
+
+def csv_header_normalize(files: DelimitedFiles) -> DataFrame:
     """One row per extract and header field: ``file_id``, ``pos`` from 0 and ``name``."""
-    return per_extract(dialects).selectExpr("file_id", "posexplode(names) AS (pos, name)")
+    return files.extracts.selectExpr("file_id", "posexplode(names) AS (pos, name)")
 
 
-def schema_reconcile(dialects: DataFrame, wanted: Sequence[str]) -> DataFrame:
+def schema_reconcile(files: DelimitedFiles, wanted: Sequence[str]) -> DataFrame:
     """Tell per extract whether and where it has each wanted name; fail if none has any."""
-    usable_files(dialects, wanted)
-    checks = per_extract(dialects).selectExpr("*", f"explode({literal(wanted)}) AS wanted")
-    return checks.selectExpr(
+    usable_files(files, wanted)
+    return files.extracts.selectExpr("*", f"explode({literal(wanted)}) AS wanted").selectExpr(
         "file_id",
         "wanted",
         "array_contains(names, wanted) AS present",
@@ -75,19 +69,14 @@ def schema_reconcile(dialects: DataFrame, wanted: Sequence[str]) -> DataFrame:
     )
 
 
-def usable_files(dialects: DataFrame, wanted: Sequence[str]) -> DataFrame:
+def usable_files(files: DelimitedFiles, wanted: Sequence[str]) -> DelimitedFiles:
     """The files that have at least one wanted name; fail if there is none."""
-    usable = dialects.where(has_any(wanted))
-    if usable.isEmpty():
+    usable = files.where(has_any(wanted))
+    if usable.is_empty():
         raise InputError(f"no input file has any of the columns {', '.join(wanted)}")
     return usable
 
 
-def per_extract(dialects: DataFrame) -> DataFrame:
-    """One row per extract, however many part files it has."""
-    return dialects.drop("path", "size").distinct()
-
-
 def has_any(wanted: Sequence[str]) -> str:
     """The condition that a file has one of the names, with the same case and accents."""
     return f"arrays_overlap(names, {literal(wanted)})"
@@ -103,6 +92,30 @@ def position_of(name: str) -> str:
     return f"int(nullif(array_position(names, {name}), 0) - 1)"
 
 
-def _split_outside_quotes(text: str, delimiter: str) -> str:
+def _with_file_id(files: DataFrame) -> DataFrame:
+    numbered_folder = literal(r"/file_id=(-?\d+)[^/]*/[^/]+\z")
+    number = f"try_cast(nullif(regexp_extract(path, {numbered_folder}), '') AS bigint)"
+    return files.selectExpr("*", f"coalesce({number}, xxhash64(path)) AS file_id")
+
+
+def _with_names(files: DataFrame) -> DataFrame:
+    """Split the header by every delimiter, and keep the first split that has most fields."""
+    splits = {name: _split_outside_quotes(mark) for name, mark in DELIMITERS.items()}
+    candidates = array(
+        struct(n=f"size({split})", priority=literal(-place), name=literal(name), fields=split)
+        for place, (name, split) in enumerate(splits.items())
+    )
+    padding, outer_quotes = literal(" \t"), literal(r'\A"|"\z')
+    cleaned = f"regexp_replace(btrim(field, {padding}), {outer_quotes}, '')"
+    found = {
+        "delimiter": "best.name",
+        "n_fields": "best.n",
+        "names": f"transform(best.fields, field -> {cleaned})",
+    }
+    chosen = files.selectExpr("*", f"array_max({candidates}) AS best")
+    return chosen.withColumns(columns_of(found)).drop("header", "best")
+
+
+def _split_outside_quotes(delimiter: str) -> str:
     field = rf'[{delimiter}]((?:"[^"]*+"?+|[^"{delimiter}]++)*+)'
-    return f"regexp_extract_all({literal(delimiter)} || {text}, {literal(field)})"
+    return f"regexp_extract_all({literal(delimiter)} || header, {literal(field)})"

@@ -4,7 +4,7 @@ Spark's own inference gives one schema per scan. This finds one per file, for al
 pass, and every record has a say.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,8 @@ from cohortscope.functions.parsing import DECIMAL_SHAPE, ISO_DATE, matches, pars
 from cohortscope.functions.sql import literal, named
 from cohortscope.small_tables import collect_small
 from cohortscope.sources.delimited import scan_fields
-from cohortscope.sources.headers import csv_header_normalize
+from cohortscope.sources.headers import DelimitedFiles, csv_header_normalize
+from cohortscope.sources.text_files import as_pattern
 from cohortscope.workspace import checkpoint
 
 # One bit per type, from narrowest to widest. A column takes the first that all its values fit.
@@ -25,7 +26,7 @@ _TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _DATE: "date"}
 class InferredFiles:
     """Files with their ``columns``: ``file_id``, ``pos``, ``name``, ``data_type``, ``n_values``."""
 
-    layouts: DataFrame
+    files: DelimitedFiles
     columns: DataFrame
 
     def records(self, file_id: int) -> DataFrame:
@@ -40,21 +41,23 @@ class InferredFiles:
             while name.lower() in taken:
                 name += f"_{column.pos}"
             taken.add(name.lower())
-            typed[name] = f"cast(fields[{column.pos}] AS {column.data_type})"
-        return scan_fields(self.layouts.where(chosen)).select(*named(typed))
+            typed[name] = f"cast(nullif(get(fields, {column.pos}), '') AS {column.data_type})"
+        parts = self.files.dialects.where(chosen)
+        paths = [as_pattern(part.path) for part in collect_small(parts, "parts")]
+        extract = DelimitedFiles(replace(self.files.text, paths=paths), parts)
+        return scan_fields(extract).select(*named(typed))
 
 
-def csv_scan_inferred(dialects: DataFrame) -> InferredFiles:
-    """Type each column of the described files as int, bigint, double, date or else string."""
-    layouts = dialects.selectExpr("*", "n_fields AS width")
-    cells = scan_fields(layouts).selectExpr("file_id", "posexplode(fields) AS (pos, value)")
+def csv_scan_inferred(files: DelimitedFiles) -> InferredFiles:
+    """Type each column of the files as int, bigint, double, date or else string."""
+    cells = scan_fields(files).selectExpr("file_id", "posexplode(fields) AS (pos, value)")
     figures = {"n_values": "count(*)", "fits": f"bit_and({_fitting_types('value')})"}
-    found = cells.where("value IS NOT NULL").groupBy("file_id", "pos").agg(*named(figures))
+    found = cells.where("value <> ''").groupBy("file_id", "pos").agg(*named(figures))
     first_fit = " ".join(
         f"WHEN fits & {bit} > 0 THEN {literal(name)}" for bit, name in _TYPE_NAMES.items()
     )
     columns = (
-        csv_header_normalize(dialects)
+        csv_header_normalize(files)
         .join(found, ["file_id", "pos"], "left")
         .selectExpr(
             "file_id",
@@ -64,7 +67,7 @@ def csv_scan_inferred(dialects: DataFrame) -> InferredFiles:
             "coalesce(n_values, 0L) AS n_values",
         )
     )
-    return InferredFiles(layouts, checkpoint(columns))
+    return InferredFiles(files, checkpoint(columns))
 
 
 def _fitting_types(column: str) -> str:

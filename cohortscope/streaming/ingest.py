@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortscope import filesystem
 from cohortscope.plans.ingest import RAW_SCHEMA, WANTED_NAMES, file_statuses, scan_case_files
 from cohortscope.small_tables import local_table
-from cohortscope.sources.first_lines import as_pattern
-from cohortscope.sources.headers import DEFAULT_ENCODING, csv_dialect_detect, has_any
+from cohortscope.sources.headers import csv_dialect_detect, has_any
 from cohortscope.sources.sinks import require_separate, write_table
+from cohortscope.sources.text_files import DEFAULT_ENCODING, as_pattern
 from cohortscope.streaming.runner import StreamOptions, start
 from cohortscope.workspace import run_together
 
@@ -47,7 +47,7 @@ def start_file_ingest(
                 scan_case_files(files.where(usable)), f"{output_dir}/raw/batch={batch_id}"
             ),
             lambda: write_table(file_statuses(files), f"{output_dir}/files/batch={batch_id}"),
-            files.where(f"NOT {usable}").select("path").collect,
+            files.dialects.where(f"NOT {usable}").select("path").collect,
         )
         for row in rejected:
             log.warning("skipped %s: it has none of the case columns", row.path)

@@ -108,7 +108,7 @@ def start_refresh(
     spark = updates.sparkSession
     if not 0 <= decay <= 1:
         raise ValueError(f"decay must lie within 0..1, not {decay}")
-    if not _saved_versions(spark, output_dir):
+    if _newest_version(spark, output_dir) == 0:
         k = len(model.kmeans.clusters)
         initial = MovingCentres(model.kmeans, [prior_weight] * k, [0] * k)
         initial.save(spark, f"{output_dir}/centres/0")
@@ -125,9 +125,8 @@ def start_refresh(
 
 def current_centres(spark: SparkSession, output_dir: str) -> MovingCentres:
     """The centres after the last batch."""
-    newest = max(_saved_versions(spark, output_dir), default=0)
-    return MovingCentres.load(spark, f"{output_dir}/centres/{newest}")
+    return MovingCentres.load(spark, f"{output_dir}/centres/{_newest_version(spark, output_dir)}")
 
 
-def _saved_versions(spark: SparkSession, output_dir: str) -> list[int]:
-    return list(map(int, filesystem.list_names(spark, f"{output_dir}/centres")))
+def _newest_version(spark: SparkSession, output_dir: str) -> int:
+    return max(map(int, filesystem.list_names(spark, f"{output_dir}/centres")), default=0)

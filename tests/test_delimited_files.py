@@ -8,10 +8,10 @@ import pytest
 from cohortscope.errors import InputError
 from cohortscope.plans.ingest import ingest_case_files
 from cohortscope.small_tables import local_table
-from cohortscope.sources import first_lines
+from cohortscope.sources import text_files
 from cohortscope.sources.archive import restore_files
 from cohortscope.sources.delimited import csv_scan_typed, number_records
-from cohortscope.sources.headers import csv_dialect_detect, per_extract, schema_reconcile
+from cohortscope.sources.headers import csv_dialect_detect, schema_reconcile
 from cohortscope.sources.inferred import csv_scan_inferred
 from cohortscope.sources.sinks import read_csv, write_csv
 from cohortscope.workspace import stage
@@ -32,9 +32,9 @@ HEADERS = {
 
 @pytest.mark.parametrize("arrow_scheme", ["file", "unreachable"])
 def test_dialects(spark, tmp_path, monkeypatch, caplog, arrow_scheme):
-    monkeypatch.setitem(first_lines.ARROW_SCHEMES, "file", arrow_scheme)
+    monkeypatch.setitem(text_files.ARROW_SCHEMES, "file", arrow_scheme)
     folder = write_files(tmp_path, {f"{n}.csv": text for n, text in enumerate(HEADERS)})
-    dialects = csv_dialect_detect(spark, folder)
+    dialects = csv_dialect_detect(spark, folder).dialects
     assert_rows(dialects.select("delimiter", "has_bom", "names"), HEADERS.values())
     assert len(set(column(dialects, "file_id"))) == len(HEADERS)
     assert ("scanned for headers" in caplog.text) == (arrow_scheme == "unreachable")
@@ -58,7 +58,7 @@ def test_latin_1(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "AÑO;X\n45 años;1\n".encode("latin1")})
     records = csv_scan_typed(csv_dialect_detect(spark, folder, "latin1"), {"year": "AÑO"})
     assert column(records, "year") == ["45 años"]
-    assert column(csv_dialect_detect(spark, folder), "names") == [["A\ufffdO", "X"]]
+    assert column(csv_dialect_detect(spark, folder).dialects, "names") == [["A\ufffdO", "X"]]
     for unsupported in ["utf-16", "no such thing"]:
         with pytest.raises(InputError, match="encoding"):
             csv_dialect_detect(spark, folder, unsupported)
@@ -70,9 +70,10 @@ def test_a_split_file_loses_only_its_header_and_keeps_its_line_order(spark, tmp_
         "file_id=2/a.csv": "\n".join(["EDAD", *ages[:2000]]),
         "file_id=10/a.csv": "\n".join(["EDAD;X", *ages[2000:]]),
     }
-    dialects = csv_dialect_detect(spark, write_files(tmp_path, files))
+    found = csv_dialect_detect(spark, write_files(tmp_path, files))
     settings({"spark.sql.files.maxPartitionBytes": "1500"})
-    numbered = number_records(stage(csv_scan_typed(dialects, COLUMNS, with_origin=True)))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    numbered = number_records(stage(csv_scan_typed(found, COLUMNS, with_origin=True)))
     assert_rows(numbered.select("rid", "age"), enumerate(ages, 1))
 
 
@@ -89,9 +90,9 @@ def test_a_long_extract_is_restored_in_parts_that_read_as_one(spark, tmp_path):
     lines = [(1, -5, "EDAD"), *((1, n, str(n)) for n in range(95)), (2, 1, "EDAD"), (2, 2, "95")]
     folder = str(tmp_path / "out")
     restore_files(local_table(spark, lines, LINES), folder, lines_per_part=8)
-    dialects = csv_dialect_detect(spark, folder)
-    assert (dialects.count(), per_extract(dialects).count()) == (13, 2)
-    numbered = number_records(stage(csv_scan_typed(dialects, COLUMNS, with_origin=True)))
+    found = csv_dialect_detect(spark, folder)
+    assert (found.dialects.count(), found.extracts.count()) == (13, 2)
+    numbered = number_records(stage(csv_scan_typed(found, COLUMNS, with_origin=True)))
     expected = [(1 + n // 95, str(n), n + 1) for n in range(96)]
     assert_rows(numbered.select("file_id", "age", "rid"), expected)
 

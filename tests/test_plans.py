@@ -43,7 +43,6 @@ def plan_of(capsys, settings):
         cleaning.recode_categories,
         cleaning.cohort_join,
         cleaning.sequential_id,
-        files.csv_scan_typed,
         numeric_segments.kmeans_assign,
         numeric_segments.cluster_scatter_sample,
     ],
@@ -54,6 +53,14 @@ def test_row_level_results_stay_in_compiled_code_without_a_shuffle(tables, plan_
     assert largest_method(plan_of(result, "codegen")) < JIT_LIMIT
 
 
+def test_lines_of_mixed_files_are_neither_shuffled_nor_sent_to_python(tables, plan_of):
+    records = files.csv_scan_typed(tables.spark, tables.folder)
+    plan = plan_of(records)
+    assert not re.search(r"\bExchange|NestedLoop|Cartesian|EvalPython.*(value|line)#", plan)
+    assert plan.count("FileScan text") == 3
+    assert largest_method(plan_of(records, "codegen")) < JIT_LIMIT
+
+
 def test_large_models_and_filters_on_clusters_stay_compilable(tables, plan_of):
     wide = KModesModel(list(WIDE_VARIABLES), list(range(20)), [[str(n)] * 15 for n in range(20)])
     scored = preset_segmenter(tables, case_points(tables)).transform(clean_cases(tables.records()))
