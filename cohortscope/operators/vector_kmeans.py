@@ -20,7 +20,8 @@ def vector_kmeans(
     if vectors.isEmpty():
         blank = {CLUSTER: "int(NULL)", "sq_dist": "double(NULL)"}
         return vectors.drop(column).withColumns(columns_of(blank))
-    estimator = KMeans(k=k, seed=seed, maxIter=max_iter)
+    # The block solver fails when there are fewer than k distinct vectors.
+    estimator = KMeans(k=k, seed=seed, maxIter=max_iter, solver="row")
     model = estimator.fit(vectors.select(array_to_vector(column).alias("features")))
     centres, means = complete_centres(vectors, column, np.array(model.clusterCenters()), k)
     return _assign(vectors, column, centres, means)

@@ -125,6 +125,12 @@ def test_rare_vectors_get_the_clusters_that_a_flood_of_copies_leaves(spark):
     assert len(complete_centres(table, "vector", np.zeros((1, 2)), 12)[0]) == 10
 
 
+@pytest.mark.parametrize("n_vectors", [0, 1, 3])
+def test_fewer_vectors_than_clusters(spark, n_vectors):
+    table = local_table(spark, [([n + 1.0] * 64,) for n in range(n_vectors)], "vector array<float>")
+    assert_rows(vector_kmeans(table, "vector", 10), [(n, 0.0) for n in range(n_vectors)])
+
+
 def test_modes_tie_to_the_lowest_number_and_null_is_a_level(spark, tmp_path):
     model = KModesModel(XY, [0, 1, 2], [["a", "a"], ["b", None], ["never", "seen"]])
     rows = [("b", "a"), ("b", None), (None, None), ("new", "new")]
