@@ -1,4 +1,4 @@
-"""Command line for the batch jobs. Spark settings come from ``spark-submit`` or its defaults."""
+"""Command line for the jobs. Spark settings come from ``spark-submit`` or its defaults."""
 
 import argparse
 import logging
@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope import registry
 from cohortscope.errors import FitError, InputError
+from cohortscope.operators.condense import row_count
+from cohortscope.operators.profiles import cluster_profile_numeric, clusters_by_size
 from cohortscope.plans.categorical import segment_categorical_files, segment_categorical_records
 from cohortscope.plans.ingest import ingest_case_files
 from cohortscope.plans.numeric import NumericSegmentation, NumericSettings, segment_numeric_files
+from cohortscope.plans.scoring import score_case_files
 from cohortscope.plans.updates import merge_case_updates
 from cohortscope.session import session_builder
 from cohortscope.sources.tables import Tables
 from cohortscope.sources.text_files import DEFAULT_ENCODING
+from cohortscope.streaming.ingest import ingested_records, start_file_ingest
 
 _SHOWN_ROWS = 50
 
@@ -36,6 +40,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest_case_files(spark, args.input, f"{args.output}/raw", args.encoding).orderBy("path")
 
 
+def _ingest_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the case files that arrived since the last call to a raw Parquet table."""
+    start_file_ingest(spark, args.input, args.output, encoding=args.encoding).awaitTermination()
+    return row_count(ingested_records(spark, args.output))
+
+
 def _numeric_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find k-means segments in delimited case files."""
     result = segment_numeric_files(spark, args.input, args.output, args.mode, args.k, args.encoding)
@@ -49,6 +59,12 @@ def _numeric_registry(spark: SparkSession, args: argparse.Namespace) -> DataFram
     return job.run().profile
 
 
+def _score_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Label delimited case files with a saved numeric model."""
+    scored = score_case_files(spark, args.input, args.model, args.output, args.encoding)
+    return clusters_by_size(cluster_profile_numeric(scored, registry.PROFILE_MEANS))
+
+
 def _categorical_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find k-modes segments in comma-separated case files, on their raw codes."""
     result = segment_categorical_files(spark, args.input, args.output, args.k, args.encoding)
@@ -82,13 +98,16 @@ _OPTIONS = {
         "help": "A1 segments all cases, A2 the deceased",
     },
     "--k": {"type": _cluster_count, "help": "use this many clusters instead of choosing"},
+    "--model": {"required": True, "help": "folder of a saved model, such as results/model_A1"},
     "--encoding": {"default": DEFAULT_ENCODING, "help": "UTF-8 or latin1"},
     "--resume": {"action": "store_true", "help": "reuse the stages that an earlier run finished"},
 }
 _COMMANDS = {
     "ingest": (_ingest, ["--encoding"]),
+    "ingest-new": (_ingest_new, ["--encoding"]),
     "numeric-files": (_numeric_files, ["--mode", "--k", "--encoding"]),
     "numeric-registry": (_numeric_registry, ["--mode", "--k", "--resume"]),
+    "score-files": (_score_files, ["--model", "--encoding"]),
     "categorical-files": (_categorical_files, ["--k", "--encoding"]),
     "categorical-registry": (_categorical_registry, ["--k"]),
     "merge": (_merge, []),

@@ -97,8 +97,9 @@ def members_of(vectors: DataFrame, column: str, centre_sets: Sequence[np.ndarray
     def sums_of(centres: np.ndarray, matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
         distances = squared_distances(matrix, centres)
         nearest = distances.argmin(axis=0)
-        terms = [1.0, distances.min(axis=0), *(matrix - centres[nearest]).T]
-        return np.column_stack([np.bincount(nearest, weights * x, len(centres)) for x in terms])
+        membership = (nearest == np.arange(len(centres))[:, None]) * weights
+        terms = [np.ones(len(matrix)), distances.min(axis=0), matrix - centres[nearest]]
+        return np.column_stack([membership @ term for term in terms])
 
     def all_sums(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
         return np.vstack([sums_of(centres, matrix, weights) for centres in centre_sets])

@@ -33,7 +33,7 @@ def start_daily_cost(
     day = f"date_from_unix_date(int(floor(unix_seconds({UPDATED_AT}) / {_SECONDS_PER_DAY})))"
     labelled = _label(updates.dropna(subset=[UPDATED_AT]), catalog, model)
     labelled = labelled.selectExpr(UPDATE_ID, f"{day} AS day", CLUSTER, "mismatches")
-    days = first_deliveries(labelled, UPDATE_ID).groupBy("day", CLUSTER)
+    days = first_deliveries(labelled, UPDATE_ID, options).groupBy("day", CLUSTER)
     totals = days.agg(*named({"n": "count(*)", "cost": "sum(mismatches)"}))
 
     def revise(changed: DataFrame, batch_id: int) -> None:

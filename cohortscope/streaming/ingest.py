@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortscope import filesystem
+from cohortscope.errors import InputError
 from cohortscope.plans.ingest import RAW_SCHEMA, WANTED_NAMES, file_statuses, scan_case_files
 from cohortscope.small_tables import local_table
 from cohortscope.sources.headers import csv_dialect_detect, has_any
@@ -34,6 +35,8 @@ def start_file_ingest(
     lists each file as loaded or rejected.
     """
     require_separate(spark, inbox, output_dir)
+    if not filesystem.exists(spark, inbox):
+        raise InputError(f"there is no folder {inbox}")
 
     def load(arrived: DataFrame, batch_id: int) -> None:
         paths = [as_pattern(row.file_path) for row in arrived.collect()]

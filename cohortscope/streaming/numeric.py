@@ -59,7 +59,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each clean update, once, with its cluster and distance to the table ``scored``."""
     scored = model.transform(clean_cases(updates)).select(UPDATE_ID, CASE_ID, CLUSTER, "sq_dist")
-    writer = first_deliveries(scored, UPDATE_ID).writeStream.format("parquet")
+    writer = first_deliveries(scored, UPDATE_ID, options).writeStream.format("parquet")
     writer = writer.option("path", f"{output_dir}/scored")
     return start(updates.sparkSession, writer, output_dir, options)
 
@@ -77,7 +77,7 @@ def start_profile(
 ) -> StreamingQuery:
     """After each batch, publish the size and means of every segment in the table ``profile``."""
     labelled = model.transform(clean_cases(updates)).select(UPDATE_ID, CLUSTER, *MEASURES)
-    profile = cluster_profile_numeric(first_deliveries(labelled, UPDATE_ID), PROFILE_MEANS)
+    profile = cluster_profile_numeric(first_deliveries(labelled, UPDATE_ID, options), PROFILE_MEANS)
 
     def publish(current: DataFrame, _: int) -> None:
         write_table(current.repartition(1), f"{output_dir}/profile")
@@ -119,7 +119,7 @@ def start_refresh(
 
     scaled = model.standardizer.transform(clean_cases(updates))
     scaled = scaled.select(UPDATE_ID, *model.kmeans.columns)
-    writer = first_deliveries(scaled, UPDATE_ID).writeStream.foreachBatch(absorb)
+    writer = first_deliveries(scaled, UPDATE_ID, options).writeStream.foreachBatch(absorb)
     return start(spark, writer, output_dir, options)
 
 

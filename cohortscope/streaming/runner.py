@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # State lives on executor disks rather than in their heaps, and only its changes are uploaded.
@@ -25,12 +26,14 @@ class StreamOptions:
     """How a stream runs.
 
     With an ``interval`` such as "1 minute" it keeps running; without, it works off what has
-    arrived and stops. ``state_partitions`` defaults to the session's shuffle partitions, and Spark
-    fixes it at a stream's first start.
+    arrived and stops. ``state_partitions`` defaults to the session's shuffle partitions. A
+    ``repeat_window`` such as "60 days" promises that no message is delivered again later than that,
+    which bounds the state. Spark fixes both at a stream's first start.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    repeat_window: str | None = None
 
 
 def start(
@@ -45,19 +48,24 @@ def start(
         return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
-def first_deliveries(messages: DataFrame, key: str) -> DataFrame:
+def first_deliveries(messages: DataFrame, key: str, options: StreamOptions) -> DataFrame:
     """Keep one of the identical rows that share the non-null ``key``, across all batches.
 
-    There is no watermark, because a message counts however late it is. The state holds one key
-    per message and nothing else. Spark's streaming deduplication has no map-side step, so copies
-    are thinned first; a flood of one message would otherwise all go to one task.
+    A message counts however late it is, so there is no watermark on its own timestamps. The state
+    holds only keys, for the repeat window or else for good. Spark's streaming deduplication has no
+    map-side step, so copies are thinned first; a flood of one message would all go to one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key], return_index=True)[1])
 
-    return messages.mapInArrow(thin, messages.schema.toNullable()).dropDuplicates([key])
+    thinned = messages.mapInArrow(thin, messages.schema.toNullable())
+    if options.repeat_window is None:
+        return thinned.dropDuplicates([key])
+    stamped = thinned.withColumn("_delivered", F.current_timestamp())
+    stamped = stamped.withWatermark("_delivered", options.repeat_window)
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("_delivered")
 
 
 @contextmanager

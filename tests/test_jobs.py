@@ -5,7 +5,6 @@ import pytest
 from cohortscope.cli import main
 from cohortscope.errors import FitError, InputError
 from cohortscope.operators.kmodes import KModesModel
-from cohortscope.operators.segmenter import NumericSegmenter
 from cohortscope.plans.cases import clean_cases
 from cohortscope.plans.categorical import segment_categorical_files, segment_categorical_records
 from cohortscope.plans.numeric import (
@@ -56,8 +55,9 @@ def test_numeric_results_of_both_modes_share_a_folder(spark, extracts, tmp_path)
     files = spark.read.csv(str(tmp_path / "files_A1"), header=True)
     assert set(column(files, "status")) == {"loaded", "rejected"}
 
-    model = NumericSegmenter.load(spark, str(tmp_path / "model_A1"))
-    scored = model.transform(clean_cases(spark.read.parquet(str(tmp_path / "raw_A1"))))
+    main(["score-files", extracts, str(tmp_path), "--model", str(tmp_path / "model_A1")])
+    scored = spark.read.parquet(str(tmp_path / "scored"))
+    assert clean_cases(spark.read.parquet(str(tmp_path / "raw_A1"))).count() == scored.count()
     shared = [CASE_ID, "file_id", "cluster"]
     assert_rows(scored.select(shared), result.predictions.select(shared).collect())
 
@@ -161,3 +161,20 @@ def test_categorical_guards(spark, tables, tmp_path):
         main(["categorical-registry", str(tmp_path / "absent"), str(tmp_path / "out")])
     with pytest.raises(InputError, match="obesidad"):
         segment_categorical_records(tables.records().drop("obesidad"), {}, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    ("command", "result", "summary_column"),
+    [
+        ("ingest", "raw", "n_with_edad"),
+        ("ingest-new", "raw", "n_rows"),
+        ("merge", "merged", "n_updated"),
+        ("numeric-registry", "predictions_A1", "edad_mean"),
+    ],
+)
+def test_commands_write_a_table_and_print_a_summary(
+    tables, extracts, tmp_path, capsys, command, result, summary_column
+):
+    main([command, extracts if command.startswith("ingest") else tables.folder, str(tmp_path)])
+    assert summary_column in capsys.readouterr().out
+    assert tables.spark.read.parquet(str(tmp_path / result)).count() > 300

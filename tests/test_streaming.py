@@ -1,6 +1,7 @@
 """Streams that are stopped, crash before a commit, and get their input late and twice."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -31,14 +32,14 @@ def segmenter(tables):
 def run_badly(spark, tables, tmp_path):
     """Deliver the newest edits first, then everything, with a crash after each batch's output."""
 
-    def run(start_job, **arguments) -> str:
+    def run(start_job, options=OPTIONS, **arguments) -> str:
         updates, inbox, output = tables.updates(), str(tmp_path / "inbox"), str(tmp_path / "out")
         before = spark.conf.getAll
         for delivery in (updates.where("updated_at > '2022-01-02'"), updates):
             delivery.write.parquet(inbox, "append")
             for crashes in (True, False):
                 stream = spark.readStream.schema(updates.schema).parquet(inbox)
-                job = start_job(stream, output_dir=output, options=OPTIONS, **arguments)
+                job = start_job(stream, output_dir=output, options=options, **arguments)
                 job.awaitTermination()
                 if crashes:
                     lose_last_commit(output)
@@ -60,8 +61,10 @@ def test_scoring(spark, odd_registry, segmenter, run_badly):
     odd_registry.assert_matches(numeric.scored_updates(spark, output), streams_sql.SCORED_UPDATES)
 
 
-def test_profile(spark, odd_registry, segmenter, run_badly):
-    output = run_badly(numeric.start_profile, model=segmenter)
+@pytest.mark.parametrize("repeat_window", [None, "1 day"])
+def test_profile(spark, odd_registry, segmenter, run_badly, repeat_window):
+    options = replace(OPTIONS, repeat_window=repeat_window)
+    output = run_badly(numeric.start_profile, options, model=segmenter)
     odd_registry.assert_matches(numeric.current_profile(spark, output), streams_sql.UPDATE_PROFILE)
 
 
@@ -86,6 +89,19 @@ def test_assignment_upsert(spark, odd_registry, tables, run_badly):
     odd_registry.assert_matches(current, streams_sql.CURRENT_ASSIGNMENTS)
 
 
+def test_a_repeat_window_lets_old_keys_go(spark, segmenter, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+    options = replace(OPTIONS, repeat_window="1 millisecond")
+    for first, end in [(0, 50), (50, 53)]:
+        delivery = spark.range(first, end).selectExpr("id AS update_id", "id AS id_registro")
+        delivery.write.parquet(inbox, "append")
+        stream = spark.readStream.schema(delivery.schema).parquet(inbox)
+        job = numeric.start_scoring(stream, segmenter, output, options)
+        job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert numeric.scored_updates(spark, output).count() == 53
+
+
 @pytest.mark.parametrize(("decay", "position"), [(1.0, 1.0), (0.5, 1.6), (0.0, 4.0)])
 def test_decay_sets_how_fast_centres_follow(spark, decay, position):
     start = numeric.MovingCentres(KMeansModel(["x"], [0, 1], [[0.0], [50.0]]), [6.0, 6.0], [0, 0])
