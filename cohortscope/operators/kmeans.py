@@ -20,7 +20,7 @@ from cohortscope.functions.distances import squared_euclidean
 from cohortscope.functions.draws import uniform
 from cohortscope.functions.sql import literal, named, quoted
 from cohortscope.operators.batches import POINT, as_points, squared_distances, sum_over_vectors
-from cohortscope.operators.condense import as_condensed, weighted
+from cohortscope.operators.condense import as_condensed, condense, weighted
 from cohortscope.operators.prototypes import CLUSTER, PrototypeModel, improve
 from cohortscope.operators.seeding import seed_centres
 from cohortscope.workspace import cached
@@ -66,7 +66,7 @@ def kmeans_fit_many(
     df: DataFrame, columns: Sequence[str], ks: Iterable[int], seed: int, max_iter: int
 ) -> dict[int, KMeansModel]:
     """Fit one model for each k on all rows. They share every pass over the data."""
-    points = as_condensed(df, columns)
+    points = condense(df, columns)
     finite = f"count_if({' AND '.join(map(is_finite, columns))})"
     n_points, n_finite, n_rows = points.selectExpr("count(*)", finite, row_total()).first()
     if not n_points:
@@ -125,15 +125,15 @@ def kmeans_centroids(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
 def seeding_sample(
     points: DataFrame, columns: Sequence[str], n_points: str, n_rows: str, seed: int
 ) -> DataFrame:
-    """Draw about ``SEEDING_POINTS`` weighted points, at most twice that in expectation.
+    """Draw about ``SEEDING_POINTS`` of the distinct ``points``, at most twice that on average.
 
     Heavy points are favoured, and every kept point is reweighted to stand for those dropped. The
     sample only chooses where the fit starts. ``n_points`` and ``n_rows`` are expressions for the
     number of points and their total weight.
     """
     chance = f"least(1.0D, {SEEDING_POINTS} * greatest({WEIGHT} / {n_rows}, 1 / {n_points}))"
-    # Single precision hides last-digit differences between two fits of the same scaling.
-    draw = uniform([*(f"float({quoted(column)})" for column in columns), WEIGHT], seed)
+    # Nine decimals hide last-digit differences between two fits of the same scaling.
+    draw = uniform([f"rint({quoted(column)} * 1e9D)" for column in columns], seed)
     return points.where(f"{draw} < {chance}").withColumn(WEIGHT, F.expr(f"{WEIGHT} / {chance}"))
 
 

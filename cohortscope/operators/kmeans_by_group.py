@@ -16,7 +16,7 @@ from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_mean, w
 from cohortscope.functions.distances import squared_euclidean, unpacked
 from cohortscope.functions.sql import array, literal, named, quoted
 from cohortscope.operators import seeding
-from cohortscope.operators.condense import as_condensed
+from cohortscope.operators.condense import condense
 from cohortscope.operators.joins import lookup_join
 from cohortscope.operators.kmeans import MAX_ITER, SEED, TOLERANCE, KMeansModel, seeding_sample
 from cohortscope.operators.prototypes import CLUSTER
@@ -38,7 +38,7 @@ def kmeans_by_group(
     Null is a group of its own. A group leaves the later passes once its centres have settled.
     """
     finished = []
-    with cached(as_condensed(df, [group, *columns])) as points:
+    with cached(condense(df, [group, *columns])) as points:
         centres = _starting_centres(points, group, columns, k, seed)
         for iteration in range(1, max_iter + 1):
             clusters = checkpoint(_lloyd_step(points, centres, group, columns, k))

@@ -69,6 +69,14 @@ def test_kmeans_with_few_distinct_points(spark):
     assert sorted(kmeans_fit(table, XY, 9).prototypes) == [[0, 0], [0, 1], [5, 5], [5, 6]]
 
 
+@pytest.mark.usefixtures("small_seeding_sample")
+def test_points_repeated_under_other_columns_do_not_upset_the_seeding(spark):
+    rows = spark.range(20_000).selectExpr("id", "0 AS name", "double(id % 2) AS x", "0D AS y")
+    table = condense(rows, rows.columns)
+    assert sorted(kmeans_fit(table, XY, 2).prototypes) == [[0, 0], [1, 0]]
+    assert sorted(column(kmeans_by_group(table, "name", XY, 2), "x")) == [0, 1]
+
+
 @pytest.mark.parametrize("rows", [[], [(1.0, None)], [(1.0, 2.0), (float("nan"), 2.0)]])
 def test_kmeans_refuses_unusable_rows(spark, rows):
     with pytest.raises(FitError):
