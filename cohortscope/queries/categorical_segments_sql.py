@@ -8,18 +8,18 @@ from cohortscope.queries.inputs_sql import (
     COMORBIDITIES,
     FLAGS,
     PROFILE_MEANS,
+    RECODED_RECORDS,
     RECORDS_BY_MODE,
     each,
     long_form,
     prevalence,
-    recoded,
 )
 
 _SEGMENTS = f"(SELECT id_registro, cluster FROM ({RECORDS_BY_MODE}))"
 _CHARTED = f"{CATEGORIES}, sector, entidad_res, municipio_res"
 _FLAGS_BY_SEX = f"""
     SELECT labels.sexo, {each(COMORBIDITIES, f"{AS_FLAG} AS #")}
-    FROM case_records JOIN (SELECT id_registro, sexo FROM ({recoded("case_records")})) labels
+    FROM case_records JOIN (SELECT id_registro, sexo FROM ({RECODED_RECORDS})) labels
         USING (id_registro)
 """
 
@@ -63,7 +63,7 @@ def _contingency_of(observations: str) -> str:
 _LABELS_TWO_AT_A_TIME = f"""
     WITH labels AS (
         SELECT id_registro, variable, value
-        FROM ({long_form(recoded("case_records"), ", ".join(["sexo", *FLAGS]), "TEXT")}))
+        FROM ({long_form(RECODED_RECORDS, ", ".join(["sexo", *FLAGS]), "TEXT")}))
     SELECT x.variable AS variable_a, y.variable AS variable_b, x.value AS a, y.value AS b
     FROM labels x JOIN labels y USING (id_registro) WHERE x.variable < y.variable
 """

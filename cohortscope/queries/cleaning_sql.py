@@ -10,9 +10,9 @@ from cohortscope.queries.inputs_sql import (
     FLAGS,
     INTERVALS,
     MERGED_RECORDS,
+    RECODED_RECORDS,
     each,
     long_form,
-    recoded,
     typed,
 )
 
@@ -65,7 +65,7 @@ BINARY_FLAGS = f"""
     SELECT id_registro, {each(FLAGS, "#")}, score_comorbilidades, score_gravedad FROM ({_TYPED})
 """
 
-UNIFORM_LABELS = f"SELECT id_registro, sexo, {each(FLAGS, '#')} FROM ({recoded('case_records')})"
+UNIFORM_LABELS = f"SELECT id_registro, sexo, {each(FLAGS, '#')} FROM ({RECODED_RECORDS})"
 
 CATEGORY_LEVELS = f"""
     SELECT variable, value AS level, count(*) AS n, n / sum(n) OVER (PARTITION BY variable) AS share

@@ -183,6 +183,7 @@ MERGED_RECORDS = """(
     FROM case_records ANTI JOIN winners USING (id_registro)
 )"""
 
+RECODED_RECORDS = recoded("case_records")
 CLEAN_CASES = cleaned("case_records")
 DECEASED_CASES = f"SELECT * FROM ({CLEAN_CASES}) WHERE fecha_def IS NOT NULL"
 SCALED_CASES = scaled(CLEAN_CASES, CLEAN_CASES)

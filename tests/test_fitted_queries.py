@@ -33,7 +33,7 @@ from tests.fit_checks import (
 )
 from tests.support import assert_rows, column
 
-LABELS = f"SELECT {sql.CATEGORIES} FROM ({sql.recoded('case_records')})"
+LABELS = f"SELECT {sql.CATEGORIES} FROM ({sql.RECODED_RECORDS})"
 PRESET_CENTRES = f"SELECT {sql.SCALED} FROM preset_centres WHERE n_clusters = 4 ORDER BY cluster_no"
 PRESET_MODES = f"SELECT {sql.CATEGORIES} FROM preset_modes WHERE n_clusters = 6 ORDER BY cluster_no"
 
@@ -147,7 +147,7 @@ def test_kmodes_fit(spark, registry, labels):
 @pytest.mark.parametrize(
     ("query", "columns", "source"),
     [
-        (kmodes.kmodes_fit_wide, kmodes.WIDE_VARIABLES, f"({sql.recoded('case_records')})"),
+        (kmodes.kmodes_fit_wide, kmodes.WIDE_VARIABLES, f"({sql.RECODED_RECORDS})"),
         (
             kmodes.order_kmodes,
             kmodes.ORDER_VARIABLES,
@@ -248,7 +248,7 @@ def test_sample_fraction(spark, registry, cases):
 
 def test_small_registries_are_sampled_whole(spark, registry):
     columns = f"SELECT id_registro, {sql.CATEGORIES} FROM"
-    raw, recoded = f"{columns} case_records", f"{columns} ({sql.recoded('case_records')})"
+    raw, recoded = f"{columns} case_records", f"{columns} ({sql.RECODED_RECORDS})"
     registry.assert_matches(sampling.sample_target_size(spark, registry.folder), raw)
     registry.assert_matches(sampling.sample_proportional(spark, registry.folder), recoded)
 

@@ -1,10 +1,12 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and that they outlive what executors hold."""
 
 from unittest.mock import Mock
 
 import pytest
 
 from cohortscope.errors import InputError
+from cohortscope.operators import kmeans
+from cohortscope.operators.numbering import sequential_id
 from cohortscope.workspace import cached, run_together, shared_folder
 
 
@@ -36,3 +38,28 @@ def test_a_failed_fit_releases_its_cache(spark):
     with pytest.raises(ZeroDivisionError), cached(table):
         run_together(spark, table.count, lambda: 1 / 0)
     assert not table.storageLevel.useMemory
+
+
+def test_fits_and_row_numbers_survive_the_loss_of_executor_data(spark, monkeypatch):
+    table = spark.range(3000).selectExpr("id", "double(id * id % 1009) AS x")
+    start = kmeans.KMeansModel(["x"], [0, 1], [[0.0], [1.0]])
+    undisturbed, one_pass = kmeans.kmeans_refine(table, start), kmeans.members_of
+
+    def pass_after_a_loss(*arguments):
+        lose_cached_blocks_and_shuffle_output(spark)
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(kmeans, "members_of", pass_after_a_loss)
+    assert kmeans.kmeans_refine(table, start) == undisturbed
+    numbered = sequential_id(table, ["id"])
+    lose_cached_blocks_and_shuffle_output(spark)
+    assert numbered.where("rid = id + 1").count() == 3000
+
+
+def lose_cached_blocks_and_shuffle_output(spark) -> None:
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    blocks = environment.blockManager()
+    environment.mapOutputTracker().removeOutputsOnExecutor(blocks.blockManagerId().executorId())
+    for rdd_id in context.getPersistentRDDs().keySet().toArray():
+        blocks.removeRdd(rdd_id)
