@@ -25,8 +25,9 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = No
     }
     files = checkpoint(lines.groupBy("file_id").agg(*named(figures)))
     total, longest = (n or 0 for n in files.selectExpr("sum(n_lines)", "max(n_lines)").first())
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines_per_part is None:
-        share = total // (_PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism)
+        share = total // (_PARTS_PER_CORE * cores)
         lines_per_part = min(max(share, _MIN_PART_LINES), _MAX_PART_LINES)
 
     if longest <= lines_per_part:
@@ -34,7 +35,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = No
     else:
         files = files.selectExpr("*", f"ceil(n_lines / {lines_per_part}) AS n_parts")
         placed = _cut_into_parts(lines, files.where("n_parts > 1"))
-    in_order = placed.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    in_order = placed.repartition(cores, "file_id").sortWithinPartitions("file_id", "line_no")
     in_order.drop("line_no").write.partitionBy("file_id").text(folder, compression="none")
 
 
