@@ -1,8 +1,9 @@
 """Find personal data by weak supervision. The texts meet built-in Spark functions only.
 
 Patterns propose spans, and six labelers vote on each: two on its form, one by gazetteer and three
-on its context. Their reliabilities are estimated from how they agree over the whole corpus, and the
-resulting soft labels train the classifier that decides; see ``weak_supervision``.
+on its context. Their reliabilities are estimated, for each pattern, from how they agree over the
+whole corpus, and the resulting soft labels train the classifier that decides; see
+``weak_supervision``.
 """
 
 from collections.abc import Callable, Sequence
@@ -84,6 +85,7 @@ def propose_spans(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         ROW,
         "end - length(value) AS start",
         "end",
+        "proposer",
         "kind",
         "certain IS TRUE AS base",
         "value",

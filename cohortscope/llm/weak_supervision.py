@@ -28,36 +28,37 @@ _RIDGE = 0.02
 
 @dataclass(frozen=True)
 class WeakClassifier:
-    """Per kind, each labeler's estimated reliability, and the weights of a logistic regression."""
+    """Per proposer, each labeler's estimated reliability and the weights of a logistic model."""
 
-    reliabilities: dict[str, list[float]]
-    weights: dict[str, list[float]]
+    reliabilities: dict[int, list[float]]
+    weights: dict[int, list[float]]
 
     def probability(self) -> Column:
-        """That a candidate with the columns ``kind``, ``votes`` and ``traits`` is a true one."""
+        """That a candidate with a ``proposer``, ``votes`` and ``traits`` is a true one."""
         if not self.weights:
             return F.lit(None).cast("double")
         sides = "transform(votes, vote -> vote > 0), transform(votes, vote -> vote < 0)"
         features = f"concat(array(true), {sides}, traits)"
-        terms = f"zip_with({features}, {literal(self.weights)}[kind], (on, w) -> IF(on, w, 0D))"
+        weights = f"{literal(self.weights)}[proposer]"
+        terms = f"zip_with({features}, {weights}, (present, weight) -> IF(present, weight, 0D))"
         return F.expr(f"1 / (1 + exp(-aggregate({terms}, 0D, (total, term) -> total + term)))")
 
 
 def fit_weak_classifier(candidates: DataFrame, max_patterns: int) -> WeakClassifier:
-    """Fit each ``kind`` from ``votes`` (1 for, -1 against, 0 abstaining) and boolean ``traits``."""
-    patterns = candidates.groupBy("kind", "votes", "traits").count()
-    by_kind = defaultdict(list)
-    for kind, *pattern in sorted(collect_small(patterns, "vote patterns", max_patterns)):
-        by_kind[kind].append(pattern)
+    """Fit each ``proposer`` from ``votes`` (1 for, -1 against, 0 neither) and ``traits``."""
+    patterns = candidates.groupBy("proposer", "votes", "traits").count()
+    by_proposer = defaultdict(list)
+    for proposer, *pattern in sorted(collect_small(patterns, "vote patterns", max_patterns)):
+        by_proposer[proposer].append(pattern)
     reliabilities, weights = {}, {}
-    for kind, rows in by_kind.items():
+    for proposer, rows in by_proposer.items():
         votes, traits, counts = map(np.array, zip(*rows, strict=True))
         reliability = estimate_reliabilities(votes, counts)
         labels = np.where(votes.any(axis=1), _posterior(votes, reliability), UNVOTED_LABEL)
         features = np.column_stack([np.ones(len(votes)), votes > 0, votes < 0, traits])
-        reliabilities[kind] = reliability.tolist()
+        reliabilities[proposer] = reliability.tolist()
         # Damped counts keep a flood of one pattern from drowning the rare ones.
-        weights[kind] = _logistic_regression(features, labels, np.log2(1 + counts)).tolist()
+        weights[proposer] = _logistic_regression(features, labels, np.log2(1 + counts)).tolist()
     return WeakClassifier(reliabilities, weights)
 
 
