@@ -60,7 +60,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece ids as ``piece_ids``: null for null, and none if it is empty."""
+    """Add each text's SentencePiece ids as ``piece_ids``: null for null, none if it is empty."""
     return encode_pieces(docs, settings.tokenizer_file(settings.PIECE_MODEL))
 
 
