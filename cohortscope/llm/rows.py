@@ -44,11 +44,13 @@ def attach(
 ) -> DataFrame:
     """Add ``outputs(fact)``, where ``fact`` is the one row of ``facts`` whose ``ROW`` is ``key``.
 
-    Decisions are made on narrow tables; this join is the only step that moves the full rows.
+    Decisions are made on narrow tables; this join is the only step that moves the full rows. The
+    key is computed ahead of it, so a text that no later step needs is not shuffled.
     """
-    slot = _unused_name(rows, "_fact")
-    joined = rows.join(facts.select(F.struct("*").alias(slot)), key == F.col(slot)[ROW], how)
-    return joined.withColumns(dict(outputs(F.col(slot)))).drop(slot)
+    keyed, fact = _unused_name(rows, "_key"), _unused_name(rows, "_fact")
+    packed = facts.select(F.col(ROW).alias(keyed), F.struct("*").alias(fact))
+    joined = rows.withColumn(keyed, key).join(packed, keyed, how)
+    return joined.withColumns(dict(outputs(F.col(fact)))).drop(keyed, fact)
 
 
 def keep_once(rows: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
