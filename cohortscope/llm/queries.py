@@ -12,7 +12,7 @@ from cohortscope.llm.mixing import mix_sources
 from cohortscope.llm.pii import find_personal_data
 from cohortscope.llm.pii_kinds import KINDS
 from cohortscope.llm.quality import judge_quality
-from cohortscope.llm.sentence_pieces import decode_pieces, encode_pieces
+from cohortscope.llm.sentence_pieces import encode_pieces
 from cohortscope.llm.text import or_empty
 from cohortscope.llm.token_counts import count_tokens
 from cohortscope.llm.url_filter import filter_urls
@@ -76,11 +76,11 @@ def sentence_pieces(
 ) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = settings.tokenizer_file(settings.PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(_documents(spark, tables_dir), model), model).select(
+    return encode_pieces(_documents(spark, tables_dir), model, verify=True).select(
         "doc_id",
         F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces"),
         "piece_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "round_trip",
     )
 
 

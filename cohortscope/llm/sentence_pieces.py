@@ -1,23 +1,13 @@
-"""SentencePiece encoding and decoding.
+"""SentencePiece encoding and decoding, with the ids that the SentencePiece library gives.
 
-An Aho-Corasick automaton over the pieces reads a word once. At each position its output links list
-the pieces that end there, and each relaxes the best score of that position (Viterbi).
-
-In a unigram model the scores are log-probabilities, and any piece may follow any other. The scores
-of a BPE model only rank merges, and their best sum is not what its users expect. But a sequence is
-the BPE encoding exactly if every two neighbours, encoded alone, stay those two pieces. So there the
-same pass allows only such steps, and finds the one path that is left. Either way the ids are those
-of the SentencePiece library, which is used only to normalise the text.
+A task cuts a batch of texts into words with Arrow, and has each distinct word split once; see
+``piece_search``. The library itself only normalises the texts.
 """
 
-import math
-import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import groupby, pairwise
+from collections.abc import Iterator
+from itertools import groupby
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +16,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cohortscope.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, read_piece_model
-from cohortscope.llm.rows import column
+from cohortscope.llm.piece_search import PieceSearch
+from cohortscope.llm.rows import column, with_fields
 from cohortscope.llm.text_arrays import slices
 from cohortscope.workspace import ship_with_tasks
 
@@ -36,113 +27,123 @@ ship_with_tasks(__name__)
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
-_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 140
-_REMEMBERED_STEPS = 1 << 17
+# The text within which equal words are found. More saves time and takes memory.
+_POOLED_BYTES = 16 << 20
+_WORDS_AT_ONCE = 10_000
 
 
 class PieceEncoder:
-    """Encodes the texts of one task. Ids are handled as the bytes of 32-bit integers."""
+    """Encodes the texts of one task."""
 
     def __init__(self, model: PieceModel) -> None:
         pieces = model["pieces"]
+        packed = {piece: np.int32(i).tobytes() for i, (piece, _, _) in enumerate(pieces)}
+        scores = {piece: score for piece, score, kind in pieces if kind == NORMAL}
+        self._ids = {piece: packed[piece] for piece in scores}
+        self._bytes = [packed[piece] for piece, _, kind in sorted(pieces) if kind == BYTE]
+        (self._unknown,) = (packed[piece] for piece, _, kind in pieces if kind == UNKNOWN)
         self._normalize = SentencePieceProcessor(model_proto=model["serialized"]).normalize
-        self._ids = {piece: np.int32(i).tobytes() for i, (piece, _, _) in enumerate(pieces)}
-        self._scores = {piece: score for piece, score, kind in pieces if kind == NORMAL}
-        self._bytes = [self._ids[piece] for piece, _, kind in sorted(pieces) if kind == BYTE]
-        (self._unknown,) = (self._ids[piece] for piece, _, kind in pieces if kind == UNKNOWN)
-        self._alphabet = {piece for piece in self._scores if len(piece) == 1}
-
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), 0.0 if model["merges"] else score))
-        self._automaton.make_automaton()
-        survives = lru_cache(_REMEMBERED_STEPS)(self._survives_merging)
-        self._may_follow = survives if model["merges"] else lambda left, right: True
-
-        # Unless some piece runs from a word into the next, words can be encoded one by one.
-        crossing = any(SPACE in piece.lstrip(SPACE) for piece in self._scores)
-        self._words = re.compile("(?s).+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self._encoded = _WordMemory(self._encode_word)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text's pieces."""
-        words = self._words.findall(self._normalize(text))
-        return np.frombuffer(b"".join(map(self._encoded.__getitem__, words)), np.int32)
-
-    def _encode_word(self, word: str) -> bytes:
-        if self._alphabet.issuperset(word):
-            return self._best_path(word)
-        runs = ((known, "".join(run)) for known, run in groupby(word, self._alphabet.__contains__))
-        return b"".join(self._best_path(run) if known else self._spell(run) for known, run in runs)
-
-    def _spell(self, unknown: str) -> bytes:
-        if not self._bytes:
-            return self._unknown
-        return b"".join(self._bytes[byte] for byte in unknown.encode())
-
-    def _best_path(self, word: str) -> bytes:
-        # Entry i is the best path that ends with character i; the last entry is the empty path.
-        best, last = [-math.inf] * len(word) + [0.0], [""] * (len(word) + 1)
-        may_follow = self._may_follow
-        for end, (piece, length, score) in self._automaton.iter(word):
-            total = best[end - length] + score
-            if total > best[end] and may_follow(last[end - length], piece):
-                best[end], last[end] = total, piece
-        path, end = [], len(word) - 1
-        while end >= 0:
-            path.append(self._ids[last[end]])
-            end -= len(last[end])
-        return b"".join(reversed(path))
-
-    def _survives_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost first, restores them."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            ranks = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            if (top := max(ranks)) == -math.inf:
-                break
-            place = ranks.index(top)
-            symbols[place] += symbols.pop(place + 1)
-        return symbols == ([left, right] if left else [right])
-
-
-class _WordMemory(dict):
-    """Remembers the encodings of words, and starts afresh when they take too much room."""
-
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode, self._n_bytes = encode, 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._n_bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._n_bytes = 0
-        self[word] = ids = self._encode(word)
-        self._n_bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
-
-
-def encode_pieces(docs: DataFrame, model_path: str | Path, text_column: str = "text") -> DataFrame:
+        self._search = PieceSearch(scores, model["merges"])
+        self._crosses_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        """Consecutive runs of the texts, each with their ids."""
+        for pool in slices(texts, _POOLED_BYTES):
+            runs = [texts[pool][run] for run in slices(texts[pool])]
+            words = pa.chunked_array(map(self._words, runs))
+            bounds = [lists.offsets.to_numpy() for lists in words.chunks]
+            words = pc.list_flatten(words).dictionary_encode().combine_chunks()
+            encoded, waiting = self._encode_words(words.dictionary), words.indices
+            for run, firsts in zip(runs, bounds, strict=True):
+                ids, waiting = encoded.take(waiting[: firsts[-1]]), waiting[firsts[-1] :]
+                offsets = ids.offsets.take(firsts)
+                yield run, pa.ListArray.from_arrays(offsets, ids.values, mask=run.is_null())
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each normalised text.
+
+        A word starts at a run of spaces. If some piece runs over such a start, texts stay whole.
+        """
+        joined, bounds = bytearray(), [0]
+        for text in texts.cast(pa.binary()):
+            joined += self._normalize(text.as_py() or b"")
+            bounds.append(len(joined))
+        data, cuts = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+        if not self._crosses_words:
+            first, second, third = SPACE.encode()
+            cuts[:-3] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            cuts[3:] &= ~cuts[:-3]
+        cuts[bounds] = True
+        offsets = np.flatnonzero(cuts).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, joined)))
+        return pa.ListArray.from_arrays(offsets.searchsorted(bounds), words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        order = pc.sort_indices(words)
+        lots = (order[start:][:_WORDS_AT_ONCE] for start in range(0, len(order), _WORDS_AT_ONCE))
+        ids, ends = bytearray(), [0]
+        for path in self._search.split(word for lot in lots for word in words.take(lot).tolist()):
+            try:
+                ids += b"".join(map(self._ids.__getitem__, path))
+            except KeyError:
+                ids += b"".join(self._with_unknown(path))
+            ends.append(len(ids) // 4)
+        in_order = pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
+        return in_order.take(np.argsort(order))
+
+    def _with_unknown(self, path: list[str]) -> Iterator[bytes]:
+        for known, run in groupby(path, self._ids.__contains__):
+            if known:
+                yield from map(self._ids.__getitem__, run)
+            elif self._bytes:
+                yield from map(self._bytes.__getitem__, "".join(run).encode())
+            else:
+                yield self._unknown
+
+
+class PieceDecoder:
+    """Decodes the id lists of one task."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._spellings = pa.array(_spelling(piece, kind) for piece, _, kind in model["pieces"])
+        self._prefix = b" " if model["leading_space"] else b""
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list."""
+        ids = lists.values
+        listed = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._spellings)))
+        parts = self._spellings.take(pc.if_else(listed, ids, None)).fill_null(UNKNOWN_TEXT.encode())
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"").to_pylist()
+        texts = [raw.removeprefix(self._prefix).decode(errors="replace") for raw in joined]
+        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+
+
+def encode_pieces(
+    docs: DataFrame, model_path: str | Path, verify: bool = False, text_column: str = "text"
+) -> DataFrame:
     """Add ``piece_ids``, without begin or end marks. Nothing is shuffled.
 
+    With ``verify``, the ids are decoded again, and ``round_trip`` tells whether that gave the text.
+
     Unknown characters become their bytes if the model has byte pieces, and else the unknown piece.
     Of two unigram paths with the same score, the one with the longer last piece wins. A null text
     gives null, an empty one no ids, and invalid UTF-8 counts as U+FFFD. The work is linear in the
-    length of a text. Every row is encoded alone, so repeated rows and nulls in other columns do not
-    matter. An empty table gives no rows.
+    length of a text. A row's ids depend on its text alone, so repeated rows and nulls in other
+    columns do not matter. An empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_piece_model(model_path))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(model.value)
+        encoder, decoder = PieceEncoder(model.value), PieceDecoder(model.value)
         for batch in batches:
-            for piece in slices(batch):
-                texts = batch[piece].to_pylist()
-                ids = [None if text is None else encoder.encode(text) for text in texts]
-                yield pa.array(ids, pa.list_(pa.int32()))
+            for texts, ids in encoder.encode(batch):
+                fields = {"piece_ids": ids}
+                if verify:
+                    fields["round_trip"] = pc.equal(decoder.decode(ids), texts).fill_null(True)
+                yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    text = F.make_valid_utf8(column(text_column))
-    return docs.withColumn("piece_ids", F.arrow_udf(encode, "array<int>")(text))
+    encoded = F.arrow_udf(encode, "piece_ids array<int>" + ", round_trip boolean" * verify)
+    return with_fields(docs, encoded(F.make_valid_utf8(column(text_column))))
 
 
 def decode_pieces(
@@ -154,18 +155,10 @@ def decode_pieces(
     gives null, and no ids the empty text. Begin and end marks vanish, an id that is null or not in
     the model counts as unknown, and broken UTF-8 becomes U+FFFD. An empty table gives no rows.
     """
-    model = read_piece_model(model_path)
-    spelled = [_spelling(piece, kind) for piece, _, kind in model["pieces"]]
-    spellings = docs.sparkSession.sparkContext.broadcast(pa.array(spelled, pa.binary()))
-    prefix = b" " if model["leading_space"] else b""
+    model = docs.sparkSession.sparkContext.broadcast(read_piece_model(model_path))
 
-    def decode(lists: pa.Array) -> pa.Array:
-        ids = lists.values
-        listed = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings.value)))
-        parts = spellings.value.take(pc.if_else(listed, ids, None)).fill_null(UNKNOWN_TEXT.encode())
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"").to_pylist()
-        texts = [raw.removeprefix(prefix).decode(errors="replace") for raw in joined]
-        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(PieceDecoder(model.value).decode, batches)
 
     return docs.withColumn("decoded", F.arrow_udf(decode, "string")(column(ids_column)))
 

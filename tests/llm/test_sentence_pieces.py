@@ -3,6 +3,7 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -30,10 +31,9 @@ def unigram_model(pieces: list[tuple[str, float, int]]) -> bytes:
     )
 
 
-def assert_encodes_like_the_library(path, texts: list[str]) -> None:
-    encoder, library = PieceEncoder(read_piece_model(path)), SentencePieceProcessor(str(path))
-    for text in texts:
-        assert encoder.encode(text).tolist() == library.encode(text), text
+def encoded(path, texts: list[str]) -> list[list[int]]:
+    runs = PieceEncoder(read_piece_model(path)).encode(pa.array(texts, pa.string()))
+    return [ids for _, lists in runs for ids in lists.to_pylist()]
 
 
 def test_a_bpe_model_gives_the_ids_of_the_library():
@@ -42,7 +42,8 @@ def test_a_bpe_model_gives_the_ids_of_the_library():
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(40))) for _ in range(2000)]
     texts += ["".join(rng.choices(vocabulary, k=8)) for _ in range(2000)]
     texts += [unit * n for unit in (" ", "a", "-", "ab", "=") for n in range(70)]
-    assert_encodes_like_the_library(path, texts)
+    assert encoded(path, texts) == SentencePieceProcessor(str(path)).encode(texts)
+    assert [encoded(path, batch) for batch in ([], [None], ["", ""])] == [[], [None], [[], []]]
 
 
 @pytest.mark.parametrize("alphabet", ["abc", "abc▁"], ids=["within words", "across words"])
@@ -51,11 +52,9 @@ def test_a_unigram_model_gives_the_best_scoring_path(tmp_path, alphabet):
     longer = ("".join(rng.choices(alphabet, k=rng.randint(2, 4))) for _ in range(80))
     spellings = sorted({*"abc▁", "▁a", "▁bc", *longer})
     path.write_bytes(unigram_model([(one, -rng.uniform(1, 9), NORMAL) for one in spellings]))
-    model, library = read_piece_model(path), SentencePieceProcessor(str(path))
-    encoder = PieceEncoder(model)
-    for _ in range(1000):
-        text = "".join(rng.choices("aabbcc ?", k=rng.randrange(30)))
-        ours, theirs = encoder.encode(text).tolist(), library.encode(text)
+    library = SentencePieceProcessor(str(path))
+    texts = ["".join(rng.choices("aabbcc ?", k=rng.randrange(30))) for _ in range(1000)]
+    for ours, theirs in zip(encoded(path, texts), library.encode(texts), strict=True):
         assert library.decode(ours) == library.decode(theirs)
         assert sorted(ours) == sorted(theirs)
 
@@ -82,3 +81,9 @@ def test_ids_that_no_text_gives_are_decoded_too(spark):
     lists = [[1, word, word, 2], [word, 0, None, -1, 10**6], [stray_byte, word]]
     table = local_table(spark, [(ids,) for ids in lists], "piece_ids array<bigint>")
     assert column(decode_pieces(table, path), "decoded") == ["a a", "a" + " ⁇ " * 4, "\ufffd a"]
+
+
+def test_verifying_finds_the_texts_that_do_not_come_back(spark):
+    docs = local_table(spark, [("a b",), (None,), ("a▁b",)], "text string")
+    verified = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
+    assert column(verified, "round_trip") == [True, True, False]
