@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cohortscope.functions.aggregates import WEIGHT
 from cohortscope.functions.sql import array, quoted
@@ -20,6 +20,9 @@ ship_with_tasks(__name__)
 
 POINT = "_point"
 
+_MAX_COLLECTED_SUMS = 4
+_PARTIAL_SUMS = StructType([StructField("cell", LongType()), StructField("value", DoubleType())])
+
 
 def as_points(df: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
     """Pack numeric ``columns`` into the array ``POINT``, beside the weights."""
@@ -58,8 +61,8 @@ def sum_over_vectors(
 ) -> np.ndarray:
     """Add up ``compute(matrix of vectors, weights)``, an array of ``shape``, over all rows.
 
-    Each task emits one partial sum, and a shuffle adds those up cell by cell. So only ``shape``
-    numbers are collected, however many tasks there are.
+    Each task emits one partial sum. If there are many tasks, a shuffle first adds those up cell by
+    cell, so what is collected stays bounded.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +71,13 @@ def sum_over_vectors(
             partial += compute(_matrix(batch[column]), batch[WEIGHT].to_numpy().astype(float))
         yield pa.record_batch({"cell": np.arange(partial.size), "value": partial.ravel()})
 
-    partials = weighted(df).select(column, WEIGHT).mapInArrow(run, "cell bigint, value double")
+    narrow = df if df.columns == [column, WEIGHT] else weighted(df).select(column, WEIGHT)
+    partials = narrow.mapInArrow(run, _PARTIAL_SUMS)
+    if df.rdd.getNumPartitions() > _MAX_COLLECTED_SUMS:
+        partials = partials.groupBy("cell").sum("value")
     total = np.zeros(shape)
-    for cell, value in partials.groupBy("cell").sum("value").collect():
-        total.flat[cell] = value
+    for cell, value in partials.collect():
+        total.flat[cell] += value
     return total
 
 

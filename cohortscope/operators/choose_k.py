@@ -1,18 +1,23 @@
 """Choosing the number of clusters: fit every candidate, then read the curve of their scores."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.errors import FitError
 from cohortscope.operators.condense import as_condensed
 from cohortscope.operators.kmeans import KMeansModel, kmeans_fit_many
 from cohortscope.operators.kmodes import KModesModel, kmodes_fit_many, sizes_and_costs
-from cohortscope.operators.silhouette import score_models
+from cohortscope.operators.silhouette import ModelScore, score_models
 from cohortscope.small_tables import local_table
 
+log = logging.getLogger(__name__)
+
 # The defaults of a sweep: its seed, and each method's candidates and most iterations.
 SWEEP_SEED = 123
 KMEANS_KS = range(2, 11)
@@ -63,10 +68,20 @@ def kmeans_k_sweep(
     seed: int = SWEEP_SEED,
     max_iter: int = KMEANS_MAX_ITER,
 ) -> KMeansSweep:
-    """Fit and score every k. One that ends with a single cluster gets no score."""
-    points = as_condensed(df, columns)
-    scores = score_models(points, kmeans_fit_many(points, columns, ks, seed, max_iter))
-    silhouettes = {k: score.silhouette for k, score in scores.items()}
+    """Fit and score every k. One that fails, or ends with a single cluster, gets no score."""
+    ks, points = list(ks), as_condensed(df, columns)
+
+    def attempt(chosen: list[int]) -> dict[int, ModelScore]:
+        try:
+            return score_models(points, kmeans_fit_many(points, columns, chosen, seed, max_iter))
+        except (ValueError, ArithmeticError, MemoryError, PySparkException, Py4JJavaError) as error:
+            log.warning("k-means failed for k in %s: %s", chosen, error)
+        # The fits share their passes, so only separate ones can tell which k was at fault.
+        separate = [attempt([k]) for k in chosen if len(chosen) > 1]
+        return {k: score for scores in separate for k, score in scores.items()}
+
+    scores = attempt(ks)
+    silhouettes = {k: scores[k].silhouette if k in scores else None for k in ks}
     return KMeansSweep(silhouettes, {k: scores[k].used for k in _known(silhouettes)})
 
 
@@ -103,7 +118,7 @@ def best_k_silhouette(silhouettes: Mapping[int, float | None]) -> int:
     return max(known, key=known.get)
 
 
-def best_k_cost(costs: Mapping[int, int | None], rule: CostRule = "min") -> int:
+def best_k_cost(costs: Mapping[int, float | None], rule: CostRule = "min") -> int:
     """Pick k from a cost curve, ties to the smaller; fail if none has a cost.
 
     ``min`` takes the lowest cost, which favours the largest k. ``elbow`` takes the point that lies
@@ -118,8 +133,8 @@ def best_k_cost(costs: Mapping[int, int | None], rule: CostRule = "min") -> int:
         raise ValueError(f"rule must be 'min' or 'elbow', not {rule!r}")
     first, last = min(known), max(known)
 
-    def depth(k: int) -> int:
-        # Scaled by (last - first), which keeps it a whole number and ties exact.
+    def depth(k: int) -> float:
+        # Scaled by (last - first), which keeps whole numbers whole and their ties exact.
         line = known[first] * (last - k) + known[last] * (k - first)
         return line - known[k] * (last - first)
 

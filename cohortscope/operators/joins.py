@@ -35,13 +35,18 @@ def lookup_join(
     """
     if lookup_bytes is None:
         lookup = checkpoint(lookup)
-        size = f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)"
-        lookup_bytes = lookup.selectExpr(size).first()[0]
+        lookup_bytes = measured_bytes(lookup)
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return _join(rows, F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
+def measured_bytes(lookup: DataFrame) -> int:
+    """An upper estimate of what a table takes as a broadcast."""
+    size = f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)"
+    return lookup.selectExpr(size).first()[0]
+
+
 def cohort_join(df: DataFrame, source: DataFrame, key: str, marker: str) -> DataFrame:
     """Keep the rows of ``df`` for which ``source`` has a row with ``marker`` filled."""
     members = cohort_select(source, marker).select(key).dropna().distinct()

@@ -6,7 +6,7 @@ distributed sum, so it is written out here. Wide vectors go to MLlib; see ``vect
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,17 @@ from cohortscope.errors import FitError
 from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_mean
 from cohortscope.functions.checks import is_finite
 from cohortscope.functions.distances import squared_euclidean
-from cohortscope.functions.draws import uniform
-from cohortscope.functions.sql import literal, named, quoted
-from cohortscope.operators.batches import POINT, as_points, squared_distances, sum_over_vectors
+from cohortscope.functions.sql import named, quoted
+from cohortscope.operators.batches import (
+    POINT,
+    as_points,
+    map_vectors,
+    squared_distances,
+    sum_over_vectors,
+)
 from cohortscope.operators.condense import as_condensed, condense, weighted
 from cohortscope.operators.prototypes import CLUSTER, PrototypeModel, improve
-from cohortscope.operators.seeding import seed_centres
+from cohortscope.operators.seeding import choose_centres, draws_per_pass, race
 from cohortscope.workspace import cached
 
 # The defaults of a final fit: its seed, its most iterations, and the shift at which it stops.
@@ -30,8 +35,6 @@ SEED = 42
 MAX_ITER = 100
 TOLERANCE = 1e-4
 
-SEEDING_POINTS = 5000
-
 
 @dataclass(frozen=True)
 class KMeansModel(PrototypeModel):
@@ -63,32 +66,45 @@ def kmeans_fit(
 
 
 def kmeans_fit_many(
-    df: DataFrame, columns: Sequence[str], ks: Iterable[int], seed: int, max_iter: int
+    df: DataFrame,
+    columns: Sequence[str],
+    ks: Iterable[int],
+    seed: int,
+    max_iter: int,
+    constrain: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> dict[int, KMeansModel]:
-    """Fit one model for each k on all rows. They share every pass over the data."""
-    points = condense(df, columns)
-    finite = f"count_if({' AND '.join(map(is_finite, columns))})"
-    n_points, n_finite, n_rows = points.selectExpr("count(*)", finite, row_total()).first()
-    if not n_points:
-        raise FitError("there are no rows to cluster")
-    if n_finite < n_points:
-        raise FitError("k-means needs finite features without nulls; standardise them first")
-    sample = seeding_sample(points, columns, literal(n_points), literal(n_rows), seed)
-    *coordinates, weights = (column.to_numpy() for column in sample.toArrow().columns)
-    matrix = np.column_stack(coordinates).astype(float)
-    starts = {}
-    for k in ks:
-        centres = seed_centres(matrix, weights, k, seed).tolist()
-        starts[k] = KMeansModel(list(columns), list(range(len(centres))), centres)
-    return _lloyd(points, columns, starts, max_iter, TOLERANCE)
+    """Fit one model for each k on all rows. They share every pass over the data.
+
+    A step moves the centres to what ``constrain`` makes of their members' means. One that has lost
+    all members goes to the point that is served worst instead.
+    """
+    ks = list(ks)
+    if min(ks) < 1:
+        raise FitError("k must be at least 1")
+    with cached(as_points(condense(df, columns), columns)) as points:
+        candidates = _draw_candidates(points, len(columns), max(ks), seed)
+        (weighed,) = members_of(points, POINT, [candidates])
+        starts = {}
+        for k in ks:
+            centres = choose_centres(candidates, weighed.sizes, k, seed).tolist()
+            starts[k] = KMeansModel(list(columns), list(range(len(centres))), centres)
+
+        def move(members: Members) -> np.ndarray:
+            centres = constrain(members.means)
+            for idle in np.flatnonzero(members.sizes == 0):
+                worst = _apart_from(points, centres).orderBy(F.desc("_gap"), POINT).first()
+                centres[idle] = worst[POINT] if worst else centres[idle]
+            return centres
+
+        return _lloyd(points, starts, move, max_iter, TOLERANCE)
 
 
 def kmeans_refine(
     df: DataFrame, start: KMeansModel, max_iter: int = MAX_ITER, tolerance: float = TOLERANCE
 ) -> KMeansModel:
     """Move given centres until none shifts by more than ``tolerance``; their numbers stay."""
-    points = as_condensed(df, start.columns)
-    return _lloyd(points, start.columns, {0: start}, max_iter, tolerance)[0]
+    with cached(as_points(as_condensed(df, start.columns), start.columns)) as points:
+        return _lloyd(points, {0: start}, lambda members: members.means, max_iter, tolerance)[0]
 
 
 def members_of(vectors: DataFrame, column: str, centre_sets: Sequence[np.ndarray]) -> list[Members]:
@@ -122,32 +138,41 @@ def kmeans_centroids(assigned: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.select(CLUSTER, "feature", "value", "n")
 
 
-def seeding_sample(
-    points: DataFrame, columns: Sequence[str], n_points: str, n_rows: str, seed: int
-) -> DataFrame:
-    """Draw about ``SEEDING_POINTS`` of the distinct ``points``, at most twice that on average.
+def _draw_candidates(points: DataFrame, width: int, k: int, seed: int) -> np.ndarray:
+    """The oversampling passes of k-means||. The first also looks for an unusable row."""
+    values = [f"{POINT}[{i}]" for i in range(width)]
+    checked = points.selectExpr("*", f"forall({POINT}, x -> {is_finite('x')}) AS _finite")
+    first = checked.orderBy("_finite", F.expr(race(values, WEIGHT, seed, 0)), POINT).first()
+    if first is None:
+        raise FitError("there are no rows to cluster")
+    if not first["_finite"]:
+        raise FitError("k-means needs finite features without nulls; standardise them first")
+    candidates = [first[POINT]]
+    for number, n_draws in enumerate(draws_per_pass(k)[1:], 1):
+        order = F.expr(race(values, f"{WEIGHT} * _gap", seed, number))
+        winners = _apart_from(points, np.array(candidates)).orderBy(order, POINT).limit(n_draws)
+        candidates += [row[POINT] for row in winners.collect()]
+    return np.array(candidates)
 
-    Heavy points are favoured, and every kept point is reweighted to stand for those dropped. The
-    sample only chooses where the fit starts. ``n_points`` and ``n_rows`` are expressions for the
-    number of points and their total weight.
-    """
-    chance = f"least(1.0D, {SEEDING_POINTS} * greatest({WEIGHT} / {n_rows}, 1 / {n_points}))"
-    # Nine decimals hide last-digit differences between two fits of the same scaling.
-    draw = uniform([f"rint({quoted(column)} * 1e9D)" for column in columns], seed)
-    return points.where(f"{draw} < {chance}").withColumn(WEIGHT, F.expr(f"{WEIGHT} / {chance}"))
+
+def _apart_from(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The points that are not centres, with their squared distance to the nearest as ``_gap``."""
+
+    def gaps(matrix: np.ndarray, _: object) -> list[np.ndarray]:
+        return [squared_distances(matrix, centres).min(axis=0)]
+
+    return map_vectors(points, POINT, ["_gap"], gaps, keep=True).where("_gap > 0")
 
 
 def _lloyd(
     points: DataFrame,
-    columns: Sequence[str],
     starts: Mapping[int, KMeansModel],
+    move: Callable[[Members], np.ndarray],
     max_iter: int,
     tolerance: float,
 ) -> dict[int, KMeansModel]:
-    with cached(as_points(points, columns)) as vectors:
-
-        def step(models: Mapping[int, KMeansModel]) -> dict[int, list[list[float]]]:
-            found = members_of(vectors, POINT, [np.array(m.prototypes) for m in models.values()])
-            return dict(zip(models, (members.means.tolist() for members in found), strict=True))
+    def step(models: Mapping[int, KMeansModel]) -> dict[int, list[list[float]]]:
+        found = members_of(points, POINT, [np.array(m.prototypes) for m in models.values()])
+        return dict(zip(models, (move(members).tolist() for members in found), strict=True))
 
-        return improve(starts, step, lambda a, b: math.dist(a, b) <= tolerance, max_iter)
+    return improve(starts, step, lambda a, b: math.dist(a, b) <= tolerance, max_iter)

@@ -1,11 +1,12 @@
 """A separate k-means model for every group, all fitted in the same passes.
 
-No group is gathered in one task, and the centres stay in a DataFrame. So neither the size of a
-group nor the number of groups is limited.
+Every step is an aggregate over all points, and the centres stay in one DataFrame. So neither the
+size of a group nor the number of groups is limited. A task sees at most a group's few candidates
+for starting centres; see ``seeding``.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,12 @@ from pyspark.sql import functions as F
 from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_mean, weighted_sum
 from cohortscope.functions.distances import squared_euclidean, unpacked
 from cohortscope.functions.sql import array, literal, named, quoted
-from cohortscope.operators import seeding
 from cohortscope.operators.condense import condense
-from cohortscope.operators.joins import lookup_join
-from cohortscope.operators.kmeans import MAX_ITER, SEED, TOLERANCE, KMeansModel, seeding_sample
+from cohortscope.operators.joins import lookup_join, measured_bytes
+from cohortscope.operators.kmeans import MAX_ITER, SEED, TOLERANCE, KMeansModel
 from cohortscope.operators.prototypes import CLUSTER
-from cohortscope.workspace import cached, checkpoint, ship_with_tasks
-
-ship_with_tasks(seeding.__name__)
+from cohortscope.operators.seeding import choose_centres, draws_per_pass, race
+from cohortscope.workspace import cached, checkpoint
 
 
 def kmeans_by_group(
@@ -37,52 +36,86 @@ def kmeans_by_group(
 
     Null is a group of its own. A group leaves the later passes once its centres have settled.
     """
-    finished = []
     with cached(condense(df, [group, *columns])) as points:
-        centres = _starting_centres(points, group, columns, k, seed)
-        for iteration in range(1, max_iter + 1):
-            clusters = checkpoint(_lloyd_step(points, centres, group, columns, k))
-            moving = clusters.where("NOT _settled")
-            if iteration == max_iter or moving.isEmpty():
-                finished.append(clusters)
+        widest = F.array_repeat(F.pi(), sum(draws_per_pass(k)) * len(columns))
+        n_bytes = measured_bytes(points.select(quoted(group)).distinct().select("*", widest))
+        groups = _Groups(points, group, columns, n_bytes)
+        centres = checkpoint(groups.starting_centres(k, seed).withColumn("_settled", F.lit(False)))
+        for _ in range(max_iter):
+            moving = centres.where("NOT _settled")
+            if moving.isEmpty():
                 break
-            finished.append(clusters.where("_settled"))
-            in_order = f"flatten(sort_array(collect_list(struct({CLUSTER}, _mean)))._mean)"
-            centres = moving.groupBy(group).agg(F.expr(in_order).alias("_centres"))
+            moved = groups.lloyd_step(moving, k).unionByName(centres.where("_settled"))
+            centres = checkpoint(moved.coalesce(points.rdd.getNumPartitions()))
+        clusters = checkpoint(groups.clusters(centres, k).drop("_mean"))
     centre = named({column: f"_centre[{i}]" for i, column in enumerate(columns)})
-    return reduce(DataFrame.unionByName, finished).select(group, CLUSTER, "n", "cost", *centre)
+    return clusters.select(group, CLUSTER, "n", "cost", *centre)
 
 
-def _starting_centres(
-    points: DataFrame, group: str, columns: Sequence[str], k: int, seed: int
-) -> DataFrame:
-    """Seed every group from a bounded sample of its points."""
-    sizes = points.groupBy(group).agg(*named({"_n_points": "count(*)", "_n_rows": row_total()}))
-    sized = lookup_join(points, sizes, [group])
-    sample = seeding_sample(sized, columns, "_n_points", "_n_rows", seed)
+@dataclass(frozen=True)
+class _Groups:
+    """Weighted ``points`` by ``group``. No table of their centres exceeds ``centre_bytes``.
 
-    def seed_group(rows: pa.Table) -> pa.Table:
-        matrix = np.column_stack([rows[column].to_numpy() for column in columns]).astype(float)
-        centres = seeding.seed_centres(matrix, rows[WEIGHT].to_numpy(), k, seed)
-        return pa.table({group: rows[group][:1], "_centres": [centres.ravel()]})
+    Such a table has each group's centres laid end to end in ``_centres``.
+    """
 
-    schema = f"{quoted(group)} {dict(points.dtypes)[group]}, _centres array<double>"
-    return sample.select(group, *columns, WEIGHT).groupBy(group).applyInArrow(seed_group, schema)
+    points: DataFrame
+    group: str
+    columns: Sequence[str]
+    centre_bytes: int
 
+    def starting_centres(self, k: int, seed: int) -> DataFrame:
+        """Draw every group's candidates from all its points, weigh them and pick ``k``."""
+        group, candidates, n_drawn = self.group, None, 0
+        for number, n_draws in enumerate(draws_per_pass(k)):
+            if candidates is None:
+                drawn = self._winners(self.points, WEIGHT, n_draws, seed, number)
+            else:
+                apart = self._assigned(candidates, n_drawn).where("sq_dist > 0")
+                drawn = self._winners(apart, f"{WEIGHT} * sq_dist", n_draws, seed, number)
+                drawn = drawn.unionByName(candidates)
+            in_order = F.flatten(F.sort_array(F.collect_list("_centres"))).alias("_centres")
+            candidates, n_drawn = checkpoint(drawn.groupBy(group).agg(in_order)), n_drawn + n_draws
 
-def _lloyd_step(
-    points: DataFrame, centres: DataFrame, group: str, columns: Sequence[str], k: int
-) -> DataFrame:
-    """Per group and cluster: its centre, its members' figures and whether the group has settled."""
-    names, width = [quoted(column) for column in columns], len(columns)
-    joined = lookup_join(points, centres, [group])
-    assigned = KMeansModel.label(joined, columns, unpacked("_centres", k, width), literal(range(k)))
-    figures = {
-        "n": row_total(),
-        "cost": weighted_sum(KMeansModel.DISTANCE),
-        "_centre": array(f"first(_centres[{CLUSTER} * {width} + {i}])" for i in range(width)),
-        "_mean": array(map(weighted_mean, names)),
-    }
-    shift = squared_euclidean(*unpacked("_centre", 1, width), *unpacked("_mean", 1, width))
-    settled = F.max(F.expr(f"sqrt({shift})")).over(Window.partitionBy(group)) <= TOLERANCE
-    return assigned.groupBy(group, CLUSTER).agg(*named(figures)).withColumn("_settled", settled)
+        def choose(rows: pa.Table) -> pa.Table:
+            places, weights = np.array(rows["_centre"].to_pylist()), rows["n"].to_numpy()
+            centres = choose_centres(places, weights, k, seed)
+            return pa.table({group: rows[group][:1], "_centres": [centres.ravel()]})
+
+        schema = f"{quoted(group)} {dict(self.points.dtypes)[group]}, _centres array<double>"
+        weighed = self.clusters(candidates, n_drawn).select(group, "n", "_centre")
+        return weighed.groupBy(group).applyInArrow(choose, schema)
+
+    def clusters(self, centres: DataFrame, k: int) -> DataFrame:
+        """Per group and cluster with members: ``n``, ``cost``, its ``_centre`` and ``_mean``."""
+        width = len(self.columns)
+        figures = {
+            "n": row_total(),
+            "cost": weighted_sum(KMeansModel.DISTANCE),
+            "_centre": array(f"first(_centres[{CLUSTER} * {width} + {i}])" for i in range(width)),
+            "_mean": array(weighted_mean(quoted(column)) for column in self.columns),
+        }
+        return self._assigned(centres, k).groupBy(self.group, CLUSTER).agg(*named(figures))
+
+    def lloyd_step(self, centres: DataFrame, k: int) -> DataFrame:
+        """Move the centres to their members' means, and tell which groups have settled."""
+        width = len(self.columns)
+        shift = squared_euclidean(*unpacked("_centre", 1, width), *unpacked("_mean", 1, width))
+        figures = {
+            "_centres": f"flatten(sort_array(collect_list(struct({CLUSTER}, _mean)))._mean)",
+            "_settled": f"max(sqrt({shift})) <= {literal(TOLERANCE)}",
+        }
+        return self.clusters(centres, k).groupBy(self.group).agg(*named(figures))
+
+    def _assigned(self, centres: DataFrame, k: int) -> DataFrame:
+        joined = lookup_join(self.points, centres, [self.group], lookup_bytes=self.centre_bytes)
+        prototypes = unpacked("_centres", k, len(self.columns))
+        return KMeansModel.label(joined, self.columns, prototypes, literal(range(k)))
+
+    def _winners(self, points: DataFrame, odds: str, n: int, seed: int, number: int) -> DataFrame:
+        """Spark cuts each task's rows to ``n`` per group before it shuffles them."""
+        values = [f"double({quoted(column)})" for column in self.columns]
+        entries = {"_centres": array(values), "_time": race(values, odds, seed, number)}
+        entrants = points.select(self.group, *named(entries))
+        place = F.row_number().over(Window.partitionBy(self.group).orderBy("_time", "_centres"))
+        return entrants.withColumn("_place", place).where(f"_place <= {n}").drop("_time", "_place")

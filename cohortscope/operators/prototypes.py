@@ -48,6 +48,7 @@ class PrototypeModel(StoredModel, ABC):
         prototypes: Sequence[Iterable[str]],
         numbers: str,
         cluster: str = CLUSTER,
+        distance: Callable[[Iterable[str], Iterable[str]], str] | None = None,
     ) -> DataFrame:
         """Like ``transform``, for prototypes and an array of their numbers given as expressions.
 
@@ -56,8 +57,8 @@ class PrototypeModel(StoredModel, ABC):
         methods small enough for the JIT compiler, and stops Spark from pasting all of them into a
         later filter on the result.
         """
-        row = [quoted(column) for column in columns]
-        distances = {f"_distance_{i}": cls.distance(row, one) for i, one in enumerate(prototypes)}
+        row, distance = [quoted(column) for column in columns], distance or cls.distance
+        distances = {f"_distance_{i}": distance(row, one) for i, one in enumerate(prototypes)}
         for lot in batched(distances.items(), max(1, _COMPARISONS_PER_STEP // len(columns))):
             df = df.selectExpr("*", f"inline(array({struct(**dict(lot))}))")
         smallest = f"array_min({array(distances)})"
@@ -65,6 +66,10 @@ class PrototypeModel(StoredModel, ABC):
         labelled = df.withColumns(columns_of({cluster: number, cls.DISTANCE: smallest}))
         return labelled.drop(*distances)
 
+    def value_types(self) -> list[str]:
+        """The SQL type of each column."""
+        return [self.VALUE_TYPE] * len(self.columns)
+
     def numbered(self) -> list[tuple[int, list]]:
         """Each cluster number with its prototype."""
         return list(zip(self.clusters, self.prototypes, strict=True))
@@ -72,12 +77,13 @@ class PrototypeModel(StoredModel, ABC):
     def transform(self, df: DataFrame, cluster: str = CLUSTER) -> DataFrame:
         """Add the nearest cluster, ties to the lowest number, and the distance to it."""
         constants = [map(literal, prototype) for prototype in self.prototypes]
-        return self.label(df, self.columns, constants, literal(self.clusters), cluster)
+        numbers = literal(self.clusters)
+        return self.label(df, self.columns, constants, numbers, cluster, self.distance)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per cluster with its prototype."""
         rows = [(number, *values) for number, values in self.numbered()]
-        fields = ", ".join(f"{quoted(column)} {self.VALUE_TYPE}" for column in self.columns)
+        fields = ", ".join(map("{} {}".format, map(quoted, self.columns), self.value_types()))
         return local_table(spark, rows, f"{CLUSTER} int, {fields}")
 
     def summary(self, df: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:

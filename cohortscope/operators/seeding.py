@@ -1,71 +1,57 @@
-"""Starting centres for k-means, from a small weighted sample.
+"""Where k-means starts: k-means|| (Bahmani et al., 2012), with draws that depend on values only.
 
-Every pass over the full data is a Spark job, so it pays to start close to the answer. This is
-greedy k-means++ (Arthur and Vassilvitskii, 2007) with local polishing, as in the last step of
-k-means|| (Bahmani et al., 2012). The module needs only NumPy, so that tasks can run it.
+In each of a few passes, all points race for some places among the candidates, with odds of their
+weight times their squared distance to the candidates so far. A last pass weighs each candidate by
+the rows nearest to it, and greedy k-means++ picks k of them. Nothing is moved here: the starting
+centres are points of the data, and every Lloyd step is a counted pass over all rows.
 """
 
-import numpy as np
+from collections.abc import Iterable
 
-_ATTEMPTS = 4
-_DRAWS_PER_CENTRE = 3
-_TRIAL_STEPS = 8
-_POLISH_STEPS = 100
+import numpy as np
 
+from cohortscope.functions.draws import uniform
+from cohortscope.workspace import ship_with_tasks
 
-def seed_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` centres, heaviest cluster first; fewer if there are fewer distinct points.
+ship_with_tasks(__name__)
 
-    The order of the points does not matter.
-    """
-    order = np.lexsort((weights, *points.T))
-    points, weights = points[order], weights[order]
-    random = np.random.default_rng(seed)
-    trials = [
-        _polish(points, weights, _spread_out(points, weights, k, random), _TRIAL_STEPS)
-        for _ in range(_ATTEMPTS)
-    ]
-    best = min(trials, key=lambda centres: _cost(points, weights, centres))
-    centres = _polish(points, weights, best, _POLISH_STEPS)
-    sizes = np.bincount(_nearest(points, centres), weights, len(centres))
-    return centres[np.argsort(-sizes, kind="stable")]
+_OVERSAMPLING_PASSES = 2
+_DRAWS_PER_CENTRE = 4
+_ATTEMPTS = 8
 
 
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Add centres one by one, each the best of a few points drawn by weighted squared distance."""
-    drawn, odds, gaps = [], weights, np.full(len(points), np.inf)
-    while len(drawn) < k and odds.sum() > 0:
-        draws = points[random.choice(len(points), _DRAWS_PER_CENTRE, p=odds / odds.sum())]
-        outcomes = np.minimum(gaps, np.square(points - draws[:, None]).sum(axis=2))
-        best = (outcomes * weights).sum(axis=1).argmin()
-        drawn.append(draws[best])
-        gaps = outcomes[best]
-        odds = weights * gaps
-    return np.array(drawn)
+def draws_per_pass(k: int) -> list[int]:
+    """How many candidates each pass adds. Their number depends on ``k`` alone."""
+    return [1] + [_DRAWS_PER_CENTRE * k] * _OVERSAMPLING_PASSES
 
 
-def _polish(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
-    """Move centres to their members' means, stopping short of a step that would empty one."""
-    masses = np.ascontiguousarray(points.T * weights)
-    populated = centres
-    for _ in range(steps):
-        labels = _nearest(points, centres)
-        sizes = np.bincount(labels, weights, len(centres))
-        if not sizes.all():
-            break
-        populated = centres
-        centres = np.column_stack([np.bincount(labels, mass) / sizes for mass in masses])
-        if np.array_equal(centres, populated):
-            break
-    return populated
+def race(coordinates: Iterable[str], odds: str, seed: int, number: int) -> str:
+    """An expression whose lowest values are a weighted draw without replacement, in one pass."""
+    # Nine decimals hide last-digit differences between two fits of the same scaling.
+    draw = uniform([str(number), *(f"rint({value} * 1e9D)" for value in coordinates)], seed)
+    return f"try_divide(-ln(1 - {draw}), {odds})"
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (np.square(centres).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
+def choose_centres(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` of the candidates, heaviest cluster first. Their order does not matter."""
+    order = np.lexsort(candidates.T)
+    candidates, weights = candidates[order], weights[order]
+    gaps = np.square(candidates[:, None] - candidates).sum(axis=2)
+    random = np.random.default_rng(seed)
+    attempts = [_spread_out(gaps, weights, k, random) for _ in range(_ATTEMPTS)]
+    best = min(attempts, key=lambda chosen: gaps[chosen].min(axis=0) @ weights)
+    sizes = np.bincount(gaps[best].argmin(axis=0), weights, len(best))
+    return candidates[best][np.argsort(-sizes, kind="stable")]
 
 
-def _cost(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
-    gaps = points - centres[_nearest(points, centres)]
-    return float((weights * np.square(gaps).sum(axis=1)).sum())
+def _spread_out(
+    gaps: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> list[int]:
+    """Add centres one by one, each the best of a few drawn by weighted squared distance."""
+    chosen, odds, nearest = [], weights, np.full(len(gaps), np.inf)
+    while len(chosen) < k and odds.sum() > 0:
+        draws = random.choice(len(gaps), _DRAWS_PER_CENTRE, p=odds / odds.sum())
+        chosen.append(draws[(np.minimum(nearest, gaps[draws]) @ weights).argmin()])
+        nearest = np.minimum(nearest, gaps[chosen[-1]])
+        odds = weights * nearest
+    return chosen

@@ -6,20 +6,21 @@ mean and variance, and a second scores the rows. A row alone in its cluster scor
 cluster has no silhouette.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortscope.functions.aggregates import WEIGHT, row_total, weighted_mean, weighted_sum
-from cohortscope.functions.sql import columns_of, named
+from cohortscope.functions.sql import named, quoted
 from cohortscope.operators.batches import (
     POINT,
     as_points,
@@ -34,8 +35,11 @@ from cohortscope.workspace import checkpoint, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
-LABELS_PER_PASS = 20_000
+LABELS_PER_TASK = 20_000
+ROWS_PER_TASK = 100_000
 
+# A row's mean distance to its own label, that label's size, and its distance to the nearest other.
+_TERMS = ("own", "size", "other")
 _MAX_DISTANCES_AT_ONCE = 4_000_000
 # Scores are cut to this many decimals, so that equal clusterings tie whatever the order of sums.
 _SCORE_DECIMALS = 12
@@ -83,23 +87,57 @@ def silhouette_by_cluster(assigned: DataFrame, columns: Sequence[str]) -> DataFr
 def silhouette_by_label(vectors: DataFrame, column: str, label: str) -> DataFrame:
     """Per non-null label its size ``n``, its mean ``silhouette`` and the ``overall`` mean.
 
-    Tasks hold at most ``LABELS_PER_PASS`` labels at a time; further labels take further passes.
+    Up to ``LABELS_PER_TASK`` labels are sent to the rows, which then need not move. More stay on
+    the executors, where each block of labels meets each block of rows.
     """
     labelled = weighted(vectors).select(label, column, WEIGHT).dropna(subset=[label])
-    terms = {"own": "0.0D", "size": "0.0D", "other": "double('inf')", "silhouette": "0.0D"}
-    scored = labelled.withColumns(columns_of(terms))
-    shapes = _label_shapes(labelled, column, label).toLocalIterator()
-    for number, block in enumerate(batched(shapes, LABELS_PER_PASS)):
-        compare = partial(_compare_with_labels, *map(np.array, zip(*sorted(block), strict=True)))
-        source = stage(scored) if number else scored
-        scored = map_vectors(source, column, list(terms), compare, len(block) == LABELS_PER_PASS)
-
-    figures = {"n": row_total(), "silhouette": weighted_mean("nanvl(silhouette, NULL)")}
-    per_label = checkpoint(scored.groupBy(label).agg(*named(figures)))
+    shapes = checkpoint(_label_shapes(labelled, column, label))
+    n_labels = shapes.count()
+    if n_labels <= LABELS_PER_TASK:
+        compare = partial(_compare_with_labels, *_label_arrays(shapes.toArrow()))
+        terms = map_vectors(labelled, column, _TERMS, compare)
+    else:
+        terms = _compare_in_blocks(labelled, shapes, math.ceil(n_labels / LABELS_PER_TASK))
+
+    inner = "try_divide(own * size, size - 1)"
+    score = f"coalesce(try_divide(other - {inner}, greatest({inner}, other)), 0)"
+    figures = {"n": row_total(), "silhouette": weighted_mean(score if n_labels > 1 else "NULL")}
+    per_label = checkpoint(terms.groupBy(label).agg(*named(figures)))
     overall = per_label.selectExpr("sum(silhouette * n) / sum(n)").first()[0]
     return per_label.withColumn("overall", F.lit(overall).cast("double"))
 
 
+def _compare_in_blocks(labelled: DataFrame, shapes: DataFrame, n_label_blocks: int) -> DataFrame:
+    """Each row's terms, from the smallest that it finds in any block of labels."""
+    label, column, _ = labelled.columns
+    rows = stage(labelled.withColumn("_id", F.monotonically_increasing_id()))
+    n_row_blocks = math.ceil(rows.count() / ROWS_PER_TASK)
+
+    def dealt(df: DataFrame, row_block: str, label_block: str) -> GroupedData:
+        blocks = {"_row_block": row_block, "_label_block": label_block}
+        return df.select("*", *named(blocks)).groupBy(*blocks)
+
+    def compare(block: pa.Table, labels: pa.Table) -> pa.Table:
+        if not len(block) or not len(labels):
+            return pa.table({})
+        matrix = np.stack(block[column].to_numpy()).astype(float)
+        terms = _compare_with_labels(*_label_arrays(labels), matrix, block)
+        return pa.table([*block.select([label, "_id", WEIGHT]), *terms], schema.names)
+
+    schema = rows.select(label, "_id", WEIGHT, *named(dict.fromkeys(_TERMS, "0D"))).schema
+    own, every = "int(pmod(xxhash64({}), {}))", "explode(sequence(0, {} - 1))"
+    left = dealt(rows, own.format("_id", n_row_blocks), every.format(n_label_blocks))
+    right = dealt(shapes, every.format(n_row_blocks), own.format(quoted(label), n_label_blocks))
+    smallest = named({term: f"min({term})" for term in _TERMS})
+    compared = left.cogroup(right).applyInArrow(compare, schema)
+    return compared.groupBy(label, "_id", WEIGHT).agg(*smallest)
+
+
+def _label_arrays(shapes: pa.Table) -> list[np.ndarray]:
+    ordered = shapes.sort_by(shapes.column_names[0])
+    return [np.array(values.to_pylist()) for values in ordered.columns[:4]]
+
+
 def _label_shapes(labelled: DataFrame, column: str, label: str) -> DataFrame:
     """Each label's size, mean vector and mean squared distance to that mean."""
     summary = Summarizer.metrics("mean", "variance").summary(array_to_vector(column), F.col(WEIGHT))
@@ -107,7 +145,9 @@ def _label_shapes(labelled: DataFrame, column: str, label: str) -> DataFrame:
     summaries = labelled.groupBy(label).agg(summary.alias("summary"), *weights)
     unbiased = F.aggregate(vector_to_array("summary.variance"), F.lit(0.0), F.try_add)
     variance = unbiased * F.expr("1 - squares / n / n")
-    return summaries.select(label, "n", vector_to_array("summary.mean"), variance)
+    return summaries.select(label, "n", vector_to_array("summary.mean"), variance).toDF(
+        label, "_n", "_mean", "_variance"
+    )
 
 
 def _silhouettes(own: np.ndarray, size: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -142,9 +182,9 @@ def _compare_with_labels(
     means: np.ndarray,
     variances: np.ndarray,
     matrix: np.ndarray,
-    batch: pa.RecordBatch,
+    batch: pa.RecordBatch | pa.Table,
 ) -> list[np.ndarray]:
-    """Update each row's running terms, and its silhouette, with one sorted block of labels."""
+    """Each row's ``_TERMS`` among one sorted block of labels; infinite where that has none."""
 
     def reach(slots: np.ndarray) -> np.ndarray:
         return np.square(matrix - means[slots]).sum(axis=1) + variances[slots]
@@ -153,10 +193,8 @@ def _compare_with_labels(
     slot = np.searchsorted(labels, row_labels).clip(max=len(labels) - 1)
     slot[labels[slot] != row_labels] = -1
     rival = _nearest_other(matrix, means, variances, slot)
-    own = np.where(slot < 0, batch["own"], reach(slot))
-    size = np.where(slot < 0, batch["size"], sizes[slot])
-    other = np.minimum(batch["other"], np.where(rival == slot, np.inf, reach(rival)))
-    return [own, size, other, _silhouettes(own, size, other)]
+    own, size = (np.where(slot < 0, np.inf, found) for found in (reach(slot), sizes[slot]))
+    return [own, size, np.where(rival == slot, np.inf, reach(rival))]
 
 
 def _nearest_other(

@@ -25,7 +25,9 @@ from cohortscope.operators.kmodes import (
     kmodes_modes,
     kmodes_refine,
 )
+from cohortscope.operators.kprototypes import kprototypes_sweep
 from cohortscope.operators.scaling import vector_assemble
+from cohortscope.operators.seeding import choose_centres
 from cohortscope.operators.vector_kmeans import complete_centres, vector_kmeans
 from cohortscope.small_tables import local_table
 from tests import brute_force
@@ -40,13 +42,6 @@ def plane(spark, points):
     return local_table(spark, np.asarray(points, float).tolist(), "x double, y double")
 
 
-@pytest.fixture
-def small_seeding_sample(monkeypatch):
-    """Leave most of the work to the passes over all rows, as on a large table."""
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 100)
-
-
-@pytest.mark.usefixtures("small_seeding_sample")
 def test_kmeans_finds_planted_clusters_however_the_rows_are_split(spark):
     table = plane(spark, POINTS)
     centres = np.array(kmeans_fit(table, XY, 3).prototypes)
@@ -55,6 +50,57 @@ def test_kmeans_finds_planted_clusters_however_the_rows_are_split(spark):
     assert_allclose(kmeans_fit(condense(table, XY).repartition(5), XY, 3).prototypes, centres)
 
 
+def test_every_iteration_is_one_step_from_a_start_among_the_points(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = plane(spark, POINTS)
+    fits = [kmeans_fit(table, XY, 5, max_iter=n) for n in range(3)]
+    start, first, second = (np.array(model.prototypes) for model in fits)
+    assert all(centre in POINTS.tolist() for centre in start.tolist())
+    assert_allclose(first, brute_force.member_means(POINTS, start))
+    assert_allclose(second, brute_force.member_means(POINTS, first))
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert_allclose(kmeans_fit(table.coalesce(1), XY, 5, max_iter=2).prototypes, second)
+
+
+def test_every_iteration_of_a_group_is_one_step_from_its_start(spark):
+    table = plane(spark, POINTS).selectExpr("x > 0 AS name", *XY)
+    start, first = (
+        np.array(sorted(kmeans_by_group(table, "name", XY, 3, max_iter=n).collect()))
+        for n in range(2)
+    )
+    for name in (0, 1):
+        own, points = start[:, 0] == name, POINTS[(POINTS[:, 0] > 0) == name]
+        assert all(centre in points.tolist() for centre in start[own, -2:].tolist())
+        assert_allclose(first[own, -2:], brute_force.member_means(points, start[own, -2:]))
+
+
+def test_a_centre_without_members_moves_to_the_worst_served_point(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "choose_centres", lambda *_: np.array([[0.0, 0.0], [99.0, 99.0]]))
+    assert kmeans_fit(plane(spark, [(0, 0), (0, 2), (9, 0)]), XY, 2).prototypes == [[0, 1], [9, 0]]
+
+
+def test_a_k_that_fails_does_not_stop_the_others(spark, monkeypatch):
+    def choose_unless_three(candidates, weights, k, seed):
+        if k == 3:
+            raise FloatingPointError("made up for the test")
+        return choose_centres(candidates, weights, k, seed)
+
+    monkeypatch.setattr(kmeans, "choose_centres", choose_unless_three)
+    sweep = kmeans_k_sweep(plane(spark, POINTS), XY, [0, 2, 3, 4], max_iter=2)
+    assert [k for k, score in sweep.silhouettes.items() if score is None] == [0, 3]
+    assert list(sweep.models) == [2, 4]
+
+
+def test_prototypes_weigh_numbers_and_levels_together(spark):
+    rows = [(0.0, "a"), (0.2, "a"), (0.1, None), (0.3, None), (0.2, None), (5.0, "a"), (5.4, "b")]
+    table = local_table(spark, [*rows, rows[-1]], "x double, y string")
+    fits = kprototypes_sweep(table, ["x"], ["y"], [3, 8], seed=1, max_iter=20)
+    ((model, cost),) = fits.values()
+    expected = [(0.1, "a", 2, 0.02), (0.2, None, 3, 0.02), (15.8 / 3, "b", 3, 1 + 0.32 / 3)]
+    assert_rows(model.summary(table).drop("cluster"), expected)
+    assert cost == pytest.approx(sum(row[-1] for row in expected))
+
+
 def test_the_sweep_finds_the_planted_number_and_agrees_with_mllib(spark):
     table = plane(spark, POINTS)
     sweep = kmeans_k_sweep(table, XY, range(1, 6))
@@ -69,7 +115,6 @@ def test_kmeans_with_few_distinct_points(spark):
     assert sorted(kmeans_fit(table, XY, 9).prototypes) == [[0, 0], [0, 1], [5, 5], [5, 6]]
 
 
-@pytest.mark.usefixtures("small_seeding_sample")
 def test_points_repeated_under_other_columns_do_not_upset_the_seeding(spark):
     rows = spark.range(20_000).selectExpr("id", "0 AS name", "double(id % 2) AS x", "0D AS y")
     table = condense(rows, rows.columns)
@@ -93,7 +138,7 @@ def test_ties_go_to_the_lowest_number_and_idle_centres_stay(spark):
     assert (model.iterations, kmeans_refine(table, start, max_iter=1).iterations) == (2, 1)
 
 
-@pytest.mark.usefixtures("small_seeding_sample", "join_strategy")
+@pytest.mark.usefixtures("join_strategy")
 def test_every_group_gets_its_own_model(spark):
     groups = {"hot": POINTS[:1400], None: POINTS[1300:] * 2, "copies": np.ones((50, 2))}
     rows = [(name, *point) for name, points in groups.items() for point in points.tolist()]
@@ -107,9 +152,9 @@ def test_every_group_gets_its_own_model(spark):
         assert_allclose(centres, brute_force.member_means(points, centres), atol=1e-4)
 
 
-@pytest.mark.parametrize("labels_per_pass", [1, 2, 3, 100])
-def test_silhouettes_do_not_depend_on_the_labels_per_pass(spark, monkeypatch, labels_per_pass):
-    monkeypatch.setattr(silhouette, "LABELS_PER_PASS", labels_per_pass)
+@pytest.mark.parametrize("labels_per_task", [1, 2, 3, 100])
+def test_silhouettes_do_not_depend_on_the_labels_per_task(spark, monkeypatch, labels_per_task):
+    monkeypatch.setattr(silhouette, "LABELS_PER_TASK", labels_per_task)
     rows = [("a", [0.0]), ("a", [1.0]), ("b", [4.0]), ("b", [6.0]), ("c", [20.0]), (None, [3.0])]
     table = local_table(spark, rows, "label string, vector array<double>")
     result = silhouette.silhouette_by_label(table, "vector", "label").orderBy("label")
@@ -117,6 +162,17 @@ def test_silhouettes_do_not_depend_on_the_labels_per_pass(spark, monkeypatch, la
     assert column(result, "silhouette")[2] == 0
 
 
+def test_thousands_of_labels_give_the_same_silhouettes_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "LABELS_PER_TASK", 500)
+    monkeypatch.setattr(silhouette, "ROWS_PER_TASK", 1500)
+    points, labels = np.random.default_rng(0).normal(size=(4500, 3)), np.arange(4500) % 2000
+    rows = zip(labels.tolist(), points.tolist(), strict=True)
+    table = local_table(spark, rows, "label int, vector array<double>")
+    result = silhouette.silhouette_by_label(table, "vector", "label").orderBy("label")
+    expected = np.bincount(labels, brute_force.silhouettes(points, labels)) / np.bincount(labels)
+    assert_allclose(column(result, "silhouette"), expected, atol=1e-9)
+
+
 def test_silhouettes_of_one_cluster_and_of_identical_clusters(spark):
     table = local_table(spark, [(0, 0.5), (0, 0.5), (1, 0.5), (1, 0.5)], "cluster int, x double")
     assert_rows(silhouette.silhouette_by_cluster(table, ["x"]), [(n, 2, 0.0, 0.0) for n in (0, 1)])
