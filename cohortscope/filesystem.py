@@ -2,7 +2,7 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -31,6 +31,18 @@ def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def input_files(df: DataFrame) -> DataFrame:
+    """The URI of every file that ``df`` reads, as ``path``. Unlike a scan, it has the empty ones.
+
+    This wraps the listing that Spark holds anyway; the paths are not copied into Python.
+    """
+    spark = df.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(uris, as_strings)
+    return DataFrame(listed.toDF(), spark).selectExpr("replace(value, ':///', ':/') AS path")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     filesystem, location = _resolve(spark, path)

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.operators.joins import ROW_OVERHEAD_BYTES, lookup_join
-from cohortscope.small_tables import local_table
-from cohortscope.workspace import stage
+from cohortscope.operators.joins import lookup_join
+from cohortscope.workspace import checkpoint, stage
+
+# Bands are 1/256 of their magnitude wide, so all 64-bit numbers fill fewer than 23,000.
+_BANDS_PER_E_FOLD = 256
 
 
 def sequential_id(df: DataFrame, order_by: Sequence[str], name: str = "rid") -> DataFrame:
@@ -18,22 +20,26 @@ def sequential_id(df: DataFrame, order_by: Sequence[str], name: str = "rid") ->
     """
     ranges = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     places = {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
-    return number_blocks(stage(ranges.withColumns(places)), "_range", "_index", name)
+    return number_blocks(stage(ranges.withColumns(places)), "_range", "_index", "_range", name)
 
 
-def number_blocks(stored: DataFrame, block: str, index: str, name: str = "rid") -> DataFrame:
+def number_blocks(
+    stored: DataFrame, block: str, index: str, leading: str, name: str = "rid"
+) -> DataFrame:
     """Turn an ``index`` that is consecutive within each block into one sequence from 1.
 
-    A block is what one task wrote from one piece of its input, and blocks follow each other in
-    ascending order. Only one size per block is collected. ``block`` and ``index`` are dropped.
+    A block is what one task wrote from one piece of its input. Blocks follow each other in
+    ascending order, which is first of all that of the whole number ``leading``. Their sizes are
+    summed within bands of that number, and then over the bounded number of bands; nothing is
+    collected. ``block`` and ``index`` are dropped.
     """
-    sizes = stored.groupBy(block).agg(F.min(index), F.count("*")).collect()
-    shifts, next_number = [], 1
-    for key, first_index, size in sorted(sizes):
-        shifts.append((key, next_number - first_index))
-        next_number += size
-    schema = f"{block} {dict(stored.dtypes)[block]}, _shift bigint"
-    lookup = local_table(stored.sparkSession, shifts, schema)
-    n_bytes = sum(len(str(shift)) + ROW_OVERHEAD_BYTES for shift in shifts)
-    shifted = lookup_join(stored, lookup, [block], lookup_bytes=n_bytes)
+    band = F.expr(f"signum({leading}) * floor(log1p(abs(double({leading}))) * {_BANDS_PER_E_FOLD})")
+    sizes = stored.groupBy(block).agg(F.min(index).alias("first"), F.count("*").alias("size"))
+    sizes = checkpoint(sizes.withColumn("band", band))
+    bands = sizes.groupBy("band").agg(F.sum("size").alias("size"))
+    before_band = F.sum("size").over(Window.orderBy("band")) - F.col("size")
+    in_band = F.sum("size").over(Window.partitionBy("band").orderBy(block)) - F.col("size")
+    banded = sizes.join(F.broadcast(bands.select("band", before_band.alias("before"))), "band")
+    shifts = banded.select(block, (F.col("before") + in_band + 1 - F.col("first")).alias("_shift"))
+    shifted = lookup_join(stored, shifts, [block])
     return shifted.withColumn(name, F.col(index) + F.col("_shift")).drop(block, index, "_shift")

@@ -1,11 +1,12 @@
 """Load a folder of delimited case files into one raw table."""
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope import registry
+from cohortscope.errors import InputError
 from cohortscope.functions.parsing import parse_identifier
 from cohortscope.functions.sql import named
 from cohortscope.operators.selection import preview_rows
@@ -20,15 +21,13 @@ from cohortscope.sources.headers import (
 from cohortscope.sources.sinks import require_separate, write_table
 from cohortscope.sources.text_files import DEFAULT_ENCODING
 
-log = logging.getLogger(__name__)
-
 _TEXT_COLUMNS = (registry.SEX, *registry.NUMERIC_INPUTS)
 _TEXT_SCHEMA = ", ".join(f"{column} string" for column in _TEXT_COLUMNS)
 RAW_COLUMNS = (registry.CASE_ID, *_TEXT_COLUMNS)
 RAW_SCHEMA = f"file_id bigint, {registry.CASE_ID} bigint, {_TEXT_SCHEMA}"
 
 
-def header_names(columns: tuple[str, ...]) -> list[str]:
+def header_names(columns: Sequence[str]) -> list[str]:
     """What senders call ``columns`` in their files."""
     return [column.upper() for column in columns]
 
@@ -37,7 +36,7 @@ WANTED_NAMES = header_names(registry.NUMERIC_INPUTS)
 
 
 def scan_case_files(
-    files: DelimitedFiles, columns: tuple[str, ...] = RAW_COLUMNS, with_origin: bool = False
+    files: DelimitedFiles, columns: Sequence[str] = RAW_COLUMNS, with_origin: bool = False
 ) -> DataFrame:
     """The records of the files. All values stay text, except the record number."""
     names = dict(zip(columns, header_names(columns), strict=True))
@@ -45,37 +44,46 @@ def scan_case_files(
     return records.withColumn(registry.CASE_ID, F.expr(parse_identifier(registry.CASE_ID)))
 
 
-def file_statuses(files: DelimitedFiles) -> DataFrame:
+def file_statuses(files: DelimitedFiles, wanted: Sequence[str] = WANTED_NAMES) -> DataFrame:
     """Per extract its ``path``, whether it is loaded or rejected, and the names it is missing."""
-    missing = missing_from(WANTED_NAMES)
-    return (
-        files.dialects.groupBy("file_id", "names")
-        .agg(F.min("path").alias("path"))
-        .selectExpr(
-            "file_id",
-            "path",
-            f"IF({has_any(WANTED_NAMES)}, 'loaded', 'rejected') AS status",
-            f"size({missing}) AS n_missing",
-            f"array_join({missing}, ' ') AS missing",
-        )
+    return files.extracts.selectExpr(
+        "file_id",
+        "path",
+        f"IF({has_any(wanted)}, 'loaded', 'rejected') AS status",
+        f"size({missing_from(wanted)}) AS n_missing",
+        f"array_join({missing_from(wanted)}, ' ') AS missing",
     )
 
 
-def load_raw_table(files: DelimitedFiles, path: str, with_origin: bool = False) -> DataFrame:
-    """Replace the Parquet table at ``path`` by the records of all usable files, and return it."""
-    records = scan_case_files(usable_files(files, WANTED_NAMES), with_origin=with_origin)
-    table = write_table(records, path)
-    for row in preview_rows(table.select("file_id", *RAW_COLUMNS)).collect():
-        log.info("first records: %s", row)
-    return table
+def complete_files(files: DelimitedFiles, columns: Sequence[str], what: str) -> DelimitedFiles:
+    """The files that have all of ``columns``; fail if there is none, calling them ``what``."""
+    names = header_names(columns)
+    complete = files.where(f"size({missing_from(names)}) = 0")
+    if complete.is_empty():
+        raise InputError(f"no {what} has all of the columns {', '.join(names)}")
+    return complete
+
+
+def load_raw_table(
+    files: DelimitedFiles,
+    path: str,
+    inputs: Sequence[str] = registry.NUMERIC_INPUTS,
+    with_origin: bool = False,
+) -> DataFrame:
+    """Replace the table at ``path`` by the records of all files with any of ``inputs``."""
+    columns = list(dict.fromkeys([*RAW_COLUMNS, *inputs]))
+    usable = usable_files(files, header_names(inputs))
+    return write_table(scan_case_files(usable, columns, with_origin), path)
 
 
 def ingest_case_files(
     spark: SparkSession, input_dir: str, table_path: str, encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:
-    """Load ``input_dir`` into a raw table, and report what each extract put into it."""
+    """Load ``input_dir`` into a raw table, show five rows of it and report on each extract."""
     require_separate(spark, input_dir, table_path)
     files = csv_dialect_detect(spark, input_dir, encoding)
     figures = {"n_rows": "count(*)", "n_with_edad": f"count({registry.AGE})"}
-    counts = load_raw_table(files, table_path).groupBy("file_id").agg(*named(figures))
+    table = load_raw_table(files, table_path)
+    preview_rows(table).show()
+    counts = table.groupBy("file_id").agg(*named(figures))
     return file_statuses(files).join(counts, "file_id", "left").fillna(0, list(figures))

@@ -1,6 +1,9 @@
 """Settings for a session of one's own. The library also runs in any session it is handed."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 # The jobs issue many short queries on condensed tables, so the fixed cost of a query matters.
 LOW_OVERHEAD_SETTINGS = {
@@ -16,3 +19,23 @@ LOW_OVERHEAD_SETTINGS = {
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with those settings. Master, memory and folders are left to the deployment."""
     return SparkSession.builder.appName(app_name).config(map=LOW_OVERHEAD_SETTINGS)
+
+
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. The caller's own are never changed."""
+    session = spark.newSession()
+    present = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if present.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def move_to(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The same table or stream, for further steps to run under another session's settings."""
+    name = f"moved_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -1,49 +1,19 @@
-"""Restore delimited files from an archive table that holds one row per line."""
+"""Restore files from a table that holds one row per line."""
 
 from pyspark.sql import DataFrame
 
-from cohortscope.functions.sql import named
-from cohortscope.operators.joins import lookup_join
-from cohortscope.workspace import checkpoint
 
-# Parts are sized to give every core a few, within these limits.
-_PARTS_PER_CORE = 4
-_MIN_PART_LINES = 50_000
-_MAX_PART_LINES = 5_000_000
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Write each ``file_id``'s ``line_text`` in ``line_no`` order into the new ``folder``."""
+    in_parts(lines).write.partitionBy("file_id").text(folder, compression="none")
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
-    """Write each ``file_id``'s ``line_text`` in ``line_no`` order into the new ``folder``.
+def in_parts(lines: DataFrame) -> DataFrame:
+    """``file_id`` and ``line_text``, dealt to the tasks in consecutive runs of equally many lines.
 
-    One task writes one file. So that a huge extract does not go through a single task, it is cut
-    into consecutive parts that each begin with its header, as in any folder of CSV parts.
+    So a huge extract does not go through one task, whatever gaps its line numbers have. Written by
+    ``file_id``, its parts in the order of their names are the extract, byte for byte.
     """
-    figures = {
-        "n_lines": "count(*)",
-        "first_no": "min(line_no)",
-        "span": "double(max(line_no)) - min(line_no) + 1",
-    }
-    files = checkpoint(lines.groupBy("file_id").agg(*named(figures)))
-    total, longest = (n or 0 for n in files.selectExpr("sum(n_lines)", "max(n_lines)").first())
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines_per_part is None:
-        share = total // (_PARTS_PER_CORE * cores)
-        lines_per_part = min(max(share, _MIN_PART_LINES), _MAX_PART_LINES)
-
-    if longest <= lines_per_part:
-        placed = lines.selectExpr("string(file_id) AS file_id", "line_no", "line_text")
-    else:
-        files = files.selectExpr("*", f"ceil(n_lines / {lines_per_part}) AS n_parts")
-        placed = _cut_into_parts(lines, files.where("n_parts > 1"))
-    in_order = placed.repartition(cores, "file_id").sortWithinPartitions("file_id", "line_no")
-    in_order.drop("line_no").write.partitionBy("file_id").text(folder, compression="none")
-
-
-def _cut_into_parts(lines: DataFrame, long_files: DataFrame) -> DataFrame:
-    own_part = "least(floor((double(line_no) - first_no) / span * n_parts), n_parts - 1)"
-    parts = f"IF(line_no = first_no, sequence(0, n_parts - 1), array({own_part}))"
-    cut = lookup_join(lines, long_files, ["file_id"], "left").selectExpr(
-        "*", f"explode({parts}) AS part"
-    )
-    part_name = "concat_ws('.', file_id, lpad(part, 9, '0')) AS file_id"
-    return cut.selectExpr(part_name, "line_no", "line_text")
+    order = ["file_id", "line_no"]
+    ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranges.select("file_id", "line_text")

@@ -9,17 +9,24 @@ are split among tasks, and lines are not shuffled while the layouts fit in a bro
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortscope.functions.sql import array, literal, named
 from cohortscope.operators.cleaning import evaluate_once
 from cohortscope.operators.joins import lookup_join
 from cohortscope.operators.numbering import number_blocks
 from cohortscope.sources.headers import DELIMITERS, DelimitedFiles, position_of
+from cohortscope.sources.text_files import with_mark_if
 
 ROW_ID = "rid"
 
-# A delimiter, written #, and the field after it: what quotes enclose, if anything, then the rest.
-_FIELD = r'\#(?:"([^"]*+(?:""[^"]*+)*+)")?+([^#]*+)'
+# A delimiter, written #, and the field after it. Enclosing quotes are dropped here if there is no
+# quote between them, and else kept. Anything after them belongs to the field too.
+_FIELD = r'\#(?:"([^"]*+)"(?!")|("[^"]*+(?:""[^"]*+)++"))?+([^#]*+)'
+# In a field that kept its quotes: the text up to the next one, and its double if it has one.
+_UP_TO_QUOTE = r'(?:(?<=\n)"|\G(?<="))([^"\n]*+)"("?)'
+# The comparison settles nearly every line without a pattern match.
+_HAS_CONTENT = r"(raw >= '!' OR raw NOT RLIKE '\\A[ \t]*+\r?\\z')"
 
 
 def csv_scan_typed(
@@ -34,14 +41,14 @@ def csv_scan_typed(
     positions = array(position_of(literal(name)) for name in columns.values())
     outputs = {name: f"nullif(get(fields, positions[{i}]), '')" for i, name in enumerate(columns)}
     if with_origin:
-        outputs["source_block"] = "struct(file_id, path, block_start)"
+        outputs["source_block"] = "struct(file_id, part, block_start)"
         outputs["source_index"] = "source_index"
     return scan_fields(files, positions=positions).select("file_id", *named(outputs))
 
 
 def number_records(stored: DataFrame) -> DataFrame:
     """Number a stored scan from 1 in file and line order, however the files were split."""
-    return number_blocks(stored, "source_block", "source_index", ROW_ID)
+    return number_blocks(stored, "source_block", "source_index", "source_block.file_id", ROW_ID)
 
 
 def scan_fields(files: DelimitedFiles, **per_file: str) -> DataFrame:
@@ -50,18 +57,21 @@ def scan_fields(files: DelimitedFiles, **per_file: str) -> DataFrame:
     A record is any line after the header that holds more than spaces and tabs.
     """
     per_file["mark"] = f"{literal(DELIMITERS)}[delimiter]"
-    layouts = files.dialects.select("path", "file_id", *named(per_file))
-    # The comparison settles nearly every line without a pattern match.
-    records = files.text.later_lines().where(r"line >= '!' OR line RLIKE '[^ \t]'")
-    records = records.selectExpr("*", "monotonically_increasing_id() AS source_index")
-    records = lookup_join(records, layouts, ["path"]).selectExpr("*", f"{_split_line()} AS fields")
-    return evaluate_once(records, ["fields"])
+    layouts = files.dialects.select("path", "file_id", "part", "has_bom", *named(per_file))
+    # Numbering after this filter and before the next leaves no gaps within a split.
+    lines = files.text.lines.where(f"opens OR {_HAS_CONTENT}")
+    lines = lines.withColumn("source_index", F.monotonically_increasing_id())
+    lines = lookup_join(lines, layouts, ["path"], lookup_bytes=files.dialect_bytes)
+    records = lines.where(f"NOT opens OR part > 0 AND (has_bom OR {_HAS_CONTENT})")
+    records = records.withColumn("line", F.expr(files.text.decoded(with_mark_if("has_bom"))))
+    return evaluate_once(records.selectExpr("*", f"{_split_line()} AS fields"), ["fields"])
 
 
 def _split_line() -> str:
-    """Split ``line`` at ``mark``. With quotes, fields first go on lines of their own, unquoted."""
+    """Split ``line`` at ``mark``. With quotes, fields first go on lines of their own."""
     plain = r"split(line, '\\' || mark)"
     pattern = f"replace({literal(_FIELD)}, '#', mark)"
-    one_per_line = rf"substr(regexp_replace(mark || line, {pattern}, '\n$1$2'), 2)"
-    unquoted = rf"""split(replace({one_per_line}, '""', '"'), '\n')"""
-    return f"""IF(contains(line, '"'), {unquoted}, {plain})"""
+    one_per_line = rf"regexp_replace(mark || line, {pattern}, '\n$1$2$3')"
+    undoubled = f"regexp_replace({one_per_line}, {literal(_UP_TO_QUOTE)}, '$1$2')"
+    unquoted = f"""IF(contains(line, '""'), {undoubled}, {one_per_line})"""
+    return rf"""IF(contains(line, '"'), split(substr({unquoted}, 2), '\n'), {plain})"""

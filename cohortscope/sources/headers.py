@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.errors import InputError
 from cohortscope.functions.sql import array, columns_of, literal, struct
+from cohortscope.operators.joins import measured_bytes
 from cohortscope.sources.text_files import DEFAULT_ENCODING, TextFiles
 from cohortscope.workspace import checkpoint
 
@@ -19,18 +20,18 @@ DELIMITERS = {"comma": ",", "semicolon": ";", "pipe": "|", "tab": "\t"}
 class DelimitedFiles:
     """Those of some text files that have a row in ``dialects``.
 
-    Its columns are ``path``, ``file_id``, ``has_bom``, ``delimiter``, ``n_fields`` and the cleaned
-    ``names``. Files in a folder named ``file_id=N`` are parts of extract N; any other file is an
-    extract of its own, identified by a hash of its path.
+    Its columns are ``path``, ``file_id``, ``part`` and ``has_bom``, and from the header of the
+    file's extract ``delimiter``, ``n_fields`` and the cleaned ``names``.
     """
 
     text: TextFiles
     dialects: DataFrame
+    dialect_bytes: int
 
     @property
     def extracts(self) -> DataFrame:
         """The dialects with one row per extract, however many parts it has."""
-        return self.dialects.drop("path").distinct()
+        return self.dialects.where("part = 0")
 
     def where(self, condition: str) -> Self:
         """The files whose dialect meets ``condition``."""
@@ -49,7 +50,10 @@ def csv_dialect_detect(
     The delimiter is the one that splits that line into most fields, outside double quotes.
     """
     text = TextFiles(spark, [paths] if isinstance(paths, str) else sorted(set(paths)), encoding)
-    return DelimitedFiles(text, checkpoint(_with_names(_with_file_id(text.first_lines()))))
+    header = f"max(IF(part = 0, {text.decoded('first_line')}, NULL)) OVER (PARTITION BY file_id)"
+    parts = text.parts().selectExpr("path", "file_id", "part", "has_bom", f"{header} AS header")
+    dialects = checkpoint(_with_names(parts))
+    return DelimitedFiles(text, dialects, measured_bytes(dialects))
 
 
 def csv_header_normalize(files: DelimitedFiles) -> DataFrame:
@@ -92,12 +96,6 @@ def position_of(name: str) -> str:
     return f"int(nullif(array_position(names, {name}), 0) - 1)"
 
 
-def _with_file_id(files: DataFrame) -> DataFrame:
-    numbered_folder = literal(r"/file_id=(-?\d+)[^/]*/[^/]+\z")
-    number = f"try_cast(nullif(regexp_extract(path, {numbered_folder}), '') AS bigint)"
-    return files.selectExpr("*", f"coalesce({number}, xxhash64(path)) AS file_id")
-
-
 def _with_names(files: DataFrame) -> DataFrame:
     """Split the header by every delimiter, and keep the first split that has most fields."""
     splits = {name: _split_outside_quotes(mark) for name, mark in DELIMITERS.items()}

@@ -44,7 +44,7 @@ class InferredFiles:
             typed[name] = f"cast(nullif(get(fields, {column.pos}), '') AS {column.data_type})"
         parts = self.files.dialects.where(chosen)
         paths = [as_pattern(part.path) for part in collect_small(parts, "parts")]
-        extract = DelimitedFiles(replace(self.files.text, paths=paths), parts)
+        extract = replace(self.files, text=replace(self.files.text, paths=paths), dialects=parts)
         return scan_fields(extract).select(*named(typed))
 
 

@@ -5,9 +5,9 @@ anything but Spark's output is refused, and a failed write raises.
 """
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortscope import filesystem
@@ -35,6 +35,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     _replacing(df, path).csv(path, **_CSV_OPTIONS)
 
 
+def write_text_by(lines: DataFrame, path: str, by: str) -> None:
+    """Write a column of lines as plain files, in a folder for each value of ``by``."""
+    _replacing(lines, path).partitionBy(by).text(path, compression="none")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back an export or a report."""
     return spark.read.csv(path, schema=schema, **_CSV_OPTIONS)
@@ -60,11 +65,11 @@ def require_separate(spark: SparkSession, input_dir: str, output_dir: str) -> No
 
 def require_stored_outside(table: DataFrame, output_dir: str) -> None:
     """Fail if ``table`` is read from inside ``output_dir``, where results could replace it."""
-    spark = table.sparkSession
-    inside = filesystem.qualified(spark, output_dir) + "/"
-    for folder in {unquote(path).rpartition("/")[0] for path in table.inputFiles()}:
-        if f"{filesystem.qualified(spark, folder)}/".startswith(inside):
-            raise InputError(f"the input {folder} lies inside the output folder {output_dir}")
+    inside = filesystem.qualified(table.sparkSession, output_dir) + "/"
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    found = filesystem.input_files(table).where(path.startswith(inside)).select(path).first()
+    if found:
+        raise InputError(f"the input {found[0]} lies inside the output folder {output_dir}")
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:

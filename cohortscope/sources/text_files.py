@@ -1,150 +1,138 @@
-"""Many text files, each read as a first line and the lines after it."""
+"""Many text files as lines that know their place. Spark's own reader does all the work.
+
+A line ends at a line feed and nowhere else. The files in a folder named ``file_id=N`` are the parts
+of extract N, which they give when joined in the order of their names. Any other file is an extract
+of its own, identified by a hash of its path.
+"""
 
-import logging
 import re
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
-from itertools import pairwise
-from urllib.parse import unquote, urlsplit
+from functools import cached_property
+from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortscope import filesystem
 from cohortscope.errors import InputError
-from cohortscope.workspace import ship_with_tasks
-
-log = logging.getLogger(__name__)
-ship_with_tasks(__name__)
+from cohortscope.functions.sql import literal, named
+from cohortscope.session import move_to, private_session
 
 DEFAULT_ENCODING = "UTF-8"
-# Hadoop's URI schemes that PyArrow knows under another name.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # How bytes become text, by encoding name without case and hyphens. Bad bytes are not an error.
 _DECODERS = {
-    "utf8": "make_valid_utf8(string({}))",
+    "utf8": "make_valid_utf8({})",
     "latin1": "decode(binary({}), 'ISO-8859-1')",
     "iso88591": "decode(binary({}), 'ISO-8859-1')",
 }
-_BOM = "X'EFBBBF'"
-_PATH = "_metadata.file_path AS path"
-_FILES_PER_TASK = 64
-_CHUNK_BYTES = 16 * 1024
-# Spark packs small files into tasks by number, largest first, so the first task can get most of
-# the bytes. Scanning each of these size classes separately keeps tasks even.
-_SIZE_CLASSES = (2**63 - 1, 4 * 1024**2, 1024**2, 0)
+# The file name endings by which Spark decompresses, and what they stand for.
+_COMPRESSIONS = {
+    "bz2": "bzip2",
+    "deflate": "deflate",
+    "gz": "gzip",
+    "gzip": "gzip",
+    "lz4": "lz4",
+    "snappy": "snappy",
+    "zst": "zstd",
+    "zstd": "zstd",
+}
+_BOM = "﻿"
+# If opening a file counts as a whole split, no task gets more than one.
+_ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": str(2**40)}
+# Spark numbers a task's rows in the low bits of their ids.
+_ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """The non-empty files under ``paths``. Rows name their file by its URI in ``path``."""
+    """The files under ``paths``. Rows name their file by its URI in ``path``."""
 
     spark: SparkSession
     paths: list[str]
     encoding: str = DEFAULT_ENCODING
 
-    def first_lines(self) -> DataFrame:
-        """Per file ``has_bom``, and its first line without that byte order mark as ``header``.
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Every line's bytes as ``raw``, with its ``index`` in the split from ``block_start``.
 
-        Spark's text reader can neither stop after one line per file nor show the mark. So tasks
-        open the files with PyArrow and read a few kilobytes of each, however large they are. On
-        storage that PyArrow cannot reach, a full text scan gives the same answer.
-        """
-        marked = f"startswith(line, {_BOM})"
-        header = self._decoded(f"IF({marked}, substr(line, length({_BOM}) + 1), line)")
-        listing = self._load("binaryFile").selectExpr(_PATH)
-        n_files, any_file = listing.selectExpr("count(*)", "min(path)").first()
-        try:
-            _fetch([any_file] if n_files else [])
-        except (OSError, pa.ArrowException) as error:
-            log.warning("PyArrow cannot open the files, so they are scanned for headers: %s", error)
-            lines = self._scan_first_lines()
-        else:
-            in_lots = listing.coalesce(1 + n_files // _FILES_PER_TASK)
-            lines = in_lots.mapInArrow(_add_first_lines, "path string, line binary")
-        return lines.selectExpr("path", f"{marked} AS has_bom", f"{header} AS header")
-
-    def later_lines(self) -> DataFrame:
-        """Every other ``line``, with the ``block_start`` of the piece of file that a task read.
-
-        Spark has no expression for a row's place in its file, and a line's text does not tell,
-        since headers recur. So one number per row goes to Python, which marks where files begin.
+        A task reads one split, so its row count is the place in that split, and ``opens`` marks the
+        first line of a file. Spark takes a byte order mark off that line.
         """
-        text = self._load("text")
-        scans = [
-            text.where(f"_metadata.file_size >= {low} AND _metadata.file_size < {high}").selectExpr(
-                _PATH, "_metadata.file_block_start AS block_start", "value"
-            )
-            for high, low in pairwise(_SIZE_CLASSES)
-        ]
-        changes = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
-        opening = F.expr("IF(block_start = 0, xxhash64(path), 0)")
-        marked = reduce(DataFrame.union, scans).withColumn("is_first", changes(opening))
-        later = marked.where("block_start > 0 OR NOT is_first")
-        return later.selectExpr("path", "block_start", f"{self._decoded('value')} AS line")
-
-    def _load(self, source: str, **options: str) -> DataFrame:
+        reader = private_session(self.spark, _ONE_SPLIT_PER_TASK).read
         try:
-            return self.spark.read.load(self.paths, source, recursiveFileLookup=True, **options)
+            text = reader.text(self.paths, lineSep="\n", recursiveFileLookup=True)
         except AnalysisException as error:
             raise InputError(f"cannot read the input: {error.getMessage()}") from error
+        placed = text.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_size AS size",
+            "_metadata.file_block_start AS block_start",
+            f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS index",
+            "value AS raw",
+        )
+        return move_to(self.spark, placed.selectExpr("*", "block_start + index = 0 AS opens"))
 
-    def _decoded(self, raw: str) -> str:
-        decoder = _DECODERS.get(self.encoding.lower().replace("-", ""))
-        if decoder is None:
-            raise InputError(f"encoding must be UTF-8 or Latin-1, not {self.encoding}")
-        return decoder.format(raw)
+    def parts(self) -> DataFrame:
+        """Per file its ``file_id``, ``part`` from 0, ``compression``, ``first_line``, ``has_bom``.
 
-    def _scan_first_lines(self) -> DataFrame:
-        """Here a byte order mark shows as bytes of the file that no line accounts for."""
-        lines = self._load("text", lineSep="\n").selectExpr(
-            _PATH,
-            "_metadata.file_size AS size",
-            "binary(value) AS line",
-            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        A byte order mark shows as bytes of the file that no line accounts for. For a compressed
+        file that cannot be told, and ``has_bom`` is null. An empty file has an empty first line.
+        """
+        firsts = self.lines.groupBy("path", "size", F.expr("IF(opens, raw, '')").alias("line"))
+        counted = firsts.agg(F.sum(F.octet_length("raw") + 1).alias("n_bytes"))
+        listed = filesystem.input_files(self.lines).selectExpr("path", "0L", "''", "0L")
+        figures = {"size": "max(size)", "n_bytes": "sum(n_bytes)", "first_line": "max(line)"}
+        files = counted.union(listed).groupBy("path").agg(*named(figures))
+        compression = f"{literal(_COMPRESSIONS)}[lower(substring_index(path, '.', -1))]"
+        return number_parts(files).selectExpr(
+            "path",
+            "file_id",
+            "part",
+            f"coalesce({compression}, 'none') AS compression",
+            "first_line",
+            f"IF({compression} IS NULL, size > n_bytes, NULL) AS has_bom",
         )
-        mark = f"IF(size > sum(length(line) + 1), {_BOM}, X'')"
-        line = f"concat({mark}, binary(substring_index(string(min_by(line, place)), '\\r', 1)))"
-        return lines.groupBy("path", "size").agg(F.expr(line).alias("line"))
 
+    def decoded(self, raw: str) -> str:
+        """The expression for the text of a raw line, without the CR of a CRLF."""
+        return decode(without_carriage_return(raw), self.encoding)
+
+
+def number_parts(files: DataFrame) -> DataFrame:
+    """Add ``file_id`` and ``part`` to each ``path`` of some ``size``. Empty parts come last."""
+    numbered_folder = literal(r"/file_id=(-?\d+)/[^/]+\z")
+    number = f"try_cast(nullif(regexp_extract(path, {numbered_folder}), '') AS bigint)"
+    identified = files.selectExpr("*", f"coalesce({number}, xxhash64(path)) AS file_id")
+    in_order = Window.partitionBy("file_id").orderBy(F.col("size") == 0, F.length("path"), "path")
+    return identified.withColumn("part", F.row_number().over(in_order) - 1)
 
-def as_pattern(uri: str) -> str:
-    """Turn a listed URI into the path pattern that makes Spark read exactly that file."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
+def extract_of(uri: str) -> str:
+    """The folder of the extract that a file is part of, or the file if it is a whole one."""
+    return re.sub(r"(/file_id=-?\d+)/[^/]+\Z", r"\1", uri)
 
-def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    previous = None
-    for batch in batches:
-        values = batch.to_numpy()
-        yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
-        previous = values[-1]
 
+def with_mark_if(condition: str) -> str:
+    """The expression for ``raw``, with the byte order mark that Spark took off given back."""
+    return f"IF(opens AND {condition}, {literal(_BOM)} || raw, raw)"
 
-def _add_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("line", pa.array(_fetch(batch["path"].to_pylist()), pa.binary()))
 
+def without_carriage_return(raw: str) -> str:
+    """The expression for a raw line without one CR at its end."""
+    shortened = f"string(substr(binary({raw}), 1, octet_length({raw}) - 1))"
+    return f"IF(endswith({raw}, '\\r'), {shortened}, {raw})"
 
-def _fetch(uris: Sequence[str]) -> list[bytes]:
-    connect, lines = cache(FileSystem.from_uri), []
-    for scheme, authority, path, *_ in map(urlsplit, uris):
-        client, root = connect(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-        with client.open_input_stream(root.rstrip("/") + unquote(path)) as stream:
-            lines.append(_read_line(stream))
-    return lines
 
+def decode(raw: str, encoding: str) -> str:
+    """The expression for raw bytes as text."""
+    decoder = _DECODERS.get(encoding.lower().replace("-", ""))
+    if decoder is None:
+        raise InputError(f"encoding must be UTF-8 or Latin-1, not {encoding}")
+    return decoder.format(raw)
 
-def _read_line(stream: pa.NativeFile) -> bytes:
-    pieces = []
-    while chunk := stream.read(_CHUNK_BYTES):
-        piece, *rest = re.split(rb"[\r\n]", chunk, maxsplit=1)
-        pieces.append(piece)
-        if rest:
-            break
-    return b"".join(pieces)
+
+def as_pattern(uri: str) -> str:
+    """Turn a listed URI into the path pattern that makes Spark read exactly that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

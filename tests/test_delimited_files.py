@@ -1,6 +1,7 @@
 """Reading mixed delimited files. Their contents, broken ones too, are made up for the tests."""
 
 import gzip
+import zlib
 from datetime import date
 
 import pytest
@@ -8,7 +9,6 @@ import pytest
 from cohortscope.errors import InputError
 from cohortscope.plans.ingest import ingest_case_files
 from cohortscope.small_tables import local_table
-from cohortscope.sources import text_files
 from cohortscope.sources.archive import restore_files
 from cohortscope.sources.delimited import csv_scan_typed, number_records
 from cohortscope.sources.headers import csv_dialect_detect, schema_reconcile
@@ -30,14 +30,11 @@ HEADERS = {
 }
 
 
-@pytest.mark.parametrize("arrow_scheme", ["file", "unreachable"])
-def test_dialects(spark, tmp_path, monkeypatch, caplog, arrow_scheme):
-    monkeypatch.setitem(text_files.ARROW_SCHEMES, "file", arrow_scheme)
+def test_dialects(spark, tmp_path):
     folder = write_files(tmp_path, {f"{n}.csv": text for n, text in enumerate(HEADERS)})
     dialects = csv_dialect_detect(spark, folder).dialects
     assert_rows(dialects.select("delimiter", "has_bom", "names"), HEADERS.values())
     assert len(set(column(dialects, "file_id"))) == len(HEADERS)
-    assert ("scanned for headers" in caplog.text) == (arrow_scheme == "unreachable")
 
 
 def test_columns_are_matched_by_name_in_any_kind_of_file(spark, tmp_path):
@@ -54,6 +51,16 @@ def test_columns_are_matched_by_name_in_any_kind_of_file(spark, tmp_path):
     assert_rows(records.drop("file_id"), expected)
 
 
+def test_only_line_feeds_end_lines_and_only_enclosed_quotes_are_undoubled(spark, tmp_path):
+    files = {
+        "a.csv": 'EDAD,SEXO\n"a\rb",M""x\n1\r2,"""\r"\r\n"",""""""\n3,F\r\r\n',
+        "b.csv.deflate": zlib.compress(b"SEXO;EDAD\r\n1;47\r\n"),
+    }
+    records = csv_scan_typed(csv_dialect_detect(spark, write_files(tmp_path, files)), COLUMNS)
+    expected = [("a\rb", 'M""x'), ("1\r2", '"\r'), (None, '""'), ("3", "F\r"), ("47", "1")]
+    assert_rows(records.drop("file_id"), expected)
+
+
 def test_latin_1(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "AÑO;X\n45 años;1\n".encode("latin1")})
     records = csv_scan_typed(csv_dialect_detect(spark, folder, "latin1"), {"year": "AÑO"})
@@ -70,9 +77,9 @@ def test_a_split_file_loses_only_its_header_and_keeps_its_line_order(spark, tmp_
         "file_id=2/a.csv": "\n".join(["EDAD", *ages[:2000]]),
         "file_id=10/a.csv": "\n".join(["EDAD;X", *ages[2000:]]),
     }
-    found = csv_dialect_detect(spark, write_files(tmp_path, files))
     settings({"spark.sql.files.maxPartitionBytes": "1500"})
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    found = csv_dialect_detect(spark, write_files(tmp_path, files))
+    assert found.text.lines.where("block_start > 0").count() > 2000
     numbered = number_records(stage(csv_scan_typed(found, COLUMNS, with_origin=True)))
     assert_rows(numbered.select("rid", "age"), enumerate(ages, 1))
 
@@ -86,14 +93,21 @@ def test_restored_files_are_the_archived_lines(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("join_strategy")
-def test_a_long_extract_is_restored_in_parts_that_read_as_one(spark, tmp_path):
-    lines = [(1, -5, "EDAD"), *((1, n, str(n)) for n in range(95)), (2, 1, "EDAD"), (2, 2, "95")]
-    folder = str(tmp_path / "out")
-    restore_files(local_table(spark, lines, LINES), folder, lines_per_part=8)
-    found = csv_dialect_detect(spark, folder)
-    assert (found.dialects.count(), found.extracts.count()) == (13, 2)
+def test_a_long_extract_is_restored_in_even_parts_that_read_as_one(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ages = [f"\ufeff{n}" for n in range(400)]
+    lines = [(1, -5, "EDAD"), *((1, n + n // 399 * 10**18, age) for n, age in enumerate(ages))]
+    archive = local_table(spark, [*lines, (2, 1, "X;EDAD"), (2, 2, ";7")], LINES)
+    restore_files(archive, str(tmp_path / "f"))
+    parts = [path.read_text("utf-8") for path in sorted(tmp_path.glob("f/file_id=1/*.txt"))]
+    assert "".join(parts) == "".join(f"{text}\n" for _, _, text in lines)
+    assert len(parts) == 8
+    assert max(part.count("\n") for part in parts) < 70
+
+    found = csv_dialect_detect(spark, str(tmp_path))
+    assert (found.dialects.count(), found.extracts.count()) == (9, 2)
     numbered = number_records(stage(csv_scan_typed(found, COLUMNS, with_origin=True)))
-    expected = [(1 + n // 95, str(n), n + 1) for n in range(96)]
+    expected = [(1 + n // 400, age, n + 1) for n, age in enumerate([*ages, "7"])]
     assert_rows(numbered.select("file_id", "age", "rid"), expected)
 
 
@@ -112,6 +126,13 @@ def test_records_come_in_the_inferred_types(spark, tmp_path):
         inferred.records(3)
 
 
+def test_an_ingest_shows_five_rows_and_reports_an_empty_file(spark, tmp_path, capsys):
+    folder = write_files(tmp_path / "in", {"a é.csv": "EDAD\n" + "forty\n" * 9, "e é.csv": ""})
+    report = ingest_case_files(spark, folder, str(tmp_path / "raw"))
+    assert capsys.readouterr().out.count("forty") == 5
+    assert_rows(report.select("status", "n_rows"), [("loaded", 9), ("rejected", 0)])
+
+
 def test_a_second_ingest_replaces_the_table(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": "EDAD,UCI\n1,2\n,2\n", "b.csv": "FOLIO\n1\n"})
     for _ in range(2):

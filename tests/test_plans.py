@@ -56,8 +56,8 @@ def test_row_level_results_stay_in_compiled_code_without_a_shuffle(tables, plan_
 def test_lines_of_mixed_files_are_neither_shuffled_nor_sent_to_python(tables, plan_of):
     records = files.csv_scan_typed(tables.spark, tables.folder)
     plan = plan_of(records)
-    assert not re.search(r"\bExchange|NestedLoop|Cartesian|EvalPython.*(value|line)#", plan)
-    assert plan.count("FileScan text") == 3
+    assert not re.search(r"\bExchange|NestedLoop|Cartesian|Python|Arrow", plan)
+    assert plan.count("FileScan text") == 1
     assert largest_method(plan_of(records, "codegen")) < JIT_LIMIT
 
 

@@ -56,10 +56,10 @@ def test_well_quoted_fields_come_back_as_written(spark, tmp_path):
     for name, mark in DELIMITERS.items():
         lines = [mark.join("ABC")]
         for _ in range(1500):
-            values = [jumble(rng, 'ab""  ,;|\t\\#\'ñ😀\xa0\x85\u2028\0\x0c', 4) for _ in "ABC"]
+            values = [jumble(rng, 'ab""  ,;|\t\\#\'ñ😀\xa0\x85\u2028\0\x0c\r', 4) for _ in "ABC"]
             fields = [
                 '"' + value.replace('"', '""') + '"'
-                if mark in value or '"' in value or rng.random() < 0.3
+                if set(value) & {mark, '"', "\r"} or rng.random() < 0.3
                 else value
                 for value in values
             ]

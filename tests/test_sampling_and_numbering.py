@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscope.operators.numbering import sequential_id
+from cohortscope.operators.numbering import number_blocks, sequential_id
 from cohortscope.operators.sampling import sample_fraction, sample_proportional, sample_target_size
 from tests.support import assert_rows, column
 
@@ -59,3 +59,10 @@ def test_row_numbers_span_many_ranges_without_gaps(spark, settings):
     expected = [(key, number) for number, key in enumerate(sorted(column(keys, "key")), 1)]
     assert_rows(sequential_id(keys, ["key"]), expected)
     assert_rows(sequential_id(keys.limit(0), ["key"]), [])
+
+
+@pytest.mark.usefixtures("join_strategy")
+def test_row_numbers_span_thousands_of_blocks_of_any_magnitude(spark):
+    block = "bigint(pow(id DIV 3 - 2500, 5)) AS block"
+    rows = spark.range(15_000).selectExpr("id", block, "id % 3 + 7 AS index")
+    assert_rows(number_blocks(rows, "block", "index", "block"), [(n, n + 1) for n in range(15_000)])
