@@ -1,4 +1,7 @@
-"""The streaming jobs, run over the stored feed and extracts until they have caught up."""
+"""The streaming jobs, run over the stored feed and extracts until they have caught up.
+
+Called again with the same ``output_dir``, each resumes where it stopped.
+"""
 
 import math
 from collections.abc import Callable, Sequence
@@ -8,49 +11,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortscope import registry
-from cohortscope.queries.inputs import case_points, preset_segmenter, restored_extracts
+from cohortscope.queries.inputs import case_points, preset_segmenter
 from cohortscope.registry import CATEGORIES, NUMERIC_INPUTS
 from cohortscope.small_tables import local_table
+from cohortscope.sources.archive import in_parts
+from cohortscope.sources.sinks import write_text_by
 from cohortscope.sources.tables import Tables
+from cohortscope.sources.versions import Versions
 from cohortscope.streaming import categorical, ingest, numeric
 from cohortscope.streaming.replay import DELIVERIES, replay
 from cohortscope.workspace import new_folder
 
 
-def stream_extract_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_extract_ingest(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered files batch by batch, each once, and return the raw table."""
-    inbox = restored_extracts(Tables(spark, tables_dir))
-    output_dir = new_folder(spark, "stream")
-    n_files = len(spark.read.text(inbox, recursiveFileLookup=True).inputFiles())
+    lines = Tables(spark, tables_dir).read("extract_lines")
+    output_dir = output_dir or new_folder(spark, "stream")
+    laid_out = Versions(spark, f"{output_dir}/inbox")
+    laid_out.publish(0, lambda path: write_text_by(in_parts(lines), path, "file_id"))
+    inbox, output_dir = laid_out.path(0), f"{output_dir}/loaded"
+    n_files = spark.read.load(inbox, "binaryFile", recursiveFileLookup=True).count()
     files_per_batch = min(math.ceil(n_files / DELIVERIES) or 1, ingest.FILES_PER_BATCH)
     ingest.start_file_ingest(spark, inbox, output_dir, files_per_batch).awaitTermination()
     return ingest.ingested_records(spark, output_dir)
 
 
-def stream_kmeans_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_kmeans_scoring(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label each arriving record once with the preset centres, on the registry's scale."""
-    tables, output_dir = Tables(spark, tables_dir), new_folder(spark, "stream")
+    tables, output_dir = Tables(spark, tables_dir), output_dir or new_folder(spark, "stream")
     model = preset_segmenter(tables, case_points(tables))
-    job = partial(numeric.start_scoring, model=model, output_dir=output_dir)
-    _replay_updates(tables, NUMERIC_INPUTS, job)
+    job = partial(numeric.start_scoring, model=model)
+    _replay_updates(tables, NUMERIC_INPUTS, job, output_dir)
     return numeric.scored_updates(spark, output_dir)
 
 
-def stream_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_cluster_profile(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the size and means of each numeric segment current, and return the last profile."""
-    tables, output_dir = Tables(spark, tables_dir), new_folder(spark, "stream")
+    tables, output_dir = Tables(spark, tables_dir), output_dir or new_folder(spark, "stream")
     model = preset_segmenter(tables, case_points(tables))
-    job = partial(numeric.start_profile, model=model, output_dir=output_dir)
-    _replay_updates(tables, NUMERIC_INPUTS, job)
+    job = partial(numeric.start_profile, model=model)
+    _replay_updates(tables, NUMERIC_INPUTS, job, output_dir)
     return numeric.current_profile(spark, output_dir)
 
 
-def stream_kmeans_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_kmeans_refresh(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Let the preset centres follow the feed: where each ends, its members and its shift."""
-    tables, output_dir = Tables(spark, tables_dir), new_folder(spark, "stream")
+    tables, output_dir = Tables(spark, tables_dir), output_dir or new_folder(spark, "stream")
     model = preset_segmenter(tables, case_points(tables))
-    job = partial(numeric.start_refresh, model=model, output_dir=output_dir)
-    _replay_updates(tables, NUMERIC_INPUTS, job)
+    job = partial(numeric.start_refresh, model=model)
+    _replay_updates(tables, NUMERIC_INPUTS, job, output_dir)
 
     moved = numeric.current_centres(spark, output_dir)
     rows = [
@@ -61,35 +78,34 @@ def stream_kmeans_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return local_table(spark, rows, f"cluster int, {centre_schema}, n bigint, shift double")
 
 
-def stream_kmodes_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_kmodes_daily_cost(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Day by day, how arriving records spread over the preset modes and how well those fit."""
-    tables, output_dir = Tables(spark, tables_dir), new_folder(spark, "stream")
-    job = partial(
-        categorical.start_daily_cost,
-        catalog=tables.catalog(),
-        model=tables.modes(),
-        output_dir=output_dir,
-    )
-    _replay_updates(tables, CATEGORIES, job)
+    tables, output_dir = Tables(spark, tables_dir), output_dir or new_folder(spark, "stream")
+    job = partial(categorical.start_daily_cost, catalog=tables.catalog(), model=tables.modes())
+    _replay_updates(tables, CATEGORIES, job, output_dir)
     return categorical.daily_costs(spark, output_dir)
 
 
-def stream_assignment_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_assignment_upsert(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every case's categorical segment current as corrections and new records arrive."""
-    tables, output_dir = Tables(spark, tables_dir), new_folder(spark, "stream")
+    tables, output_dir = Tables(spark, tables_dir), output_dir or new_folder(spark, "stream")
     job = partial(
         categorical.start_assignment_upsert,
         records=tables.records(),
         catalog=tables.catalog(),
         model=tables.modes(),
-        output_dir=output_dir,
     )
-    _replay_updates(tables, CATEGORIES, job)
+    _replay_updates(tables, CATEGORIES, job, output_dir)
     return categorical.current_assignments(spark, output_dir)
 
 
 def _replay_updates(
-    tables: Tables, columns: Sequence[str], job: Callable[..., StreamingQuery]
+    tables: Tables, columns: Sequence[str], job: Callable[..., StreamingQuery], output_dir: str
 ) -> None:
     envelope = [registry.CASE_ID, *registry.UPDATE_ORDER, registry.RECEIVED_AT]
-    replay(tables.updates().select(*envelope, *columns), registry.RECEIVED_AT, job)
+    feed = tables.updates().select(*envelope, *columns)
+    replay(feed, registry.RECEIVED_AT, f"{output_dir}/inbox", partial(job, output_dir=output_dir))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope import filesystem
-from cohortscope.errors import InputError
 from cohortscope.operators.merge import latest_rows, merge_latest
 from cohortscope.sources.sinks import write_table
+from cohortscope.sources.versions import Versions
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -29,41 +29,28 @@ class UpsertTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table exists already."""
-        if not self._written("snapshots"):
-            self._write(rows, "snapshots", _BEFORE_FIRST_BATCH)
+        self._snapshots.publish(_BEFORE_FIRST_BATCH, partial(write_table, rows))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one numbered batch.
-
-        A replayed batch writes the same rows to the same place. It is not skipped, because a
-        stateful stream commits its state only when the batch is consumed.
-        """
-        snapshot = self._last_snapshot()
-        self._write(latest_rows(changes, self.keys, self.version), "changes", batch_id)
+        """Apply one numbered batch. Applying it again changes nothing."""
+        snapshot = self._snapshots.latest()
+        self._changes.publish_batch(latest_rows(changes, self.keys, self.version), batch_id)
         if batch_id - snapshot >= self.compact_after:
-            self._write(self.read(), "snapshots", batch_id)
+            self._snapshots.publish(batch_id, partial(write_table, self.read()))
 
     def read(self) -> DataFrame:
         """The current row of every key. A half-written batch is not seen."""
-        snapshot = self._last_snapshot()
-        current = self.spark.read.parquet(self._path("snapshots", snapshot))
-        newer = [self._path("changes", n) for n in self._written("changes") if n > snapshot]
+        snapshot = self._snapshots.latest()
+        current = self.spark.read.parquet(self._snapshots.path(snapshot))
+        newer = [self._changes.path(n) for n in self._changes.finished() if n > snapshot]
         if not newer:
             return current
         return merge_latest(current, self.spark.read.parquet(*newer), self.keys, self.version)
 
-    def _last_snapshot(self) -> int:
-        snapshots = self._written("snapshots")
-        if not snapshots:
-            raise InputError(f"there is no table in {self.folder}")
-        return max(snapshots)
-
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.folder}/{kind}/{batch_id}"
-
-    def _written(self, kind: str) -> list[int]:
-        return list(map(int, filesystem.list_names(self.spark, f"{self.folder}/_complete/{kind}")))
+    @property
+    def _snapshots(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/snapshots")
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        write_table(rows, self._path(kind, batch_id))
-        filesystem.write_text(self.spark, self._path(f"_complete/{kind}", batch_id), "")
+    @property
+    def _changes(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/changes")

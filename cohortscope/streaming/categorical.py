@@ -39,8 +39,7 @@ def start_daily_cost(
     def revise(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(revise)
-    return start(spark, writer, output_dir, options)
+    return start(totals, revise, output_dir, options, "update")
 
 
 def daily_costs(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def start_assignment_upsert(
     table.initialize(stored.select(CASE_ID, *never_edited, CLUSTER, "mismatches"))
     edits = _label(updates.where(IS_VALID), catalog, model)
     edits = edits.select(CASE_ID, *UPDATE_ORDER, CLUSTER, "mismatches")
-    return start(spark, edits.writeStream.foreachBatch(table.upsert), output_dir, options)
+    return start(edits, table.upsert, output_dir, options)
 
 
 def current_assignments(spark: SparkSession, output_dir: str) -> DataFrame:

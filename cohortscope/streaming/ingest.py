@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortscope import filesystem
@@ -11,7 +12,7 @@ from cohortscope.plans.ingest import RAW_SCHEMA, WANTED_NAMES, file_statuses, sc
 from cohortscope.small_tables import local_table
 from cohortscope.sources.headers import csv_dialect_detect, has_any
 from cohortscope.sources.sinks import require_separate, write_table
-from cohortscope.sources.text_files import DEFAULT_ENCODING, as_pattern
+from cohortscope.sources.text_files import DEFAULT_ENCODING, as_pattern, extract_of, number_parts
 from cohortscope.streaming.runner import StreamOptions, start
 from cohortscope.workspace import run_together
 
@@ -28,18 +29,19 @@ def start_file_ingest(
     encoding: str = DEFAULT_ENCODING,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Append the records of files that appear, whole, in ``inbox`` to the table ``raw``.
+    """Append the records of extracts that appear, whole, in ``inbox`` to the table ``raw``.
 
-    The stream carries only file names; each batch is read like a folder of mixed files. Every
-    batch has its own partition of the table, which a replay writes anew. The table ``files``
-    lists each file as loaded or rejected.
+    The stream carries only file names; each batch is read like a folder of mixed files. An extract
+    in several parts is loaded at once, by the batch that has its first part. Every batch has its
+    own partition of the table, which a replay writes anew. The table ``files`` lists each extract
+    as loaded or rejected.
     """
     require_separate(spark, inbox, output_dir)
     if not filesystem.exists(spark, inbox):
         raise InputError(f"there is no folder {inbox}")
 
     def load(arrived: DataFrame, batch_id: int) -> None:
-        paths = [as_pattern(row.file_path) for row in arrived.collect()]
+        paths = _extracts_opened_by(spark, [row.file_path for row in arrived.collect()])
         if not paths:
             return
         files = csv_dialect_detect(spark, paths, encoding)
@@ -50,7 +52,7 @@ def start_file_ingest(
                 scan_case_files(files.where(usable)), f"{output_dir}/raw/batch={batch_id}"
             ),
             lambda: write_table(file_statuses(files), f"{output_dir}/files/batch={batch_id}"),
-            files.dialects.where(f"NOT {usable}").select("path").collect,
+            files.extracts.where(f"NOT {usable}").select("path").collect,
         )
         for row in rejected:
             log.warning("skipped %s: it has none of the case columns", row.path)
@@ -63,8 +65,7 @@ def start_file_ingest(
         # A file that is moved in keeps its modification time, which may lie far back.
         maxFileAge="36500d",
     )
-    writer = listing.select("_metadata.file_path").writeStream.foreachBatch(load)
-    return start(spark, writer, output_dir, options)
+    return start(listing.select("_metadata.file_path"), load, output_dir, options)
 
 
 def ingested_records(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -72,3 +73,15 @@ def ingested_records(spark: SparkSession, output_dir: str) -> DataFrame:
     if not filesystem.exists(spark, f"{output_dir}/raw"):
         return local_table(spark, [], RAW_SCHEMA)
     return spark.read.schema(RAW_SCHEMA).parquet(f"{output_dir}/raw").drop("batch")
+
+
+def _extracts_opened_by(spark: SparkSession, uris: list[str]) -> list[str]:
+    """The path patterns of the extracts whose first part is among the files of a batch."""
+    whole = [uri for uri in uris if extract_of(uri) == uri]
+    if folders := {extract_of(uri) for uri in uris}.difference(whole):
+        patterns = list(map(as_pattern, folders))
+        listing = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+        parts = number_parts(listing.selectExpr("_metadata.file_path AS path", "length AS size"))
+        opening = parts.where("part = 0").where(F.col("path").isin(uris))
+        whole += [extract_of(row.path) for row in opening.collect()]
+    return list(map(as_pattern, whole))

@@ -1,13 +1,13 @@
 """Numeric segments of arriving case records."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortscope import filesystem
 from cohortscope.operators.batches import POINT, as_points
 from cohortscope.operators.kmeans import KMeansModel, members_of
 from cohortscope.operators.profiles import cluster_profile_numeric
@@ -15,7 +15,7 @@ from cohortscope.operators.prototypes import CLUSTER
 from cohortscope.operators.segmenter import NumericSegmenter
 from cohortscope.plans.cases import clean_cases
 from cohortscope.registry import CASE_ID, MEASURES, PROFILE_MEANS, UPDATE_ID
-from cohortscope.sources.sinks import write_table
+from cohortscope.sources.versions import Versions
 from cohortscope.stored_model import StoredModel
 from cohortscope.streaming.runner import StreamOptions, first_deliveries, start
 
@@ -59,9 +59,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each clean update, once, with its cluster and distance to the table ``scored``."""
     scored = model.transform(clean_cases(updates)).select(UPDATE_ID, CASE_ID, CLUSTER, "sq_dist")
-    writer = first_deliveries(scored, UPDATE_ID, options).writeStream.format("parquet")
-    writer = writer.option("path", f"{output_dir}/scored")
-    return start(updates.sparkSession, writer, output_dir, options)
+    once = first_deliveries(scored, UPDATE_ID, options)
+    return start(once, f"{output_dir}/scored", output_dir, options)
 
 
 def scored_updates(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -75,20 +74,21 @@ def start_profile(
     output_dir: str,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """After each batch, publish the size and means of every segment in the table ``profile``."""
+    """After each batch, publish the size and means of every segment as a version of ``profile``."""
     labelled = model.transform(clean_cases(updates)).select(UPDATE_ID, CLUSTER, *MEASURES)
     profile = cluster_profile_numeric(first_deliveries(labelled, UPDATE_ID, options), PROFILE_MEANS)
+    versions = Versions(updates.sparkSession, f"{output_dir}/profile")
 
-    def publish(current: DataFrame, _: int) -> None:
-        write_table(current.repartition(1), f"{output_dir}/profile")
+    def publish(current: DataFrame, batch_id: int) -> None:
+        versions.publish_batch(current.repartition(1), batch_id)
 
-    writer = profile.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(updates.sparkSession, writer, output_dir, options)
+    return start(profile, publish, output_dir, options, "complete")
 
 
 def current_profile(spark: SparkSession, output_dir: str) -> DataFrame:
     """The profile published last."""
-    return spark.read.parquet(f"{output_dir}/profile")
+    versions = Versions(spark, f"{output_dir}/profile")
+    return spark.read.parquet(versions.path(versions.latest()))
 
 
 def start_refresh(
@@ -108,25 +108,20 @@ def start_refresh(
     spark = updates.sparkSession
     if not 0 <= decay <= 1:
         raise ValueError(f"decay must lie within 0..1, not {decay}")
-    if _newest_version(spark, output_dir) == 0:
-        k = len(model.kmeans.clusters)
-        initial = MovingCentres(model.kmeans, [prior_weight] * k, [0] * k)
-        initial.save(spark, f"{output_dir}/centres/0")
+    versions, k = Versions(spark, f"{output_dir}/centres"), len(model.kmeans.clusters)
+    initial = MovingCentres(model.kmeans, [prior_weight] * k, [0] * k)
+    versions.publish(0, partial(initial.save, spark))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        before = MovingCentres.load(spark, f"{output_dir}/centres/{batch_id}")
-        before.absorb(batch, decay).save(spark, f"{output_dir}/centres/{batch_id + 1}")
+        moved = MovingCentres.load(spark, versions.path(batch_id)).absorb(batch, decay)
+        versions.publish(batch_id + 1, partial(moved.save, spark))
 
     scaled = model.standardizer.transform(clean_cases(updates))
     scaled = scaled.select(UPDATE_ID, *model.kmeans.columns)
-    writer = first_deliveries(scaled, UPDATE_ID, options).writeStream.foreachBatch(absorb)
-    return start(spark, writer, output_dir, options)
+    return start(first_deliveries(scaled, UPDATE_ID, options), absorb, output_dir, options)
 
 
 def current_centres(spark: SparkSession, output_dir: str) -> MovingCentres:
     """The centres after the last batch."""
-    return MovingCentres.load(spark, f"{output_dir}/centres/{_newest_version(spark, output_dir)}")
-
-
-def _newest_version(spark: SparkSession, output_dir: str) -> int:
-    return max(map(int, filesystem.list_names(spark, f"{output_dir}/centres")), default=0)
+    versions = Versions(spark, f"{output_dir}/centres")
+    return MovingCentres.load(spark, versions.path(versions.latest()))

@@ -1,44 +1,48 @@
 """Backfill: run a stored feed through a streaming job in the order in which it arrived."""
 
-import math
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortscope.functions.sql import quoted
-from cohortscope.streaming.runner import StreamOptions
-from cohortscope.workspace import new_folder
+from cohortscope.sources.sinks import write_table
+from cohortscope.sources.versions import Versions
 
 DELIVERIES = 3
-MESSAGES_PER_STATE_PARTITION = 100_000
 
 
 def replay(
     feed: DataFrame,
     arrival: str,
-    start_job: Callable[..., StreamingQuery],
+    inbox: str,
+    start_job: Callable[[DataFrame], StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> None:
     """Deliver ``feed`` in equal spans of its non-null ``arrival`` time, running the job after each.
 
-    ``start_job`` is called with the stream and the keyword ``options``. The job stops when it has
-    caught up and resumes from its checkpoint for the next delivery, as a scheduled job would.
+    The job stops when it has caught up and resumes from its checkpoint for the next delivery, as a
+    scheduled job would. Deliveries are kept in ``inbox`` under the time at which they end, so
+    another call delivers only what has arrived since.
     """
     spark = feed.sparkSession
+    delivered = Versions(spark, inbox)
     moment = f"unix_micros(timestamp({quoted(arrival)}))"
-    first, last, n_messages = feed.selectExpr(
-        f"coalesce(min({moment}), 0)", f"coalesce(max({moment}), 0)", "count(*)"
+    start, end = feed.selectExpr(
+        f"coalesce(min({moment}), 0)", f"coalesce(max({moment}), 0) + 1"
     ).first()
-    needed = max(1, math.ceil(n_messages / MESSAGES_PER_STATE_PARTITION))
-    available = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    options = StreamOptions(state_partitions=min(needed, available))
 
-    inbox = new_folder(spark, "inbox")
-    cuts = [first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)]
-    for since, until in pairwise(cuts):
+    def catch_up() -> None:
+        reader = spark.readStream.schema(feed.schema).option("recursiveFileLookup", True)
+        start_job(reader.parquet(inbox)).awaitTermination()
+
+    if delivered.finished():
+        catch_up()
+        start = min(delivered.latest(), end)
+    cuts = {start + (end - start) * step // deliveries for step in range(deliveries + 1)}
+    for since, until in pairwise(sorted(cuts)):
         span = f"BETWEEN timestamp_micros({since}) AND timestamp_micros({until - 1})"
-        feed.where(f"{quoted(arrival)} {span}").write.parquet(inbox, "append")
-        stream = spark.readStream.schema(feed.schema).parquet(inbox)
-        start_job(stream, options=options).awaitTermination()
+        delivered.publish(until, partial(write_table, feed.where(f"{quoted(arrival)} {span}")))
+        catch_up()

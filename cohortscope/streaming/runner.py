@@ -1,15 +1,15 @@
 """Starting streams, and counting each message once however often it is delivered."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+
+from cohortscope.session import move_to, private_session
 
 # State lives on executor disks rather than in their heaps, and only its changes are uploaded.
 _STATE_STORE = {
@@ -18,7 +18,6 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -37,15 +36,28 @@ class StreamOptions:
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, options: StreamOptions
+    stream: DataFrame,
+    sink: Callable[[DataFrame, int], None] | str,
+    output_dir: str,
+    options: StreamOptions,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Start ``writer`` from the checkpoint in ``output_dir``, or afresh if there is none."""
+    """Start ``stream`` from the checkpoint in ``output_dir``, or afresh if there is none.
+
+    ``sink`` takes each batch and its number, or names a Parquet table to append to. The stream runs
+    in a session of its own.
+    """
     settings = dict(_STATE_STORE)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    stream = move_to(private_session(stream.sparkSession, settings), stream)
+    writer = stream.writeStream.outputMode(mode)
+    if callable(sink):
+        writer = writer.foreachBatch(sink)
+    else:
+        writer = writer.format("parquet").option("path", sink)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    with _STARTING, _session_settings(spark, settings):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
 def first_deliveries(messages: DataFrame, key: str, options: StreamOptions) -> DataFrame:
@@ -66,19 +78,3 @@ def first_deliveries(messages: DataFrame, key: str, options: StreamOptions) -> D
     stamped = thinned.withColumn("_delivered", F.current_timestamp())
     stamped = stamped.withWatermark("_delivered", options.repeat_window)
     return stamped.dropDuplicatesWithinWatermark([key]).drop("_delivered")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be restored at once."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

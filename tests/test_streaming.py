@@ -1,15 +1,20 @@
 """Streams that are stopped, crash before a commit, and get their input late and twice."""
 
 import os
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cohortscope.operators.kmeans import KMeansModel
-from cohortscope.queries import streams_sql
+from cohortscope.queries import streams, streams_sql
 from cohortscope.queries.inputs import case_points, preset_segmenter
 from cohortscope.small_tables import local_table
+from cohortscope.sources import versions
 from cohortscope.sources.tables import Tables
 from cohortscope.streaming import categorical, ingest, numeric
 from cohortscope.streaming.runner import StreamOptions
@@ -128,3 +133,47 @@ def test_files_are_loaded_once_across_crashes(spark, tmp_path):
     assert sorted(column(ingest.ingested_records(spark, output), "edad")) == ["1", "1", "3", "4"]
     statuses = spark.read.parquet(f"{output}/files").groupBy("status").count()
     assert_rows(statuses, [("loaded", 3), ("rejected", 1)])
+
+
+def test_an_extract_in_parts_is_loaded_by_one_batch(spark, tmp_path):
+    parts = {"file_id=7/part-0": "UCI;EDAD\n;1\n", "file_id=7/part-1": ";2\n", "file_id=7/a": ""}
+    inbox, output = write_files(tmp_path / "in box", parts), str(tmp_path / "out")
+    ingest.start_file_ingest(spark, inbox, output, files_per_batch=1).awaitTermination()
+    assert sorted(column(ingest.ingested_records(spark, output), "edad")) == ["1", "2"]
+    assert column(spark.read.parquet(f"{output}/files"), "file_id") == [7]
+
+
+def test_a_crash_while_publishing_leaves_the_last_profile(spark, segmenter, tmp_path, monkeypatch):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+
+    def deliver(first: int, end: int) -> None:
+        delivery = spark.range(first, end).selectExpr("id AS update_id", "id AS id_registro")
+        delivery.write.parquet(inbox, "append")
+        stream = spark.readStream.schema(delivery.schema).parquet(inbox)
+        job = numeric.start_profile(stream, segmenter, output, OPTIONS)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        job.awaitTermination()
+
+    def tear(rows, path: str) -> None:
+        write_files(Path(path), {"part-0.parquet": "made up: a torn write"})
+        raise OSError("made up: a full disk")
+
+    deliver(0, 5)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="full disk"):
+        patch.setattr(versions, "write_table", tear)
+        deliver(5, 8)
+    assert column(numeric.current_profile(spark, output), "n") == [5]
+    deliver(8, 9)
+    assert column(numeric.current_profile(spark, output), "n") == [9]
+
+
+def test_a_second_call_takes_only_what_has_arrived_since(spark, odd_registry, tmp_path):
+    earlier, output = tmp_path / "earlier", tmp_path / "out"
+    shutil.copytree(odd_registry.folder, earlier)
+    feed = pq.read_table(earlier / "case_updates.parquet")
+    early = feed.filter(pc.less(pc.year(feed["received_at"]), 2023))
+    pq.write_table(early, earlier / "case_updates.parquet")
+    streams.stream_kmodes_daily_cost(spark, str(earlier), str(output))
+    result = streams.stream_kmodes_daily_cost(spark, odd_registry.folder, str(output))
+    odd_registry.assert_matches(result, streams_sql.DAILY_COSTS)
+    assert len(early) < pq.read_table(output / "inbox").num_rows == len(feed)
