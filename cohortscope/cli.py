@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope import registry
 from cohortscope.errors import FitError, InputError
+from cohortscope.operators.choose_k import KMEANS_KS, KMODES_KS
 from cohortscope.operators.condense import row_count
 from cohortscope.operators.profiles import cluster_profile_numeric, clusters_by_size
+from cohortscope.operators.sampling import TARGET_SIZE
+from cohortscope.plans.associations import report_file_associations
 from cohortscope.plans.categorical import segment_categorical_files, segment_categorical_records
+from cohortscope.plans.feature_spec import FeatureSpec
 from cohortscope.plans.ingest import ingest_case_files
-from cohortscope.plans.numeric import NumericSegmentation, NumericSettings, segment_numeric_files
-from cohortscope.plans.scoring import score_case_files
+from cohortscope.plans.mixed import segment_mixed
+from cohortscope.plans.numeric import (
+    K_SAMPLE,
+    NumericSegmentation,
+    NumericSettings,
+    segment_numeric_files,
+)
+from cohortscope.plans.scoring import refined_presets, score_case_files, score_extracts
+from cohortscope.plans.transcode import transcode_files
 from cohortscope.plans.updates import merge_case_updates
 from cohortscope.session import session_builder
 from cohortscope.sources.tables import Tables
@@ -46,38 +57,71 @@ def _ingest_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return row_count(ingested_records(spark, args.output))
 
 
+def _transcode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy files of any encoding, line ends and compression as plain UTF-8."""
+    return transcode_files(spark, args.input, args.output).orderBy("path")
+
+
 def _numeric_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find k-means segments in delimited case files."""
-    result = segment_numeric_files(spark, args.input, args.output, args.mode, args.k, args.encoding)
-    return result.profile
+    choices = args.mode, args.k, args.encoding, _spec(args), args.ks or KMEANS_KS, args.k_fraction
+    return segment_numeric_files(spark, args.input, args.output, *choices).profile
 
 
 def _numeric_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find k-means segments in the registry's case table."""
-    records, settings = Tables(spark, args.input).records(), NumericSettings(args.mode, args.k)
+    k_sample = K_SAMPLE._replace(fraction=args.k_fraction)
+    settings = NumericSettings(args.mode, args.k, _spec(args), args.ks or KMEANS_KS, k_sample)
+    records = Tables(spark, args.input).records()
     job = NumericSegmentation(records, registry.CASE_ID, args.output, settings, args.resume)
     return job.run().profile
 
 
 def _score_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label delimited case files with a saved numeric model."""
-    scored = score_case_files(spark, args.input, args.model, args.output, args.encoding)
-    return clusters_by_size(cluster_profile_numeric(scored, registry.PROFILE_MEANS))
+    spec = _spec(args)
+    scored = score_case_files(spark, args.input, args.model, args.output, args.encoding, spec)
+    return clusters_by_size(cluster_profile_numeric(scored, spec.means))
+
+
+def _refine_presets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Settle the preset centres and modes on the registry, and save them for score-extracts."""
+    models = refined_presets(Tables(spark, args.input))
+    models.save(spark, args.output)
+    return models.numeric.kmeans.table(spark)
+
+
+def _score_extracts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Label delimited case files with both saved models, and report how well each file fits."""
+    return score_extracts(spark, args.model, args.input, args.output, args.encoding)
 
 
 def _categorical_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find k-modes segments in comma-separated case files, on their raw codes."""
-    result = segment_categorical_files(spark, args.input, args.output, args.k, args.encoding)
-    return result.segments
+    choices = args.sample_size, args.variables, args.ks or KMODES_KS, args.any_delimiter
+    paths = args.input, args.output
+    return segment_categorical_files(spark, *paths, args.k, args.encoding, *choices).segments
 
 
 def _categorical_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find k-modes segments in the registry's case table, on catalogue labels."""
-    tables = Tables(spark, args.input)
-    result = segment_categorical_records(tables.records(), tables.catalog(), args.output, args.k)
+    tables, choices = Tables(spark, args.input), (args.k, args.variables, args.ks or KMODES_KS)
+    result = segment_categorical_records(tables.records(), tables.catalog(), args.output, *choices)
     return result.segments
 
 
+def _mixed_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find segments in the registry's case table from numbers and labels together."""
+    tables, choices = Tables(spark, args.input), (_spec(args), args.variables, args.ks or KMEANS_KS)
+    return segment_mixed(tables.records(), tables.catalog(), args.output, *choices).segments
+
+
+def _associations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report Cramér's V and the prevalence by sex in delimited case files."""
+    choices = Tables(spark, args.registry).catalog(), args.variables, args.encoding
+    return report_file_associations(spark, args.input, args.output, *choices).cramers_v
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply the registry's update feed to its case table."""
     tables = Tables(spark, args.input)
@@ -91,25 +135,83 @@ def _cluster_count(text: str) -> int:
     return int(text)
 
 
+def _cluster_counts(text: str) -> range:
+    first, _, last = text.partition("-")
+    counts = range(_cluster_count(first), _cluster_count(last or first) + 1)
+    if not counts:
+        raise argparse.ArgumentTypeError("must be a range such as 3-6")
+    return counts
+
+
+def _fraction(text: str) -> float:
+    if not 0 < float(text) <= 1:
+        raise argparse.ArgumentTypeError("must be above 0 and at most 1")
+    return float(text)
+
+
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(name.strip() for name in text.split(","))
+
+
+def _score(text: str) -> tuple[str, tuple[str, ...]]:
+    name, flags = text.split("=")
+    return name, _names(flags)
+
+
+def _spec(args: argparse.Namespace) -> FeatureSpec:
+    return FeatureSpec(args.features, dict(args.score or []))
+
+
 _OPTIONS = {
     "--mode": {
         "choices": list(registry.COHORT_MARKERS),
         "default": registry.ALL_CASES,
         "help": "A1 segments all cases, A2 the deceased",
     },
+    "--features": {
+        "type": _names,
+        "default": registry.FEATURE_COLUMNS,
+        "help": "numeric features, separated by commas",
+    },
+    "--score": {"type": _score, "action": "append", "help": "a sum of flags, as NAME=FLAG,FLAG"},
+    "--variables": {
+        "type": _names,
+        "default": registry.CATEGORIES,
+        "help": "categorical variables, separated by commas",
+    },
     "--k": {"type": _cluster_count, "help": "use this many clusters instead of choosing"},
+    "--ks": {"type": _cluster_counts, "help": "the numbers of clusters to try, such as 3-6"},
+    "--k-fraction": {
+        "type": _fraction,
+        "default": K_SAMPLE.fraction,
+        "help": "the share of cases that chooses k",
+    },
+    "--sample-size": {"type": int, "default": TARGET_SIZE, "help": "cases to fit on; 0 for all"},
+    "--any-delimiter": {"action": "store_true", "help": "also read files that do not use commas"},
     "--model": {"required": True, "help": "folder of a saved model, such as results/model_A1"},
+    "--registry": {"required": True, "help": "folder of the tables, for the catalogue of codes"},
     "--encoding": {"default": DEFAULT_ENCODING, "help": "UTF-8 or latin1"},
     "--resume": {"action": "store_true", "help": "reuse the stages that an earlier run finished"},
 }
+_SPEC = ["--features", "--score"]
+_NUMERIC = ["--mode", *_SPEC, "--k", "--ks", "--k-fraction"]
+_CATEGORICAL = ["--variables", "--k", "--ks"]
 _COMMANDS = {
     "ingest": (_ingest, ["--encoding"]),
     "ingest-new": (_ingest_new, ["--encoding"]),
-    "numeric-files": (_numeric_files, ["--mode", "--k", "--encoding"]),
-    "numeric-registry": (_numeric_registry, ["--mode", "--k", "--resume"]),
-    "score-files": (_score_files, ["--model", "--encoding"]),
-    "categorical-files": (_categorical_files, ["--k", "--encoding"]),
-    "categorical-registry": (_categorical_registry, ["--k"]),
+    "transcode": (_transcode, []),
+    "numeric-files": (_numeric_files, [*_NUMERIC, "--encoding"]),
+    "numeric-registry": (_numeric_registry, [*_NUMERIC, "--resume"]),
+    "score-files": (_score_files, ["--model", *_SPEC, "--encoding"]),
+    "refine-presets": (_refine_presets, []),
+    "score-extracts": (_score_extracts, ["--model", "--encoding"]),
+    "categorical-files": (
+        _categorical_files,
+        [*_CATEGORICAL, "--sample-size", "--any-delimiter", "--encoding"],
+    ),
+    "categorical-registry": (_categorical_registry, _CATEGORICAL),
+    "mixed-registry": (_mixed_registry, [*_SPEC, "--variables", "--ks"]),
+    "associations": (_associations, ["--registry", "--variables", "--encoding"]),
     "merge": (_merge, []),
 }
 

@@ -61,6 +61,11 @@ def recode_categories(
     return df.withColumns(columns_of(labels))
 
 
+def recode_listed(df: DataFrame, columns: Sequence[str], catalog: Catalog) -> DataFrame:
+    """Recode those of ``columns`` that the catalogue has; the others keep their codes."""
+    return recode_categories(df, [column for column in columns if column in catalog], catalog)
+
+
 def null_outliers(
     df: DataFrame, columns: Sequence[str], low: float = -30, high: float = 400
 ) -> DataFrame:

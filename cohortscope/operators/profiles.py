@@ -69,6 +69,21 @@ def cluster_level_proportions(
     return cells.select("variable", cluster, "level", *named({"n": n, "prop": f"{n} / size"}))
 
 
+def level_shares(
+    assigned: DataFrame, columns: Sequence[str], sizes: Mapping[int, int]
+) -> DataFrame:
+    """Like ``cluster_level_proportions``, with null as a level, for clusters of known ``sizes``.
+
+    An empty cluster is listed too, with null shares.
+    """
+    by_cluster = F.map_from_entries(F.collect_list(F.struct(CLUSTER, "n"))).alias("by_cluster")
+    levels = level_counts(assigned, columns, [CLUSTER]).groupBy("variable", "level").agg(by_cluster)
+    cells = levels.selectExpr("*", f"explode({literal(sizes)}) AS ({CLUSTER}, size)")
+    n = f"coalesce(try_element_at(by_cluster, {CLUSTER}), 0L)"
+    figures = {"n": n, "prop": f"try_divide({n}, size)"}
+    return cells.select("variable", CLUSTER, "level", *named(figures))
+
+
 def top_levels(proportions: DataFrame, count: int = 10) -> DataFrame:
     """Each variable's levels with the highest share in any cluster, ranked in ``level_rank``."""
     peaks = proportions.groupBy("variable", "level").agg(F.max("prop").alias("peak"))
@@ -79,7 +94,9 @@ def top_levels(proportions: DataFrame, count: int = 10) -> DataFrame:
 def keep_top_levels(proportions: DataFrame, count: int = 10) -> DataFrame:
     """The rows of ``proportions`` that a bar chart of each variable's top levels shows."""
     at_most_count_per_variable = top_levels(proportions, count).drop("peak")
-    return proportions.join(F.broadcast(at_most_count_per_variable), ["variable", "level"])
+    top = F.broadcast(at_most_count_per_variable.toDF("_variable", "_level", "level_rank"))
+    same_level = F.expr("variable = _variable AND level <=> _level")
+    return proportions.join(top, same_level).drop("_variable", "_level")
 
 
 def prevalence_by_group(df: DataFrame, group: str, flags: Sequence[str]) -> DataFrame:

@@ -49,11 +49,11 @@ def without_extremes(cases: DataFrame) -> DataFrame:
     return cleaning.null_outliers(cases, present, *registry.INTERVAL_BOUNDS)
 
 
-def rejected_cases(records: DataFrame) -> DataFrame:
+def rejected_cases(records: DataFrame, *carried: str) -> DataFrame:
     """The records that ``clean_cases`` drops, with the failed checks and the offending texts."""
     as_written = records.selectExpr("*", f"struct({', '.join(_CHECKED_COLUMNS)}) AS as_written")
     rejected = typed_cases(as_written).where(f"NOT {PASSES_CHECKS}")
-    return rejected.select(registry.CASE_ID, *named(_PROBLEMS), "as_written.*")
+    return rejected.select(*carried, registry.CASE_ID, *named(_PROBLEMS), "as_written.*")
 
 
 def cleaning_funnel(records: DataFrame, group: str) -> DataFrame:

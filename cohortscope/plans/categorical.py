@@ -1,30 +1,31 @@
-"""The categorical segmentation: cost every k, fit k-modes on sex and conditions, describe it."""
+"""The categorical segmentation: cost every k, fit k-modes on the chosen variables, describe it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscope.errors import InputError
-from cohortscope.operators.association import cramers_v_matrix
-from cohortscope.operators.choose_k import CostRule, KModesSweep, best_k_cost, kmodes_k_sweep
-from cohortscope.operators.cleaning import Catalog, binarize_flags, recode_categories
+from cohortscope.operators.choose_k import (
+    KMODES_KS,
+    CostRule,
+    KModesSweep,
+    best_k_cost,
+    kmodes_k_sweep,
+)
+from cohortscope.operators.cleaning import Catalog, recode_listed
 from cohortscope.operators.condense import condense
 from cohortscope.operators.kmodes import KModesModel, kmodes_fit
-from cohortscope.operators.profiles import (
-    cluster_level_proportions,
-    keep_top_levels,
-    prevalence_by_group,
-)
+from cohortscope.operators.profiles import keep_top_levels, level_shares
 from cohortscope.operators.prototypes import CLUSTER
 from cohortscope.operators.sampling import TARGET_SEED, TARGET_SIZE, is_sampled, rate_for
 from cohortscope.operators.selection import select_columns
-from cohortscope.plans.ingest import header_names, scan_case_files
-from cohortscope.registry import CASE_ID, CATEGORIES, CONDITIONS, SEX
+from cohortscope.plans.associations import write_associations
+from cohortscope.plans.ingest import complete_files, scan_case_files
+from cohortscope.registry import CASE_ID, CATEGORIES, FLAGS, SEX
 from cohortscope.small_tables import local_table
 from cohortscope.sources.delimited import ROW_ID, number_records
-from cohortscope.sources.headers import csv_dialect_detect, missing_from
+from cohortscope.sources.headers import csv_dialect_detect
 from cohortscope.sources.sinks import require_separate, write_csv, write_report, write_reports_by
 from cohortscope.sources.text_files import DEFAULT_ENCODING
 from cohortscope.workspace import checkpoint, run_together, stage
@@ -32,12 +33,16 @@ from cohortscope.workspace import checkpoint, run_together, stage
 
 @dataclass(frozen=True)
 class CategoricalResult:
-    """What a run found. ``segments`` has each mode with its size and cost over all cases."""
+    """What a run found. ``segments`` has each mode with its size and cost over all cases.
+
+    ``shares`` has the count and share of every level, null included, in every cluster.
+    """
 
     k: int
     sweep: KModesSweep
     model: KModesModel
     segments: DataFrame
+    shares: DataFrame
 
 
 def segment_categorical_files(
@@ -46,66 +51,62 @@ def segment_categorical_files(
     output_dir: str,
     k: int | None = None,
     encoding: str = DEFAULT_ENCODING,
-    sample_size: int = TARGET_SIZE,
+    sample_size: int | None = TARGET_SIZE,
+    variables: Sequence[str] = CATEGORIES,
+    ks: Sequence[int] = KMODES_KS,
+    any_delimiter: bool = False,
 ) -> CategoricalResult:
-    """Segment the cases of comma-separated files on their codes as written.
+    """Segment the cases of the files that have all ``variables``, on their codes as written.
 
-    Modes are fitted on about ``sample_size`` cases, and all cases are then labelled. Unless ``k``
-    is given, the one with the lowest cost is taken.
+    Only comma-separated files count, unless ``any_delimiter``. Modes are fitted on about
+    ``sample_size`` cases, or on all if that is None, and all cases are then labelled. Unless ``k``
+    is given, the one of ``ks`` with the lowest cost is taken.
     """
     require_separate(spark, input_dir, output_dir)
-    names = header_names(CATEGORIES)
     files = csv_dialect_detect(spark, input_dir, encoding)
-    files = files.where(f"delimiter = 'comma' AND size({missing_from(names)}) = 0")
-    if files.is_empty():
-        raise InputError(f"no comma-separated file has all of the columns {', '.join(names)}")
-    stored = stage(scan_case_files(files, (CASE_ID, *CATEGORIES), with_origin=True))
+    if not any_delimiter:
+        files = files.where("delimiter = 'comma'")
+    files = complete_files(files, variables, "file" if any_delimiter else "comma-separated file")
+    stored = stage(scan_case_files(files, (CASE_ID, *variables), with_origin=True))
     cases = number_records(stored)
-    sampled = is_sampled(ROW_ID, rate_for(sample_size, stored.count()), TARGET_SEED)
-    patterns = condense(cases.withColumn("sampled", F.expr(sampled)), [*CATEGORIES, "sampled"])
+    rate = rate_for(sample_size, stored.count()) if sample_size else 1.0
+    sampled = F.expr(is_sampled(ROW_ID, rate, TARGET_SEED))
+    patterns = condense(cases.withColumn("sampled", sampled), [*variables, "sampled"])
 
-    result = _fit(patterns.where("sampled"), patterns, "min", k)
-    exported = [ROW_ID, "file_id", CASE_ID, *CATEGORIES, CLUSTER]
+    result = _fit(patterns.where("sampled"), patterns, variables, ks, "min", k)
+    exported = [ROW_ID, "file_id", CASE_ID, *variables, CLUSTER]
     labelled = result.model.transform(cases).select(*exported)
-    run_together(spark, *_exports(result, patterns, labelled, output_dir))
+    run_together(spark, *_exports(result, labelled, output_dir))
     return result
 
 
 def segment_categorical_records(
-    records: DataFrame, catalog: Catalog, output_dir: str, k: int | None = None
+    records: DataFrame,
+    catalog: Catalog,
+    output_dir: str,
+    k: int | None = None,
+    variables: Sequence[str] = CATEGORIES,
+    ks: Sequence[int] = KMODES_KS,
 ) -> CategoricalResult:
     """Segment all records, unsampled, on the catalogue's labels for their codes.
 
-    Unless ``k`` is given, the one at the elbow of the cost curve is taken. The association between
-    the variables and the prevalence of the conditions by sex are reported too.
+    A variable that the catalogue lacks keeps its codes. Unless ``k`` is given, the one of ``ks`` at
+    the elbow of the cost curve is taken. If sex and a flag are among the variables, their
+    associations are reported too.
     """
-    cases = select_columns(records, [CASE_ID, *CATEGORIES])
-    spellings = condense(cases, CATEGORIES)
-    patterns = condense(recode_categories(spellings, CATEGORIES, catalog), CATEGORIES)
-
-    result = _fit(patterns, patterns, "elbow", k)
-    labelled = result.model.transform(recode_categories(cases, CATEGORIES, catalog))
-    prevalence = prevalence_by_sex(spellings, catalog, CONDITIONS)
-    run_together(
-        records.sparkSession,
-        *_exports(result, patterns, labelled.select(CASE_ID, CLUSTER), output_dir),
-        lambda: write_report(prevalence, f"{output_dir}/prevalence_by_sex", SEX, "flag"),
-        lambda: write_report(
-            cramers_v_matrix(patterns, CATEGORIES),
-            f"{output_dir}/cramers_v",
-            "variable_a",
-            "variable_b",
-        ),
-    )
+    cases = select_columns(records, [CASE_ID, *variables])
+    spellings = condense(cases, variables)
+    patterns = condense(recode_listed(spellings, variables, catalog), variables)
+
+    result = _fit(patterns, patterns, variables, ks, "elbow", k)
+    labelled = result.model.transform(recode_listed(cases, variables, catalog))
+    exports = _exports(result, labelled.select(CASE_ID, CLUSTER), output_dir)
+    if SEX in variables and set(variables) & set(FLAGS):
+        exports.append(lambda: write_associations(spellings, catalog, variables, output_dir))
+    run_together(records.sparkSession, *exports)
     return result
 
 
-def prevalence_by_sex(records: DataFrame, catalog: Catalog, flags: tuple[str, ...]) -> DataFrame:
-    """The prevalence of each raw flag per sex label, among the cases where it is known."""
-    answers = binarize_flags(recode_categories(records, [SEX], catalog), flags)
-    return prevalence_by_group(answers, SEX, flags)
-
-
 def write_k_summary(spark: SparkSession, sweep: KModesSweep, k: int, path: str) -> None:
     """Write the chosen k beside the lowest cost of the curve and its elbow."""
     row = (k, sweep.costs[best_k_cost(sweep.costs)], best_k_cost(sweep.costs, "elbow"))
@@ -113,33 +114,35 @@ def write_k_summary(spark: SparkSession, sweep: KModesSweep, k: int, path: str)
 
 
 def write_level_shares(proportions: DataFrame, path: str) -> None:
-    """Write one CSV per variable with the share of its levels in each cluster."""
+    """Write one CSV per variable. A null level is an empty field, and empty text is quoted."""
     write_reports_by(proportions, path, "variable", CLUSTER, "level")
 
 
 def _fit(
-    training: DataFrame, patterns: DataFrame, rule: CostRule, k: int | None
+    training: DataFrame,
+    patterns: DataFrame,
+    variables: Sequence[str],
+    ks: Sequence[int],
+    rule: CostRule,
+    k: int | None,
 ) -> CategoricalResult:
-    sweep = kmodes_k_sweep(training, CATEGORIES)
+    sweep = kmodes_k_sweep(training, variables, ks)
     k = k or best_k_cost(sweep.costs, rule)
-    model = kmodes_fit(training, CATEGORIES, k)
-    return CategoricalResult(k, sweep, model, checkpoint(model.summary(patterns)))
+    model = kmodes_fit(training, variables, k)
+    segments = checkpoint(model.summary(patterns))
+    sizes = dict(segments.select(CLUSTER, "n").collect())
+    shares = checkpoint(level_shares(model.transform(patterns), variables, sizes))
+    return CategoricalResult(k, sweep, model, segments, shares)
 
 
 def _exports(
-    result: CategoricalResult, patterns: DataFrame, labelled: DataFrame, output_dir: str
-) -> list[Callable[[], None]]:
-    spark = patterns.sparkSession
-
-    def write_profiles() -> None:
-        shares = checkpoint(cluster_level_proportions(result.model.transform(patterns), CATEGORIES))
-        write_level_shares(shares, f"{output_dir}/level_shares")
-        top = keep_top_levels(shares)
-        write_report(top, f"{output_dir}/top_levels", "variable", "level_rank", CLUSTER)
-
+    result: CategoricalResult, labelled: DataFrame, output_dir: str
+) -> list[Callable[[], object]]:
+    spark, top = labelled.sparkSession, keep_top_levels(result.shares)
     return [
         lambda: write_csv(labelled, f"{output_dir}/assignments"),
-        write_profiles,
+        lambda: write_level_shares(result.shares, f"{output_dir}/level_shares"),
+        lambda: write_report(top, f"{output_dir}/top_levels", "variable", "level_rank", CLUSTER),
         lambda: write_report(result.sweep.curve(spark), f"{output_dir}/costs", "k"),
         lambda: write_report(result.segments, f"{output_dir}/modes", CLUSTER),
         lambda: write_k_summary(spark, result.sweep, result.k, f"{output_dir}/summary"),

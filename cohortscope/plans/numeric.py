@@ -1,6 +1,7 @@
 """The numeric segmentation: clean, scale, choose k by silhouette, fit k-means and describe it."""
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -27,10 +28,10 @@ from cohortscope.operators.scaling import Feature, Standardizer, fit_standardize
 from cohortscope.operators.segmenter import NumericSegmenter
 from cohortscope.operators.selection import cohort_select, require_columns, select_columns
 from cohortscope.operators.statistics import column_diagnostics
-from cohortscope.plans.cases import clean_cases, without_extremes
+from cohortscope.plans.cases import without_extremes
+from cohortscope.plans.feature_spec import FeatureSpec
 from cohortscope.plans.ingest import file_statuses, header_names, load_raw_table
-from cohortscope.plans.stages import Stages
-from cohortscope.registry import FEATURE_COLUMNS, MEASURES, PROFILE_MEANS, SCALED_COLUMNS
+from cohortscope.plans.stages import Stages, content_digest
 from cohortscope.sources.delimited import ROW_ID, number_records
 from cohortscope.sources.headers import csv_dialect_detect, has_any
 from cohortscope.sources.sinks import (
@@ -52,13 +53,15 @@ SCATTER_SAMPLE = Sample(0.2, seed=7)
 class NumericSettings:
     """The choices of one run.
 
-    ``mode`` is A1 for all cases or A2 for the deceased. A given ``k`` overrides the choice among
-    ``ks``. That choice is made on a sample, enlarged to about ``min_sample`` cases on small
-    inputs. ``unreported`` names features that the input has no source columns for.
+    ``mode`` is A1 for all cases or A2 for the deceased, and ``spec`` names the features. A given
+    ``k`` overrides the choice among ``ks``. That choice is made on a sample, enlarged to about
+    ``min_sample`` cases on small inputs. ``unreported`` names features that the input has no source
+    columns for.
     """
 
     mode: str = registry.ALL_CASES
     k: int | None = None
+    spec: FeatureSpec = FeatureSpec()
     ks: Sequence[int] = KMEANS_KS
     k_sample: Sample = K_SAMPLE
     min_sample: int = 1000
@@ -72,13 +75,17 @@ class NumericSettings:
 
 @dataclass(frozen=True)
 class NumericResult:
-    """What a run found. ``profile`` has a row per cluster, and ``predictions`` one per case."""
+    """What a run found. ``profile`` has a row per cluster, and ``predictions`` one per case.
+
+    ``assignments`` is the CSV export of the predictions, as read back.
+    """
 
     k: int
     silhouettes: dict[int, float | None]
     model: NumericSegmenter
     profile: DataFrame
     predictions: DataFrame
+    assignments: DataFrame
 
 
 @dataclass(frozen=True)
@@ -94,10 +101,13 @@ class _Prepared:
 class NumericSegmentation:
     """Segments raw ``records``, identified by ``key``, in stages kept in ``output_dir``.
 
-    The records are read once. Every result carries the mode in its name, so both modes can share
-    a folder. With ``resume``, stages that an earlier run finished on the same files and settings
+    The records are parsed once. Every result carries the mode in its name, so both modes can share
+    a folder. With ``resume``, stages that an earlier run finished on the same records and settings
     are reused. ``k`` is not one of those settings: call ``choose_k``, look at the curve, and
     resume with another ``k`` if it suggests one.
+
+    Records are the same if a digest of their values is, so replaced files and changed filters are
+    both noticed. A caller that has a ``version`` for them, such as a snapshot id, saves that scan.
     """
 
     def __init__(
@@ -107,6 +117,7 @@ class NumericSegmentation:
         output_dir: str,
         settings: NumericSettings = NumericSettings(),
         resume: bool = False,
+        version: str | None = None,
     ) -> None:
         require_columns(records, [key], "the records")
         self._spark = records.sparkSession
@@ -114,7 +125,11 @@ class NumericSegmentation:
         self._key = key
         self._settings = settings
         self._output_dir = output_dir
-        inputs = repr([key, replace(settings, k=None), sorted(records.inputFiles())])
+        self._identifiers = list(dict.fromkeys([key, "file_id", registry.CASE_ID]))
+        self._measures = list(settings.spec.means.values())
+        self._scaled = [feature.scaled for feature in settings.spec.features]
+        used = select_columns(records, [*self._identifiers, *settings.spec.inputs], strict=False)
+        inputs = repr([key, replace(settings, k=None), version or content_digest(used)])
         fingerprint = hashlib.sha256(inputs.encode()).hexdigest()
         self._stages = Stages(self._spark, output_dir, fingerprint, resume)
 
@@ -128,10 +143,10 @@ class NumericSegmentation:
         k, prepared = self.choose_k(), self._prepared
         model = self._fit(prepared, k)
         predictions = self._predict(prepared, model)
-        summary = model.kmeans.summary(prepared.points, mean_figures(PROFILE_MEANS))
+        summary = model.kmeans.summary(prepared.points, mean_figures(self._settings.spec.means))
         profile = checkpoint(summary.where("n > 0"))
-        self._report(prepared.points, profile, predictions)
-        return NumericResult(k, prepared.silhouettes, model, profile, predictions)
+        assignments = self._report(prepared.points, profile, predictions)
+        return NumericResult(k, prepared.silhouettes, model, profile, predictions, assignments)
 
     @cached_property
     def _prepared(self) -> _Prepared:
@@ -143,9 +158,8 @@ class NumericSegmentation:
 
     def _clean(self) -> DataFrame:
         marker = registry.COHORT_MARKERS[self._settings.mode]
-        columns = dict.fromkeys([self._key, "file_id", registry.CASE_ID, *MEASURES])
-        cohort = cohort_select(clean_cases(self._records), marker)
-        cohort = select_columns(cohort, list(columns), strict=False)
+        cohort = cohort_select(self._settings.spec.clean(self._records), marker)
+        cohort = select_columns(cohort, [*self._identifiers, *self._measures], strict=False)
         path = self._stages.run(self._name("cases"), partial(write_table, cohort))
         return self._spark.read.schema(cohort.schema).parquet(path)
 
@@ -156,11 +170,11 @@ class NumericSegmentation:
             raise FitError(f"cohort {settings.mode} has no cases")
         rate = max(settings.k_sample.fraction, rate_for(settings.min_sample, n_cases))
         sampled = F.expr(is_sampled(self._key, rate, settings.k_sample.seed))
-        return condense(cases.withColumn("sampled", sampled), [*MEASURES, "sampled"])
+        return condense(cases.withColumn("sampled", sampled), [*self._measures, "sampled"])
 
     def _fit_scaling(self, points: DataFrame) -> Standardizer:
         def write(path: str) -> None:
-            standardizer = fit_standardizer(points, registry.FEATURES)
+            standardizer = fit_standardizer(points, self._settings.spec.features)
             require_features(self._reported(standardizer))
             standardizer.save(self._spark, path)
 
@@ -168,7 +182,7 @@ class NumericSegmentation:
 
     def _sweep(self, sample: DataFrame) -> dict[int, float | None]:
         def write(path: str) -> None:
-            sweep = kmeans_k_sweep(sample, SCALED_COLUMNS, self._settings.ks)
+            sweep = kmeans_k_sweep(sample, self._scaled, self._settings.ks)
             write_report(sweep.curve(self._spark), path, "k")
 
         path = self._stages.run(self._name("silhouette_curve"), write)
@@ -176,7 +190,7 @@ class NumericSegmentation:
 
     def _fit(self, prepared: _Prepared, k: int) -> NumericSegmenter:
         def write(path: str) -> None:
-            kmeans = kmeans_fit(prepared.points, SCALED_COLUMNS, k)
+            kmeans = kmeans_fit(prepared.points, self._scaled, k)
             NumericSegmenter(prepared.standardizer, kmeans).save(self._spark, path)
 
         return NumericSegmenter.load(self._spark, self._stages.run(self._name("model"), write, k))
@@ -190,25 +204,30 @@ class NumericSegmentation:
 
         return self._spark.read.parquet(self._stages.run(self._name("predictions"), write))
 
-    def _report(self, points: DataFrame, profile: DataFrame, predictions: DataFrame) -> None:
+    def _report(self, points: DataFrame, profile: DataFrame, predictions: DataFrame) -> DataFrame:
+        """Write the reports and the export of all cases, and return that export."""
+
         def path(name: str) -> str:
             return f"{self._output_dir}/{self._name(name)}"
 
-        features = without_extremes(points)
-        means = profile.select(CLUSTER, "n", *PROFILE_MEANS)
-        centres = profile.select(CLUSTER, *SCALED_COLUMNS)
-        diagnostics = column_diagnostics(features, FEATURE_COLUMNS)
-        correlations = correlation_matrix(features, FEATURE_COLUMNS)
+        spec, features = self._settings.spec, without_extremes(points)
+        means = profile.select(CLUSTER, "n", *spec.means)
+        centres = profile.select(CLUSTER, *self._scaled)
+        diagnostics = column_diagnostics(features, spec.columns)
+        correlations = correlation_matrix(features, spec.columns)
         plotted = predictions.select(self._key, *AXES, CLUSTER)
         plotted = sample_fraction(plotted, self._key, *self._settings.scatter_sample)
-        run_together(
+        exported = [*self._identifiers[1:], *self._measures]
+        assignments, *_ = run_together(
             self._spark,
+            lambda: export_predictions(predictions, self._key, path("assignments"), exported),
             lambda: write_csv(plotted, path("scatter_sample")),
             lambda: write_report(means, path("profile"), F.desc("n"), CLUSTER),
             lambda: write_report(centres, path("centres"), CLUSTER),
             lambda: write_report(diagnostics, path("diagnostics"), "feature"),
             lambda: write_report(correlations, path("correlations"), "feature_a", "feature_b"),
         )
+        return assignments
 
     def _reported(self, standardizer: Standardizer) -> list[Feature]:
         unreported = self._settings.unreported
@@ -225,28 +244,38 @@ def segment_numeric_files(
     mode: str = registry.ALL_CASES,
     k: int | None = None,
     encoding: str = DEFAULT_ENCODING,
+    spec: FeatureSpec = FeatureSpec(),
+    ks: Sequence[int] = KMEANS_KS,
+    k_fraction: float = K_SAMPLE.fraction,
 ) -> NumericResult:
     """Segment the cases in a folder of delimited files, starting from a raw Parquet copy.
 
-    Record numbers in such files may be absent or repeated, so cases are known by a row id.
+    Unless ``k`` is given, a share ``k_fraction`` of the cases chooses it among ``ks``. Record
+    numbers in such files may be absent or repeated, so cases are known by a row id. A score does
+    not count as a usable feature if no file has any flag column.
     """
-    settings = NumericSettings(mode, k)
+    settings = NumericSettings(mode, k, spec, ks, Sample(k_fraction, K_SAMPLE.seed))
     require_separate(spark, input_dir, output_dir)
     files = csv_dialect_detect(spark, input_dir, encoding)
+    statuses = file_statuses(files, header_names(spec.inputs))
+    flags = sorted(set(registry.FLAGS).union(*spec.flags_by_score.values()))
     raw, _, without_flags = run_together(
         spark,
-        lambda: load_raw_table(files, f"{output_dir}/raw_{mode}", with_origin=True),
-        lambda: write_csv(file_statuses(files), f"{output_dir}/files_{mode}"),
-        files.where(has_any(header_names(registry.FLAGS))).is_empty,
+        lambda: load_raw_table(files, f"{output_dir}/raw_{mode}", spec.inputs, with_origin=True),
+        lambda: write_csv(statuses, f"{output_dir}/files_{mode}"),
+        files.where(has_any(header_names(flags))).is_empty,
     )
     if without_flags:
-        settings = replace(settings, unreported=tuple(registry.SCORES))
-    return NumericSegmentation(number_records(raw), ROW_ID, output_dir, settings).run()
+        settings = replace(settings, unreported=tuple(spec.flags_by_score))
+    records, fresh = number_records(raw), uuid.uuid4().hex
+    return NumericSegmentation(records, ROW_ID, output_dir, settings, version=fresh).run()
 
 
-def export_predictions(predictions: DataFrame, key: str, path: str) -> DataFrame:
-    """Write each case's key, cluster and cleaned values as CSV, and return them as read back."""
+def export_predictions(
+    predictions: DataFrame, key: str, path: str, columns: Sequence[str] = registry.MEASURES
+) -> DataFrame:
+    """Write each case's key, cluster and those of ``columns`` it has as CSV, and read them back."""
     require_columns(predictions, [key, CLUSTER], "the predictions")
-    export = select_columns(predictions, [key, CLUSTER, *MEASURES], strict=False)
+    export = select_columns(predictions, [key, CLUSTER, *columns], strict=False)
     write_csv(export, path)
     return read_csv(export.sparkSession, path, export.schema)

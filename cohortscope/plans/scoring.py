@@ -1,15 +1,106 @@
-"""Label newly delivered files with a model that an earlier job saved."""
+"""Label newly delivered files with models that an earlier job saved."""
+
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.operators.prototypes import CLUSTER
+from cohortscope.errors import InputError
+from cohortscope.functions.sql import array, named
+from cohortscope.operators.cleaning import Catalog, recode_categories
+from cohortscope.operators.condense import condense, tally
+from cohortscope.operators.kmeans import kmeans_refine
+from cohortscope.operators.kmodes import KModesModel, kmodes_refine
+from cohortscope.operators.prototypes import CLUSTER, PrototypeModel
+from cohortscope.operators.scaling import fit_standardizer
 from cohortscope.operators.segmenter import NumericSegmenter
-from cohortscope.plans.cases import clean_cases
-from cohortscope.plans.ingest import WANTED_NAMES, scan_case_files
-from cohortscope.registry import CASE_ID, MEASURES
+from cohortscope.plans.cases import clean_cases, rejected_cases
+from cohortscope.plans.feature_spec import FeatureSpec
+from cohortscope.plans.ingest import RAW_COLUMNS, WANTED_NAMES, file_statuses, scan_case_files
+from cohortscope.plans.mixed import labelled_cases
+from cohortscope.registry import CASE_ID, CATEGORIES, FEATURE_COLUMNS, FEATURES, MEASURES
 from cohortscope.sources.headers import csv_dialect_detect, usable_files
-from cohortscope.sources.sinks import require_separate, write_table
+from cohortscope.sources.sinks import require_separate, write_csv, write_table
+from cohortscope.sources.tables import Tables
 from cohortscope.sources.text_files import DEFAULT_ENCODING
+from cohortscope.stored_model import StoredModel
+from cohortscope.workspace import run_together, stage
+
+
+@dataclass(frozen=True)
+class SegmentModels(StoredModel):
+    """All that scoring needs: scaling and centres, modes, and the catalogue behind their labels."""
+
+    numeric: NumericSegmenter
+    categorical: KModesModel
+    catalog: Catalog
+
+    @classmethod
+    def from_dict(cls, fields: dict) -> Self:
+        numeric = NumericSegmenter.from_dict(fields["numeric"])
+        return cls(numeric, KModesModel.from_dict(fields["categorical"]), fields["catalog"])
+
+
+def refined_presets(tables: Tables) -> SegmentModels:
+    """The preset centres and modes, each settled on the whole registry."""
+    records, catalog = tables.records(), tables.catalog()
+
+    def numeric() -> NumericSegmenter:
+        points = condense(clean_cases(records), FEATURE_COLUMNS)
+        scaling = fit_standardizer(points, FEATURES)
+        return NumericSegmenter(scaling, kmeans_refine(scaling.transform(points), tables.centres()))
+
+    def categorical() -> KModesModel:
+        labels = recode_categories(tally(records, CATEGORIES), CATEGORIES, catalog)
+        return kmodes_refine(condense(labels, CATEGORIES), tables.modes())
+
+    return SegmentModels(*run_together(tables.spark, numeric, categorical), catalog)
+
+
+def score_extracts(
+    spark: SparkSession,
+    model_dir: str,
+    input_dir: str,
+    output_dir: str,
+    encoding: str = DEFAULT_ENCODING,
+) -> DataFrame:
+    """Label the files' cases with saved ``SegmentModels``, and tell per usable file how they fit.
+
+    Clean cases go to ``scored`` with both clusters and distances, and the others to ``quarantine``
+    with the checks that they failed. ``files`` lists every file, the unusable ones as rejected.
+    """
+    require_separate(spark, input_dir, output_dir)
+    models = SegmentModels.load(spark, model_dir)
+    files = csv_dialect_detect(spark, input_dir, encoding)
+    usable, variables = usable_files(files, WANTED_NAMES), models.categorical.columns
+    records = stage(scan_case_files(usable, list(dict.fromkeys([*RAW_COLUMNS, *variables]))))
+    cases = labelled_cases(records, models.catalog, FeatureSpec(), variables)
+    cases = models.numeric.transform(cases, "numeric_cluster")
+    cases = models.categorical.transform(cases, "categorical_cluster")
+    labels = ["numeric_cluster", "sq_dist", "categorical_cluster", "mismatches"]
+    cases = cases.select("file_id", CASE_ID, *MEASURES, *variables, *labels)
+    scored, rejected, _ = run_together(
+        spark,
+        lambda: write_table(cases, f"{output_dir}/scored"),
+        lambda: write_table(rejected_cases(records, "file_id"), f"{output_dir}/quarantine"),
+        lambda: write_csv(file_statuses(files), f"{output_dir}/files"),
+    )
+
+    def sizes(column: str, model: PrototypeModel) -> str:
+        return array(f"count_if({column} = {number})" for number in model.clusters)
+
+    figures = {
+        "n_scored": "count(sq_dist)",
+        "n_rejected": "count(bad_age)",
+        "numeric_sizes": sizes("numeric_cluster", models.numeric.kmeans),
+        "categorical_sizes": sizes("categorical_cluster", models.categorical),
+        "mean_sq_dist": "avg(sq_dist)",
+        "mean_mismatches": "avg(mismatches)",
+    }
+    rows = scored.select("file_id", *labels)
+    for others in (rejected.select("file_id", "bad_age"), usable.extracts.select("file_id")):
+        rows = rows.unionByName(others, allowMissingColumns=True)
+    return rows.groupBy("file_id").agg(*named(figures))
 
 
 def score_case_files(
@@ -18,15 +109,19 @@ def score_case_files(
     model_dir: str,
     output_dir: str,
     encoding: str = DEFAULT_ENCODING,
+    spec: FeatureSpec = FeatureSpec(),
 ) -> DataFrame:
     """Write and return the files' clean cases with their numeric segments, in a single pass.
 
     Nothing is fitted: medians, scaling and centres are the saved ones, so segment numbers mean
-    what they meant in the run that saved them.
+    what they meant in the run that saved them. ``spec`` must be that run's.
     """
     require_separate(spark, input_dir, output_dir)
     model = NumericSegmenter.load(spark, model_dir)
     files = usable_files(csv_dialect_detect(spark, input_dir, encoding), WANTED_NAMES)
-    labelled = model.transform(clean_cases(scan_case_files(files)))
-    scored = labelled.select("file_id", CASE_ID, *MEASURES, CLUSTER, model.kmeans.DISTANCE)
+    if spec.features != model.standardizer.features:
+        fitted = ", ".join(feature.column for feature in model.standardizer.features)
+        raise InputError(f"the model was fitted on other features: {fitted}")
+    labelled = model.transform(spec.clean(scan_case_files(files, [CASE_ID, *spec.inputs])))
+    scored = labelled.select("file_id", CASE_ID, *spec.means.values(), CLUSTER, "sq_dist")
     return write_table(scored, f"{output_dir}/scored")

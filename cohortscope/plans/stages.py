@@ -6,13 +6,22 @@ import uuid
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope import filesystem
+from cohortscope.functions.sql import quoted
 
 log = logging.getLogger(__name__)
 
 
+def content_digest(df: DataFrame) -> str:
+    """A text that changes with any value or row of ``df``, but not with their order or storage."""
+    values = (f"xxhash64({quoted(column)})" for column in df.columns)
+    hashes = df.selectExpr(f"xxhash64({', '.join(values)}) AS hash")
+    figures = hashes.selectExpr("count(*)", "bit_xor(hash)", "sum(shiftright(hash, 40))").first()
+    return repr([df.dtypes, *figures])
+
+
 class Stages:
     """Runs a job's stages in order, each writing one subfolder of ``folder``.
 

@@ -10,7 +10,7 @@ from cohortscope.operators import association, kmodes, profiles, validation
 from cohortscope.operators.cleaning import recode_categories
 from cohortscope.operators.condense import condense, tally, weighted
 from cohortscope.operators.prototypes import CLUSTER
-from cohortscope.plans import categorical
+from cohortscope.plans import associations, categorical
 from cohortscope.plans.cases import clean_cases
 from cohortscope.queries.inputs import label_patterns, preset_segmenter
 from cohortscope.registry import CASE_ID, CATEGORIES, CODED_COLUMNS, COMORBIDITY_FLAGS
@@ -113,7 +113,7 @@ def prevalence_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prevalence of each comorbidity by sex, among the records where it is known."""
     tables = Tables(spark, tables_dir)
     spellings = tally(tables.records(), [registry.SEX, *COMORBIDITY_FLAGS])
-    return categorical.prevalence_by_sex(spellings, tables.catalog(), COMORBIDITY_FLAGS)
+    return associations.prevalence_by_sex(spellings, tables.catalog(), COMORBIDITY_FLAGS)
 
 
 def _with_segments(tables: Tables, records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def _proportions_of(assigned: str, columns: str) -> str:
     """
 
 
-def _contingency_of(observations: str) -> str:
+def contingency_of(observations: str) -> str:
     """Every cell, empty or not, of the tables of ``a`` against ``b``, with each table's figures."""
     return f"""
     WITH counts AS (
@@ -111,12 +111,12 @@ SEGMENT_OUTCOMES = f"""
 SEGMENT_CROSSTAB = f"""
     SELECT a AS numeric_cluster, b AS categorical_cluster, observed AS n,
         observed / total_a AS prop, cramers_v
-    FROM ({_contingency_of(_BOTH_SEGMENTS)})
+    FROM ({contingency_of(_BOTH_SEGMENTS)})
 """
 
 LABEL_ASSOCIATIONS = f"""
     SELECT variable_a, variable_b, max(total) AS n, max(chi2) AS chi2, max(cramers_v) AS cramers_v
-    FROM ({_contingency_of(_LABELS_TWO_AT_A_TIME)}) GROUP BY ALL
+    FROM ({contingency_of(_LABELS_TWO_AT_A_TIME)}) GROUP BY ALL
 """
 
 PREVALENCE_BY_SEX = prevalence(_FLAGS_BY_SEX, "sexo", COMORBIDITIES)

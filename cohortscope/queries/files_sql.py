@@ -48,6 +48,13 @@ def _records_of(files: str) -> str:
     """
 
 
+def records_with(columns: str) -> str:
+    """``columns`` of the records of all files that have every one of them."""
+    files = f"FROM ({_DIALECTS}) WHERE list_has_all(names, [{each(columns, "upper('#')")}])"
+    values = each(columns, "fields[list_position(names, upper('#'))] AS #")
+    return f"SELECT {values} FROM ({_records_of(files)})"
+
+
 FILE_DIALECTS = f"SELECT file_id, delimiter, n_fields, has_bom FROM ({_DIALECTS})"
 
 HEADER_NAMES = f"""

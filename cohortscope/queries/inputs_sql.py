@@ -44,6 +44,8 @@ AS_FLAG = """CASE
     WHEN regexp_full_match(upper(trim(#, ' ')), 'SI|0*1([.]0*)?') THEN 1
     WHEN regexp_full_match(upper(trim(#, ' ')), 'NO|0*2([.]0*)?') THEN 0
 END::DOUBLE"""
+AS_LABEL = """coalesce((SELECT min(code_label) FROM code_catalog
+    WHERE field_name = '#' AND raw_code = upper(trim(#, ' '))), 'UNKNOWN') AS #"""
 AS_TRIMMED = "CASE WHEN # BETWEEN -30 AND 400 THEN # END"
 
 
@@ -147,9 +149,7 @@ def with_silhouettes(assigned: str) -> str:
 
 def recoded(records: str) -> str:
     """The rows of the table ``records`` with labels in place of their codes."""
-    label = """coalesce((SELECT min(code_label) FROM code_catalog
-        WHERE field_name = '#' AND raw_code = upper(trim(#, ' '))), 'UNKNOWN') AS #"""
-    return f"SELECT * REPLACE ({each(['sexo', *FLAGS], label)}) FROM {records}"
+    return f"SELECT * REPLACE ({each(['sexo', *FLAGS], AS_LABEL)}) FROM {records}"
 
 
 def nearest_mode(records: str, key: str, sets: str = "n_clusters = 6") -> str:

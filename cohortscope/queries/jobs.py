@@ -1,22 +1,38 @@
 """The whole segmentation jobs, from raw input to written results."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope import registry
 from cohortscope.functions.sql import literal
 from cohortscope.operators.projection import AXES
 from cohortscope.operators.prototypes import CLUSTER
+from cohortscope.plans.associations import report_file_associations
 from cohortscope.plans.categorical import (
     CategoricalResult,
     segment_categorical_files,
     segment_categorical_records,
 )
+from cohortscope.plans.feature_spec import FeatureSpec
+from cohortscope.plans.mixed import segment_mixed
 from cohortscope.plans.numeric import NumericSegmentation, segment_numeric_files
+from cohortscope.plans.scoring import refined_presets, score_extracts
 from cohortscope.queries.inputs import restored_extracts
-from cohortscope.registry import CASE_ID
+from cohortscope.registry import CASE_ID, SEX
 from cohortscope.sources.tables import Tables
 from cohortscope.workspace import new_folder
 
+# Two choices other than the usual ones: of numeric features, and of categorical variables.
+_GROUPS = {
+    "score_metabolico": ("diabetes", "hipertension", "obesidad"),
+    "score_respiratorio": ("epoc", "asma", "tabaquismo"),
+}
+CONDITION_GROUPS = FeatureSpec(
+    (registry.AGE, registry.ADMISSION_DELAY, "score_gravedad", *_GROUPS), _GROUPS
+)
+CARE_VARIABLES = (*registry.CATEGORIES, "asma", "tipo_paciente", registry.SECTOR)
+
 
 def numeric_segmentation_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
@@ -62,6 +78,90 @@ def categorical_segmentation_all_rows(
     return _modes_with_curve(result)
 
 
+def numeric_segmentation_by_spec(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Segment the delivered files with metabolic and respiratory conditions kept apart.
+
+    All cases choose k from 3 to 6. Returns every case as exported, with k and the silhouettes.
+    """
+    input_dir = restored_extracts(Tables(spark, tables_dir))
+    output_dir = output_dir or new_folder(spark, "numeric")
+    result = segment_numeric_files(
+        spark, input_dir, output_dir, spec=CONDITION_GROUPS, ks=range(3, 7), k_fraction=1.0
+    )
+    curve = _curve("silhouettes", result.silhouettes, "double")
+    return result.assignments.selectExpr(
+        "file_id", CASE_ID, *CONDITION_GROUPS.columns, CLUSTER, f"{result.k} AS k", curve
+    )
+
+
+def categorical_segmentation_by_spec(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Segment all cases in the delivered files on conditions and kind of care, with k from 3 to 8.
+
+    Returns the share of every level in every segment, and whether it is the segment's mode.
+    """
+    result = segment_categorical_files(
+        spark,
+        restored_extracts(Tables(spark, tables_dir)),
+        output_dir or new_folder(spark, "categorical"),
+        sample_size=None,
+        variables=CARE_VARIABLES,
+        ks=range(3, 9),
+        any_delimiter=True,
+    )
+    modes = [dict(zip(CARE_VARIABLES, mode, strict=True)) for mode in result.model.prototypes]
+    return result.shares.selectExpr(
+        CLUSTER,
+        "variable",
+        "level",
+        f"level <=> {literal(modes)}[{CLUSTER}][variable] AS is_mode",
+        "n",
+        "prop",
+        f"{result.k} AS k",
+        _curve("costs", result.sweep.costs, "bigint"),
+    )
+
+
+def mixed_segmentation_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Segment the registry on its four features and four labels at once, with k at the elbow."""
+    tables = Tables(spark, tables_dir)
+    output_dir = output_dir or new_folder(spark, "mixed")
+    result = segment_mixed(tables.records(), tables.catalog(), output_dir)
+    prototype, curve = result.model.prototypes.columns, _curve("costs", result.costs, "double")
+    return result.segments.selectExpr(CLUSTER, f"{result.k} AS k", "n", "cost", *prototype, curve)
+
+
+def extract_association_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cramér's V and the prevalence by sex in the delivered files, as one table of both reports."""
+    tables = Tables(spark, tables_dir)
+    output_dir = output_dir or new_folder(spark, "associations")
+    found = report_file_associations(spark, restored_extracts(tables), output_dir, tables.catalog())
+    pairs = found.cramers_v.selectExpr("'cramers_v'", "variable_a", "variable_b", "n", "cramers_v")
+    shares = found.prevalence.selectExpr("'prevalence'", SEX, "flag", "n_known", "prevalence")
+    return pairs.union(shares).toDF("report", "item_a", "item_b", "n", "value")
+
+
+def extract_scoring_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Settle both presets on the registry, save them, and see how they fit each delivered file."""
+    tables = Tables(spark, tables_dir)
+    output_dir = output_dir or new_folder(spark, "scoring")
+    refined_presets(tables).save(spark, f"{output_dir}/models")
+    return score_extracts(spark, f"{output_dir}/models", restored_extracts(tables), output_dir)
+
+
+def _curve(name: str, scores: Mapping[int, float | None], kind: str) -> str:
+    return f"cast({literal(scores.values())} AS array<{kind}>) AS {name}"
+
+
 def _numeric_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None, mode: str
 ) -> DataFrame:
@@ -74,7 +174,7 @@ def _numeric_job(
         "n",
         *registry.PROFILE_MEANS,
         *registry.SCALED_COLUMNS,
-        f"cast({literal(result.silhouettes.values())} AS array<double>) AS silhouettes",
+        _curve("silhouettes", result.silhouettes, "double"),
     )
 
 
@@ -85,5 +185,5 @@ def _modes_with_curve(result: CategoricalResult) -> DataFrame:
         *registry.CATEGORIES,
         "n",
         "cost",
-        f"cast({literal(result.sweep.costs.values())} AS array<bigint>) AS costs",
+        _curve("costs", result.sweep.costs, "bigint"),
     )

@@ -12,6 +12,7 @@ from cohortscope.queries import (
     categorical_segments,
     embeddings,
     features,
+    files_sql,
     jobs,
     kmeans,
     kmodes,
@@ -21,7 +22,7 @@ from cohortscope.queries import (
     streams,
 )
 from cohortscope.queries import inputs_sql as sql
-from cohortscope.queries.files_sql import FILE_DIALECTS, FILE_RECORDS, HEADER_NAMES
+from cohortscope.queries.files_sql import FILE_DIALECTS, FILE_RECORDS, HEADER_NAMES, records_with
 from cohortscope.registry import CATEGORIES, MEASURES
 from tests import brute_force
 from tests.fit_checks import (
@@ -324,3 +325,79 @@ def test_categorical_segmentation_all_rows(spark, registry, labels):
     assert rows[0].k == len(rows) == 2 + np.argmax(np.linspace(costs[0], costs[-1], 11) - costs)
     assert sum(row.cost for row in rows) == assert_settled_modes(rows, CATEGORIES, labels)
     assert all(cost <= 1.5 * cost_of_commonest(labels, k) for k, cost in enumerate(costs, 2))
+
+
+def test_numeric_segmentation_by_spec(spark, registry):
+    result, spec = jobs.numeric_segmentation_by_spec(spark, registry.folder), jobs.CONDITION_GROUPS
+    scores = [
+        f"{sql.each(list(flags), 'coalesce(#, 0)', ' + ')} AS {name}"
+        for name, flags in spec.scores.items()
+    ]
+    columns = ", ".join(["file_id", "id_registro", *spec.columns[:3], *scores])
+    expected = f"SELECT {columns} FROM ({sql.cleaned(f'({FILE_RECORDS})')})"
+    registry.assert_matches(result.drop("cluster", "k", "silhouettes"), expected)
+
+    rows = result.toPandas()
+    values = rows[list(spec.columns)].where(lambda table: (table >= -30) & (table <= 400))
+    values = values.fillna(values.quantile(0.5, interpolation="lower"))
+    points = ((values - values.mean()) / values.std()).fillna(0)
+    gaps = brute_force.distances(points.to_numpy(), points.groupby(rows.cluster).mean().to_numpy())
+    assert (gaps.argmin(axis=1) == rows.cluster).mean() >= 0.999
+    assert len(rows.silhouettes[0]) == 4
+    assert set(rows.k) == {3 + np.argmax(rows.silhouettes[0])} == {rows.cluster.nunique()}
+
+
+def test_categorical_segmentation_by_spec(spark, registry):
+    variables = jobs.CARE_VARIABLES
+    patterns = Counter(registry.rows(records_with(", ".join(variables))))
+    result = jobs.categorical_segmentation_by_spec(spark, registry.folder)
+    k, costs = result.select("k", "costs").first()
+    chosen = {(row.cluster, row.variable): row.level for row in result.where("is_mode").collect()}
+    modes = [tuple(chosen[cluster, variable] for variable in variables) for cluster in range(k)]
+    expected = []
+    for cluster, members in enumerate(brute_force.members_by_mode(patterns, modes)):
+        for i, variable in enumerate(variables):
+            assert not members or modes[cluster][i] in brute_force.commonest_levels(members, i)
+            for level in {pattern[i] for pattern in patterns}:
+                n = sum(count for pattern, count in members.items() if pattern[i] == level)
+                share = n / members.total() if members else None
+                expected.append((cluster, variable, level, n, share))
+    assert_rows(result.drop("is_mode", "k", "costs"), expected)
+    assert (k, len(costs)) == (3 + costs.index(min(costs)), 6)
+    assert all(cost <= 1.5 * cost_of_commonest(patterns, n) for n, cost in enumerate(costs, 3))
+
+
+def test_mixed_segmentation_job(spark, registry, cases):
+    result = indexed(jobs.mixed_segmentation_job(spark, registry.folder), "cluster")
+    recoded = registry.frame(sql.RECODED_RECORDS).set_index("id_registro")
+    levels, modes = recoded.loc[cases.index, list(CATEGORIES)], result[list(CATEGORIES)]
+    gaps = brute_force.distances(cases[Z].to_numpy(), result[Z].to_numpy())
+    gaps += (levels.to_numpy()[:, None] != modes.to_numpy()).sum(axis=2)
+    nearest, costs = gaps.argmin(axis=1), np.array(result.costs[0])
+    assert list(result.n) == list(np.bincount(nearest))
+    assert_allclose(result.cost, np.bincount(nearest, gaps.min(axis=1)))
+    assert_allclose(result[Z], cases[Z].groupby(nearest).mean(), atol=0.01)
+    for cluster, members in levels.groupby(nearest):
+        assert all(modes[name][cluster] in set(members[name].mode()) for name in CATEGORIES)
+    assert set(result.k) == {2 + np.argmax(np.linspace(costs[0], costs[-1], 9) - costs)}
+    assert result.cost.sum() == pytest.approx(costs[len(result) - 2], rel=1e-9)
+
+
+def test_extract_scoring_job(spark, registry, cases, labels):
+    centres, _ = brute_force.lloyd(cases[Z].to_numpy(), np.array(registry.rows(PRESET_CENTRES)))
+    modes, _ = brute_force.kmodes(labels, registry.rows(PRESET_MODES))
+    written = sql.each(sql.CATEGORIES, sql.AS_LABEL.replace(" AS #", ""))
+    records = f"(SELECT *, [{written}] AS labels FROM ({FILE_RECORDS}))"
+    rows = registry.frame(sql.scaled(sql.typed(records), sql.CLEAN_CASES))
+    usable = f"SELECT file_id FROM ({files_sql.INGEST_REPORT}) WHERE status = 'loaded'"
+    expected = []
+    for (file_id,) in registry.rows(usable):
+        own = rows[rows.file_id == file_id]
+        clean = own[~own.bad_age & ~own.bad_date_order]
+        gaps = brute_force.distances(clean[Z].to_numpy(), centres)
+        levels = np.array(clean.labels.tolist(), object).reshape(-1, 1, 4)
+        misses = (levels != np.array(modes, object)).sum(axis=2)
+        sizes = [np.bincount(d.argmin(axis=1), None, d.shape[1]).tolist() for d in (gaps, misses)]
+        means = [float(d.min(axis=1).mean()) if len(clean) else None for d in (gaps, misses)]
+        expected.append((file_id, len(clean), len(own) - len(clean), *sizes, *means))
+    assert_rows(jobs.extract_scoring_job(spark, registry.folder), expected)

@@ -1,5 +1,7 @@
 """What the whole jobs write, when they refuse to run, and how they continue after a stop."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cohortscope.cli import main
@@ -7,6 +9,8 @@ from cohortscope.errors import FitError, InputError
 from cohortscope.operators.kmodes import KModesModel
 from cohortscope.plans.cases import clean_cases
 from cohortscope.plans.categorical import segment_categorical_files, segment_categorical_records
+from cohortscope.plans.feature_spec import FeatureSpec
+from cohortscope.plans.mixed import MixedSegmenter, labelled_cases
 from cohortscope.plans.numeric import (
     NumericSegmentation,
     NumericSettings,
@@ -105,6 +109,21 @@ def test_a_resumed_run_keeps_finished_stages_and_redoes_a_damaged_one(tables, tm
     assert before_stop.items() <= state_of(tmp_path).items()
 
 
+def test_a_resumed_run_notices_a_replaced_file_and_a_changed_filter(spark, tmp_path):
+    def resumed(first_id: int, condition: str) -> list[int]:
+        ids = range(first_id, first_id + 9)
+        table = pa.table({CASE_ID: ids, "edad": [str(n % 3 * 20) for n in ids]})
+        pq.write_table(table, tmp_path / "records.parquet")
+        records = spark.read.parquet(str(tmp_path / "records.parquet")).where(condition)
+        settings = NumericSettings(ks=[2])
+        job = NumericSegmentation(records, CASE_ID, str(tmp_path / "out"), settings, resume=True)
+        return sorted(column(job.run().predictions, CASE_ID))
+
+    assert resumed(10, "true") == list(range(10, 19))
+    assert resumed(20, "true") == list(range(20, 29))
+    assert resumed(20, f"{CASE_ID} < 25") == list(range(20, 25))
+
+
 def test_stages_left_over_from_another_run_are_not_reused(spark, tmp_path):
     def run(names, fingerprint="same", resume=True):
         stages, written = Stages(spark, str(tmp_path), fingerprint, resume), []
@@ -140,9 +159,72 @@ def test_modes_fitted_on_a_sample_label_every_case(spark, extracts, tmp_path):
     assert max(int(row["level_rank"]) for row in read_report(tmp_path / "top_levels")) == 10
     for variable in CATEGORIES:
         shares = read_report(tmp_path / "level_shares" / f"variable={variable}")
-        counts = assignments.dropna(subset=[variable]).groupBy("cluster", variable).count()
-        filled = [row for row in shares if row["n"] != "0"]
-        assert_rows(counts, [(row["cluster"], row["level"], int(row["n"])) for row in filled])
+        filled = [(row["cluster"], row["level"] or None, int(row["n"])) for row in shares]
+        counts = assignments.groupBy("cluster", variable).count()
+        assert_rows(counts, [cell for cell in filled if cell[2]])
+
+
+def test_null_and_empty_text_are_different_levels_in_the_reports(tables, tmp_path):
+    choices = ["--variables", "asma, tipo_paciente", "--ks", "2-3"]
+    main(["categorical-registry", tables.folder, str(tmp_path), *choices])
+    (path,) = tmp_path.glob("level_shares/variable=tipo_paciente/*.csv")
+    levels = {line.split(",")[1] for line in path.read_text().splitlines()[1:]}
+    assert levels == {"", '""', " ", "1"}
+    assert [row["k"] for row in read_report(tmp_path / "costs")] == ["2", "3"]
+
+
+def test_a_numeric_job_on_other_columns(spark, tmp_path):
+    lines = [f"{60 + n % 2 * 40 + n % 3} kg|{1 + n % 2}|{1 + n % 2}" for n in range(60)]
+    folder = write_files(tmp_path / "in", {"a.csv": "\n".join(["PESO|ASMA|TOS", *lines])})
+    spec, out = ["--features", "peso,lungs,edad", "--score", "lungs=asma,tos"], tmp_path / "out"
+    main(["numeric-files", folder, str(out), *spec, "--ks", "2-3", "--k-fraction", "1"])
+    profile = [list(row.items())[1:] for row in read_report(out / "profile_A1")]
+    assert sorted(profile) == [
+        [("n", "30"), ("peso_mean", weight), ("lungs_mean", score), ("edad_mean", "")]
+        for weight, score in [("101.0", "0.0"), ("61.0", "2.0")]
+    ]
+    assert [row["k"] for row in read_report(out / "silhouette_curve_A1")] == ["2", "3"]
+    assignments = spark.read.csv(str(out / "assignments_A1"), header=True)
+    assert sorted(column(assignments.groupBy("cluster", "lungs").count(), "count")) == [30, 30]
+
+    scoring = ["score-files", folder, str(out), "--model", str(out / "model_A1")]
+    main([*scoring, *spec])
+    assert spark.read.parquet(str(out / "scored")).count() == 60
+    with pytest.raises(SystemExit, match="other features"):
+        main(scoring)
+
+
+def test_a_saved_mixed_model_gives_the_written_clusters(spark, tables, tmp_path):
+    spec, variables = FeatureSpec(["edad", "score_gravedad"]), ["uci", "tipo_paciente"]
+    choices = ["--features", ",".join(spec.columns), "--variables", ",".join(variables)]
+    main(["mixed-registry", tables.folder, str(tmp_path), *choices, "--ks", "3"])
+    cases = labelled_cases(tables.records(), tables.catalog(), spec, variables)
+    labelled = MixedSegmenter.load(spark, str(tmp_path / "model")).transform(cases)
+    written = spark.read.parquet(str(tmp_path / "assignments")).collect()
+    assert_rows(labelled.select(CASE_ID, "cluster"), written)
+    for report in ("prototypes", "profile", "level_shares/variable=tipo_paciente"):
+        assert sum(int(row["n"]) for row in read_report(tmp_path / report)) == len(written)
+
+
+def test_files_without_all_variables_are_left_out_of_associations(spark, tables, tmp_path):
+    files = {"a.csv": "SEXO;ASMA\n1;1\nF;2\n2;2\n", "b.csv": "SEXO\n1\n"}
+    command = ["associations", write_files(tmp_path / "in", files), str(tmp_path / "out")]
+    main([*command, "--registry", tables.folder, "--variables", "sexo,asma"])
+    shares = read_report(tmp_path / "out" / "prevalence_by_sex")
+    assert [(row["sexo"], row["prevalence"]) for row in shares] == [("F", "0.5"), ("M", "0.0")]
+    assert [row["missing"] for row in read_report(tmp_path / "out" / "files_left_out")] == ["ASMA"]
+    with pytest.raises(SystemExit, match="no file has all"):
+        main([*command, "--registry", tables.folder])
+
+
+def test_scoring_again_replaces_the_scored_and_quarantined_records(spark, tables, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": "EDAD\n40\n999\n40\n", "b.csv": "FOLIO\n1\n"})
+    main(["refine-presets", tables.folder, str(tmp_path / "models")])
+    for _ in range(2):
+        main(["score-extracts", folder, f"{tmp_path}/out", "--model", str(tmp_path / "models")])
+    assert column(spark.read.parquet(f"{tmp_path}/out/scored"), "edad") == [40, 40]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert_rows(quarantine.select("edad", "bad_age", "bad_date_order"), [("999", True, False)])
 
 
 def test_the_registry_job_reports_associations(spark, tables, tmp_path):

@@ -15,6 +15,8 @@ from cohortscope.queries import (
     features_sql,
     files,
     files_sql,
+    jobs,
+    jobs_sql,
     kmeans,
     kmeans_sql,
     kmodes,
@@ -28,6 +30,7 @@ from cohortscope.queries import (
 )
 
 STATED_IN_SQL = {
+    jobs.extract_association_job: jobs_sql.FILE_ASSOCIATIONS,
     files.csv_dialect_detect: files_sql.FILE_DIALECTS,
     files.csv_header_normalize: files_sql.HEADER_NAMES,
     files.schema_reconcile: files_sql.WANTED_COLUMNS,
