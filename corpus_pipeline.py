@@ -5,6 +5,8 @@ the last return the columns that they were given, whatever else is among them, a
 gives an empty one. ``sf_dir`` is the folder of the tables; no stage needs another table from it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from cohortscope.llm.line_dedup import drop_repeated_lines
 from cohortscope.llm.mixing import mix_sources
 from cohortscope.llm.quality import drop_low_quality
 from cohortscope.llm.sentence_pieces import encode_pieces
+from cohortscope.session import session_builder
 from cohortscope.sources.tables import Tables
-from cohortscope.workspace import stage
+from cohortscope.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,9 +76,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, each to the written result of the last."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, and return the result of the last.
+
+    Each is written to a new folder of its name in ``output_dir``, and read from there by the next.
+    """
+    output_dir = output_dir or new_folder(spark, "corpus")
     docs = Tables(spark, sf_dir).read("documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    for name, step in STAGES:
+        step(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised mix.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of every stage")
+    folders = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), folders.input, folders.output)
