@@ -15,7 +15,7 @@ _GZIP_MAGIC = "X'1F8B'"
 
 
 def transcode_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Copy every extract to ``output_dir/file_id=N``, and report what it was and what it holds.
+    """Copy every extract to ``copies/file_id=N``, and report what it was and what it holds.
 
     An extract is UTF-8 if all its bytes are valid, and else Latin-1. Its copy is uncompressed, has
     lost a leading byte order mark and the CR of every CRLF, and ends in LF. ``n_lines``,
@@ -37,13 +37,14 @@ def transcode_files(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
         "struct(part, block_start, index) AS line_no",
         f"IF(encoding = 'utf-8', {bare}, {decode(bare, 'latin-1')}) AS line_text",
     )
-    write_text_by(in_parts(copied), output_dir, "file_id")
+    copies = f"{output_dir}/copies"
+    write_text_by(in_parts(copied), copies, "file_id")
 
     line_end = r"IF(endswith(first_line, '\r'), 'crlf', 'lf') AS line_end"
     found = parts.where("part = 0").selectExpr("file_id", "path", "compression", line_end)
     found = found.join(encodings, "file_id", "left").fillna("utf-8", "encoding")
     found = found.select("file_id", "path", "compression", "encoding", "line_end")
-    report = found.join(_contents(TextFiles(spark, [output_dir])), "file_id", "left")
+    report = found.join(_contents(TextFiles(spark, [copies])), "file_id", "left")
     return checkpoint(report.fillna({"n_lines": 0, "n_chars": 0, "non_ascii": ""}))
 
 

@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The jobs issue many short queries on condensed tables, so the fixed cost of a query matters.
@@ -27,7 +29,9 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     present = session.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
         if present.get(name) != value:
-            session.conf.set(name, value)
+            # A builder can leave settings of the whole application here, which no session may set.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     return session
 
 

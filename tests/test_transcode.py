@@ -29,7 +29,7 @@ def test_files_are_judged_by_their_bytes_and_copied_in_order(spark, tmp_path):
         report = transcode_files(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
         assert_rows(report.drop("path"), expected)
         for number, copy in enumerate(copies, 1):
-            parts = sorted(tmp_path.glob(f"out/file_id={number}/*.txt"))
+            parts = sorted(tmp_path.glob(f"out/copies/file_id={number}/*.txt"))
             assert b"".join(part.read_bytes() for part in parts) == copy.encode()
 
 
