@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.operators.joins import lookup_join
+from cohortscope.operators.joins import lookup_join, measured_bytes
 from cohortscope.workspace import checkpoint, stage
 
 # Bands are 1/256 of their magnitude wide, so all 64-bit numbers fill fewer than 23,000.
@@ -41,5 +41,5 @@ def number_blocks(
     in_band = F.sum("size").over(Window.partitionBy("band").orderBy(block)) - F.col("size")
     banded = sizes.join(F.broadcast(bands.select("band", before_band.alias("before"))), "band")
     shifts = banded.select(block, (F.col("before") + in_band + 1 - F.col("first")).alias("_shift"))
-    shifted = lookup_join(stored, shifts, [block])
+    shifted = lookup_join(stored, shifts, [block], lookup_bytes=measured_bytes(sizes))
     return shifted.withColumn(name, F.col(index) + F.col("_shift")).drop(block, index, "_shift")

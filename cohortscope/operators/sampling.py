@@ -4,14 +4,17 @@ Each row's fate is a hash of its key and the seed. ``DataFrame.sample`` would pi
 whenever the input is split differently. Keys must identify a row.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscope.functions.aggregates import WEIGHT
 from cohortscope.functions.draws import uniform
-from cohortscope.functions.sql import quoted
+from cohortscope.functions.sql import literal, quoted, struct
+from cohortscope.operators.condense import row_count
 from cohortscope.operators.joins import lookup_join
 from cohortscope.workspace import checkpoint
 
@@ -54,6 +57,28 @@ def sample_target_size(
     return sample_fraction(df, key, rate_for(target_size, df.count()), seed)
 
 
+def sample_condensed(
+    rows: DataFrame, target_size: int = TARGET_SIZE, seed: int = TARGET_SEED
+) -> DataFrame:
+    """``sample_target_size`` for distinct weighted rows; the rows behind them need no key.
+
+    A weight becomes the number of its rows that are kept. The gaps between kept rows are drawn, so
+    the work follows the size of the sample.
+    """
+    rate = rate_for(target_size, row_count(rows).first().n_rows)
+    if rate == 1:
+        return rows
+    draw, mean = uniform(["_values", "number"], seed), f"{WEIGHT} * {literal(rate)}"
+    place = f"state.place + floor(ln(1 - {draw}) / {literal(math.log1p(-rate))}) + 1"
+    # Ten deviations above the mean, the gaps have passed the last row for all practical purposes.
+    numbers = f"sequence(1L, least({WEIGHT}, ceil({mean} + 10 * sqrt({mean}) + 20)))"
+    step = struct(place=place, kept=f"state.kept + int({place} <= {WEIGHT})")
+    kept = f"aggregate({numbers}, {struct(place='0L', kept='0L')}, (state, number) -> {step}).kept"
+    hashed = rows.selectExpr("*", "xxhash64(to_json(struct(*))) AS _values")
+    thinned = checkpoint(hashed.withColumn(WEIGHT, F.expr(kept)).drop("_values"))
+    return thinned.where(f"{WEIGHT} > 0")
+
+
 def sample_proportional(
     df: DataFrame,
     key: str,

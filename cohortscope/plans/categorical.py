@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortscope.operators.choose_k import (
     KMODES_KS,
@@ -18,13 +17,12 @@ from cohortscope.operators.condense import condense
 from cohortscope.operators.kmodes import KModesModel, kmodes_fit
 from cohortscope.operators.profiles import keep_top_levels, level_shares
 from cohortscope.operators.prototypes import CLUSTER
-from cohortscope.operators.sampling import TARGET_SEED, TARGET_SIZE, is_sampled, rate_for
+from cohortscope.operators.sampling import TARGET_SIZE, sample_condensed
 from cohortscope.operators.selection import select_columns
 from cohortscope.plans.associations import write_associations
 from cohortscope.plans.ingest import complete_files, scan_case_files
 from cohortscope.registry import CASE_ID, CATEGORIES, FLAGS, SEX
 from cohortscope.small_tables import local_table
-from cohortscope.sources.delimited import ROW_ID, number_records
 from cohortscope.sources.headers import csv_dialect_detect
 from cohortscope.sources.sinks import require_separate, write_csv, write_report, write_reports_by
 from cohortscope.sources.text_files import DEFAULT_ENCODING
@@ -67,15 +65,12 @@ def segment_categorical_files(
     if not any_delimiter:
         files = files.where("delimiter = 'comma'")
     files = complete_files(files, variables, "file" if any_delimiter else "comma-separated file")
-    stored = stage(scan_case_files(files, (CASE_ID, *variables), with_origin=True))
-    cases = number_records(stored)
-    rate = rate_for(sample_size, stored.count()) if sample_size else 1.0
-    sampled = F.expr(is_sampled(ROW_ID, rate, TARGET_SEED))
-    patterns = condense(cases.withColumn("sampled", sampled), [*variables, "sampled"])
-
-    result = _fit(patterns.where("sampled"), patterns, variables, ks, "min", k)
-    exported = [ROW_ID, "file_id", CASE_ID, *variables, CLUSTER]
-    labelled = result.model.transform(cases).select(*exported)
+    cases = stage(scan_case_files(files, (CASE_ID, *variables)))
+    patterns = condense(cases, variables)
+    training = sample_condensed(patterns, sample_size) if sample_size else patterns
+
+    result = _fit(training, patterns, variables, ks, "min", k)
+    labelled = result.model.transform(cases).select(*cases.columns, CLUSTER)
     run_together(spark, *_exports(result, labelled, output_dir))
     return result
 

@@ -38,7 +38,7 @@ _COMPRESSIONS = {
     "zst": "zstd",
     "zstd": "zstd",
 }
-_BOM = "﻿"
+_BOM = "\ufeff"
 # If opening a file counts as a whole split, no task gets more than one.
 _ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": str(2**40)}
 # Spark numbers a task's rows in the low bits of their ids.
@@ -84,7 +84,8 @@ class TextFiles:
         counted = firsts.agg(F.sum(F.octet_length("raw") + 1).alias("n_bytes"))
         listed = filesystem.input_files(self.lines).selectExpr("path", "0L", "''", "0L")
         figures = {"size": "max(size)", "n_bytes": "sum(n_bytes)", "first_line": "max(line)"}
-        files = counted.union(listed).groupBy("path").agg(*named(figures))
+        by_extract = with_file_id(counted.union(listed)).repartition("file_id")
+        files = by_extract.groupBy("file_id", "path").agg(*named(figures))
         compression = f"{literal(_COMPRESSIONS)}[lower(substring_index(path, '.', -1))]"
         return number_parts(files).selectExpr(
             "path",
@@ -100,13 +101,17 @@ class TextFiles:
         return decode(without_carriage_return(raw), self.encoding)
 
 
-def number_parts(files: DataFrame) -> DataFrame:
-    """Add ``file_id`` and ``part`` to each ``path`` of some ``size``. Empty parts come last."""
+def with_file_id(files: DataFrame) -> DataFrame:
+    """Add the ``file_id`` of each ``path``."""
     numbered_folder = literal(r"/file_id=(-?\d+)/[^/]+\z")
     number = f"try_cast(nullif(regexp_extract(path, {numbered_folder}), '') AS bigint)"
-    identified = files.selectExpr("*", f"coalesce({number}, xxhash64(path)) AS file_id")
+    return files.selectExpr("*", f"coalesce({number}, xxhash64(path)) AS file_id")
+
+
+def number_parts(files: DataFrame) -> DataFrame:
+    """Add the ``part`` of each ``path`` in its ``file_id``. Those of ``size`` 0 come last."""
     in_order = Window.partitionBy("file_id").orderBy(F.col("size") == 0, F.length("path"), "path")
-    return identified.withColumn("part", F.row_number().over(in_order) - 1)
+    return files.withColumn("part", F.row_number().over(in_order) - 1)
 
 
 def extract_of(uri: str) -> str:

@@ -12,7 +12,13 @@ from cohortscope.plans.ingest import RAW_SCHEMA, WANTED_NAMES, file_statuses, sc
 from cohortscope.small_tables import local_table
 from cohortscope.sources.headers import csv_dialect_detect, has_any
 from cohortscope.sources.sinks import require_separate, write_table
-from cohortscope.sources.text_files import DEFAULT_ENCODING, as_pattern, extract_of, number_parts
+from cohortscope.sources.text_files import (
+    DEFAULT_ENCODING,
+    as_pattern,
+    extract_of,
+    number_parts,
+    with_file_id,
+)
 from cohortscope.streaming.runner import StreamOptions, start
 from cohortscope.workspace import run_together
 
@@ -81,7 +87,7 @@ def _extracts_opened_by(spark: SparkSession, uris: list[str]) -> list[str]:
     if folders := {extract_of(uri) for uri in uris}.difference(whole):
         patterns = list(map(as_pattern, folders))
         listing = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
-        parts = number_parts(listing.selectExpr("_metadata.file_path AS path", "length AS size"))
-        opening = parts.where("part = 0").where(F.col("path").isin(uris))
+        parts = with_file_id(listing.selectExpr("_metadata.file_path AS path", "length AS size"))
+        opening = number_parts(parts).where("part = 0").where(F.col("path").isin(uris))
         whole += [extract_of(row.path) for row in opening.collect()]
     return list(map(as_pattern, whole))

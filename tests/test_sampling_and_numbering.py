@@ -5,8 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cohortscope.functions.aggregates import WEIGHT
 from cohortscope.operators.numbering import number_blocks, sequential_id
-from cohortscope.operators.sampling import sample_fraction, sample_proportional, sample_target_size
+from cohortscope.operators.sampling import (
+    sample_condensed,
+    sample_fraction,
+    sample_proportional,
+    sample_target_size,
+)
 from tests.support import assert_rows, column
 
 N_ROWS = 30_000
@@ -46,6 +52,15 @@ def test_every_stratum_gets_exactly_its_quota(population, target):
     assert kept == {stratum: -(-target * size // N_ROWS) for stratum, size in sizes.items()}
 
 
+def test_condensed_rows_are_sampled_as_if_one_by_one(spark):
+    rows = spark.range(20_001).selectExpr("id", f"IF(id = 0, 940000L, 3L) AS {WEIGHT}")
+    kept = dict(sample_condensed(rows, 250_000).collect())
+    assert kept == dict(sample_condensed(rows.repartition(3), 250_000).collect())
+    assert kept.pop(0) == pytest.approx(235_000, abs=2000)
+    expected = {1: 20_000 * 27 / 64, 2: 20_000 * 9 / 64, 3: 20_000 / 64}
+    assert Counter(kept.values()) == pytest.approx(expected, abs=80, rel=0.06)
+
+
 def test_extreme_fractions(population):
     assert sample_fraction(population, "id", 0, seed=1).count() == 0
     assert sample_fraction(population, "id", 1, seed=1).count() == N_ROWS
