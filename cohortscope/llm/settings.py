@@ -26,8 +26,8 @@ URL_RULES = (
 )
 
 # The numbered sources of each domain, and the target weights. A language's sources weigh the same.
-DOMAIN_SOURCES = {"web": range(0, 10), "reference": range(10, 15), "forums": range(15, 20)}
-DOMAIN_WEIGHTS = {"web": 0.5, "reference": 0.3, "forums": 0.15}
+DOMAIN_SOURCES = {"web": range(0, 10), "books": range(10, 15), "forums": range(15, 20)}
+DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.3, "forums": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15}
 UNLISTED_WEIGHT = 0.05
 
