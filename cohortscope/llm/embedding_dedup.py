@@ -24,7 +24,7 @@ from cohortscope.llm.linking import (
 )
 from cohortscope.llm.rows import ROW, attach, column, row_key
 from cohortscope.llm.text_arrays import as_lists, scramble
-from cohortscope.workspace import ship_with_tasks, stage
+from cohortscope.workspace import checkpoint, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
@@ -126,7 +126,7 @@ def near_duplicate_vectors(
     originals = stage(originals.withColumn("buckets", hash_vectors("vector")))
 
     family = F.struct("scope", F.col("buckets")[0].alias("bucket"))
-    members = form_families(originals, family, F.lit(1 / PART_VECTORS))
+    members = checkpoint(form_families(originals, family, F.lit(1 / PART_VECTORS)))
     neighbours = _neighbouring_families(members, index.n_tables)
     links = verify_in_tiles(members, neighbours, ["vector"], partial(_compare, threshold))
     labels = label_rows(rows.select(ROW, "digest"), originals, links)

@@ -5,8 +5,9 @@
 3. Groups are joined on their prefix shingles, under the size and position filters.
 4. The surviving pairs of groups are expanded, and their members verified on the whole sets.
 
-Groups with the same smallest prefix hash travel together as a family, so that a crowd of near
-copies meets in a few tiles and not as a row per pair; see ``linking``.
+Groups travel together as a family if the later half of their prefixes has the same smallest hash. A
+near copy's edits are rare and fill the earlier half, so a crowd of any size forms few families. It
+then meets in tiles, and not as a row per pair; see ``linking``.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortscope.llm.linking import (
     Part,
     collapse_copies,
+    find_crowds,
     form_families,
     label_rows,
     verify_in_tiles,
@@ -38,7 +40,7 @@ THRESHOLD = 0.8
 PART_SHINGLES = 131_072
 PART_SETS = 512
 
-_RESULTS = ("n_shingles", "component_id", "n_links", "kept")
+_SET = ("n_shingles", "shared", "prefix")
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -46,25 +48,28 @@ def jaccard_join(
     docs: DataFrame,
     threshold: float = THRESHOLD,
     width: int = SHINGLE_WORDS,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add ``n_shingles``, ``n_links``, ``component_id`` and ``kept``.
+    """Add ``n_shingles``, ``component_id``, ``kept`` and, with ``count_links``, ``n_links``.
 
     Words are split at ASCII white space and lose ASCII case. A document's set is its distinct runs
     of ``width`` words, known by 64-bit hashes; a shorter text is one shingle. Two documents link if
     the Jaccard similarity of their sets is ``threshold`` or more. No link is missed, and texts of
     any length count whole. ``component_id`` is the smallest integer id that links lead to, and the
-    document with that id is ``kept``.
+    document with that id is ``kept``. Exact copies cost no comparisons. Counting links compares all
+    different texts in a crowd of near copies; without it, such a crowd takes linear work.
 
     A null, empty or blank text has no shingles and links with nothing. Neither does a row without
     an id; it is kept, with a null component. Rows with the same id and text are one document and
     get the same result. An id with several texts may join the components of those texts. An empty
     table gives no rows.
     """
-    labels = _labels(docs, threshold, width, id_column, text_column)
+    labels = _labels(docs, threshold, width, count_links, id_column, text_column)
+    results = ["n_shingles", "component_id", "kept"] + ["n_links"] * count_links
     key = row_key(id_column, column(text_column))
-    return attach(docs, key, labels, lambda label: {name: label[name] for name in _RESULTS})
+    return attach(docs, key, labels, lambda label: {name: label[name] for name in results})
 
 
 def drop_near_duplicates(
@@ -75,29 +80,45 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that ``jaccard_join`` keeps, with their own columns. A repeated row stays once."""
-    labels = _labels(docs, threshold, width, id_column, text_column)
+    labels = _labels(docs, threshold, width, False, id_column, text_column)
     return keep_once(docs, row_key(id_column, column(text_column)), labels.where("kept"))
 
 
 def _labels(
-    docs: DataFrame, threshold: float, width: int, id_column: str, text_column: str
+    docs: DataFrame,
+    threshold: float,
+    width: int,
+    count_links: bool,
+    id_column: str,
+    text_column: str,
 ) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie within (0, 1], and width be at least 1")
     exact, text = Fraction(threshold).limit_denominator(10**6), column(text_column)
     texts = docs.select(row_key(id_column, text), text.alias("text"))
-    sets = stage(ordered_shingle_sets(texts, width, exact))
+    ordered = ordered_shingle_sets(texts, width, exact)
+    sets = checkpoint(ordered)
+    # These are the only shuffles as large as the corpus. Spark would free them at some later time.
+    ordered.rdd.cleanShuffleDependencies(blocking=True)
+
+    originals = stage(collapse_copies(sets, _SET))
+    links = _links(originals, exact, count_links)
+    return label_rows(sets.select(ROW, "n_shingles", "digest"), originals, links)
 
-    payload = ["n_shingles", "shared", "prefix"]
-    originals = stage(collapse_copies(sets, payload))
+
+def _links(originals: DataFrame, threshold: Fraction, count_all: bool) -> DataFrame:
     grouped = originals.where("prefix IS NOT NULL").withColumn(
         "group", F.xxhash64("n_shingles", "prefix")
     )
     share = F.greatest(F.size("shared") / PART_SHINGLES, F.lit(1 / PART_SETS))
-    members = form_families(grouped, F.array_min("prefix"), share)
-    neighbours = _neighbouring_families(members, exact)
-    links = verify_in_tiles(members, neighbours, [*payload, "group"], partial(_compare, exact))
-    return label_rows(sets.select(ROW, "n_shingles", "digest"), originals, links)
+    half = (F.col("n_shingles") * float(1 - threshold) / 2).cast("int") + 1
+    anchor = F.array_min(F.slice(F.reverse("prefix"), 1, half))
+    families = partial(form_families, grouped, anchor, share)
+    payload, compare = [*_SET, "group"], partial(_compare, threshold)
+    crowds = None if count_all else find_crowds(families(), payload, compare)
+    members = checkpoint(families(crowds))
+    links = verify_in_tiles(members, _neighbouring_families(members, threshold), payload, compare)
+    return links if count_all else links.union(crowds.selectExpr("node", "crowd", "NULL"))
 
 
 def _neighbouring_families(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -115,7 +136,7 @@ def _neighbouring_families(members: DataFrame, threshold: Fraction) -> DataFrame
     )
     ours = index.toDF("shingle", "ours", "our_size", "our_reach")
     theirs = index.toDF("shingle", "theirs", "their_size", "their_reach")
-    fitting = "ours.key < theirs.key AND our_size <= their_reach AND their_size <= our_reach"
+    fitting = "ours < theirs AND our_size <= their_reach AND their_size <= our_reach"
     return ours.join(theirs, "shingle").where(fitting).select("ours", "theirs").distinct()
 
 

@@ -4,6 +4,9 @@ Exact copies are collapsed into one original. Originals that are probably alike
 is cut into parts of bounded size. One part against another is a tile: a task compares it as a
 matrix, and emits one row per linked member. Every pair lies in exactly one tile, so link counts
 are exact, and the tiles of a huge family spread over the cluster.
+
+Counting the links in a family takes all its tiles. Finding only the groups does not: a few tiles
+show which members are connected anyway, and tiles within such a crowd are skipped.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,13 +14,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.llm.components import connected_components
 from cohortscope.llm.hot_keys import join_back, salted, summarise
 from cohortscope.llm.rows import ROW
-from cohortscope.workspace import checkpoint, ship_with_tasks
+from cohortscope.workspace import checkpoint, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
@@ -41,18 +44,25 @@ def collapse_copies(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
     )
 
 
-def form_families(originals: DataFrame, key: Column, share: Column) -> DataFrame:
+def form_families(
+    originals: DataFrame, key: Column, share: Column, crowds: DataFrame | None = None
+) -> DataFrame:
     """Add each original's ``family`` (its key and number of parts) and its ``part`` in there.
 
-    ``share`` is how much of a part the original fills.
+    ``share`` is how much of a part the original fills. Each of ``crowds`` is a family of its own.
     """
-    keyed = salted(originals.drop("digest", "salts").withColumn("key", key), "node")
+    if crowds is None:
+        originals = originals.withColumn("crowd", F.lit(None).cast("bigint"))
+    else:
+        originals = originals.join(crowds, "node", "left")
+    keyed = originals.withColumn("key", F.struct(key.alias("anchor"), "crowd"))
+    keyed = salted(keyed.drop("digest", "salts", "crowd"), "node")
     sizes = summarise(keyed, ["key"], F.ceil(F.sum(share)).cast("int").alias("n_parts"))
     places = {
-        "family": F.struct("key", "n_parts"),
+        "family": F.struct("key.*", "n_parts"),
         "part": F.pmod(F.xxhash64("node"), "n_parts").cast("int"),
     }
-    return checkpoint(join_back(keyed, sizes, ["key"]).withColumns(places).drop("key", "n_parts"))
+    return join_back(keyed, sizes, ["key"]).withColumns(places).drop("key", "n_parts")
 
 
 def verify_in_tiles(
@@ -67,31 +77,27 @@ def verify_in_tiles(
     gives the boolean matrix of links between two parts. A result row tells a ``node``'s ``n_links``
     in one tile, and the smallest node that it reaches there as ``root``.
     """
-    packed = F.collect_list(F.struct("node", "copies", *payload)).alias("members")
-    parts = checkpoint(members.groupBy("family", "part").agg(packed))
-    within = parts.where("size(members) > 1").selectExpr(
-        "members AS our_members", "slice(members, 1, 0) AS their_members"
-    )
-    divided = parts.where("family.n_parts > 1").selectExpr("family AS ours", "family AS theirs")
-    between = (
-        neighbours.unionByName(divided.distinct())
-        .selectExpr("*", "explode(sequence(0, ours.n_parts - 1)) AS our_part")
-        .join(parts.toDF("ours", "our_part", "our_members"), ["ours", "our_part"])
-        .selectExpr("*", "explode(sequence(0, theirs.n_parts - 1)) AS their_part")
-        .where("ours <> theirs OR our_part < their_part")
-        .join(parts.toDF("theirs", "their_part", "their_members"), ["theirs", "their_part"])
-        .select("our_members", "their_members")
-    )
+    parts = _pack(members, payload)
+    pairs = neighbours.unionByName(_divided(parts)).where("(ours.crowd = theirs.crowd) IS NOT TRUE")
+    return _verify(parts, pairs, "sequence(0, theirs.n_parts - 1)", compare)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles = zip(*map(_unpack, batch.columns), strict=True)
-            found = [side for tile in tiles for side in _links_in(*tile, compare)]
-            if found:
-                yield pa.record_batch(list(np.hstack(found)), ["node", "root", "n_links"])
 
-    schema = "node bigint, root bigint, n_links bigint"
-    return checkpoint(within.union(between).mapInArrow(verify, schema))
+def find_crowds(
+    members: DataFrame, payload: Sequence[str], compare: Callable[[Part, Part], np.ndarray]
+) -> DataFrame:
+    """In each family of several parts, the nodes of the largest group that linear work can connect.
+
+    Parts are compared along a binary tree. A ``crowd`` is named by a node that all in it reach.
+    """
+    parts = _pack(members.where("family.n_parts > 1"), payload)
+    links = _verify(parts, _divided(parts), "array(2 * our_part + 1, 2 * our_part + 2)", compare)
+    nodes = parts.select("family", F.explode("members.node").alias("node"))
+    rooted = salted(nodes.join(connected_components(links.select("node", "root")), "node"), "node")
+    groups = summarise(rooted, ["family", "root"], F.count("*").alias("size"))
+    rank = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("size"), "root"))
+    largest = groups.withColumn("rank", rank).where("rank = 1")
+    crowded = join_back(rooted, largest, ["family", "root"])
+    return stage(crowded.select("node", F.col("root").alias("crowd")).distinct())
 
 
 def label_rows(rows: DataFrame, originals: DataFrame, links: DataFrame) -> DataFrame:
@@ -113,6 +119,44 @@ def label_rows(rows: DataFrame, originals: DataFrame, links: DataFrame) -> DataF
     )
 
 
+def _pack(members: DataFrame, payload: Sequence[str]) -> DataFrame:
+    packed = F.collect_list(F.struct("node", "copies", *payload)).alias("members")
+    return checkpoint(members.groupBy("family", "part").agg(packed))
+
+
+def _divided(parts: DataFrame) -> DataFrame:
+    """Each family of several parts, paired with itself."""
+    families = parts.where("family.n_parts > 1").select("family").distinct()
+    return families.selectExpr("family AS ours", "family AS theirs")
+
+
+def _verify(
+    parts: DataFrame, pairs: DataFrame, partners: str, compare: Callable[[Part, Part], np.ndarray]
+) -> DataFrame:
+    """Compare parts with themselves, and each of ``ours`` with its ``partners`` in ``theirs``."""
+    within = parts.where("size(members) > 1 AND family.crowd IS NULL").selectExpr(
+        "members AS our_members", "slice(members, 1, 0) AS their_members"
+    )
+    between = (
+        pairs.selectExpr("*", "explode(sequence(0, ours.n_parts - 1)) AS our_part")
+        .join(parts.toDF("ours", "our_part", "our_members"), ["ours", "our_part"])
+        .selectExpr("*", f"explode({partners}) AS their_part")
+        .where("ours <> theirs OR our_part < their_part")
+        .join(parts.toDF("theirs", "their_part", "their_members"), ["theirs", "their_part"])
+        .select("our_members", "their_members")
+    )
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiles = zip(*map(_unpack, batch.columns), strict=True)
+            found = [side for tile in tiles for side in _links_in(*tile, compare)]
+            if found:
+                yield pa.record_batch(list(np.hstack(found)), ["node", "root", "n_links"])
+
+    schema = "node bigint, root bigint, n_links bigint"
+    return checkpoint(within.union(between).mapInArrow(verify, schema))
+
+
 def _unpack(parts: pa.ListArray) -> Iterator[Part]:
     names = parts.type.value_type.names
     columns = {name: parts.values.field(name).to_numpy(zero_copy_only=False) for name in names}

@@ -46,10 +46,13 @@ _COUNTS_SCHEMA = "block int, hash_range int, cells array<int>, counts array<int>
 def ordered_shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Describe the set of each distinct ``ROW`` of ``texts``.
 
-    Equal sets have the same ``digest``; it is null for an empty set or a null id. ``shared`` holds
-    the shingles that other sets may have too, rarest first, and ``prefix`` those at its start of
-    which a partner at ``threshold`` must have one. Both are null if no different set can be that
-    similar, and may be null on all but one of several copies.
+    ``shared`` holds the shingles that other sets may have too, rarest first, and ``prefix`` those
+    at its start of which a partner at ``threshold`` must have one. Both are null if no different
+    set can be that similar, and may be null on all but one of several copies.
+
+    Copies have the same ``digest``; it is null for an empty set or a null id. Similar sets of one
+    size that differ only in shingles of their own, like a filled-in template, count as copies too:
+    they link with each other, and with exactly the same other sets.
     """
     n_bytes = texts.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES))
     n_bytes = n_bytes.first()[0] or 1
@@ -117,14 +120,15 @@ class _Census:
         docs, answers = docs.take(list(places.values())), answers.sort_by("hash_range")
         cells, totals, answer = _flatten(answers)
         cells = answers["hash_range"].to_numpy().astype(np.uint64)[answer] << 32 | cells
-        rows, described = [], {None}
+        rows, described = [], set()
         for (doc_id, _), shingles in zip(places, self._sets(docs), strict=True):
-            digest = _digest(shingles) if len(shingles) and doc_id is not None else None
-            shared = prefix = None
-            if digest not in described:
-                described.add(digest)
+            digest = shared = prefix = None
+            if len(shingles) and doc_id is not None:
                 frequencies = look_up(cells, totals, self._cells(shingles))
-                shared, prefix = self._rarest_first(shingles, frequencies)
+                digest, shared, prefix = self._rarest_first(shingles, frequencies)
+            if digest in described:
+                shared = prefix = None
+            described.add(digest)
             rows.append((len(shingles), digest, shared, prefix))
         types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         columns = map(pa.array, zip(*rows, strict=True), types)
@@ -135,9 +139,11 @@ class _Census:
         n_shared = np.count_nonzero(frequencies)
         prefix_length = n_shared - math.ceil(self.threshold * len(shingles)) + 1
         if prefix_length < 1:
-            return None, None
+            return _digest(shingles), None, None
         shared = shingles[np.argsort(frequencies, kind="stable")[-n_shared:]].view(np.int64)
-        return shared, shared[:prefix_length]
+        twins_link = n_shared >= self.threshold * (2 * len(shingles) - n_shared)
+        identity = np.append(shared, len(shingles)) if twins_link else shingles
+        return _digest(identity), shared, shared[:prefix_length]
 
     def _sets(self, docs: pa.Table) -> Iterator[np.ndarray]:
         return shingle_sets(docs["text"].combine_chunks(), self.width)

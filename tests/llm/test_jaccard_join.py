@@ -38,6 +38,7 @@ def tangled_texts() -> list[str | None]:
     texts = [edited(rng, prose(n % 25, 20 + 8 * (n % 25)), rng.randint(0, 4)) for n in range(250)]
     texts += [edited(rng, prose("crowd", 120), rng.randint(0, 3)) for _ in range(200)]
     texts += [f"{prose(n, rng.randint(0, 25))} {passage}" for n in range(100, 160)]
+    texts += [f"{prose('form', n % 2 * 50 + 10)} id{n} {prose('end', 20)}" for n in range(60)]
     texts += [numbered(8 * n, 8 * n + 100) for n in range(20)]
     texts += [" ".join(rng.choices("ab", k=rng.randint(1, 14))) for _ in range(150)]
     texts += [numbered(1000, 1000 + n) for n in (83, 84, 104)]
@@ -65,6 +66,19 @@ def test_every_link_is_found_and_no_other(spark, monkeypatch, threshold, width,
     ]
     result = join.jaccard_join(texts_table(spark, texts), float(threshold), width)
     assert sorted(result.select(*RESULTS).collect()) == expected
+    if cramped:
+        result = join.jaccard_join(texts_table(spark, texts), count_links=False)
+        found = result.select("doc_id", "component_id").collect()
+        assert sorted(found) == [(n, root) for n, _, _, root, _ in expected]
+
+
+def test_a_crowd_of_near_copies_is_grouped_in_few_tiles(spark, monkeypatch):
+    rng, compare, tiles = random.Random(5), join._compare, spark.sparkContext.accumulator(0)
+    texts = [edited(rng, prose("crowd", 300), 2) for _ in range(2000)]
+    monkeypatch.setattr(join, "PART_SETS", 20)
+    monkeypatch.setattr(join, "_compare", lambda *tile: tiles.add(1) or compare(*tile))
+    assert join.drop_near_duplicates(texts_table(spark, texts)).collect() == [(0, texts[0])]
+    assert tiles.value < 1000
 
 
 def test_odd_rows_long_texts_and_a_flood_of_copies(spark):
