@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cohortscope.llm.distinct_words import cut_texts, map_words
 from cohortscope.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, read_piece_model
 from cohortscope.llm.piece_search import PieceSearch
 from cohortscope.llm.rows import column, with_fields
-from cohortscope.llm.text_arrays import slices
 from cohortscope.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,8 +27,6 @@ ship_with_tasks(__name__)
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
-# The text within which equal words are found. More saves time and takes memory.
-_POOLED_BYTES = 16 << 20
 _WORDS_AT_ONCE = 10_000
 
 
@@ -48,16 +46,9 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         """Consecutive runs of the texts, each with their ids."""
-        for pool in slices(texts, _POOLED_BYTES):
-            runs = [texts[pool][run] for run in slices(texts[pool])]
-            words = pa.chunked_array(map(self._words, runs))
-            bounds = [lists.offsets.to_numpy() for lists in words.chunks]
-            words = pc.list_flatten(words).dictionary_encode().combine_chunks()
-            encoded, waiting = self._encode_words(words.dictionary), words.indices
-            for run, firsts in zip(runs, bounds, strict=True):
-                ids, waiting = encoded.take(waiting[: firsts[-1]]), waiting[firsts[-1] :]
-                offsets = ids.offsets.take(firsts)
-                yield run, pa.ListArray.from_arrays(offsets, ids.values, mask=run.is_null())
+        for run, per_word in map_words(texts, self._words, self._encode_words):
+            bounds = per_word.values.offsets.take(per_word.offsets)
+            yield run, pa.ListArray.from_arrays(bounds, per_word.values.values, mask=run.is_null())
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         """The words of each normalised text.
@@ -68,15 +59,12 @@ class PieceEncoder:
         for text in texts.cast(pa.binary()):
             joined += self._normalize(text.as_py() or b"")
             bounds.append(len(joined))
-        data, cuts = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+        data, cuts = np.frombuffer(joined, np.uint8), np.zeros(len(joined), bool)
         if not self._crosses_words:
             first, second, third = SPACE.encode()
-            cuts[:-3] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+            cuts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
             cuts[3:] &= ~cuts[:-3]
-        cuts[bounds] = True
-        offsets = np.flatnonzero(cuts).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, joined)))
-        return pa.ListArray.from_arrays(offsets.searchsorted(bounds), words)
+        return cut_texts(data, np.array(bounds), cuts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words)
