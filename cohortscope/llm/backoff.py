@@ -4,8 +4,8 @@ Such a model says p(w | h) = share(hw) + rest(h) * p(w | h without its first sym
 each known context adds log rest(h), and each known n-gram adds what its share gains on top. An
 n-gram that ends at one position is a context of the next, so both terms fit in one weight. The
 log-probability of a text is then the sum of the weights of all n-grams in it, unknown ones counting
-0, plus the weight of the empty n-gram for every predicted symbol. Sums can be taken by a join, or
-shard by shard.
+0, plus the weight of the empty n-gram for every predicted symbol. A sum can be taken by lookups, by
+a join, or partly by each.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -2,16 +2,14 @@
 
 Tasks count the n-grams of their texts, and Spark adds them up and estimates the models, one per
 language and all in the same passes. Nothing is pruned. For scoring, the weights (see ``backoff``)
-become sorted arrays of hashed keys. A table too large for one broadcast is scored shard by shard,
-with the same result.
+become sorted arrays of hashed keys, which are broadcast. If they are too many, only the commonest
+are, and the rare n-grams of a text meet their weights in a join. The result is the same.
 
 An n-gram is a number: a one, followed by its bytes.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.llm.backoff import additive_weights
+from cohortscope.llm.hot_keys import join_back, salted, summarise
 from cohortscope.llm.rows import ROW
 from cohortscope.llm.text_arrays import (
     count_values,
@@ -35,53 +34,70 @@ from cohortscope.workspace import ship_with_tasks, stage
 ship_with_tasks(__name__)
 
 MAX_ORDER = 5
-# At 16 bytes an entry, a broadcast shard takes about 32 MB at most.
-SHARD_ENTRIES = 2_000_000
+# At 16 bytes an entry, the broadcast takes 64 MB at most.
+MAX_BROADCAST_ENTRIES = 4_000_000
 
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 _BEGIN, _END = 0xFE, 0xFF
 _N_SYMBOLS = 256
 _OWNER_BITS = 64 - 8 * MAX_ORDER
-_COUNTING_BYTES = 32 << 20
+_BATCH_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
 class KneserNeyModels:
-    """``weights`` has a ``weight`` for each ``key``: an n-gram mixed with its language's hash."""
+    """The ``weight`` and the ``frequency`` of each ``key``: an n-gram mixed with its language."""
 
     order: int
     weights: DataFrame
+    frequencies: DataFrame
 
     def bits_per_byte(self, texts: DataFrame) -> DataFrame:
         """The ``language`` and cross-entropy ``bits`` of each distinct ``ROW`` and its ``text``.
 
         The end of a text counts as a byte. ``bits`` is null for a language without a model.
         """
-        n_shards = math.ceil(self.weights.count() / SHARD_ENTRIES) or 1
-        shard = F.pmod(F.xxhash64("key"), F.lit(n_shards))
-        parts = [
-            self._score(texts, self.weights.where(shard == i)).withColumn("shard", F.lit(i))
-            for i in range(n_shards)
-        ]
-        once = reduce(DataFrame.union, parts).repartition(ROW).dropDuplicates([ROW, "shard"])
-        return once.groupBy(ROW, "language").agg(F.nullif(F.sum("bits"), F.lit(0)).alias("bits"))
-
-    def _score(self, texts: DataFrame, shard: DataFrame) -> DataFrame:
-        arrays = [values.to_numpy() for values in shard.toArrow().sort_by("key").columns]
+        common, rare = self._split()
+        terms = self._score(texts, common, report_missing=rare is not None)
+        sums = terms.where("key IS NULL").selectExpr(ROW, "language", "value", "1 AS copies")
+        if rare is not None:
+            missing = salted(terms.where("key IS NOT NULL"), ROW)
+            met = join_back(missing, summarise(missing, ["key"]).join(rare, "key"), ["key"])
+            sums = sums.union(met.selectExpr(ROW, "language", "value * weight", "0"))
+        bits = F.expr("-nullif(sum(value), 0) / sum(copies)")
+        return sums.groupBy(ROW, "language").agg(bits.alias("bits"))
+
+    def _split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The weights that fit in the broadcast, and the others if there are any."""
+        if self.weights.count() <= MAX_BROADCAST_ENTRIES:
+            return self.weights, None
+        # The contexts that every text starts from are not counted, and come first.
+        rarity = "coalesce(-floor(8 * log2(frequency)), -1000) AS rarity"
+        ranked = stage(self.weights.join(self.frequencies, "key", "left").selectExpr("*", rarity))
+        rarities, sizes = np.array(sorted(ranked.groupBy("rarity").count().collect())).T
+        fits = F.col("rarity") < int(rarities[sizes.cumsum() > MAX_BROADCAST_ENTRIES][0])
+        return ranked.where(fits).select("key", "weight"), ranked.where(~fits)
+
+    def _score(self, texts: DataFrame, weights: DataFrame, report_missing: bool) -> DataFrame:
+        """Per text and byte, its summed weights and its count of each missing ``key``."""
+        arrays = [values.to_numpy() for values in weights.toArrow().sort_by("key").columns]
         table, order = texts.sparkSession.sparkContext.broadcast(arrays), self.order
 
-        def log_probabilities(models: pa.Array, batch: pa.Array) -> pa.Array:
-            totals, models = np.zeros(len(batch)), models.to_numpy()
-            for model in np.unique(models):
-                chosen = models == model
-                totals[chosen] = _sum_weights(batch.filter(chosen), model, order, *table.value)
-            return pa.array(totals)
-
-        total = F.arrow_udf(log_probabilities, "double")(F.xxhash64("language"), "text")
-        bits = -total / (F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
-        scored = stage(texts.select(ROW, "language", bits.alias("bits")))
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for model, batch in _by_model(batches):
+                carried = batch.select([ROW, "language", "size"])
+                terms = _terms(batch["text"], model, order, *table.value, report_missing)
+                for owners, keys, values in terms:
+                    rows = carried.take(owners).append_column("key", pa.array(keys, pa.int64()))
+                    yield rows.append_column("value", pa.array(values, pa.float64()))
+
+        size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+        sized = texts.withColumns({"model": F.xxhash64("language"), "size": size})
+        shape = sized.selectExpr(ROW, "language", "size", "bigint(NULL) AS key", "0D AS value")
+        terms = sized.mapInArrow(score, shape.schema).withColumn("value", F.expr("value / size"))
+        terms = stage(terms.drop("size"))
         table.destroy()
-        return scored
+        return terms
 
 
 def fit_kneser_ney(
@@ -92,20 +108,21 @@ def fit_kneser_ney(
         raise ValueError(f"order must lie within 1..{MAX_ORDER}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for piece in slices(whole["text"], _COUNTING_BYTES):
-                batch, models = whole["text"][piece], whole["model"][piece].to_numpy()
-                admitted = admit(batch) if admit else np.ones(len(batch), bool)
-                for model in np.unique(models[admitted]):
-                    grams, n = _count_grams(batch.filter(admitted & (models == model)), order)
-                    yield pa.record_batch({"model": np.full(len(n), model), "gram": grams, "n": n})
+        for model, batch in _by_model(batches):
+            admitted = batch["text"].filter(admit(batch["text"])) if admit else batch["text"]
+            grams, n = _count_grams(admitted, order)
+            yield pa.record_batch({"model": np.full(len(n), model), "gram": grams, "n": n})
 
     examples = texts.select(F.xxhash64("language").alias("model"), "text")
     counts = examples.mapInArrow(count, "model bigint, gram bigint, n bigint")
     counts = stage(counts.groupBy("model", "gram").agg(F.sum("n").alias("n")))
     estimates = stage(_discounted(stage(_adjusted_counts(counts, order))))
     weights = additive_weights(estimates, order, _N_SYMBOLS)
-    return KneserNeyModels(order, stage(weights.selectExpr("model ^ gram AS key", "weight")))
+    suffixes = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
+    key = F.col("model").bitwiseXOR(_last_bytes("length")).alias("key")
+    frequencies = suffixes.groupBy(key).agg(F.sum("n").alias("frequency"))
+    keyed = stage(weights.selectExpr("model ^ gram AS key", "weight"))
+    return KneserNeyModels(order, keyed, frequencies)
 
 
 def _last_bytes(length: str) -> Column:
@@ -145,42 +162,65 @@ def _discounted(grams: DataFrame) -> DataFrame:
     return grams.withColumns(shares).drop("n", "discounts", "taken")
 
 
+def _by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.int64, pa.RecordBatch]]:
+    for whole in batches:
+        for piece in slices(whole["text"], _BATCH_BYTES):
+            models = whole["model"][piece].to_numpy()
+            for model in np.unique(models):
+                yield model, whole[piece].filter(models == model)
+
+
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
     """Stretches of the ``order`` bytes at every position, with their texts and bounds.
 
     Those that end in the start mark predict nothing; they lead into a text.
     """
-    data, bounds = framed_bytes(texts, bytes([_BEGIN]) * order, bytes([_END]))
-    reads = eight_bytes_at(np.append(data, np.full(order, _BEGIN, np.uint8)))
-    for positions, owners, inner_bounds in stretches(bounds):
-        yield reads[positions] >> np.uint64(64 - 8 * order), owners, inner_bounds
+    for piece in slices(texts):
+        data, bounds = framed_bytes(texts[piece], bytes([_BEGIN]) * order, bytes([_END]))
+        reads = eight_bytes_at(np.append(data, np.full(order, _BEGIN, np.uint8)))
+        for positions, owners, inner_bounds in stretches(bounds, piece.start):
+            yield reads[positions] >> np.uint64(64 - 8 * order), owners, inner_bounds
 
 
 def _count_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    parts = [count_values(grams) for grams, _, _ in _grams(texts, order)]
-    grams, counts = map(np.concatenate, zip(*parts, strict=True))
-    by_gram = grams.argsort(kind="stable")
-    starts = run_starts(grams[by_gram])
-    grams, counts = grams[by_gram[starts]].view(np.int64), np.add.reduceat(counts[by_gram], starts)
+    grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for stretch, _, _ in _grams(texts, order):
+        more = count_values(stretch.view(np.int64))
+        grams, counts = np.append(grams, more[0]), np.append(counts, more[1])
+        by_gram = grams.argsort(kind="stable")
+        starts = run_starts(grams[by_gram])
+        grams, counts = grams[by_gram[starts]], np.add.reduceat(counts[by_gram], starts)
     predicting = grams & 0xFF != _BEGIN
     return grams[predicting] | 1 << 8 * order, counts[predicting]
 
 
-def _sum_weights(
-    texts: pa.Array, model: np.int64, order: int, keys: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """Sorting a stretch's n-grams, each with its text's number, lets repeats share one lookup."""
+def _terms(
+    texts: pa.Array,
+    model: np.int64,
+    order: int,
+    keys: np.ndarray,
+    weights: np.ndarray,
+    report_missing: bool,
+) -> Iterator[tuple]:
+    """Text numbers with missing keys and their counts; last, all with their summed weights.
+
+    Sorting a stretch's n-grams, each with its text's number, lets repeats share one lookup.
+    """
     totals, opening = np.zeros(len(texts)), int.from_bytes([_BEGIN] * order)
     for grams, owners, bounds in _grams(texts, order):
         numbers = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
-        packed = np.sort(grams << _OWNER_BITS | numbers)
-        grams = (packed >> _OWNER_BITS).view(np.int64)
+        packed, counts = count_values(grams << _OWNER_BITS | numbers)
+        grams, numbers = (part.view(np.int64) for part in np.divmod(packed, 1 << _OWNER_BITS))
         starts = run_starts(grams)
-        distinct = grams[starts]
-        marks = [1 << 8 * length for length in range(order + 1)]
-        empty, *others = (look_up(keys, weights, distinct & m - 1 ^ m ^ model) for m in marks)
-        predicting = distinct & 0xFF != _BEGIN
-        found = empty * predicting + sum(others) * (predicting | (distinct == opening))
-        each = np.repeat(found, np.diff(starts, append=len(grams)))
-        totals[owners] += np.bincount((packed & (1 << _OWNER_BITS) - 1).view(np.int64), each)
-    return totals
+        distinct, n_holders = grams[starts], np.diff(starts, append=len(grams))
+        predicting, found = distinct & 0xFF != _BEGIN, np.zeros(len(distinct))
+        for length in range(order + 1):
+            mark, counted = 1 << 8 * length, predicting | ((distinct == opening) & (length > 0))
+            wanted = (distinct & (mark - 1) | mark) ^ model
+            weight = look_up(keys, weights, wanted)
+            found += weight * counted
+            if report_missing:
+                lacks = np.repeat(counted & (weight == 0), n_holders)
+                yield owners.start + numbers[lacks], wanted.repeat(n_holders)[lacks], counts[lacks]
+        totals[owners] += np.bincount(numbers, found.repeat(n_holders) * counts)
+    yield np.arange(len(texts)), [None] * len(texts), totals

@@ -137,9 +137,8 @@ def _hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, slice, np.ndarr
         bounds = np.append(0, np.cumsum(pc.utf8_length(lowered).to_numpy() + 2 * len(gap)))
         alphabet = np.arange(codes.max() + 1, dtype=np.uint32)
         alphabet *= np.strings.isalpha(alphabet.view("U1"))
-        for positions, touched, inner_bounds in stretches(bounds):
+        for positions, owners, inner_bounds in stretches(bounds, piece.start):
             letters = alphabet.take(codes[positions.start : positions.stop + len(gap)])
-            owners = slice(piece.start + touched.start, piece.start + touched.stop)
             for length, multipliers in enumerate(_MULTIPLIERS.reshape(ORDER, ORDER), 1):
                 terms = (letters[i : i + inner_bounds[-1]] * multipliers[i] for i in range(length))
                 buckets = sum(terms) >> (32 - BUCKET_BITS)

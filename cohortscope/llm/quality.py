@@ -67,8 +67,8 @@ def judge_quality(
     come from ``docs`` itself, and texts of any length count whole.
 
     A null or empty text has no words, and fails. A null language is a language of its own. One
-    without any prose has no perplexity, and the base rules alone decide. Repeated rows get the same
-    result; ids may be null or shared. An empty table gives no rows.
+    without any prose has no perplexity, and the base rules alone decide. Repeated rows each add to
+    the models, and get the same result; ids may be null or shared. An empty table gives no rows.
     """
     key, verdicts = _verdicts(docs, rules, id_column, text_column, language_column)
     return attach(docs, key, verdicts, lambda found: {name: found[name] for name in _RESULTS})

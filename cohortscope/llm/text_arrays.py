@@ -11,7 +11,7 @@ from cohortscope.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -25,16 +25,17 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
 
 
-def stretches(bounds: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+def stretches(bounds: np.ndarray, first_text: int) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """Cut the positions of joined texts into equal stretches, also in the middle of a long text.
 
-    Gives each stretch's positions, the texts that it touches, and their bounds within it.
+    Gives each stretch's positions, the numbers of the texts that it touches, and their bounds in
+    it.
     """
-    for start in range(0, bounds[-1], SLICE_BYTES):
-        end = min(start + SLICE_BYTES, bounds[-1])
+    n_stretches = max(round(bounds[-1] / SLICE_BYTES), 1)
+    for start, end in pairwise(np.arange(n_stretches + 1) * bounds[-1] // n_stretches):
         first, last = bounds.searchsorted(start, "right") - 1, bounds.searchsorted(end)
         inner_bounds = bounds[first : last + 1].clip(start, end) - start
-        yield slice(start, end), slice(first, last), inner_bounds
+        yield slice(start, end), slice(first_text + first, first_text + last), inner_bounds
 
 
 def framed_bytes(

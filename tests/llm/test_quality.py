@@ -30,9 +30,9 @@ def test_surface_figures_of_batches_with_few_words(texts):
     assert n_words.tolist() == [len(brute_force.words_of(text)) for text in texts]
 
 
-@pytest.mark.parametrize(("order", "shard_entries"), [(5, 9000), (2, 10**6)])
-def test_cross_entropies_are_those_of_the_definition(spark, monkeypatch, order, shard_entries):
-    monkeypatch.setattr(kneser_ney, "SHARD_ENTRIES", shard_entries)
+@pytest.mark.parametrize(("order", "max_entries"), [(5, 2000), (2, 10**6)])
+def test_cross_entropies_are_those_of_the_definition(spark, monkeypatch, order, max_entries):
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", max_entries)
     monkeypatch.setattr(text_arrays, "SLICE_BYTES", 1000)
     learnt = {
         "en": [prose(n) for n in range(30)],
@@ -42,12 +42,12 @@ def test_cross_entropies_are_those_of_the_definition(spark, monkeypatch, order,
     unseen = ["", "Zq 😀", "the rean"]
     rows = [(name, text) for name, texts in learnt.items() for text in texts + unseen]
     rows = [(n, *row) for n, row in enumerate([*rows, ("xx", "short")])]
-    table = local_table(spark, rows, "row int, language string, text string")
+    table = local_table(spark, rows + rows[:3], "row int, language string, text string")
 
     def is_long(texts: pa.Array) -> np.ndarray:
         return np.array([len(text) > 20 for text in texts.to_pylist()])
 
-    scored = kneser_ney.fit_kneser_ney(table, order, is_long).bits_per_byte(table)
+    scored = kneser_ney.fit_kneser_ney(table.distinct(), order, is_long).bits_per_byte(table)
     models = {name: brute_force.KneserNey(texts, order) for name, texts in learnt.items()}
     expected = [models[name].bits_per_byte(text) for _, name, text in rows[:-1]]
     assert [row.bits for row in sorted(scored.collect())] == pytest.approx([*expected, None])
