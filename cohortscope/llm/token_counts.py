@@ -9,20 +9,26 @@ If it has none, the overlap is doubled until it has one or the text ends.
 """
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from cohortscope.llm.distinct_words import cut_texts, map_words
 from cohortscope.llm.rows import column
 from cohortscope.llm.text import or_empty
-from cohortscope.llm.text_arrays import slices
+from cohortscope.llm.text_arrays import framed_bytes, slices
 from cohortscope.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,7 +38,7 @@ OVERLAP_CHARACTERS = 128
 
 # How far past its end a word's pattern may look, as for a contraction or the last of some spaces.
 _LOOKAHEAD = 4
-_BATCH_BYTES = 1 << 16
+_BATCH_BYTES = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ class _Chunk:
     def words_within(self, start: int, end: int) -> dict[tuple, int]:
         """The first token of each word that lies wholly in a range, by its place and tokens."""
         low, high, words = start - self.start, end - self.start, {}
-        near = [token for token, (left, right) in enumerate(self.offsets) if low < right <= high]
+        near = range(*(bisect_right(self.offsets, edge, key=itemgetter(1)) for edge in (low, high)))
         for word, group in groupby(near, self.word_ids.__getitem__):
             first, *others = group
             last = first + len(others)
@@ -70,12 +76,26 @@ class TokenCounter:
         # A cut through a special string turns its remains into ordinary words.
         special = self._tokenizer.get_added_tokens_decoder().values()
         self._margin = max((len(token.content) for token in special), default=0) + _LOOKAHEAD
-
-    def count_all(self, texts: list[str]) -> list[int]:
-        """The count of each text. One that fits in a chunk needs no offsets."""
-        short = [text for text in texts if len(text) <= self._chunk]
-        counts = map(len, self._tokenizer.encode_batch_fast(short, add_special_tokens=False))
-        return [next(counts) if len(text) <= self._chunk else self.count(text) for text in texts]
+        splitter = self._tokenizer.pre_tokenizer
+        self._splits_at_spaces = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not any(" " in token.content or token.rstrip for token in special)
+        )
+
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        """The count of each text.
+
+        One that fits in a chunk needs neither offsets nor splicing. Where the tokenizer allows it,
+        each distinct word of such texts is encoded only once.
+        """
+        counts = np.zeros(len(texts), np.int64)
+        long = pc.utf8_length(texts).to_numpy() > self._chunk
+        counts[long] = [self.count(text.as_py()) for text in texts.filter(long)]
+        runs = map_words(texts.filter(~long), self._words, self._count_each)
+        counts[~long] = [n for _, per_word in runs for n in _sums(per_word)]
+        return counts
 
     def count(self, text: str) -> int:
         """The count of one text, chunk by chunk."""
@@ -93,6 +113,20 @@ class TokenCounter:
                 left, overlap = self._encode(text, left.start, left.end + overlap), 2 * overlap
         return counted + len(left.ids) - first_uncounted
 
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """Cuts before each space that follows a visible character of one or two bytes."""
+        data, bounds = framed_bytes(texts, after=b"")
+        cuts = (data == ord(" ")) & self._splits_at_spaces
+        cuts[:2] = False
+        last, lead = data[1:-1], data[:-2]
+        cuts[2:] &= ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+        return cut_texts(data, bounds, cuts)
+
+    def _count_each(self, words: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lots = (encode(words[lot].to_pylist()) for lot in slices(words, _BATCH_BYTES))
+        return pa.array([len(encoding) for lot in lots for encoding in lot], pa.int64())
+
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
         return _Chunk(start, end, encoding.ids, encoding.offsets, encoding.word_ids)
@@ -120,11 +154,11 @@ def count_tokens(
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         counter = TokenCounter(definition.value, chunk, overlap)
-        for texts in batches:
-            counts = np.zeros(len(texts), np.int64)
-            for piece in slices(texts, _BATCH_BYTES):
-                counts[piece] = counter.count_all(texts[piece].to_pylist())
-            yield pa.array(counts)
+        return (pa.array(counter.count_all(texts)) for texts in batches)
 
     text = F.make_valid_utf8(or_empty(column(text_column)))
     return docs.withColumn("n_tokens", F.arrow_udf(count, "bigint")(text))
+
+
+def _sums(lists: pa.ListArray) -> np.ndarray:
+    return np.diff(np.append(0, np.cumsum(lists.values))[lists.offsets])

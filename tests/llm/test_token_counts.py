@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,13 +21,21 @@ def whole_count(tokenizer: Tokenizer, text: str | None) -> int:
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, "word_bpe_49k.json"])
-@pytest.mark.parametrize(("chunk", "overlap"), [(16, 1), (100, 50), (257, 40)])
+@pytest.mark.parametrize(("chunk", "overlap"), [(16, 1), (100, 50), (257, 40), (10**5, 1)])
 def test_splicing_never_changes_a_count(name, chunk, overlap):
     definition, rng = tokenizer_file(name).read_text("utf-8"), random.Random(chunk)
     tokenizer, counter = Tokenizer.from_str(definition), TokenCounter(definition, chunk, overlap)
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(200))) for _ in range(200)]
     texts += [unit * 1500 for unit in ("a", " ", "\n ", "😀", "'ll", "<|endoftext|>", "ab ")]
-    assert counter.count_all(texts) == [whole_count(tokenizer, text) for text in texts]
+    expected = [whole_count(tokenizer, text) for text in texts]
+    assert counter.count_all(pa.array(texts)).tolist() == expected
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["", "a"], ["long " * 9]])
+def test_batches_with_few_words(texts):
+    definition = tokenizer_file(COUNTING_TOKENIZER).read_text("utf-8")
+    counts = TokenCounter(definition, 16, 8).count_all(pa.array(texts, pa.string()))
+    assert counts.tolist() == [whole_count(Tokenizer.from_str(definition), text) for text in texts]
 
 
 def test_the_overlap_widens_only_where_chunks_do_not_align(monkeypatch):
