@@ -10,8 +10,8 @@ same pass allows only such steps, and finds the one path that is left.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 
 from cohortscope.workspace import ship_with_tasks
@@ -27,11 +27,10 @@ class PieceSearch:
     """Splits words under the ``scores`` of pieces, which rank ``merges`` or else add up."""
 
     def __init__(self, scores: Mapping[str, float], merges: bool) -> None:
-        self._scores = scores
         gains = dict.fromkeys(scores, 0.0) if merges else scores
         self._moves, self._fallbacks, self._outputs = _automaton(gains)
-        self._history = cache(self._merge_alone)
-        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart) if merges else None
+        stay_apart = partial(_stay_apart, scores, cache(partial(_merge_alone, scores)))
+        self._may_follow = lru_cache(_REMEMBERED_STEPS)(stay_apart) if merges else None
 
     def split(self, words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word. A character that no piece covers stands alone.
@@ -65,32 +64,34 @@ class PieceSearch:
                 end -= len(last)
             yield path[::-1]
 
-    def _merge_alone(self, piece: str) -> list[tuple[str, str, float]]:
-        """Before each merge of a piece's characters: the outer symbols, and that merge's rank."""
-        symbols, steps = list(piece) or [""], []
-        while True:
-            ranks = [self._scores.get(a + b, _NEVER) for a, b in pairwise(symbols)]
-            steps.append((symbols[0], symbols[-1], top := max(ranks, default=_NEVER)))
-            if top == _NEVER:
-                return steps
-            place = ranks.index(top)
-            symbols[place] += symbols.pop(place + 1)
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether both pieces form before any merge across their border; ties go to the left."""
-        lefts, rights = self._history(left), self._history(right)
-        i = j = 0
-        while left:
-            (_, end, left_rank), (start, _, right_rank) = lefts[i], rights[j]
-            if left_rank < self._scores.get(end + start, _NEVER) >= right_rank:
-                return False
-            if left_rank < right_rank:
-                j += 1
-            elif left_rank > _NEVER:
-                i += 1
-            else:
-                break
-        return rights[-1][0] == right
+
+def _merge_alone(scores: Mapping[str, float], piece: str) -> list[tuple[str, str, float]]:
+    """Before each merge of a piece's characters: the outer symbols, and that merge's rank."""
+    symbols, steps = list(piece) or [""], []
+    while True:
+        ranks = [scores.get(a + b, _NEVER) for a, b in pairwise(symbols)]
+        steps.append((symbols[0], symbols[-1], top := max(ranks, default=_NEVER)))
+        if top == _NEVER:
+            return steps
+        place = ranks.index(top)
+        symbols[place] += symbols.pop(place + 1)
+
+
+def _stay_apart(scores: Mapping[str, float], history: Callable, left: str, right: str) -> bool:
+    """Whether both pieces form before any merge across their border; ties go to the left."""
+    lefts, rights = history(left), history(right)
+    i = j = 0
+    while left:
+        (_, end, left_rank), (start, _, right_rank) = lefts[i], rights[j]
+        if left_rank < scores.get(end + start, _NEVER) >= right_rank:
+            return False
+        if left_rank < right_rank:
+            j += 1
+        elif left_rank > _NEVER:
+            i += 1
+        else:
+            break
+    return rights[-1][0] == right
 
 
 def _automaton(gains: Mapping[str, float]) -> tuple[list[dict], list[int], list[tuple]]:

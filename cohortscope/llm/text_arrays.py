@@ -22,7 +22,10 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``n_bytes``, to bound the working memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
     starts = run_starts((np.cumsum(sizes) - sizes) // n_bytes).tolist()
-    return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
+    # A worker outlives its task, and both allocators would keep their peak for good.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def stretches(bounds: np.ndarray, first_text: int) -> Iterator[tuple[slice, slice, np.ndarray]]:
