@@ -1,4 +1,4 @@
-"""Exact token counts under a ``tokenizers`` file, in bounded memory for texts of any length.
+"""Exact token counts under a ``tokenizers`` file, in memory that does not follow a text's length.
 
 An encoding takes a hundred times the memory of its text, so a long text is encoded in overlapping
 chunks. A tokenizer first splits its input into words, from left to right and without memory, and
@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortscope.llm.distinct_words import cut_texts, map_words
@@ -38,7 +38,9 @@ OVERLAP_CHARACTERS = 128
 
 # How far past its end a word's pattern may look, as for a contraction or the last of some spaces.
 _LOOKAHEAD = 4
-_BATCH_BYTES = 1 << 13
+_BATCH_BYTES = 1 << 16
+# Latin and Cyrillic letters, with at most one space before them.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,14 @@ class TokenCounter:
         special = self._tokenizer.get_added_tokens_decoder().values()
         self._margin = max((len(token.content) for token in special), default=0) + _LOOKAHEAD
         splitter = self._tokenizer.pre_tokenizer
-        self._splits_at_spaces = (
+        self._byte_level = (
             self._tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
-            and not any(" " in token.content or token.rstrip for token in special)
+            and not splitter.add_prefix_space
+            and not any(token.lstrip or token.rstrip for token in special)
+            and not any(token.content.isalpha() for token in special)
+            and not any(set(token.content) & set(" \n.,") for token in special)
         )
 
     def count_all(self, texts: pa.Array) -> np.ndarray:
@@ -102,9 +107,11 @@ class TokenCounter:
         left, overlap = self._encode(text, 0, self._chunk), self._overlap
         counted = first_uncounted = 0
         while left.end < len(text):
-            right = self._encode(text, left.end - overlap, left.end + self._chunk)
-            trusted = right.start + self._margin, left.end - self._margin
-            ours, theirs = left.words_within(*trusted), right.words_within(*trusted)
+            trusted = left.end - overlap + self._margin, left.end - self._margin
+            ours, theirs = left.words_within(*trusted), {}
+            if ours:
+                right = self._encode(text, left.end - overlap, left.end + self._chunk)
+                theirs = right.words_within(*trusted)
             if common := ours.keys() & theirs.keys():
                 splice = max(common)
                 counted += ours[splice] - first_uncounted
@@ -114,18 +121,21 @@ class TokenCounter:
         return counted + len(left.ids) - first_uncounted
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
-        """Cuts before each space that follows a visible character of one or two bytes."""
         data, bounds = framed_bytes(texts, after=b"")
-        cuts = (data == ord(" ")) & self._splits_at_spaces
-        cuts[:2] = False
-        last, lead = data[1:-1], data[:-2]
-        cuts[2:] &= ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-        return cut_texts(data, bounds, cuts)
+        return cut_texts(data, bounds, _byte_level_borders(data) & self._byte_level)
 
     def _count_each(self, words: pa.Array) -> pa.Array:
+        """A word of letters alone needs no more splitting, and goes straight to the model."""
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        lots = (encode(words[lot].to_pylist()) for lot in slices(words, _BATCH_BYTES))
-        return pa.array([len(encoding) for lot in lots for encoding in lot], pa.int64())
+        spell, model = normalizers.ByteLevel().normalize_str, self._tokenizer.model
+        counts = np.zeros(len(words), np.int64)
+        for lot in slices(words, _BATCH_BYTES):
+            plain = np.array(pc.match_substring_regex(words[lot], _PLAIN_WORD)) & self._byte_level
+            counts[lot][~plain] = list(map(len, encode(words[lot].filter(~plain).to_pylist())))
+            if plain.any():
+                spelled = spell("\n".join(words[lot].filter(plain).to_pylist())).split(spell("\n"))
+                counts[lot][plain] = [len(model.tokenize(word)) for word in spelled]
+        return pa.array(counts)
 
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -160,5 +170,21 @@ def count_tokens(
     return docs.withColumn("n_tokens", F.arrow_udf(count, "bigint")(text))
 
 
+def _byte_level_borders(data: np.ndarray) -> np.ndarray:
+    """Places where the byte-level pattern always ends a word, whatever lies further off.
+
+    They are between a visible character and white space, between a letter and a full stop or comma,
+    and after a single line feed between visible characters.
+    """
+    printable, two_bytes = (data > 0x20) & (data < 0x7F), (data >= 0xC3) & (data <= 0xDF)
+    after_visible, borders = printable[1:-1] | two_bytes[:-2], np.zeros(len(data), bool)
+    before, here = data[1:-1], data[2:]
+    borders[2:] = after_visible & ((here == ord(" ")) | (here == ord("\n")))
+    borders[2:] |= borders[1:-1] & (before == ord("\n")) & (printable | two_bytes)[2:]
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    borders[2:] |= after_letter & ((here == ord(".")) | (here == ord(",")))
+    return borders
+
+
 def _sums(lists: pa.ListArray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(lists.values))[lists.offsets])

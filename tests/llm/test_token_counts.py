@@ -13,7 +13,8 @@ from cohortscope.small_tables import local_table
 from tests.llm.corpora import assert_same_rows, checked_rows, prose, with_clashing_columns
 
 # Made up for the test: pieces whose tokens depend on their neighbours.
-PIECES = [*"  \n\t'ae1.é😀語\xa0\u0301İ", "'ll", "'s", " the", "   ", "<|endoftext|>", "<|", "x" * 70]
+PIECES = [*"  \n\t'ae1.,×é😀語\xa0\u0301İ", "'ll", "'s", " the", "   ", "<|endoftext|>"]
+PIECES += ["<|", "x" * 70]
 
 
 def whole_count(tokenizer: Tokenizer, text: str | None) -> int:
