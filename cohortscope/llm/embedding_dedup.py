@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortscope.llm.hot_keys import join_back, salted, summarise
 from cohortscope.llm.linking import (
     Part,
     collapse_copies,
@@ -24,6 +25,7 @@ from cohortscope.llm.linking import (
 )
 from cohortscope.llm.rows import ROW, attach, column, row_key
 from cohortscope.llm.text_arrays import as_lists, scramble
+from cohortscope.operators.joins import lookup_join
 from cohortscope.workspace import checkpoint, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
@@ -33,6 +35,7 @@ RECALL = 0.999
 PART_VECTORS = 512
 
 _RESULTS = ("n_links", "component_id", "kept")
+_ROUNDING = 1e-9
 _MIN_WIDTH = 64
 _BUCKETS_PER_VECTOR = 100
 _PLANNING_PAIRS = 2000
@@ -121,14 +124,9 @@ def near_duplicate_vectors(
     scopes = rows.dropna(subset="digest").groupBy("scope", F.size("vector").alias("length")).count()
     n_vectors, dimensions = scopes.agg(F.max("count"), F.max("length")).first()
     index = CrossPolytopeIndex.plan(n_vectors or 1, dimensions or 1, threshold, recall)
-    hash_vectors = F.arrow_udf(lambda batch: _bucket_lists(index, batch), "array<bigint>")
     originals = collapse_copies(rows, ["scope", "vector"])
-    originals = stage(originals.withColumn("buckets", hash_vectors("vector")))
-
-    family = F.struct("scope", F.col("buckets")[0].alias("bucket"))
-    members = checkpoint(form_families(originals, family, F.lit(1 / PART_VECTORS)))
-    neighbours = _neighbouring_families(members, index.n_tables)
-    links = verify_in_tiles(members, neighbours, ["vector"], partial(_compare, threshold))
+    originals = stage(originals.withColumn("buckets", _buckets_of("vector", index)))
+    links = _links(originals, index, threshold)
     labels = label_rows(rows.select(ROW, "digest"), originals, links)
     return attach(vectors, key, labels, lambda found: {name: found[name] for name in _RESULTS})
 
@@ -149,6 +147,52 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _links(originals: DataFrame, index: CrossPolytopeIndex, threshold: float) -> DataFrame:
+    family = F.struct("scope", F.col("buckets")[0].alias("bucket"))
+    families = partial(form_families, originals, family, F.lit(1 / PART_VECTORS))
+    crowds = stage(_tight_crowds(originals, _centres(families()), index, threshold))
+    members = checkpoint(families(crowds.select("digest", "crowd")))
+    neighbours = _neighbouring_families(members, index.n_tables)
+    links = verify_in_tiles(members, neighbours, ["vector"], partial(_compare, threshold))
+    return links.union(crowds.select("node", "crowd", "n_links"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """For each family of several parts, the mean direction of its first part."""
+
+    def mean_direction(part: pa.Table) -> pa.Table:
+        total = _unit(np.stack(part["vector"].to_numpy())).sum(axis=0, keepdims=True)
+        return part.drop_columns("vector")[:1].append_column("centre", [list(_unit(total))])
+
+    first_parts = members.where("family.n_parts > 1 AND part = 0")
+    first_parts = first_parts.select("family.anchor.*", "family.n_parts", "vector")
+    schema = "scope bigint, bucket bigint, n_parts int, centre array<double>"
+    centres = first_parts.groupBy("scope", "bucket").applyInArrow(mean_direction, schema)
+    return centres.selectExpr("scope", "centre", "struct(n_parts, scope, bucket) AS rank")
+
+
+def _tight_crowds(
+    originals: DataFrame, centres: DataFrame, index: CrossPolytopeIndex, threshold: float
+) -> DataFrame:
+    """The vectors within half the threshold's angle of a centre, and their links in that ``crowd``.
+
+    They all link with each other, so a flood of near copies is counted without comparing its pairs.
+    """
+    own_buckets = F.explode(F.slice("buckets", 1, index.n_tables))
+    homes = centres.withColumn("buckets", _buckets_of("centre", index))
+    homes = homes.withColumn("bucket", own_buckets).drop("buckets")
+    met = lookup_join(originals.withColumn("bucket", own_buckets), homes, ["scope", "bucket"])
+    product = "aggregate(zip_with(vector, centre, (a, b) -> a * b), 0D, (sum, term) -> sum + term)"
+    cosine = F.expr(f"try_divide({product}, aggregate(vector, 0D, (norm, x) -> hypot(norm, x)))")
+    close = met.where(cosine.between(math.sqrt((1 + threshold) / 2) + _ROUNDING, 1 + _ROUNDING))
+    chosen = close.groupBy("digest", "node", "copies").agg(F.max("rank").alias("rank"))
+    chosen = salted(checkpoint(chosen), "node")
+    sizes = summarise(chosen, ["rank"], F.min("node").alias("crowd"), F.sum("copies").alias("size"))
+    return join_back(chosen, sizes, ["rank"]).selectExpr(
+        "digest", "node", "crowd", "size - copies AS n_links"
+    )
+
+
 def _neighbouring_families(members: DataFrame, n_tables: int) -> DataFrame:
     """The pairs of families of which one probes a bucket that the other lives in."""
 
@@ -165,6 +209,10 @@ def _compare(threshold: float, ours: Part, theirs: Part) -> np.ndarray:
     return _unit(np.stack(ours["vector"])) @ _unit(np.stack(theirs["vector"])).T >= threshold
 
 
+def _buckets_of(vector_column: str, index: CrossPolytopeIndex) -> Column:
+    return F.arrow_udf(lambda batch: _bucket_lists(index, batch), "array<bigint>")(vector_column)
+
+
 def _bucket_lists(index: CrossPolytopeIndex, vectors: pa.ListArray) -> pa.ListArray:
     lengths = vectors.value_lengths().to_numpy()
     buckets = np.empty((len(vectors), index.n_tables * index.n_probes), np.int64)

@@ -49,12 +49,13 @@ def form_families(
 ) -> DataFrame:
     """Add each original's ``family`` (its key and number of parts) and its ``part`` in there.
 
-    ``share`` is how much of a part the original fills. Each of ``crowds`` is a family of its own.
+    ``share`` is how much of a part the original fills. ``crowds`` gives some nodes or digests a
+    ``crowd``, whose members need not be compared with each other and get families of their own.
     """
     if crowds is None:
         originals = originals.withColumn("crowd", F.lit(None).cast("bigint"))
     else:
-        originals = originals.join(crowds, "node", "left")
+        originals = originals.join(crowds, crowds.columns[0], "left")
     keyed = originals.withColumn("key", F.struct(key.alias("anchor"), "crowd"))
     keyed = salted(keyed.drop("digest", "salts", "crowd"), "node")
     sizes = summarise(keyed, ["key"], F.ceil(F.sum(share)).cast("int").alias("n_parts"))

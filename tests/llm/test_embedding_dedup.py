@@ -46,6 +46,18 @@ def test_links_are_true_and_nearly_all_are_found(spark, monkeypatch):
     assert len(missed) <= 4
 
 
+def test_a_tight_crowd_is_counted_in_few_tiles_and_its_fringe_exactly(spark, monkeypatch):
+    compare, tiles = embedding_dedup._compare, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(embedding_dedup, "PART_VECTORS", 20)
+    monkeypatch.setattr(embedding_dedup, "_compare", lambda *tile: tiles.add(1) or compare(*tile))
+    random, spread = np.random.default_rng(1), np.repeat([0.1, 0.38], [4000, 4])[:, None]
+    vectors = np.ones(64) + spread * random.normal(size=(4004, 64))
+    table = local_table(spark, [(n, row, 0) for n, row in enumerate(vectors.tolist())], SCHEMA)
+    found = dict(near_duplicate_vectors(table).select("vec_id", "n_links").collect())
+    assert found == dict(enumerate((unit(vectors) @ unit(vectors).T >= 0.93).sum(axis=1) - 1))
+    assert tiles.value < 2000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     cases = [
