@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cohortscope.llm.kneser_ney import MAX_ORDER, fit_kneser_ney
 from cohortscope.llm.rows import ROW, attach, column, row_key
 from cohortscope.llm.surface import FIGURES, surface_figures
-from cohortscope.operators.joins import lookup_join
-from cohortscope.workspace import ship_with_tasks, stage
+from cohortscope.operators.joins import lookup_join, measured_bytes
+from cohortscope.workspace import checkpoint, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
@@ -29,7 +29,8 @@ class QualityRules:
 
     A language's band runs from its lower quartile of perplexity to the power ``lower_power``, up to
     its upper quartile to the power ``upper_power``. Text below it is too predictable to be prose,
-    and text above it too strange. As the band is no fixed share, a clean corpus loses nothing.
+    and text above it too strange. As the band is no fixed share, a clean corpus loses nothing. The
+    quartiles are those of the distinct prose texts, so neither other texts nor copies move them.
     """
 
     min_words: int = 20
@@ -45,9 +46,8 @@ class QualityRules:
         n_words, n_repeated = figures["n_words"], figures["n_repeat_words"]
         return (n_words < self.min_words) | (100 * n_repeated > self.max_repeat_percent * n_words)
 
-    def is_prose(self, texts: pa.Array) -> np.ndarray:
-        """Which texts the models learn from."""
-        figures = surface_figures(texts)
+    def is_prose(self, figures: dict[str, np.ndarray]) -> np.ndarray:
+        """Which texts the models and the bands come from."""
         few_symbols = figures["n_symbols"] <= self.prose_symbols_per_word * figures["n_words"]
         few_capitals = figures["n_capitals"] <= self.prose_capital_share * figures["word_chars"]
         return few_symbols & few_capitals & ~self.base_failed(figures)
@@ -67,8 +67,8 @@ def judge_quality(
     come from ``docs`` itself, and texts of any length count whole.
 
     A null or empty text has no words, and fails. A null language is a language of its own. One
-    without any prose has no perplexity, and the base rules alone decide. Repeated rows each add to
-    the models, and get the same result; ids may be null or shared. An empty table gives no rows.
+    without any prose has no perplexity, and the base rules alone decide. Copies of a text count
+    once, and get the same result; ids may be null or shared. An empty table gives no rows.
     """
     key, verdicts = _verdicts(docs, rules, id_column, text_column, language_column)
     return attach(docs, key, verdicts, lambda found: {name: found[name] for name in _RESULTS})
@@ -92,26 +92,47 @@ def _verdicts(
     text, language = column(text_column), column(language_column)
     key = row_key(id_column, text, language)
     texts = docs.select(key, language.alias("language"), F.make_valid_utf8(text).alias("text"))
-    scores = stage(fit_kneser_ney(texts, rules.order, rules.is_prose).bits_per_byte(texts))
-
-    # Rounded values are few, so the exact quartiles need only a small histogram per language.
-    lower, upper = (F.percentile(F.round("bits", 3), share) for share in (0.25, 0.75))
-    bands = scores.groupBy("language").agg(
-        (2 ** (lower * rules.lower_power)).alias("min_perplexity"),
-        (2 ** (upper * rules.upper_power)).alias("max_perplexity"),
+    texts = texts.withColumn("content", F.col(ROW)["content"])
+    measured = _base_verdicts(texts, rules)
+    models = fit_kneser_ney(
+        _without_copies(texts, measured.where("prose")),
+        rules.order,
+        lambda batch: rules.is_prose(surface_figures(batch)),
     )
-    banded = lookup_join(scores.withColumn("perplexity", 2 ** F.col("bits")), bands, ["language"])
+    scores = stage(measured.distinct().join(models.bits_per_byte(texts).drop("language"), ROW))
+
+    banded = lookup_join(scores, _bands(scores, rules), ["language"], "left")
+    judged = banded.withColumn("perplexity", 2 ** F.col("bits"))
     in_band = "(perplexity BETWEEN min_perplexity AND max_perplexity) IS NOT FALSE"
-    judged = _base_verdicts(texts, rules).join(banded, ROW)
     return key, judged.withColumn("kept", F.expr(f"NOT base_failed AND {in_band}"))
 
 
 def _base_verdicts(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Every row, repeated ones too, with its figures and verdicts in place of its text."""
+
     def measure(batch: pa.Array) -> pa.Array:
         figures = surface_figures(batch)
-        figures["base_failed"] = rules.base_failed(figures)
+        figures |= {"base_failed": rules.base_failed(figures), "prose": rules.is_prose(figures)}
         return pa.StructArray.from_arrays(list(figures.values()), list(figures))
 
-    schema = ", ".join([*(f"{name} bigint" for name in FIGURES), "base_failed boolean"])
-    measured = texts.select(ROW, F.arrow_udf(measure, schema)("text").alias("figures"))
-    return stage(measured.select(ROW, "figures.*")).distinct()
+    fields = [*(f"{name} bigint" for name in FIGURES), "base_failed boolean", "prose boolean"]
+    measured = texts.withColumn("figures", F.arrow_udf(measure, ", ".join(fields))("text"))
+    return stage(measured.select(ROW, "content", "language", "figures.*"))
+
+
+def _without_copies(texts: DataFrame, prose: DataFrame) -> DataFrame:
+    """The texts, with each of ``prose`` once. Only those that have copies need to be compared."""
+    repeated = checkpoint(prose.groupBy("content").count().where("count > 1").select("content"))
+    texts, size = texts.drop(ROW), measured_bytes(repeated)
+    single = lookup_join(texts, repeated, ["content"], "left_anti", size)
+    return single.union(lookup_join(texts, repeated, ["content"], "left_semi", size).distinct())
+
+
+def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
+    prose = scores.where("prose").groupBy("language", "content").agg(F.min("bits").alias("bits"))
+    # Rounded values are few, so the exact quartiles need only a small histogram per language.
+    lower, upper = (F.percentile(F.round("bits", 3), share) for share in (0.25, 0.75))
+    return prose.groupBy("language").agg(
+        (2 ** (lower * rules.lower_power)).alias("min_perplexity"),
+        (2 ** (upper * rules.upper_power)).alias("max_perplexity"),
+    )

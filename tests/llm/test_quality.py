@@ -88,3 +88,25 @@ def test_prose_is_kept_and_junk_on_either_side_of_the_band_is_not(spark):
     assert {verdicts[row] for row in above} == {(False, False, True, False)}
     assert {verdicts[row] for row in below} == {(False, False, False, True)}
     assert {verdicts[row][:2] for row in failed} == {(False, True)}
+
+
+def judged(spark, rows):
+    """The verdict on each text and language, all under ids of their own."""
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    docs = local_table(spark, numbered, "doc_id bigint, text string, lang string")
+    return sorted(judge_quality(docs).collect())
+
+
+def test_neither_junk_nor_copies_move_the_models_and_bands(spark):
+    clean = [(prose(n, 200, language), language) for language in ("en", "de") for n in range(80)]
+    copies = [clean[0], clean[-1]] * 40
+    # The junk is made up for the test. It is a third of each language: copied, or all different.
+    junk = [("!! ".join(prose("junk").split()).upper(), "en")] * 60
+    junk += [(" | ".join(prose(n, 80, "de").split()), "de") for n in range(60)]
+
+    alone, flooded = judged(spark, clean), judged(spark, clean + copies + junk)
+    assert sum(row.kept for row in flooded[-len(junk) :]) == 0
+    assert [row.kept for row in flooded[: -len(junk)]] == [True] * len(clean + copies)
+    for name in ("perplexity", "min_perplexity", "max_perplexity"):
+        expected = pytest.approx([row[name] for row in alone])
+        assert [row[name] for row in flooded[: len(clean)]] == expected
