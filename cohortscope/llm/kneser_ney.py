@@ -51,6 +51,13 @@ class KneserNeyModels:
     order: int
     weights: DataFrame
     frequencies: DataFrame
+    counts: DataFrame
+
+    def pooled(self, pools: DataFrame) -> "KneserNeyModels":
+        """The models that result if each ``language`` of ``pools`` is renamed to its ``pool``."""
+        ids = pools.selectExpr("xxhash64(language) AS model", "xxhash64(pool) AS pool")
+        counts = lookup_join(self.counts, ids, ["model"])
+        return _estimate(counts.selectExpr("pool AS model", "gram", "n"), self.order)
 
     def bits_per_byte(self, texts: DataFrame) -> DataFrame:
         """The ``language`` and cross-entropy ``bits`` of each distinct ``ROW`` and its ``text``.
@@ -114,7 +121,10 @@ def fit_kneser_ney(
             yield pa.record_batch({"model": np.full(len(n), model), "gram": grams, "n": n})
 
     examples = texts.select(F.xxhash64("language").alias("model"), "text")
-    counts = examples.mapInArrow(count, "model bigint, gram bigint, n bigint")
+    return _estimate(examples.mapInArrow(count, "model bigint, gram bigint, n bigint"), order)
+
+
+def _estimate(counts: DataFrame, order: int) -> KneserNeyModels:
     counts = stage(counts.groupBy("model", "gram").agg(F.sum("n").alias("n")))
     estimates = stage(_discounted(stage(_adjusted_counts(counts, order))))
     weights = additive_weights(estimates, order, _N_SYMBOLS)
@@ -122,7 +132,7 @@ def fit_kneser_ney(
     key = F.col("model").bitwiseXOR(_last_bytes("length")).alias("key")
     frequencies = suffixes.groupBy(key).agg(F.sum("n").alias("frequency"))
     keyed = stage(weights.selectExpr("model ^ gram AS key", "weight"))
-    return KneserNeyModels(order, keyed, frequencies)
+    return KneserNeyModels(order, keyed, frequencies, counts)
 
 
 def _last_bytes(length: str) -> Column:

@@ -25,7 +25,11 @@ class QualityRules:
     A text fails the base rules with under ``min_words`` words, or over ``max_repeat_percent`` of
     them in repeated runs. The models learn from all texts that pass and are plain prose: few
     symbols per word, and few capitals. Junk that they never saw then stands out however common it
-    is.
+    is. As a model finds its own texts ordinary, a language has two folds with a model each, and
+    every text is scored by that of the other fold. Prose that lies above the band may just quote
+    another language, so it gets the score of that fold of all languages together if that is lower.
+    Only a text's own fold shows that it repeats itself. The lower edge of the band therefore comes
+    from the scores of the own folds, and prose that falls below it there gets that score.
 
     A language's band runs from its lower quartile of perplexity to the power ``lower_power``, up to
     its upper quartile to the power ``upper_power``. Text below it is too predictable to be prose,
@@ -67,8 +71,9 @@ def judge_quality(
     come from ``docs`` itself, and texts of any length count whole.
 
     A null or empty text has no words, and fails. A null language is a language of its own. One
-    without any prose has no perplexity, and the base rules alone decide. Copies of a text count
-    once, and get the same result; ids may be null or shared. An empty table gives no rows.
+    without any prose has no perplexity, and the base rules alone decide; one with a single prose
+    text has only that text's model. Copies of a text count once, and get the same result; ids may
+    be null or shared. An empty table gives no rows.
     """
     key, verdicts = _verdicts(docs, rules, id_column, text_column, language_column)
     return attach(docs, key, verdicts, lambda found: {name: found[name] for name in _RESULTS})
@@ -92,16 +97,33 @@ def _verdicts(
     text, language = column(text_column), column(language_column)
     key = row_key(id_column, text, language)
     texts = docs.select(key, language.alias("language"), F.make_valid_utf8(text).alias("text"))
-    texts = texts.withColumn("content", F.col(ROW)["content"])
+    texts = texts.withColumn("content", F.xxhash64("text"))
     measured = _base_verdicts(texts, rules)
+    prose = measured.where("prose")
+    borders = checkpoint(_fold_borders(prose))
+    folded = _with_folds(texts, borders)
     models = fit_kneser_ney(
-        _without_copies(texts, measured.where("prose")),
+        _without_copies(folded.select("content", _model_of("own_fold"), "text"), prose),
         rules.order,
         lambda batch: rules.is_prose(surface_figures(batch)),
     )
-    scores = stage(measured.distinct().join(models.bits_per_byte(texts).drop("language"), ROW))
+    scores = measured.distinct()
+    for fold, name in (("other_fold", "bits"), ("own_fold", "own_bits")):
+        scored = models.bits_per_byte(folded.select(ROW, _model_of(fold), "text"))
+        scores = scores.join(scored.select(ROW, F.col("bits").alias(name)), ROW)
+    scores = stage(scores)
 
     banded = lookup_join(scores, _bands(scores, rules), ["language"], "left")
+    predictable = "prose AND pow(2, own_bits) < min_perplexity"
+    banded = banded.withColumn("bits", F.expr(f"IF({predictable}, own_bits, bits)"))
+    strange = checkpoint(banded.where("prose AND pow(2, bits) > max_perplexity").select(ROW))
+    if not strange.isEmpty():
+        pools = borders.withColumn("pool", F.explode(F.lit([False, True])))
+        pooled = models.pooled(pools.select(_model_of("pool"), "pool"))
+        doubted = lookup_join(folded, strange, [ROW], "left_semi")
+        again = pooled.bits_per_byte(doubted.selectExpr(ROW, "other_fold AS language", "text"))
+        banded = banded.join(again.selectExpr(ROW, "bits AS pooled_bits"), ROW, "left")
+        banded = banded.withColumn("bits", F.least("bits", "pooled_bits"))
     judged = banded.withColumn("perplexity", 2 ** F.col("bits"))
     in_band = "(perplexity BETWEEN min_perplexity AND max_perplexity) IS NOT FALSE"
     return key, judged.withColumn("kept", F.expr(f"NOT base_failed AND {in_band}"))
@@ -120,18 +142,41 @@ def _base_verdicts(texts: DataFrame, rules: QualityRules) -> DataFrame:
     return stage(measured.select(ROW, "content", "language", "figures.*"))
 
 
+def _fold_borders(prose: DataFrame) -> DataFrame:
+    """Each language's folds part midway between the lowest and the highest hash of its prose.
+
+    Copies thus share a fold, and two different texts are enough to give both folds a model.
+    """
+    low, high = F.min("content"), F.max("content")
+    middle = F.floor((low.cast("decimal(20)") + high) / 2).cast("bigint")
+    return prose.groupBy("language").agg(middle.alias("middle"), (low < high).alias("parted"))
+
+
+def _with_folds(texts: DataFrame, borders: DataFrame) -> DataFrame:
+    is_upper = F.col("content") > F.col("middle")
+    folds = {"own_fold": is_upper, "other_fold": F.col("parted") & ~is_upper}
+    return lookup_join(texts, borders, ["language"], "left").withColumns(folds)
+
+
+def _model_of(fold: str) -> Column:
+    """A fold of a language as a ``language`` of its own."""
+    return F.xxhash64(F.xxhash64("language"), fold).alias("language")
+
+
 def _without_copies(texts: DataFrame, prose: DataFrame) -> DataFrame:
     """The texts, with each of ``prose`` once. Only those that have copies need to be compared."""
     repeated = checkpoint(prose.groupBy("content").count().where("count > 1").select("content"))
-    texts, size = texts.drop(ROW), measured_bytes(repeated)
+    size = measured_bytes(repeated)
     single = lookup_join(texts, repeated, ["content"], "left_anti", size)
     return single.union(lookup_join(texts, repeated, ["content"], "left_semi", size).distinct())
 
 
 def _bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
-    prose = scores.where("prose").groupBy("language", "content").agg(F.min("bits").alias("bits"))
+    prose = scores.where("prose").groupBy("language", "content")
+    prose = prose.agg(*(F.min(name).alias(name) for name in ("bits", "own_bits")))
     # Rounded values are few, so the exact quartiles need only a small histogram per language.
-    lower, upper = (F.percentile(F.round("bits", 3), share) for share in (0.25, 0.75))
+    lower = F.percentile(F.round("own_bits", 3), 0.25)
+    upper = F.percentile(F.round("bits", 3), 0.75)
     return prose.groupBy("language").agg(
         (2 ** (lower * rules.lower_power)).alias("min_perplexity"),
         (2 ** (upper * rules.upper_power)).alias("max_perplexity"),

@@ -1,6 +1,7 @@
 """Surface figures and Kneser-Ney perplexities against their definitions, and the verdicts."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -110,3 +111,26 @@ def test_neither_junk_nor_copies_move_the_models_and_bands(spark):
     for name in ("perplexity", "min_perplexity", "max_perplexity"):
         expected = pytest.approx([row[name] for row in alone])
         assert [row[name] for row in flooded[: len(clean)]] == expected
+
+
+def test_gibberish_does_not_vouch_for_itself_and_mixed_prose_stays(spark):
+    clean = [(prose(n, 200, language), language) for language in ("en", "de") for n in range(150)]
+    clean.append((f"{prose('opening', 30)} {prose('quotation', 60, 'de')}", "en"))
+    # The gibberish is made up for the test. It has neither symbols nor capitals.
+    alphabets = ["qwzxjkvb ", "yufgpmlc ", string.ascii_lowercase + " " * 4]
+    junk = [("".join(random.Random(0).choices(letters, k=600)), "en") for letters in alphabets]
+    found = judged(spark, clean + junk + junk[:1] * 3)
+    assert not any(row.base_failed for row in found)
+    assert sum(row.kept for row in found[len(clean) :]) == 0
+    assert all(row.perplexity > row.max_perplexity for row in found[len(clean) :])
+    assert all(row.kept for row in found[: len(clean)])
+
+
+def test_languages_with_little_prose_still_have_a_band(spark):
+    sizes = {f"small {n}": 1 + n % 3 for n in range(12)}
+    clean = [(prose((name, n), 200), name) for name, size in sizes.items() for n in range(size)]
+    # The junk is made up for the test.
+    junk = [("!! ".join(prose(name).split()).upper(), name) for name in sizes]
+    found = judged(spark, clean + junk)
+    assert all(row.perplexity and row.max_perplexity for row in found)
+    assert [row.kept for row in found] == [True] * len(clean) + [False] * len(junk)
