@@ -4,6 +4,10 @@ Patterns propose spans, and six labelers vote on each: two on its form, one by g
 on its context. Their reliabilities are estimated, for each pattern, from how they agree over the
 whole corpus, and the resulting soft labels train the classifier that decides; see
 ``weak_supervision``.
+
+A cue holds to the end of its sentence or line, however long. A counter cue only names the value
+next to it, as an order says nothing about a person later in the sentence. Both hold for all values
+of a list.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,14 +15,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscope.llm.pii_kinds import COUNTER_CUES, KINDS, PLACEHOLDERS, Kind, Proposer
+from cohortscope.llm.pii_kinds import (
+    COUNTER_CUES,
+    KINDS,
+    LIST_GAP,
+    PLACEHOLDERS,
+    SENTENCE_END,
+    Kind,
+    Proposer,
+)
 from cohortscope.llm.rows import ROW, attach, bind, column, row_key
 from cohortscope.llm.text import or_empty
 from cohortscope.llm.weak_supervision import fit_weak_classifier
 from cohortscope.workspace import stage
 
 MIN_PROBABILITY = 0.6
-CONTEXT_CHARACTERS = 24
+# Words this close stand next to a span, even across a line end or the full stop of a title.
+ADJACENT_CHARACTERS = 24
 
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, base: boolean, p: double>>"
 
@@ -45,7 +58,7 @@ def find_personal_data(
     votes, traits = _votes(kinds), _traits()
     proposed = propose_spans(docs.select(key, or_empty(text).alias("text")), kinds)
     judged = proposed.withColumns({"votes": F.array(*votes), "traits": F.array(*traits)})
-    candidates = stage(judged.drop("value", "before", "after"))
+    candidates = stage(judged.drop("value", "before", "after", "cued", "countered"))
 
     classifier = fit_weak_classifier(candidates, len(kinds) * 3 ** len(votes) * 2 ** len(traits))
     scored = candidates.withColumn("p", classifier.probability())
@@ -60,9 +73,10 @@ def propose_spans(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """A row for each proposed span, with its ``value`` and the text ``before`` and ``after`` it.
 
     Spark gives a pattern's matches and the gaps between them, but not their places. Those are the
-    running sum of the lengths.
+    running sum of the lengths. Whether a span is ``cued`` or ``countered`` is likewise handed on
+    from match to match until a gap settles it anew, so no stretch of text is searched twice.
     """
-    proposers = [(kind.name, proposer) for kind in kinds for proposer in kind.proposers]
+    proposers = [(kind, proposer) for kind in kinds for proposer in kind.proposers]
     hints = list(dict.fromkeys(proposer.hint for _, proposer in proposers))
 
     def all_matches(hinted: Column) -> Column:
@@ -80,7 +94,11 @@ def propose_spans(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         F.when(F.col("proposer") == number, F.expr(proposer.certain_if or "boolean(NULL)"))
         for number, (_, proposer) in enumerate(proposers)
     ]
-    placed = matches.withColumns({"end": end, "certain": F.coalesce(*checks)})
+    context = {
+        name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.lit(False))
+        for name in ("cued", "countered")
+    }
+    placed = matches.withColumns({"end": end, "certain": F.coalesce(*checks), **context})
     return placed.where("certain IS NOT FALSE").selectExpr(
         ROW,
         "end - length(value) AS start",
@@ -91,31 +109,54 @@ def propose_spans(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         "value",
         "before",
         "after",
+        *context,
     )
 
 
-def _matches(number: int, kind: str, proposer: Proposer) -> Column:
-    def describe(gaps: Column, value: Column, ordinal: Column) -> Column:
+def _matches(number: int, kind: Kind, proposer: Proposer) -> Column:
+    def describe(gaps: Column, values: Column, ordinal: Column) -> Column:
+        # The previous match can hold a cue itself.
+        stretch = F.concat_ws("", F.get(values, ordinal - 1), gaps[ordinal])
+        before = F.right(stretch, F.lit(ADJACENT_CHARACTERS))
+        unlisted = ~gaps[ordinal].rlike(LIST_GAP)
+        cued = F.when(_has_word(before, kind.cues), True).when(unlisted, _ends_cued(stretch, kind))
+        countered = F.when(_has_word(before, COUNTER_CUES), True).when(unlisted, False)
         return F.struct(
             F.lit(number).alias("proposer"),
-            F.lit(kind).alias("kind"),
+            F.lit(kind.name).alias("kind"),
             ordinal.alias("ordinal"),
-            value.alias("value"),
+            values[ordinal].alias("value"),
             F.length(gaps[ordinal]).alias("skipped"),
-            F.right(gaps[ordinal], F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            before.alias("before"),
             F.left(gaps[ordinal + 1], F.lit(1)).alias("after"),
+            cued.alias("cued"),
+            countered.alias("countered"),
         )
 
     def with_gaps(values: Column) -> Column:
         described = bind(
             F.split("text", proposer.pattern),
-            lambda gaps: F.transform(values, lambda value, ordinal: describe(gaps, value, ordinal)),
+            lambda gaps: F.transform(values, lambda _, ordinal: describe(gaps, values, ordinal)),
         )
         return F.when(F.size(values) > 0, described)
 
     return bind(F.regexp_extract_all("text", F.lit(proposer.pattern), 0), with_gaps)
 
 
+def _ends_cued(stretch: Column, kind: Kind) -> Column:
+    """Whether the last sentence has a cue; null if that depends on the text before the stretch."""
+
+    def of_last(sentences: Column) -> Column:
+        cued = _has_word(F.element_at(sentences, -1), kind.cues)
+        return F.when(cued, True).when(F.size(sentences) > 1, False)
+
+    return bind(F.split(stretch, SENTENCE_END), of_last)
+
+
+def _has_word(text: Column, words: str) -> Column:
+    return text.rlike(rf"(?iu)(?<!\p{{L}}){words}(?!\p{{L}})")
+
+
 def _votes(kinds: Sequence[Kind]) -> list[Column]:
     """Each labeler's vote: 1 for personal data, -1 against, 0 to abstain."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
@@ -123,17 +164,14 @@ def _votes(kinds: Sequence[Kind]) -> list[Column]:
     def by_kind(test: Callable[[Kind], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("kind") == kind.name, test(kind)) for kind in kinds))
 
-    def announced_by(words: str) -> Column:
-        return before.rlike(rf"(?iu)(?<!\p{{L}}){words}(?!\p{{L}})")
-
     well_formed = by_kind(lambda kind: F.expr(kind.well_formed))
     inside_word = before.rlike(r"[\p{L}0-9]\z") | after.rlike(r"[\p{L}0-9]")
     return [
         F.coalesce(2 * well_formed.cast("int") - 1, F.lit(0)),
         -value.rlike(PLACEHOLDERS).cast("int"),
         by_kind(lambda kind: value.rlike(kind.listed)).cast("int"),
-        by_kind(lambda kind: announced_by(kind.cues)).cast("int"),
-        -announced_by(COUNTER_CUES).cast("int"),
+        F.col("cued").cast("int"),
+        -F.col("countered").cast("int"),
         -inside_word.cast("int"),
     ]
 

@@ -60,6 +60,11 @@ KEY_PREFIXES = _any_of("AIza AKIA ASIA ghp_ github_pat_ glpat- sk_live_ xoxb- xo
 COUNTER_CUES = _any_of("build checksum commit invoice isbn order release serial sku version")
 PLACEHOLDERS = r"(?i)([0x*])\1{7}|changeme|placeholder|redacted"
 
+# The end of a sentence, or of a line that does not lead on to the next; and what parts list items.
+SENTENCE_END = r"[.!?]\s|\n(?<![:=,]\n)(?<![:=,][ \r]\n)"
+_SEPARATORS = r"""[\s,;/|*"'`-]*+"""
+LIST_GAP = rf"\A{_SEPARATORS}{_any_of('and et o oder or ou und y')}?{_SEPARATORS}\z"
+
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN = f"""aggregate(
     transform(
